@@ -1,0 +1,53 @@
+"""Deliveries of delimited text files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sitebook.model import JOB_ORDER, table_named
+from sitebook.sources.database import Database
+from sitebook.sources.delimited import read_delimited, write_delimited
+from sitebook.sources.files import Folder
+from sitebook.sources.run import Run
+from sitebook.sources.scratch import fresh_path
+from sitebook.sources.steps import ACCEPTED
+
+
+def import_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table_name: str,
+    delivery_dir: str,
+    line_end: str = "\n",
+) -> DataFrame:
+    """Replace one table with the comma-separated files in `delivery_dir`.
+
+    Unreadable records go to "quarantine/<table>" with their text. No declared rule is enforced;
+    run a load on the output for that. Returns the rows that were read.
+    """
+    delivery = {delivery_dir: Folder(spark, delivery_dir).size()}
+    parameters = {"table": table_name, "delivery": delivery, "line_end": line_end}
+    with Run(spark, data_dir, output_dir, "import_files", reads=[], **parameters) as run:
+        table = table_named(table_name)
+        return _take_in(run, table_name, read_delimited(spark, delivery_dir, table, line_end))
+
+
+def import_order_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export all orders as comma-separated files and take them in again, losing no value.
+
+    This is the exchange with partners who cannot read Parquet, run in both directions.
+    """
+    with Run(spark, data_dir, output_dir, "import_order_files", [JOB_ORDER]) as run:
+        delivery_dir = fresh_path(spark, "delivery")
+        write_delimited(run.db[JOB_ORDER.name], delivery_dir)
+        return _take_in(run, JOB_ORDER.name, read_delimited(spark, delivery_dir, JOB_ORDER))
+
+
+def _take_in(run: Run, table_name: str, records: DataFrame) -> DataFrame:
+    table = table_named(table_name)
+    judged = records.selectExpr("*", "IF(unreadable IS NULL, '', 'unreadable') AS violations")
+    step = run.write_judged(table.name, judged)
+    run.replace(table, step.partition(ACCEPTED))
+    return step.read().where("accepted").selectExpr(*table.columns)
