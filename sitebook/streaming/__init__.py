@@ -3,6 +3,7 @@
 A job takes in the files that are new since it last ran with the same `output_dir`, at most
 `files_per_batch` at a time, then stops and returns its table. Schedule it as often as needed.
 
-Copies are dropped and late rows counted however long after they come, so there are no
-watermarks. The ids seen so far are kept in RocksDB, off the executors' heaps.
+Copies are dropped and late rows counted however long after they come, so no watermark could ever
+release an id from `dropDuplicates`, which also sends all copies of a row to one task. The jobs
+therefore check each batch against a stored log of earlier rows; see `sinks.Log`.
 """

@@ -6,9 +6,8 @@ from sitebook.functions.sql import exprs
 from sitebook.model import JOB_ORDER, RECORD_CHANGE
 from sitebook.operators.edits import IS_DELETE, IS_UPDATE, names, sound_edits
 from sitebook.sources.database import Database
-from sitebook.sources.scratch import materialize
 from sitebook.streaming.runner import catch_up, read_stream, stream_folder
-from sitebook.streaming.sinks import LiveTable
+from sitebook.streaming.sinks import LiveTable, Log
 
 
 def stream_order_status(
@@ -40,7 +39,12 @@ def stream_order_status(
         .selectExpr("order_id", "edit.status", "edit.changed_at", "edit.removed")
     )
 
+    # The state only advances if every row of a batch is computed: also when the batch is repeated,
+    # and also for unknown orders, which are therefore turned into deletes instead of filtered out.
     def store(changed: DataFrame, batch_id: int) -> None:
+        if statuses.has_taken(batch_id):
+            changed.write.format("noop").mode("append").save()
+            return
         stored = db.keys("job_order").selectExpr("*", "true AS stored")
         marked = changed.join(stored, "order_id", "left")
         gone = "removed OR stored IS NULL AS removed"
@@ -64,6 +68,7 @@ def stream_edit_sessions(
     """
     db = Database(spark, data_dir)
     folder = stream_folder(spark, output_dir, "stream_edit_sessions")
+    log = Log(folder, RECORD_CHANGE, "made_by", "changed_at", "change_kind")
     sessions = LiveTable(
         folder / "edit_sessions",
         "made_by bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -71,18 +76,13 @@ def stream_edit_sessions(
         key=["made_by", "session_start"],
     )
 
-    def store(edits: DataFrame, batch_id: int) -> None:
-        bursts = materialize(_bursts(edits, gap_minutes))
-        stored = sessions.before(batch_id, matching=bursts.selectExpr("made_by").distinct())
-        sessions.upsert(_merge_sessions(stored, bursts, gap_minutes), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        edits = log.append(log.unseen(batch, batch_id), batch_id)
+        stored = sessions.before(batch_id, matching=edits.selectExpr("made_by"))
+        sessions.upsert(_merge_sessions(stored, _bursts(edits, gap_minutes), gap_minutes), batch_id)
 
-    arrivals = (
-        read_stream(db, RECORD_CHANGE, files_per_batch)
-        .where("made_by IS NOT NULL")
-        .selectExpr("change_id", "made_by", "changed_at", f"{IS_DELETE} AS deletes")
-        .dropDuplicates(["change_id"])
-    )
-    catch_up(arrivals, folder, store)
+    arrivals = read_stream(db, RECORD_CHANGE, files_per_batch).where("made_by IS NOT NULL")
+    catch_up(arrivals.selectExpr(*log.columns), folder, store)
     return sessions.read()
 
 
@@ -95,7 +95,7 @@ def _bursts(edits: DataFrame, gap_minutes: int) -> DataFrame:
                 "min(changed_at) AS session_start",
                 "max(changed_at) AS session_end",
                 "count(*) AS edit_count",
-                "count_if(deletes) AS delete_count",
+                f"count_if({IS_DELETE}) AS delete_count",
             )
         )
         .drop("window")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebook.functions.sql import all_present, exprs, month_of
+from sitebook.functions.sql import all_present, month_of
 from sitebook.model import HOUR_ENTRY
 from sitebook.operators.joins import lookup
 from sitebook.operators.rules import with_violations
 from sitebook.plans.payroll.cycle import HOUR_RULES
 from sitebook.sources.database import Database
 from sitebook.streaming.runner import catch_up, read_stream, stream_folder
-from sitebook.streaming.sinks import JudgedLog, LiveTable
+from sitebook.streaming.sinks import LiveTable, Log
 
 # Entries are late from the Wednesday after their week, this many days after its Monday.
 DAYS_UNTIL_LATE = 9
@@ -27,15 +27,18 @@ def stream_monthly_hours(
     """
     db = Database(spark, data_dir)
     folder = stream_folder(spark, output_dir, "stream_monthly_hours")
-    log = JudgedLog(folder / "hour_entry", HOUR_ENTRY.ddl)
-    key, measures = ["employee_id", "pay_month"], ["hours", "accepted_entries", "refused_entries"]
-    columns = f"employee_id bigint, pay_month date, {', '.join(f'{m} bigint' for m in measures)}"
-    monthly = LiveTable(folder / "monthly_hours", columns, key)
+    log = Log(folder, HOUR_ENTRY)
+    monthly = LiveTable(
+        folder / "monthly_hours",
+        "employee_id bigint, pay_month date, "
+        "hours bigint, accepted_entries bigint, refused_entries bigint",
+        key=["employee_id", "pay_month"],
+    )
     supervisors = db.records("staff", "supervisor_id")
 
-    def store(entries: DataFrame, batch_id: int) -> None:
-        joined = lookup(entries, supervisors, "employee_id")
-        judged = log.append(with_violations(joined, HOUR_RULES, entries.columns), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        entries = lookup(log.unseen(batch, batch_id), supervisors, "employee_id")
+        judged = log.append(with_violations(entries, HOUR_RULES, log.columns), batch_id)
         added = judged.where(all_present("employee_id", "work_date")).selectExpr(
             "employee_id",
             f"{month_of('work_date')} AS pay_month",
@@ -43,12 +46,9 @@ def stream_monthly_hours(
             "bigint(accepted) AS accepted_entries",
             "bigint(NOT accepted) AS refused_entries",
         )
-        so_far = monthly.before(batch_id, matching=added.selectExpr(*key).distinct())
-        sums = exprs(*(f"sum({measure}) AS {measure}" for measure in measures))
-        monthly.upsert(added.unionByName(so_far).groupBy(*key).agg(*sums), batch_id)
+        monthly.accumulate(added, batch_id, **_sums("hours", "accepted_entries", "refused_entries"))
 
-    arrivals = read_stream(db, HOUR_ENTRY, files_per_batch).dropDuplicates(["entry_id"])
-    catch_up(arrivals, folder, store)
+    catch_up(read_stream(db, HOUR_ENTRY, files_per_batch), folder, store)
     return monthly.read()
 
 
@@ -60,37 +60,41 @@ def stream_weekly_site_hours(
 ) -> DataFrame:
     """Keep each site's hours and distinct workers per week current, with late hours apart.
 
-    Lateness goes by when an entry was made, not by when it arrives.
+    Lateness goes by when an entry was made, not by when it arrives. The workers counted so far
+    are rows of a table of their own, since a set of them per site would be unbounded.
     """
     db = Database(spark, data_dir)
     folder = stream_folder(spark, output_dir, "stream_weekly_site_hours")
+    log = Log(folder, HOUR_ENTRY, "order_id", "employee_id", "work_date", "hours", "entered_at")
+    site_week = "order_id bigint, week_start date"
     key = ["order_id", "week_start"]
+    counted = LiveTable(folder / "workers", f"{site_week}, employee_id bigint", [*key, "employee_id"])
     weekly = LiveTable(
         folder / "weekly_site_hours",
-        "order_id bigint, week_start date, hours bigint, worker_count bigint, late_hours bigint",
+        f"{site_week}, hours bigint, worker_count bigint, late_hours bigint",
         key,
     )
-    entries = (
-        read_stream(db, HOUR_ENTRY, files_per_batch)
-        .where(all_present("order_id", "employee_id", "work_date", "hours"))
-        .selectExpr("*", "trunc(work_date, 'week') AS week_start")
-        .selectExpr("*", f"datediff(date(entered_at), week_start) >= {DAYS_UNTIL_LATE} AS late")
-    )
-    # A stream cannot count distinct values, and a set of workers per site would be unbounded.
-    # So an entry states two facts, its hours and its worker's presence, and both are deduplicated.
-    facts = (
-        entries.selectExpr(
-            *key, "late", "stack(2, false, entry_id, hours, true, employee_id, 0) AS (presence, id, hours)"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        entries = log.append(log.unseen(batch, batch_id), batch_id).selectExpr(
+            "*",
+            "trunc(work_date, 'week') AS week_start",
+            f"datediff(date(entered_at), week_start) >= {DAYS_UNTIL_LATE} AS late",
         )
-        .where("NOT (presence AND late)")
-        .dropDuplicates([*key, "presence", "id"])
-    )
-    totals = facts.groupBy(*key).agg(
-        *exprs(
-            "sum(IF(late, 0, hours)) AS hours",
-            "count_if(presence) AS worker_count",
-            "sum(IF(late, hours, 0)) AS late_hours",
+        present = entries.where("NOT late").selectExpr(*key, "employee_id").distinct()
+        newcomers = present.join(counted.before(batch_id, present), present.columns, "left_anti")
+        counted.upsert(newcomers, batch_id)
+        hours = entries.selectExpr(
+            *key, "IF(late, 0, hours) AS hours", "IF(late, hours, 0) AS late_hours"
         )
-    )
-    catch_up(totals, folder, weekly.upsert)
+        workers = newcomers.selectExpr(*key, "1 AS worker_count")
+        added = hours.unionByName(workers, allowMissingColumns=True)
+        weekly.accumulate(added, batch_id, **_sums("hours", "worker_count", "late_hours"))
+
+    arrivals = read_stream(db, HOUR_ENTRY, files_per_batch).selectExpr(*log.columns)
+    catch_up(arrivals.where(all_present(*log.columns)), folder, store)
     return weekly.read()
+
+
+def _sums(*columns: str) -> dict[str, str]:
+    return {column: f"coalesce(sum({column}), 0)" for column in columns}

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebook.functions.sql import exprs, total
+from sitebook.functions.sql import total
 from sitebook.model import MATERIAL
 from sitebook.operators.rules import screen
 from sitebook.sources.database import Database
 from sitebook.streaming.runner import catch_up, read_stream, stream_folder
-from sitebook.streaming.sinks import JudgedLog, LiveTable
+from sitebook.streaming.sinks import LiveTable, Log
 
 
 def stream_material_intake(
@@ -22,15 +22,13 @@ def stream_material_intake(
     """
     db = Database(spark, data_dir)
     folder = stream_folder(spark, output_dir, "stream_material_intake")
-    log = JudgedLog(folder / "material", MATERIAL.ddl)
+    log = Log(folder, MATERIAL)
     parent_keys = {link.parent: db.keys(link.parent) for link in MATERIAL.parent_links}
 
-    # The joins run per batch rather than in the stream, where Spark would not split a hot order.
-    def store(purchases: DataFrame, batch_id: int) -> None:
-        log.append(screen(purchases, MATERIAL, parent_keys), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        log.append(screen(log.unseen(batch, batch_id), MATERIAL, parent_keys), batch_id)
 
-    arrivals = read_stream(db, MATERIAL, files_per_batch).dropDuplicates(["material_id"])
-    catch_up(arrivals, folder, store)
+    catch_up(read_stream(db, MATERIAL, files_per_batch), folder, store)
     judged = log.accepted().unionByName(log.quarantine())
     return judged.selectExpr("material_id", "violations = '' AS accepted", "violations")
 
@@ -44,25 +42,29 @@ def stream_material_cost(
     """Keep each order's number of purchases, material cost and latest purchase date current."""
     db = Database(spark, data_dir)
     folder = stream_folder(spark, output_dir, "stream_material_cost")
+    log = Log(folder, MATERIAL, "order_id", "price", "ordered_on")
     costs = LiveTable(
         folder / "material_cost",
         "order_id bigint, purchase_count bigint, material_cost decimal(28,2), last_ordered_on date",
         key=["order_id"],
     )
-    totals = (
-        read_stream(db, MATERIAL, files_per_batch)
-        .selectExpr("material_id", "order_id", "price", "ordered_on")
-        .where("order_id IS NOT NULL")
-        .dropDuplicates(["material_id"])
-        .groupBy("order_id")
-        .agg(
-            *exprs(
-                "count(*) AS purchase_count",
-                f"{total('sum(price)')} AS material_cost",
-                "max(ordered_on) AS last_ordered_on",
-            )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        added = log.append(log.unseen(batch, batch_id), batch_id).selectExpr(
+            "order_id",
+            "1L AS purchase_count",
+            "price AS material_cost",
+            "ordered_on AS last_ordered_on",
         )
-    )
-    catch_up(totals, folder, costs.upsert)
+        costs.accumulate(
+            added,
+            batch_id,
+            purchase_count="sum(purchase_count)",
+            material_cost=total("sum(material_cost)"),
+            last_ordered_on="max(last_ordered_on)",
+        )
+
+    arrivals = read_stream(db, MATERIAL, files_per_batch).where("order_id IS NOT NULL")
+    catch_up(arrivals.selectExpr(*log.columns), folder, store)
     # Orders are joined last, so purchases that arrive before their order still count for it.
     return db.records("job_order", "city").join(costs.read(), "order_id")

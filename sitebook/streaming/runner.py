@@ -1,17 +1,17 @@
 """Reading a table as a stream, and running that stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.operators.joins import union_all
 from sitebook.schema import Table
+from sitebook.session import temporary_settings
 from sitebook.sources.database import Database
 from sitebook.sources.files import Folder
 from sitebook.sources.scratch import fresh_path
 
-# Used unless the session says otherwise.
+# State is kept off the executors' heaps, unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +41,9 @@ def catch_up(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int]
 
     After a stop, the last batch may come again with the same id and rows.
     """
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    unset = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    with temporary_settings(spark, unset):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store)
@@ -53,16 +55,3 @@ def catch_up(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int]
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks while a query starts and takes its own copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

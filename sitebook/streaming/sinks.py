@@ -1,82 +1,173 @@
 """Parquet tables that take each micro-batch exactly once.
 
 Every batch becomes one write-once layer, so storing a batch costs as much as the batch is large,
-and a batch that comes again finds its layer finished.
+and a batch that comes again after a stop finds its layer finished.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitebook.functions.sql import exprs
 from sitebook.operators.joins import lookup, no_rows
+from sitebook.schema import Table
 from sitebook.sources.files import Folder
+from sitebook.sources.scratch import materialize_measured
 from sitebook.sources.steps import ACCEPTED, REFUSED, Step, finished_step, with_verdict, write_step
 
 # Every so many layers, a live table is written whole, so that readers never merge more.
 COMPACT_EVERY = 16
 
-_LAYER_PREFIX = "layer-"
 
+class Layers:
+    """Numbered write-once datasets with the same `columns`, in one folder."""
 
-class JudgedLog:
-    """An append-only table of accepted rows, with a quarantine for the refused ones."""
+    PREFIX = "layer-"
 
     def __init__(self, folder: Folder, columns: str):
         self._folder = folder
-        self._columns = f"{columns}, violations string"
+        self._columns = columns
+        self._known: dict[int, Step] = {}
+
+    def numbers(self) -> list[int]:
+        """The layers that were begun, in order."""
+        names = (name for name in self._folder.names() if name.startswith(self.PREFIX))
+        return [int(name.removeprefix(self.PREFIX)) for name in names]
+
+    def finished(self, numbers: Iterable[int]) -> list[Step]:
+        return [step for number in numbers if (step := self._step(number))]
+
+    def write(
+        self,
+        number: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        measures: Mapping[str, str] | None = None,
+    ) -> Step:
+        """Write a layer, unless it is finished."""
+        return self._step(number) or write_step(self._layer(number), rows, partition_by, measures)
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        spark = self._folder.spark
+        return spark.read.schema(self._columns).parquet(*paths) if paths else no_rows(spark, self._columns)
+
+    def matching(self, paths: Sequence[str], keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of `keys`.
+
+        The ranges of the keys go to the scan, so files outside them are skipped. Storing the keys
+        shows the planner how few they are, so the rest is filtered without being shuffled.
+        """
+        rows = self.read(paths)
+        if not paths:
+            return rows
+        ends = {f"{end}_{name}": f"{end}({name})" for name in keys.columns for end in ("min", "max")}
+        keys, found = materialize_measured(keys.distinct(), **ends)
+        for name in keys.columns:
+            rows = rows.where(F.col(name).between(found[f"min_{name}"], found[f"max_{name}"]))
+        return lookup(rows, keys, keys.columns, "left_semi")
+
+    def _layer(self, number: int) -> Folder:
+        return self._folder / f"{self.PREFIX}{number:010d}"
+
+    def _step(self, number: int) -> Step | None:
+        if number not in self._known and (step := finished_step(self._layer(number))):
+            self._known[number] = step
+        return self._known.get(number)
+
+
+class Log:
+    """An append-only table in which each id occurs once, with a quarantine for refused rows.
+
+    It holds a table's id and the given `columns`, by default all, under the table's name.
+    """
+
+    def __init__(self, parent: Folder, table: Table, *columns: str):
+        self.columns = [table.id_column, *columns] if columns else table.columns
+        typed = ", ".join(f"{name} {table.field(name).type}" for name in self.columns)
+        self._layers = Layers(parent / table.name, f"{typed}, violations string")
+        self._id = table.id_column
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's rows without their copies, be those in the batch or in earlier ones.
+
+        Ids are issued on arrival, so most are higher than any before and need no looking up.
+        """
+        earlier = self._layers.finished(range(batch_id))
+        highest = max({step.measured["highest"] for step in earlier} - {None}, default=None)
+        if highest is None:
+            return batch.distinct()
+        suspects = batch.where(f"{self._id} <= {highest}").selectExpr(self._id)
+        return batch.distinct().join(self.before(batch_id, suspects), self._id, "left_anti")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and read them back. Those with `violations` are quarantined."""
+        judged = rows if "violations" in rows.columns else rows.selectExpr("*", "'' AS violations")
+        highest = {"highest": f"max({self._id})"}
+        step = self._layers.write(batch_id, with_verdict(judged), ["accepted"], highest)
+        return step.read()
 
-    def append(self, judged: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows by their `violations`, and read them back."""
-        return _write_layer(self._folder, batch_id, with_verdict(judged), ["accepted"]).read()
+    def before(self, batch_id: int, matching: DataFrame) -> DataFrame:
+        """The rows of earlier batches, accepted or not, that agree with some row of `matching`."""
+        return self._layers.matching(self._paths(range(batch_id), ACCEPTED, REFUSED), matching)
 
     def accepted(self) -> DataFrame:
-        return self._read(ACCEPTED)
+        return self._layers.read(self._paths(self._layers.numbers(), ACCEPTED))
 
     def quarantine(self) -> DataFrame:
-        return self._read(REFUSED)
+        return self._layers.read(self._paths(self._layers.numbers(), REFUSED))
 
-    def _read(self, verdict: str) -> DataFrame:
-        steps = _finished(self._folder, _layer_numbers(self._folder))
-        return _read(self._folder, self._columns, [step.partition(verdict) for step in steps])
+    def _paths(self, numbers: Iterable[int], *verdicts: str) -> list[str]:
+        return [step.partition(v) for step in self._layers.finished(numbers) for v in verdicts]
 
 
 class LiveTable:
-    """A keyed table that takes upserts and deletes. Layer 0 is its start; batch n is layer n + 1."""
+    """A keyed table that takes upserts and deletes. Layer 0 is its start, and batch n layer n + 1."""
 
     def __init__(self, folder: Folder, columns: str, key: Sequence[str]):
-        self._folder = folder
-        self._columns = f"{columns}, removed boolean, layer bigint"
+        self._layers = Layers(folder, f"{columns}, removed boolean, layer bigint")
         self._key = list(key)
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill the table, unless it was started before."""
-        if not _finished(self._folder, [0]):
-            _write_layer(self._folder, 0, self._stamped(rows, 0))
+        self._layers.write(0, _stamped(rows, 0))
+
+    def has_taken(self, batch_id: int) -> bool:
+        return bool(self._layers.finished([batch_id + 1]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace rows by key. Where an optional column `removed` is true, delete the key."""
         layer = batch_id + 1
-        rows = self._stamped(rows, layer)
+        rows = _stamped(rows, layer)
         if layer % COMPACT_EVERY == 0:
-            rows = self._newest(self._versions(layer - 1)[0].unionByName(rows)).where("NOT removed")
-        _write_layer(self._folder, layer, rows)
+            versions = self._layers.read(self._paths(layer - 1)).unionByName(rows)
+            rows = self._newest(versions).where("NOT removed")
+        self._layers.write(layer, rows)
+
+    def accumulate(self, rows: DataFrame, batch_id: int, **aggregates: str) -> None:
+        """Upsert the totals of the keys in `rows`, which have the table's columns.
+
+        Each of the `aggregates` gives its column from a key's stored row and new rows together.
+        """
+        stored = self.before(batch_id, matching=rows.selectExpr(*self._key))
+        named = exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items()))
+        self.upsert(rows.unionByName(stored).groupBy(*exprs(*self._key)).agg(*named), batch_id)
 
     def before(self, batch_id: int, matching: DataFrame) -> DataFrame:
-        """The rows, as a batch finds them, that agree with one of the distinct rows `matching`."""
-        versions, layers = self._versions(batch_id)
-        return self._current(lookup(versions, matching, matching.columns, "left_semi"), layers)
+        """The rows, as a batch finds them, that agree with some row of `matching` on key columns."""
+        paths = self._paths(batch_id)
+        return self._current(self._layers.matching(paths, matching), len(paths))
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
-        numbers = reversed(_layer_numbers(self._folder))
-        last = next((number for number in numbers if _finished(self._folder, [number])), 0)
-        return self._current(*self._versions(last))
+        begun = reversed(self._layers.numbers())
+        paths = self._paths(next((n for n in begun if self._layers.finished([n])), 0))
+        return self._current(self._layers.read(paths), len(paths))
 
-    def _versions(self, last: int) -> tuple[DataFrame, int]:
-        """The rows of the layers from the latest whole one to `last`, and the number of layers."""
-        steps = _finished(self._folder, range(last - last % COMPACT_EVERY, last + 1))
-        return _read(self._folder, self._columns, [step.data.path for step in steps]), len(steps)
+    def _paths(self, last: int) -> list[str]:
+        """The layers from the latest whole one up to `last`."""
+        steps = self._layers.finished(range(last - last % COMPACT_EVERY, last + 1))
+        return [step.data.path for step in steps]
 
     def _current(self, versions: DataFrame, layers: int) -> DataFrame:
         newest = self._newest(versions) if layers > 1 else versions
@@ -86,36 +177,7 @@ class LiveTable:
         newest = versions.groupBy(*self._key).agg(*exprs("max_by(struct(*), layer) AS newest"))
         return newest.selectExpr("newest.*")
 
-    @staticmethod
-    def _stamped(rows: DataFrame, layer: int) -> DataFrame:
-        kept = [] if "removed" in rows.columns else ["false AS removed"]
-        return rows.selectExpr("*", *kept, f"{layer}L AS layer")
-
-
-def _layer(folder: Folder, number: int) -> Folder:
-    return folder / f"{_LAYER_PREFIX}{number:010d}"
-
-
-def _layer_numbers(folder: Folder) -> list[int]:
-    names = (name for name in folder.names() if name.startswith(_LAYER_PREFIX))
-    return [int(name.removeprefix(_LAYER_PREFIX)) for name in names]
-
-
-def _finished(folder: Folder, numbers: Sequence[int]) -> list[Step]:
-    return [step for number in numbers if (step := finished_step(_layer(folder, number)))]
-
-
-def _read(folder: Folder, columns: str, paths: list[str]) -> DataFrame:
-    spark = folder.spark
-    return spark.read.schema(columns).parquet(*paths) if paths else no_rows(spark, columns)
-
 
-def _write_layer(
-    folder: Folder, number: int, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> Step:
-    step = finished_step(_layer(folder, number))
-    if step is None:
-        return write_step(_layer(folder, number), rows, partition_by)
-    # A repeated batch must still be computed, or the stream's state would not take it in.
-    rows.write.format("noop").mode("append").save()
-    return step
+def _stamped(rows: DataFrame, layer: int) -> DataFrame:
+    kept = [] if "removed" in rows.columns else ["false AS removed"]
+    return rows.selectExpr("*", *kept, f"{layer}L AS layer")
