@@ -32,11 +32,11 @@ def names(column: str) -> str:
 
 
 def list_supplied(feed_rows: DataFrame) -> DataFrame:
-    """Add `named` and what `supplied_text` needs. Names ignore ASCII case; deletes name nothing."""
+    """Add `named` and what `supplied_text` needs. Names ignore ASCII case."""
     lowered = f"transform(supplied.column_name, name -> coalesce({ascii_lower('name')}, ''))"
     return feed_rows.selectExpr(
         "*",
-        f"IF({IS_DELETE} OR supplied IS NULL, array(), reverse({lowered})) AS named",
+        f"coalesce(reverse({lowered}), array()) AS named",
         "reverse(supplied.literal) AS _literals",
     )
 
@@ -139,7 +139,7 @@ def _where_set(rule: Rule, table: Table) -> Rule:
 def _sets(column: str, table: Table) -> str:
     """An insert sets every column; an update those that it names, but never an id."""
     if table.field(column) in table.value_fields:
-        return f"({IS_INSERT} OR {names(column)})"
+        return f"({IS_INSERT} OR {IS_UPDATE} AND {names(column)})"
     return IS_INSERT
 
 

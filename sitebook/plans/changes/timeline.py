@@ -20,7 +20,7 @@ from sitebook.operators.ordering import OrderedGroups, number_rows
 from sitebook.operators.rules import not_found, refuse_if, violations, with_violations
 from sitebook.parallel import map_concurrently
 from sitebook.plans.changes import editing
-from sitebook.schema import Table
+from sitebook.schema import OnDelete, Table
 from sitebook.sources.database import Database
 from sitebook.sources.scratch import materialize
 
@@ -94,18 +94,28 @@ class Timeline:
         return materialize(lookup(stored, held, "held", "left_semi")), held
 
     def _admit(self, table: Table, inserts: DataFrame) -> None:
-        """Fix the lives of a table whose deletes are never blocked."""
-        self._lives[table] = end_lives(self._births(table, inserts), self._deletes(table))
+        """Fix the lives of a table whose deletes are never blocked. Cascades end them too."""
+        births, deletes = self._births(table, inserts), self._deletes(table)
+        for link in table.parent_links:
+            if link.on_delete is OnDelete.CASCADE:
+                deaths = self._deaths(table_named(link.parent))
+                reached = lookup(births, deaths, {link.column: "id"}, "inner")
+                deletes = deletes.unionByName(reached.selectExpr("id", "step"))
+        self._lives[table] = end_lives(births, deletes)
 
     def _births(self, table: Table, inserts: DataFrame) -> DataFrame:
         """Issue ids to `inserts`; give their births and those of stored rows the feed mentions."""
-        key = table.id_column
-        links = [link.column for link in table.parent_links]
-        issued = editing.issue_ids(self._db, table, inserts.select(*edit.FEED_ORDER, "step", *links))
+        key, links = table.id_column, [link.column for link in table.parent_links]
+        inserts = inserts.selectExpr(*edit.FEED_ORDER, "step", *links)
+        issued = editing.issue_ids(self._db, table, inserts)
         self._inserted[table] = issued.selectExpr(f"{key} AS id", "step AS born", *links)
-        stored = self._db.keys(table.name).join(self._feed.select(key).distinct(), key, "left_semi")
-        new = self._inserted[table].select("id", "born")
-        return stored.selectExpr(f"{key} AS id", "0L AS born").unionByName(new)
+        mentioned = self._feed.selectExpr(key).distinct()
+        stored = lookup(self._db[table.name], mentioned, key, "left_semi")
+        births = stored.selectExpr(f"{key} AS id", "0L AS born", *links).distinct()
+        return births.unionByName(self._inserted[table])
+
+    def _deaths(self, table: Table) -> DataFrame:
+        return self._lives_of(table).where("died IS NOT NULL").selectExpr("id", "died AS step")
 
     def _admissible(self, table: Table) -> DataFrame:
         """The sound inserts whose parents are alive, as far as their lives are known."""
@@ -132,9 +142,8 @@ class Timeline:
 
     def _refuse_blocked(self, judged: DataFrame, table: Table) -> DataFrame:
         """A delete that finds its row but does not end its life was blocked."""
-        deaths = self._lives[table].where("died IS NOT NULL").selectExpr("died AS step", "id")
         verdict = refuse_if(f"{edit.IS_DELETE} AND id IS NULL", "blocked")
-        marked = judged.join(deaths, "step", "left")
+        marked = judged.join(self._deaths(table), "step", "left")
         return marked.selectExpr(*judged.drop("violations").columns, verdict)
 
     def _with_issued_values(self, judged: DataFrame, table: Table) -> DataFrame:

@@ -8,16 +8,11 @@ from pyspark.sql import SparkSession
 from sitebook import build_session
 from sitebook.session import temporary_settings
 from tests.hostile import hostile_tables
+from tests.plans import AS_IF_LARGE
 from tests.tables import write_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
-# Small inputs would be broadcast or handled in one task. These make Spark treat them like large ones.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-}
+# The tests run thousands of tiny stages, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -15,6 +15,9 @@ from tests.tables import FEED_START, SOUND
 HIGHEST_ID = {"client_id": 30, "order_id": 24, "employee_id": 40, "equipment_id": 12, "material_id": 400}
 ROW_COUNTS = {"contractor": 20, "staff": 60, "buyer": 40, "work_assignment": 300, "payslip": 250}
 
+# Supervisors that form two cycles, each with someone hanging below it.
+CYCLES = {31: 33, 33: 32, 32: 31, 34: 31, 35: 34, 36: 36, 37: 36}
+
 USUAL = {
     "first_name": ["Ota", "Oto", " ota ", "Óta", "Jan", "J😀n"],
     "last_name": ["Dub", "Dubb", "DUB", "Bud", "Šír"],
@@ -28,7 +31,7 @@ USUAL = {
     "payment_symbol": [None, None, 10_000_001, -99_999_999],
     "health_card": [None, "0012", "12"],
     "hourly_rate": [1, 200, 99_999_999],
-    "hours": [None, 0, 3, 160, 99_999, -8],
+    "hours": [None, 0, 3, 3, 160, 160, 160, 99_999, -8],
     "wage": [None, None, Decimal("1000.01"), Decimal("0.8"), Decimal(32_000), Decimal(-5)],
     "paid_leave": [None, 8, 99],
     "unpaid_leave": [None, 0, -99],
@@ -61,6 +64,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all tables and feeds, with every column given."""
     random = Random(seed)
     tables = {table.name: _table_rows(random, table) for table in TABLES}
+    tables["staff"] += [_least_staff_row(random, *link) for link in CYCLES.items()]
     tables["hour_entry"] = _with_copies(random, [_hour_entry(random, n, tables) for n in range(400)])
     tables["record_change"] = _with_copies(random, [_edit(random, n) for n in range(1, 900)])
     return tables
@@ -78,6 +82,11 @@ def _table_rows(random: Random, table: Table) -> list[dict]:
     return rows if table.repeats is Repeats.NEVER else _with_copies(random, rows)
 
 
+def _least_staff_row(random: Random, employee_id: int, supervisor_id: int) -> dict:
+    ids = {"employee_id": employee_id, "supervisor_id": supervisor_id}
+    return SOUND["staff"] | ids | {"health_card": "0", "left_on": random.choice(USUAL["left_on"])}
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     rows = rows + random.choices(rows, k=len(rows) // 8)
     random.shuffle(rows)

@@ -4,6 +4,13 @@ import re
 
 from pyspark.sql import DataFrame
 
+# Small inputs would be broadcast or handled in one task. These settings plan them like large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 UNPARTITIONED_WINDOW = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 

@@ -1,39 +1,54 @@
-"""Every job that has SQL beside it gives that SQL's result, by a plan that scales."""
+"""Every job that has SQL beside it gives that SQL's result, by plans that scale.
+
+On small tables a job mostly waits for its stages to be scheduled, so several run side by side.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from sitebook.catalog import expected_sql, jobs
+from sitebook.session import temporary_settings
 from tests.comparison import assert_matches_sql
-from tests.plans import assert_scales
+from tests.plans import AS_IF_LARGE, assert_scales
 
 STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """The frames that are written as Parquet during a test."""
-    frames = []
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_scale() -> Iterator[None]:
+    """Check the plan of everything that a job writes on its way."""
     write = DataFrameWriter.parquet
 
-    def noting(writer, *arguments, **options):
-        frames.append(writer._df)
+    def checking(writer, *arguments, **options):
+        assert_scales(writer._df)
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-    return frames
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking)
+        yield
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_extract(spark, sample_dir, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, sample_dir), expected_sql(job), sample_dir)
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The running comparisons of the selected jobs. Hostile rows are spread over several tasks."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        result = STATED[name](spark, data_dir)
+        assert_matches_sql(result, expected_sql(STATED[name]), data_dir)
+        assert_scales(result)
+
+    settings = AS_IF_LARGE if request.param == "hostile" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_hostile_rows_spread_over_tasks(spark, hostile_dir, as_if_large, written, name):
-    job = STATED[name]
-    result = job(spark, hostile_dir)
-    assert_matches_sql(result, expected_sql(job), hostile_dir)
-    for frame in [*written, result]:
-        assert_scales(frame)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
