@@ -251,6 +251,11 @@ def table_named(name: str) -> Table:
     return _BY_NAME[name]
 
 
+def links_to(parent: Table) -> dict[Table, ForeignKey]:
+    """The tables that have a foreign key to `parent`, each with that key."""
+    return {t: link for t in TABLES for link in t.foreign_keys if link.parent == parent.name}
+
+
 def with_ancestors(*tables: Table) -> list[Table]:
     """The given tables and all that they depend on, parents first."""
     needed = {table.name for table in tables}

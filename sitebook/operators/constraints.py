@@ -1,11 +1,11 @@
 """Finding what breaks a table's rules, each rule judged alone on the rows as they are."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import all_present, any_of, exprs
-from sitebook.operators.joins import lookup
+from sitebook.operators.joins import lookup, union_all
 from sitebook.operators.rules import row_rules
 from sitebook.schema import Field, Table
 
@@ -42,10 +42,10 @@ def rule_failures(
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete keys that several rows hold, with their `row_count`. Reads only the key."""
-    counted = rows.where(all_present(*key)).groupBy(*exprs(*key))
-    return counted.agg(*exprs("count(*) AS row_count")).where("row_count > 1")
+def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """The complete keys that several rows hold, with their `row_count` and any `aggregates`."""
+    grouped = rows.where(all_present(*key)).groupBy(*exprs(*key))
+    return grouped.agg(*exprs("count(*) AS row_count", *aggregates)).where("row_count > 1")
 
 
 def key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,14 +59,30 @@ def key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_parents(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Each `missing_id` in a foreign key column, with the `row_count` of rows that hold it.
+def missing_parents(parent_keys: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that foreign keys name but their common parent lacks.
 
-    Counting comes first, so a hot value reaches the join as a single row.
+    `links` maps each child table's name to its foreign key column. Gives `table_name`,
+    `column_name`, `missing_id` and the `row_count` of child rows. All keys are counted together in
+    one aggregate, so there is no join and a hot id is merged before the shuffle.
     """
+    sources = [parent_keys, *links.values()]
+    tagged = union_all(
+        ids.selectExpr(f"{ids.columns[0]} AS missing_id", f"{number} AS source")
+        for number, ids in enumerate(sources)
+    )
+    counts = (f"count_if(source = {number}) AS in_{number}" for number in range(len(sources)))
+    per_link = ", ".join(
+        f"'{name}', '{ids.columns[0]}', missing_id, in_{number}"
+        for number, (name, ids) in enumerate(links.items(), start=1)
+    )
     return (
-        rows.where(all_present(column))
-        .groupBy(*exprs(f"{column} AS missing_id"))
-        .agg(*exprs("count(*) AS row_count"))
-        .join(parent_keys.toDF("missing_id"), "missing_id", "left_anti")
+        tagged.where("missing_id IS NOT NULL")
+        .groupBy("missing_id")
+        .agg(*exprs(*counts))
+        .where("in_0 = 0")
+        .selectExpr(
+            f"stack({len(links)}, {per_link}) AS (table_name, column_name, missing_id, row_count)"
+        )
+        .where("row_count > 0")
     )

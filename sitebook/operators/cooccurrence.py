@@ -1,6 +1,7 @@
 """Things that occur together, counted exactly without pairing everything in a large group."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,10 @@ def _profiles(memberships: DataFrame, at_least: int) -> DataFrame:
     """Each `member` with enough `groups`, and the large groups that they set `aside`."""
     large = memberships.groupBy("group").count().where(f"count > {SMALL_GROUP}")
     # Spark applies the limit on the rank before the shuffle, so a busy member is no burden.
+    rank = "row_number() OVER (PARTITION BY member ORDER BY count DESC, group)"
     aside = (
         lookup(memberships, large, "group", "inner")
-        .selectExpr("*", "row_number() OVER (PARTITION BY member ORDER BY count DESC, group) AS rank")
+        .selectExpr("*", f"{rank} AS rank")
         .where(f"rank < {at_least}")
         .groupBy("member")
         .agg(*exprs("collect_list(group) AS aside"))
@@ -85,15 +87,10 @@ def association_rules(contents: DataFrame, min_count: int, min_share: float) ->
     share = Fraction(str(min_share))
     if share <= 0:
         raise ValueError("min_share must be positive")
-
-    def enough(count: str) -> str:
-        return f"{count} >= {min_count} AND {count} * {share.denominator} >= baskets * {share.numerator}"
-
     contents = materialize(contents.distinct())
-    baskets = contents.selectExpr("count(DISTINCT basket)").scalar()
-    frequent = (
-        contents.groupBy("item").count().withColumn("baskets", baskets).where(enough("count"))
-    )
+    baskets = contents.selectExpr("basket").distinct().count()
+    enough = max(min_count, ceil(share * baskets))
+    frequent = materialize(contents.groupBy("item").count().where(f"count >= {enough}"))
     pairs = (
         lookup(contents, frequent, "item", "left_semi")
         .groupBy("basket")
@@ -105,14 +102,14 @@ def association_rules(contents: DataFrame, min_count: int, min_share: float) ->
         .selectExpr("stack(2, one, other, other, one) AS (item_a, item_b)", "together")
     )
     return (
-        pairs.join(frequent.toDF("item_a", "count_a", "baskets"), "item_a")
-        .join(frequent.selectExpr("item AS item_b", "count AS count_b"), "item_b")
-        .where(enough("together"))
+        pairs.where(f"together >= {enough}")
+        .join(frequent.toDF("item_a", "count_a"), "item_a")
+        .join(frequent.toDF("item_b", "count_b"), "item_b")
         .selectExpr(
             "item_a",
             "item_b",
             "together",
             "together / count_a AS confidence",
-            "together / count_a / (count_b / baskets) AS lift",
+            f"together / count_a / (count_b / {baskets}) AS lift",
         )
     )

@@ -4,14 +4,14 @@ A counter is the last value handed out. It is kept in the marks of a job's outpu
 never issued again even after its row has been deleted.
 """
 
-from collections.abc import Mapping, MutableMapping, Sequence
+from collections.abc import Callable, Mapping, MutableMapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.operators.ordering import number_rows
-from sitebook.schema import Field, Table
+from sitebook.schema import Table
 from sitebook.sources.database import Database
 
 _PREFIX = "issued:"
@@ -27,62 +27,55 @@ def counters(marks: Mapping[str, Any]) -> dict[str, int]:
 
 
 def last_id(db: Database, table: Table) -> int:
-    """The highest id ever issued; for a raw extract, the highest stored one or 0."""
-    name = counter_name(table, table.id_column)
-    if name in db.marks:
-        return db.marks[name]
-    return db[table.name].selectExpr(f"coalesce(max({table.id_column}), 0)").first()[0]
+    """The highest id that is stored or was ever issued; 0 if there is none."""
+    (stored,) = db[table.name].selectExpr(f"max({table.id_column})").first()
+    return max({stored, db.marks.get(counter_name(table, table.id_column))} - {None}, default=0)
 
 
-def defaulted_fields(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.default]
+def issue_ids(db: Database, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Give new rows the table's next ids."""
+    return number_rows(rows, order_by, table.id_column, last_id(db, table) + 1)
 
 
 def draw_defaults(
     rows: DataFrame,
     table: Table,
-    field: Field,
-    needed: str,
+    needs_value: Callable[[str], str],
     order_by: Sequence[str],
     marks: Mapping[str, Any],
 ) -> DataFrame:
-    """Give the next values of a field's sequence to the rows where `needed` is true.
+    """Fill each column that has a sequence, in the rows where `needs_value(column)` is true.
 
-    The added column `<field>_drawn` tells these from supplied values, which do not move the
-    sequence. Running past its end fails the job.
+    The added `<column>_drawn` tells these from supplied values, which do not move the sequence.
+    Running past its end fails the job.
     """
-    sequence, name = field.default, field.name
-    last_drawn = marks.get(counter_name(table, name), sequence.first - 1)
-    flagged = rows.selectExpr("*", f"({needed}) IS TRUE AS {name}_drawn")
-    exhausted = f"raise_error('the sequence for {table.name}.{name} ends at {sequence.last}')"
-    drawn = number_rows(flagged.where(f"{name}_drawn"), order_by, name, last_drawn + 1).withColumn(
-        name, F.expr(f"IF({name} > {sequence.last}, {exhausted}, {name})")
-    )
-    return drawn.unionByName(flagged.where(f"NOT {name}_drawn"))
-
-
-def counter_measures(table: Table) -> dict[str, str]:
-    """Aggregates that read the table's counters off new rows while they are written."""
-    measures = {
-        field.name: f"max(IF({field.name}_drawn, {field.name}, NULL))"
-        for field in defaulted_fields(table)
-    }
-    if table.issues_key:
-        measures[table.id_column] = f"max({table.id_column})"
-    return measures
+    for field in table.defaulted_fields:
+        name, sequence = field.name, field.default
+        last_drawn = marks.get(counter_name(table, name), sequence.first - 1)
+        flagged = rows.selectExpr("*", f"({needs_value(name)}) IS TRUE AS {name}_drawn")
+        drawn = number_rows(flagged.where(f"{name}_drawn"), order_by, name, last_drawn + 1)
+        exhausted = f"raise_error('the sequence for {table.name}.{name} ends at {sequence.last}')"
+        checked = F.expr(f"IF({name} > {sequence.last}, {exhausted}, {name})")
+        rows = drawn.withColumn(name, checked).unionByName(flagged.where(f"NOT {name}_drawn"))
+    return rows
+
+
+def id_measure(table: Table) -> dict[str, str]:
+    """The aggregate that reads the id counter, if there is one, off rows while they are written."""
+    return {table.id_column: f"max({table.id_column})"} if table.issues_key else {}
+
+
+def measures(table: Table) -> dict[str, str]:
+    """As `id_measure`, also for the sequences. The rows must have been through `draw_defaults`."""
+    drawn = {f.name: f"max(IF({f.name}_drawn, {f.name}, NULL))" for f in table.defaulted_fields}
+    return id_measure(table) | drawn
 
 
 def advance_counters(
-    marks: MutableMapping[str, Any], table: Table, reached: Mapping[str, int | None]
+    marks: MutableMapping[str, Any], table: Table, measured: Mapping[str, Any]
 ) -> None:
-    """Move the counters of the given columns forward, never back."""
-    for column, value in reached.items():
-        if value is not None:
+    """Move a table's counters forward, never back, to the values `measured` for their columns."""
+    for column in measures(table):
+        if (value := measured.get(column)) is not None:
             name = counter_name(table, column)
             marks[name] = max(value, marks.get(name, value))
-
-
-def advance_past(marks: MutableMapping[str, Any], table: Table, new_rows: DataFrame) -> None:
-    """Move the table's counters past the values that were issued to `new_rows`."""
-    measures = (f"{value} AS {column}" for column, value in counter_measures(table).items())
-    advance_counters(marks, table, new_rows.selectExpr(*measures).first().asDict())

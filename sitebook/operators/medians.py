@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sitebook.functions.sql import exprs
 from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import OrderedGroups
+from sitebook.sources.scratch import materialize
 
 # Buckets per factor of e. All positive doubles fit into 1.5 million such buckets.
 RESOLUTION = 1024
@@ -21,11 +22,11 @@ def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataF
     bucketed = rows.selectExpr(*group_by, value, f"floor(ln({value}) * {RESOLUTION}) AS bucket")
     place = [*group_by, "bucket"]
     candidates = (
-        lookup(bucketed, _middle_buckets(bucketed, group_by), place, "inner")
+        lookup(bucketed, materialize(_middle_buckets(bucketed, group_by)), place, "inner")
         .groupBy(*exprs(*place, "low", "high", value))
         .agg(*exprs("count(*) AS held"))
     )
-    return (
+    return materialize(
         OrderedGroups.of(candidates, place, [value])
         .with_running_sums(through="held")
         .rows.where("through >= low AND through - held < high")

@@ -24,8 +24,8 @@ def cluster_mixtures(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     mixes = _share_vectors(materialize(counts))
     if mixes is None:
         return counts.selectExpr("id", "count AS total", "0 AS cluster")
-    model = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, predictionCol="cluster").fit(mixes)
-    return model.transform(mixes).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, predictionCol="cluster")
+    return k_means.fit(mixes).transform(mixes).drop("features")
 
 
 def _share_vectors(counts: DataFrame) -> DataFrame | None:

@@ -90,7 +90,11 @@ class NestedRegression:
 
 
 def fit_and_predict(
-    training: DataFrame, rows: DataFrame, target: str, features: Sequence[str], groups: Sequence[str]
+    training: DataFrame,
+    rows: DataFrame,
+    target: str,
+    features: Sequence[str],
+    groups: Sequence[str],
 ) -> DataFrame:
     """Add to `rows` the `prediction` of a model of `training`; null if that is empty."""
     model = NestedRegression.fit(training, target, features, groups)

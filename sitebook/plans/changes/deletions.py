@@ -21,13 +21,14 @@ from sitebook.sources.run import Rows, Run
 from sitebook.sources.scratch import materialize
 
 DELETABLE = (FIRM_CLIENT, JOB_ORDER, EMPLOYEE, EQUIPMENT, MATERIAL)
+BLOCKABLE = (FIRM_CLIENT, EMPLOYEE)
 TARGET = ["target_table", "target_id"]
 
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and equipment that stand in the way of deleting a requested client or worker."""
     db = Database(spark, data_dir)
-    return union_all(_blockers(db, table, _requests(db, [table])) for table in (FIRM_CLIENT, EMPLOYEE))
+    return union_all(_blockers(db, table, _requests(db, [table])) for table in BLOCKABLE)
 
 
 def delete_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,8 +60,7 @@ def delete_employees(
         requests = _record(run, [EMPLOYEE], _requests(run.db, [EMPLOYEE]))
         blocked = run.write("blocked", _blockers(run.db, EMPLOYEE, requests)).read()
         allowed = lookup(requests, blocked.selectExpr(*TARGET).distinct(), TARGET, "left_anti")
-        going = materialize(_existing(run.db, EMPLOYEE, allowed))
-        marked = write_remaining(run, {"employee": going})
+        marked = write_remaining(run, {"employee": _existing(run.db, EMPLOYEE, allowed)})
     affected = union_all(
         rows.where("removed OR cleared" if table.self_link else "removed").selectExpr(
             f"'{table.name}' AS table_name",
@@ -91,7 +91,7 @@ def settle_deletions(
 
 def write_remaining(run: Run, deleted: deletes.Keys) -> dict[Table, DataFrame]:
     """Delete existing keys, cascades included; return the marked rows of each table written."""
-    doomed = deletes.spread_deletes(run.db, deleted)
+    doomed = stored_doomed_keys(run.db, deleted)
 
     def write(table: Table) -> DataFrame:
         return write_marked(run, table, deletes.mark_deletes(run.db[table.name], table, doomed))
@@ -99,6 +99,12 @@ def write_remaining(run: Run, deleted: deletes.Keys) -> dict[Table, DataFrame]:
     return map_concurrently(run.spark, write, deletes.affected_tables(doomed))
 
 
+def stored_doomed_keys(db: Database, deleted: deletes.Keys) -> deletes.Keys:
+    """Spread deletes and store the keys. If they prove few, no table is shuffled to meet them."""
+    doomed = deletes.spread_deletes(db, deleted)
+    return map_concurrently(db.spark, lambda name: materialize(doomed[name]), doomed)
+
+
 def write_marked(run: Run, table: Table, marked: Rows) -> DataFrame:
     """Make the rows that are not `removed` the table's new state. Removed ids stay used up."""
     highest = {table.id_column: f"max({table.id_column})"} if table.issues_key else {}
@@ -175,8 +181,8 @@ def _first_positions(events: DataFrame) -> DataFrame:
 
 
 def _holds(db: Database, requests: DataFrame) -> DataFrame:
-    """Until when each requested row is blocked. Blockers go at the first request that names them."""
-    blockers = union_all(_blockers(db, table, requests) for table in (FIRM_CLIENT, EMPLOYEE))
+    """Until when each requested row is blocked. A blocker goes at the first request for it."""
+    blockers = union_all(_blockers(db, table, requests) for table in BLOCKABLE)
     lifted = _first_positions(requests).toDF("blocker_table", "blocker_id", "lifted")
     return (
         blockers.join(lifted, ["blocker_table", "blocker_id"], "left")

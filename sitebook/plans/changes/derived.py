@@ -12,6 +12,7 @@ from sitebook.plans.changes import editing
 from sitebook.sources.database import Database
 from sitebook.sources.feeds import pending_edits
 from sitebook.sources.run import Run
+from sitebook.sources.scratch import materialize
 
 STORED_TOTALS = "stored_material_costs"
 
@@ -58,7 +59,7 @@ def _cost_changes(db: Database) -> DataFrame:
         .selectExpr("order_id", "price AS change")
     )
     repriced = f"IF({edit.names('price')}, {edit.FEED_POSITION}, NULL)"
-    new_prices = (
+    new_prices = materialize(
         edit.sound_edits(pending_edits(db, [MATERIAL], [edit.UPDATE, edit.DELETE]), MATERIAL)
         .groupBy("material_id")
         .agg(*exprs(f"IF(bool_or({edit.IS_DELETE}), 0, max_by(price, {repriced})) AS new_price"))
@@ -80,7 +81,8 @@ def order_status_history(
 
     Version 1 is the stored status. Every sound update that changes the status opens the next.
     """
-    with Run(spark, data_dir, output_dir, "order_status_history", [RECORD_CHANGE, JOB_ORDER]) as run:
+    reads = [RECORD_CHANGE, JOB_ORDER]
+    with Run(spark, data_dir, output_dir, "order_status_history", reads) as run:
         return run.write("order_status_history", lambda: _status_versions(run.db)).read()
 
 
@@ -92,8 +94,9 @@ def _status_versions(db: Database) -> DataFrame:
         .selectExpr("order_id", *edit.FEED_ORDER, "status")
         .distinct()
     )
+    of_stored_orders = lookup(updates, stored, "order_id", "inner")
     changes = (
-        OrderedGroups.of(lookup(updates, stored, "order_id", "inner"), ["order_id"], edit.FEED_ORDER)
+        OrderedGroups.of(of_stored_orders, ["order_id"], edit.FEED_ORDER)
         .with_previous("previous", "status")
         .where("NOT status <=> IF(previous IS NULL, stored_status, previous.status)")
         .with_running_sums(change_no="1")

@@ -15,7 +15,6 @@ from sitebook.operators.edits import (
     edit_rules,
     names,
 )
-from sitebook.operators.ordering import number_rows
 from sitebook.operators.rules import mark_found, mark_parents, row_rules, with_violations
 from sitebook.schema import Field, Table
 from sitebook.sources.database import Database
@@ -58,17 +57,13 @@ def record_edits(run: Run, table: Table, kinds: Sequence[str], judged: Rows) ->
     return step.read()
 
 
-def issue_ids(db: Database, table: Table, inserts: DataFrame) -> DataFrame:
-    """Give accepted inserts the table's next ids, in feed order."""
-    return number_rows(inserts, FEED_ORDER, table.id_column, counters.last_id(db, table) + 1)
-
-
 def fill_defaults(db: Database, table: Table, edits: DataFrame) -> DataFrame:
     """Draw sequence values for accepted inserts that do not name the column, not even as null."""
-    for field in counters.defaulted_fields(table):
-        needed = f"violations = '' AND {IS_INSERT} AND NOT {names(field.name)}"
-        edits = counters.draw_defaults(edits, table, field, needed, FEED_ORDER, db.marks)
-    return edits
+
+    def left_out(column: str) -> str:
+        return f"violations = '' AND {IS_INSERT} AND NOT {names(column)}"
+
+    return counters.draw_defaults(edits, table, left_out, FEED_ORDER, db.marks)
 
 
 def judged_contractors(new_employees: DataFrame) -> DataFrame:

@@ -56,16 +56,18 @@ def onboard_employees(
 
 def _append(run: Run, table: Table) -> tuple[DataFrame, DataFrame]:
     """Apply a table's pending inserts; return the rows added and the inserts refused."""
-    edits = editing.record_edits(run, table, [INSERT], editing.judged_edits(run.db, table, [INSERT]))
+    judged = editing.judged_edits(run.db, table, [INSERT])
+    edits = editing.record_edits(run, table, [INSERT], judged)
 
     def new_rows() -> DataFrame:
         supplied = (field.name for field in editing.supplied_fields(table))
         kept = dict.fromkeys([*table.columns, *supplied, *FEED_ORDER])
         inserts = edits.where("accepted").selectExpr(*kept, "change_kind", "named", "violations")
-        completed = editing.fill_defaults(run.db, table, editing.issue_ids(run.db, table, inserts))
+        numbered = counters.issue_ids(run.db, table, inserts, FEED_ORDER)
+        completed = editing.fill_defaults(run.db, table, numbered)
         return completed.selectExpr("*", *table.computed_columns)
 
-    added = run.write(table.name, new_rows, measures=counters.counter_measures(table))
+    added = run.write(table.name, new_rows, measures=counters.measures(table))
     run.extend(table, added.data.path)
     counters.advance_counters(run.marks, table, added.measured)
     return added.read(), edits.where("NOT accepted")

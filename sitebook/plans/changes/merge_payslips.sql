@@ -24,8 +24,9 @@ SELECT employee_id, pay_month,
        list_prepend(wage, [s['wage']::DECIMAL(18, 2) FOR s IN steps IF 'wage' IN s])[-1] AS wage,
        list_prepend(paid_leave, [s['paid_leave']::INT FOR s IN steps IF 'paid_leave' IN s])[-1]
            AS paid_leave,
-       list_prepend(unpaid_leave, [s['unpaid_leave']::INT FOR s IN steps IF 'unpaid_leave' IN s])[-1]
-           AS unpaid_leave,
+       list_prepend(
+           unpaid_leave, [s['unpaid_leave']::INT FOR s IN steps IF 'unpaid_leave' IN s]
+       )[-1] AS unpaid_leave,
        list_prepend(bonus, [s['bonus']::BIGINT FOR s IN steps IF 'bonus' IN s])[-1] AS bonus,
        coalesce(len(steps), 0) AS edits_applied
 FROM least_payslip FULL JOIN applied USING (employee_id, pay_month)

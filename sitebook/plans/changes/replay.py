@@ -8,7 +8,7 @@ from sitebook.operators.edits import DELETE, INSERT, IS_DELETE, IS_INSERT, UPDAT
 from sitebook.operators.joins import union_all
 from sitebook.parallel import map_concurrently
 from sitebook.plans.changes import editing
-from sitebook.plans.changes.deletions import write_marked
+from sitebook.plans.changes.deletions import stored_doomed_keys, write_marked
 from sitebook.plans.changes.timeline import Timeline
 from sitebook.schema import Table
 from sitebook.sources.feeds import pending_edits
@@ -56,7 +56,8 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
         for table, edits in accepted.items()
         if table.issues_key
     }
-    doomed = deletes.spread_deletes(run.db, deleted)
+    doomed = stored_doomed_keys(run.db, deleted)
+    hired = accepted[EMPLOYEE].where(IS_INSERT)
 
     def write(table: Table) -> None:
         rows = run.db[table.name]
@@ -65,12 +66,13 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
             edits = edits.where(f"NOT {IS_DELETE}") if table.issues_key else edits
             rows = apply_edits(rows, edits, table)
         if table is CONTRACTOR:
-            rows = rows.unionByName(_new_contractors(run, accepted[EMPLOYEE].where(IS_INSERT)))
+            rows = rows.unionByName(_new_contractors(run, hired))
         rows = rows.selectExpr("*", *table.computed_columns)
         write_marked(run, table, deletes.mark_deletes(rows, table, doomed))
 
     map_concurrently(run.spark, write, TABLES)
-    counters.advance_past(run.marks, EMPLOYEE, accepted[EMPLOYEE].where(IS_INSERT))
+    reached = (f"{value} AS {column}" for column, value in counters.measures(EMPLOYEE).items())
+    counters.advance_counters(run.marks, EMPLOYEE, hired.selectExpr(*reached).first().asDict())
 
 
 def _new_contractors(run: Run, new_employees: DataFrame) -> DataFrame:

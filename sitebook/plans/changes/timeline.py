@@ -1,18 +1,14 @@
 """What each edit would meet if the feed were applied one edit at a time, worked out with joins."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from sitebook import model
 from sitebook.functions.sql import any_of
-from sitebook.model import (
-    EDITABLE,
-    EMPLOYEE,
-    EQUIPMENT,
-    FIRM_CLIENT,
-    JOB_ORDER,
-    MATERIAL,
-    table_named,
-)
+from sitebook.model import EDITABLE, table_named
 from sitebook.operators import edits as edit
+from sitebook.operators.counters import last_id
 from sitebook.operators.deletes import spread_deletes
 from sitebook.operators.joins import lookup
 from sitebook.operators.lifetimes import end_lives, mark_alive, unblocked
@@ -25,106 +21,106 @@ from sitebook.sources.database import Database
 from sitebook.sources.scratch import materialize
 
 # Tables whose deletes can be blocked, and the table whose rows block them.
-BLOCKED_BY = {FIRM_CLIENT: JOB_ORDER, EMPLOYEE: EQUIPMENT}
+BLOCKED_BY = {model.FIRM_CLIENT: model.JOB_ORDER, model.EMPLOYEE: model.EQUIPMENT}
+
+
+@dataclass(frozen=True)
+class TableFeed:
+    """One table's converted edits, each with its `step` and whether its values are `sound`."""
+
+    table: Table
+    edits: DataFrame
+
+    @classmethod
+    def of(cls, feed: DataFrame, table: Table) -> "TableFeed":
+        rows = feed.where(f"target_table = '{table.name}'")
+        converted = edit.convert_supplied(rows, editing.supplied_fields(table))
+        sound = f"{violations(edit.value_rules(table))} = '' AS sound"
+        return cls(table, materialize(converted.selectExpr("*", sound)))
+
+    @property
+    def sound_inserts(self) -> DataFrame:
+        inserts = self.edits.where(f"sound AND {edit.IS_INSERT}")
+        return inserts.selectExpr("step", *_links(self.table))
+
+    @property
+    def deletes(self) -> DataFrame:
+        return self.edits.where(edit.IS_DELETE).selectExpr(f"{self.table.id_column} AS id", "step")
 
 
 class Timeline:
     """The lives of all rows that the feed mentions, and from them the verdict on every edit."""
 
     def __init__(self, db: Database, feed_rows: DataFrame):
+        spark, issuing = db.spark, [table for table in EDITABLE if table.issues_key]
+        feed = number_rows(feed_rows, edit.FEED_ORDER, "step")
         self._db = db
-        self._feed = number_rows(feed_rows, edit.FEED_ORDER, "step")
-        self._edits = map_concurrently(db.spark, self._convert, EDITABLE)
-        self._inserted: dict[Table, DataFrame] = {}
+        self._feeds = map_concurrently(spark, lambda table: TableFeed.of(feed, table), EDITABLE)
+        self._stored = map_concurrently(spark, lambda table: _stored(db, table, feed), issuing)
         self._lives: dict[Table, DataFrame] = {}
-        map_concurrently(db.spark, self._settle_blocking, BLOCKED_BY)
-        self._admit(MATERIAL, self._admissible(MATERIAL))
+        map_concurrently(spark, self._settle_blocking, BLOCKED_BY)
+        self._admit(model.MATERIAL)
 
     def verdicts(self, table: Table) -> DataFrame:
         """A table's edits with their `violations`. Accepted inserts have their issued values."""
-        marked = self._mark_parents(self._edits[table], table)
+        marked = self._mark_parents(self._feeds[table].edits, table)
         if table.issues_key:
             marked = mark_alive(marked, self._lives[table], table.id_column)
         keep = [*editing.edit_columns(table), "step"]
         judged = with_violations(marked, edit.edit_rules(table), keep)
-        if table in BLOCKED_BY:
-            judged = self._refuse_blocked(judged, table)
-        finish = self._with_issued_values if table.issues_key else self._with_key_verdicts
+        finish = self._with_life_events if table.issues_key else self._with_key_verdicts
         return finish(judged, table)
 
-    def _convert(self, table: Table) -> DataFrame:
-        rows = self._feed.where(f"target_table = '{table.name}'")
-        converted = edit.convert_supplied(rows, editing.supplied_fields(table))
-        sound = f"{violations(edit.value_rules(table))} = '' AS sound"
-        return materialize(converted.selectExpr("*", sound))
-
     def _settle_blocking(self, parent: Table) -> None:
         """Find the lives of a table and of its blockers, which depend on each other.
 
         A parent's death turns later children away. That shifts the ids of the children after
         them, and so which children later deletes remove and which parents those set free. Every
         effect follows its cause, so each pass gets a longer start of the feed right. Passes stop
-        when one admits the same children as the last, usually the first or second.
+        when one would admit the same children as the last, usually after one or two.
         """
-        child = BLOCKED_BY[parent]
-        births = self._births(parent, self._admissible(parent))
-        self._lives[parent] = births.selectExpr("*", "CAST(NULL AS BIGINT) AS died")
-        stored_holders, held = self._stored_holders(parent)
-        admitted = self._admissible(child)
+        child, deletes = BLOCKED_BY[parent], self._feeds[parent].deletes
+        (link,) = child.parent_links
+        asked = deletes.selectExpr(f"id AS {parent.id_column}").distinct()
+        blockable = spread_deletes(self._db, {parent.name: asked})[link.parent]
+
+        def holding(births: DataFrame) -> DataFrame:
+            holders = lookup(births, blockable, {link.column: parent.id_column}, "left_semi")
+            return holders.selectExpr("id", "born", f"{link.column} AS held")
+
+        stored_holders = materialize(holding(_as_births(self._db[child.name], child)))
+        births = self._births(parent)
+        self._lives[parent] = births.selectExpr("*", "bigint(NULL) AS died")
         while True:
-            self._admit(child, admitted)
-            (link,) = child.parent_links
-            new = self._inserted[child].selectExpr("id", "born", f"{link.column} AS held")
-            holders = stored_holders.unionByName(lookup(new, held, "held", "left_semi"))
-            deletes = unblocked(self._deletes(parent), end_lives(holders, self._deletes(child)))
-            self._lives[parent] = materialize(end_lives(births, deletes))
-            admitted = self._admissible(child)
-            if _same_steps(admitted, self._inserted[child]):
+            inserted = self._admit(child).where("born > 0")
+            holders = stored_holders.unionByName(holding(inserted))
+            effective = unblocked(deletes, end_lives(holders, self._feeds[child].deletes))
+            self._lives[parent] = materialize(end_lives(births, effective))
+            if _same_values(self._admissible(child).select("step"), inserted.select("born")):
                 return
 
-    def _stored_holders(self, parent: Table) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that block some requested delete, and the ids that can be `held`."""
-        child = BLOCKED_BY[parent]
-        (link,) = child.parent_links
-        asked = self._deletes(parent).selectExpr(f"id AS {parent.id_column}").distinct()
-        held = spread_deletes(self._db, {parent.name: asked})[link.parent].toDF("held")
-        stored = self._db[child.name].selectExpr(
-            f"{child.id_column} AS id", "0L AS born", f"{link.column} AS held"
-        )
-        return materialize(lookup(stored, held, "held", "left_semi")), held
-
-    def _admit(self, table: Table, inserts: DataFrame) -> None:
+    def _admit(self, table: Table) -> DataFrame:
         """Fix the lives of a table whose deletes are never blocked. Cascades end them too."""
-        births, deletes = self._births(table, inserts), self._deletes(table)
+        births, deletes = self._births(table), self._feeds[table].deletes
         for link in table.parent_links:
             if link.on_delete is OnDelete.CASCADE:
-                deaths = self._deaths(table_named(link.parent))
+                deaths = self._lives_of(table_named(link.parent)).selectExpr("id", "died AS step")
                 reached = lookup(births, deaths, {link.column: "id"}, "inner")
                 deletes = deletes.unionByName(reached.selectExpr("id", "step"))
-        self._lives[table] = end_lives(births, deletes)
-
-    def _births(self, table: Table, inserts: DataFrame) -> DataFrame:
-        """Issue ids to `inserts`; give their births and those of stored rows the feed mentions."""
-        key, links = table.id_column, [link.column for link in table.parent_links]
-        inserts = inserts.selectExpr(*edit.FEED_ORDER, "step", *links)
-        issued = editing.issue_ids(self._db, table, inserts)
-        self._inserted[table] = issued.selectExpr(f"{key} AS id", "step AS born", *links)
-        mentioned = self._feed.selectExpr(key).distinct()
-        stored = lookup(self._db[table.name], mentioned, key, "left_semi")
-        births = stored.selectExpr(f"{key} AS id", "0L AS born", *links).distinct()
-        return births.unionByName(self._inserted[table])
-
-    def _deaths(self, table: Table) -> DataFrame:
-        return self._lives_of(table).where("died IS NOT NULL").selectExpr("id", "died AS step")
+        self._lives[table] = materialize(end_lives(births, deletes))
+        return self._lives[table]
+
+    def _births(self, table: Table) -> DataFrame:
+        """The births of the stored rows, and of the admissible inserts under their issued ids."""
+        stored, highest_id = self._stored[table]
+        issued = number_rows(self._admissible(table), ["step"], "id", highest_id + 1)
+        return stored.unionByName(issued.withColumnRenamed("step", "born"))
 
     def _admissible(self, table: Table) -> DataFrame:
         """The sound inserts whose parents are alive, as far as their lives are known."""
-        inserts = self._edits[table].where(f"sound AND {edit.IS_INSERT}")
-        orphaned = any_of(not_found(link.column) for link in table.parent_links)
-        return self._mark_parents(inserts, table).where(f"NOT ({orphaned})")
-
-    def _deletes(self, table: Table) -> DataFrame:
-        return self._edits[table].where(edit.IS_DELETE).selectExpr(f"{table.id_column} AS id", "step")
+        inserts = self._feeds[table].sound_inserts
+        orphaned = any_of(map(not_found, _links(table)))
+        return self._mark_parents(inserts, table).where(f"NOT ({orphaned})").select(inserts.columns)
 
     def _mark_parents(self, edits: DataFrame, table: Table) -> DataFrame:
         for link in table.parent_links:
@@ -132,27 +128,24 @@ class Timeline:
         return edits
 
     def _lives_of(self, table: Table) -> DataFrame:
-        """The feed cannot address a subtype, so its rows are stored and die with their supertype."""
+        """The feed cannot address a subtype: its rows are stored, and die with their supertype."""
         if table in EDITABLE:
             return self._lives[table]
         (link,) = table.parent_links
-        deaths = self._lives_of(table_named(link.parent)).select("id", "died")
+        deaths = self._lives_of(table_named(link.parent)).selectExpr("id", "died")
         stored = self._db.keys(table.name).selectExpr(f"{table.id_column} AS id", "0L AS born")
         return stored.join(deaths, "id", "left")
 
-    def _refuse_blocked(self, judged: DataFrame, table: Table) -> DataFrame:
-        """A delete that finds its row but does not end its life was blocked."""
-        verdict = refuse_if(f"{edit.IS_DELETE} AND id IS NULL", "blocked")
-        marked = judged.join(self._deaths(table), "step", "left")
-        return marked.selectExpr(*judged.drop("violations").columns, verdict)
-
-    def _with_issued_values(self, judged: DataFrame, table: Table) -> DataFrame:
+    def _with_life_events(self, judged: DataFrame, table: Table) -> DataFrame:
+        """An insert gets the id born at its step. A sound delete that ends no life was blocked."""
         key = table.id_column
-        ids = self._inserted[table].selectExpr("born AS step", "id")
-        judged = judged.join(ids, "step", "left").selectExpr(
-            *(f"coalesce(id, {key}) AS {key}" if c == key else c for c in judged.columns)
+        events = self._lives[table].selectExpr("id", "explode(array(born, died)) AS step")
+        judged = judged.join(events.where("step > 0"), "step", "left").selectExpr(
+            *judged.drop(key, "violations").columns,
+            f"coalesce(id, {key}) AS {key}",
+            refuse_if(f"{edit.IS_DELETE} AND id IS NULL", "blocked"),
         )
-        if not any(field.default for field in table.fields):
+        if not table.defaulted_fields:
             return judged
         return editing.fill_defaults(self._db, table, materialize(judged))
 
@@ -165,12 +158,27 @@ class Timeline:
         stored = self._db.keys(table.name).selectExpr("*", "true AS stored")
         decisive = f"violations = '' AND NOT {edit.IS_UPDATE}"
         ordered = OrderedGroups.of(lookup(judged, stored, table.key), table.key, ["step"])
-        exists = f"coalesce(latest.{edit.IS_INSERT}, stored)"
+        exists = f"coalesce(latest.change_kind = '{edit.INSERT}', stored)"
         return ordered.with_previous("latest", "change_kind", where=decisive).rows.selectExpr(
             *judged.drop("violations").columns, edit.refuse_by_existence(table, exists)
         )
 
 
-def _same_steps(admissible: DataFrame, inserted: DataFrame) -> bool:
-    steps = admissible.select("step").union(inserted.select("born"))
-    return steps.groupBy("step").count().where("count = 1").isEmpty()
+def _links(table: Table) -> list[str]:
+    return [link.column for link in table.parent_links]
+
+
+def _as_births(stored: DataFrame, table: Table) -> DataFrame:
+    return stored.selectExpr(f"{table.id_column} AS id", "0L AS born", *_links(table))
+
+
+def _stored(db: Database, table: Table, feed: DataFrame) -> tuple[DataFrame, int]:
+    """The births of the stored rows that the feed mentions, and the table's last id."""
+    mentioned = feed.selectExpr(f"{table.id_column} AS id").distinct()
+    births = lookup(_as_births(db[table.name], table), mentioned, "id", "left_semi")
+    return materialize(births.distinct()), last_id(db, table)
+
+
+def _same_values(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two columns of distinct values hold the same ones."""
+    return one.union(other).groupBy(one.columns).count().where("count = 1").isEmpty()

@@ -39,11 +39,12 @@ def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     share is thus one node of the graph rather than a clique.
     """
     digits = "regexp_replace(phone, '[^0-9]', '')"
+    number = f"IF(length({digits}) >= {PHONE_DIGITS}, right({digits}, {PHONE_DIGITS}), NULL)"
     clients = materialize(
         Database(spark, data_dir)["firm_client"].selectExpr(
             "client_id",
             f"{ascii_lower(empty_to_null('trim(email)'))} AS email",
-            f"IF(length({digits}) >= {PHONE_DIGITS}, right({digits}, {PHONE_DIGITS}), NULL) AS phone",
+            f"{number} AS phone",
         )
     )
     links = clients

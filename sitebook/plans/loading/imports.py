@@ -1,14 +1,15 @@
 """Deliveries of delimited text files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.model import JOB_ORDER, table_named
-from sitebook.sources.database import Database
+from sitebook.schema import Table
 from sitebook.sources.delimited import read_delimited, write_delimited
 from sitebook.sources.files import Folder
 from sitebook.sources.run import Run
-from sitebook.sources.scratch import fresh_path
-from sitebook.sources.steps import ACCEPTED
+from sitebook.sources.steps import ACCEPTED, next_attempt
 
 
 def import_files(
@@ -29,7 +30,7 @@ def import_files(
     parameters = {"table": table_name, "delivery": delivery, "line_end": line_end}
     with Run(spark, data_dir, output_dir, "import_files", reads=[], **parameters) as run:
         table = table_named(table_name)
-        return _take_in(run, table_name, read_delimited(spark, delivery_dir, table, line_end))
+        return _take_in(run, table, lambda: read_delimited(spark, delivery_dir, table, line_end))
 
 
 def import_order_files(
@@ -40,14 +41,18 @@ def import_order_files(
     This is the exchange with partners who cannot read Parquet, run in both directions.
     """
     with Run(spark, data_dir, output_dir, "import_order_files", [JOB_ORDER]) as run:
-        delivery_dir = fresh_path(spark, "delivery")
-        write_delimited(run.db[JOB_ORDER.name], delivery_dir)
-        return _take_in(run, JOB_ORDER.name, read_delimited(spark, delivery_dir, JOB_ORDER))
+
+        def delivered() -> DataFrame:
+            deliveries = run.folder / "delivery"
+            path = deliveries.resolve(next_attempt(deliveries))
+            write_delimited(run.db[JOB_ORDER.name], path)
+            return read_delimited(spark, path, JOB_ORDER)
+
+        return _take_in(run, JOB_ORDER, delivered)
 
 
-def _take_in(run: Run, table_name: str, records: DataFrame) -> DataFrame:
-    table = table_named(table_name)
-    judged = records.selectExpr("*", "IF(unreadable IS NULL, '', 'unreadable') AS violations")
-    step = run.write_judged(table.name, judged)
+def _take_in(run: Run, table: Table, records: Callable[[], DataFrame]) -> DataFrame:
+    verdict = "IF(unreadable IS NULL, '', 'unreadable') AS violations"
+    step = run.write_judged(table.name, lambda: records().selectExpr("*", verdict))
     run.replace(table, step.partition(ACCEPTED))
     return step.read().where("accepted").selectExpr(*table.columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,10 @@ from sitebook.parallel import submit
 from sitebook.schema import Table
 from sitebook.sources.database import Database
 from sitebook.sources.run import Run
-from sitebook.sources.scratch import materialize
 from sitebook.sources.steps import ACCEPTED, Step
 
-ROW_COUNTS = {"rows_read": "count(*)", "rows_accepted": "count_if(accepted)"}
+# The judged rows of each table, once they are written.
+Verdicts = Mapping[str, Future[Step]]
 
 
 def load_tables(
@@ -24,50 +25,54 @@ def load_tables(
     output_dir: str | None,
     *tables: Table,
     earlier_load: str | None = None,
-) -> dict[str, Step]:
+) -> dict[str, DataFrame]:
     """Load tables and all that they depend on; return each one's rows with their verdicts.
 
-    A table starts as soon as its parents are written. Ids are kept as they are. The counters of
-    `earlier_load`, the output folder of a previous job, carry on instead of starting afresh.
+    Tables load side by side, each waiting only for the verdicts on its parents. Ids are kept as
+    they are. The counters of `earlier_load`, the output folder of a previous job, carry on.
     """
     needed = with_ancestors(*tables)
-    loads: dict[str, Future[Step]] = {}
     with Run(spark, data_dir, output_dir, "load", needed, earlier_load=earlier_load) as run:
         if earlier_load:
             run.marks.update(counters.counters(Database(spark, earlier_load).marks))
+        verdicts: dict[str, Future[Step]] = {}
+        with ThreadPoolExecutor(2 * len(needed)) as pool:
+            for table in needed:
+                verdicts[table.name] = submit(spark, pool, partial(_judge, run, verdicts), table)
+            loads = {t.name: submit(spark, pool, partial(_store, run, verdicts), t) for t in needed}
+        return {name: load.result() for name, load in loads.items()}
 
-        def load(table: Table) -> Step:
-            parents = {link.parent: loads[link.parent].result() for link in table.parent_links}
-            return _load_table(run, table, parents)
 
-        with ThreadPoolExecutor(len(needed)) as pool:
-            for table in needed:
-                loads[table.name] = submit(spark, pool, load, table)
-        return {name: future.result() for name, future in loads.items()}
-
-
-def _load_table(run: Run, table: Table, parents: Mapping[str, Step]) -> Step:
-    counted = counters.counter_measures(table)
-    step = run.write_judged(table.name, lambda: _judge(run, table, parents), ROW_COUNTS | counted)
-    run.replace(table, step.partition(ACCEPTED))
-    counters.advance_counters(run.marks, table, {name: step.measured[name] for name in counted})
-    return step
-
-
-def _judge(run: Run, table: Table, parents: Mapping[str, Step]) -> DataFrame:
-    parent_keys = {
-        name: step.read().where("accepted").selectExpr(table_named(name).id_column)
-        for name, step in parents.items()
-    }
-    raw = admission.with_row_ids(run.db[table.name])
-    contested = admission.contested_rows(raw, table)
-    judged = admission.refuse_duplicates(
-        screen(raw, table, parent_keys), screen(contested, table, parent_keys), table
-    )
-    judged = admission.refuse_broken_chains(judged, table)
-    for field in counters.defaulted_fields(table):
-        needed = f"violations = '' AND {field.name} IS NULL"
-        judged = counters.draw_defaults(
-            materialize(judged), table, field, needed, table.key, run.marks
-        )
-    return admission.as_stored(judged, table)
+def _judge(run: Run, verdicts: Verdicts, table: Table) -> Step:
+    """Write a table's rows, split into the accepted ones and the quarantine."""
+
+    def accepted_keys(name: str) -> DataFrame:
+        return verdicts[name].result().read().where("accepted").selectExpr(*table_named(name).key)
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return screen(rows, table, {k.parent: accepted_keys(k.parent) for k in table.parent_links})
+
+    def judged() -> DataFrame:
+        unique = admission.refuse_duplicates(run.db[table.name], table, screened)
+        return admission.as_stored(admission.refuse_broken_chains(unique, table), table)
+
+    return run.write_judged(table.name, judged, counters.id_measure(table))
+
+
+def _store(run: Run, verdicts: Verdicts, table: Table) -> DataFrame:
+    """Make the accepted rows the table, first drawing sequence values for those that lack one."""
+    step = verdicts[table.name].result()
+    counters.advance_counters(run.marks, table, step.measured)
+    judged = step.read()
+    if not table.defaulted_fields:
+        run.replace(table, step.partition(ACCEPTED))
+        return judged
+
+    def completed() -> DataFrame:
+        accepted = judged.where("accepted")
+        return counters.draw_defaults(accepted, table, "{} IS NULL".format, table.key, run.marks)
+
+    step = run.write(f"{table.name}_completed", completed, measures=counters.measures(table))
+    counters.advance_counters(run.marks, table, step.measured)
+    run.replace(table, step.data.path)
+    return step.read().unionByName(judged.where("NOT accepted"), allowMissingColumns=True)

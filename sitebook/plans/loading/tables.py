@@ -8,9 +8,9 @@ tables return one verdict per raw row, repeats included.
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook import model
+from sitebook.functions.sql import exprs
 from sitebook.operators.joins import union_all
 from sitebook.plans.loading.loader import load_tables
-from sitebook.sources.steps import Step
 
 
 def load_database(
@@ -22,17 +22,16 @@ def load_database(
     """Load all ten tables under all declared rules, and count what each took and refused."""
     loaded = load_tables(spark, data_dir, output_dir, *model.TABLES, earlier_load=earlier_load)
     verdicts = union_all(
-        step.read().selectExpr(f"'{name}' AS table_name", "accepted AS taken")
-        for name, step in loaded.items()
+        rows.selectExpr(f"'{name}' AS table_name", "accepted") for name, rows in loaded.items()
     )
-    counts = verdicts.groupBy("table_name").pivot("taken", [True, False]).count()
-    names = ", ".join(f"('{name}')" for name in loaded)
-    return (
-        spark.sql(f"VALUES {names} AS tables (table_name)")
-        .join(counts.toDF("table_name", "accepted", "refused"), "table_name", "left")
-        .fillna(0)
-        .selectExpr("table_name", "accepted + refused AS rows_read", "accepted", "refused")
+    # One row without a verdict per table keeps empty tables in the result.
+    blanks = spark.sql("VALUES " + ", ".join(f"('{name}', NULL)" for name in loaded))
+    counts = exprs(
+        "count(accepted) AS rows_read",
+        "count_if(accepted) AS accepted",
+        "count_if(NOT accepted) AS refused",
     )
+    return verdicts.union(blanks).groupBy("table_name").agg(*counts)
 
 
 def load_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,5 +95,5 @@ def load_purchases(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _verdicts(loaded: Step, *columns: str) -> DataFrame:
-    return loaded.read().selectExpr(*columns, "accepted", "violations")
+def _verdicts(loaded: DataFrame, *columns: str) -> DataFrame:
+    return loaded.selectExpr(*columns, "accepted", "violations")

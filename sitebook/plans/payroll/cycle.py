@@ -12,6 +12,7 @@ from sitebook.schema import Rule
 from sitebook.sources.database import Database
 from sitebook.sources.feeds import HOURS_POSITION, pending_hours
 from sitebook.sources.run import Run
+from sitebook.sources.scratch import materialize
 
 # What an hour entry must satisfy, once it has been joined to its worker's `supervisor_id`.
 HOUR_RULES = (
@@ -33,28 +34,28 @@ def open_payslips(
 
     One day of employment is enough, and a slip dated anywhere in the month counts.
     """
+    reads = [STAFF, EMPLOYEE, PAYSLIP]
     period = {"first_month": first_month, "last_month": last_month}
-    with Run(spark, data_dir, output_dir, "open_payslips", [STAFF, EMPLOYEE, PAYSLIP], **period) as run:
-        employed = months(
-            f"greatest(hired_on, {day(first_month)})", f"least(left_on, {day(last_month)})"
-        )
-        on_file = run.db["payslip"].selectExpr("employee_id", f"{month_of('pay_month')} AS pay_month")
-        missing = (
-            run.db.records("staff", "hired_on", "left_on")
-            .where("hired_on <= coalesce(left_on, hired_on)")
-            .join(run.db.keys("employee"), "employee_id", "left_semi")
-            .selectExpr("employee_id", f"explode({employed}) AS pay_month")
-            .join(on_file.distinct(), list(PAYSLIP.key), "left_anti")
-        )
-        empty_slip = (
-            field.name if field.name in PAYSLIP.key else f"CAST(NULL AS {field.type}) AS {field.name}"
-            for field in PAYSLIP.fields
-        )
-        opened = run.write("payslip", missing.selectExpr(*empty_slip))
+    with Run(spark, data_dir, output_dir, "open_payslips", reads, **period) as run:
+        opened = run.write("payslip", _missing_slips(run.db, first_month, last_month))
         run.extend(PAYSLIP, opened.data.path)
     return opened.read().selectExpr(*PAYSLIP.key)
 
 
+def _missing_slips(db: Database, first_month: date, last_month: date) -> DataFrame:
+    first, last = f"greatest(hired_on, {day(first_month)})", f"least(left_on, {day(last_month)})"
+    on_file = db["payslip"].selectExpr("employee_id", f"{month_of('pay_month')} AS pay_month")
+    measures = (field for field in PAYSLIP.fields if field.name not in PAYSLIP.key)
+    return (
+        db.records("staff", "hired_on", "left_on")
+        .where("hired_on <= coalesce(left_on, hired_on)")
+        .join(db.keys("employee"), "employee_id", "left_semi")
+        .selectExpr("employee_id", f"explode({months(first, last)}) AS pay_month")
+        .join(on_file.distinct(), list(PAYSLIP.key), "left_anti")
+        .selectExpr("*", *(f"CAST(NULL AS {field.type}) AS {field.name}" for field in measures))
+    )
+
+
 def record_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the hours that direct supervisors entered to the slips of their months.
 
@@ -67,14 +68,11 @@ def record_hours(spark: SparkSession, data_dir: str, output_dir: str | None = No
         slips = run.write(
             "payslip", _add_hours(run.db, entries), ["on_file"], {"last_entry": "max(last_entry)"}
         )
-        overflowing = slips.read().where("overflows").selectExpr(*PAYSLIP.key, "overflows")
-        refused = (
-            lookup(entries, overflowing, PAYSLIP.key)
-            .selectExpr(*HOUR_ENTRY.columns, refuse_if("overflows", "size:hours"))
-            .where("violations != ''")
-            .distinct()
+        quarantine = run.write(
+            "quarantine/hour_entry",
+            lambda: _refused_hours(entries, slips.read()),
+            measures={"last_entry": "max(entry_id)"},
         )
-        quarantine = run.write("quarantine/hour_entry", refused, [], {"last_entry": "max(entry_id)"})
         run.replace(PAYSLIP, slips.partition("on_file=true"))
         seen = {step.measured["last_entry"] for step in (slips, quarantine)} - {None}
         if seen:
@@ -123,6 +121,16 @@ def _add_hours(db: Database, entries: DataFrame) -> DataFrame:
     )
 
 
+def _refused_hours(entries: DataFrame, slips: DataFrame) -> DataFrame:
+    overflowing = materialize(slips.where("overflows").selectExpr(*PAYSLIP.key, "overflows"))
+    return (
+        lookup(entries, overflowing, PAYSLIP.key)
+        .selectExpr(*HOUR_ENTRY.columns, refuse_if("overflows", "size:hours"))
+        .where("violations != ''")
+        .distinct()
+    )
+
+
 def close_payslips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in missing wages as hours times the hourly rate, and list the slips so closed.
 
@@ -155,7 +163,7 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn filled slips into bank transfers of wage plus bonus.
 
     A transfer is held back if the account fails its checksum or nothing is due. The dataset
-    "transfers" has a folder per outcome and, in it, per month; the bank gets `outcome=pay`.
+    "transfers" has a folder per outcome. That for the bank, `outcome=pay`, has one per month.
     """
     with Run(spark, data_dir, output_dir, "payment_orders", [PAYSLIP, EMPLOYEE]) as run:
         payees = run.db.with_computed("employee").selectExpr(
@@ -172,7 +180,7 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
                      WHEN {amount} <= 0 THEN 'nothing_due'
                      ELSE 'pay'
                 END AS outcome""",
-            f"{month_of('pay_month')} AS month",
+            "IF(outcome = 'pay', date_format(pay_month, 'yyyy-MM'), 'all') AS month",
         )
         # Without the rebalance, every task would write a small file into every month's folder.
         folders = ["outcome", "month"]

@@ -11,7 +11,7 @@ from sitebook.sources.database import Database
 
 
 def payslip_report(spark: SparkSession, data_dir: str, employee_id: int | None = None) -> DataFrame:
-    """Everyone's payslips, or one worker's, with the hourly rate worked back from wage and hours."""
+    """All payslips, or one worker's, with the hourly rate worked back from wage and hours."""
     db = Database(spark, data_dir)
     slips, workers = db.records("payslip"), people(db)
     if employee_id is not None:
@@ -44,7 +44,7 @@ def leave_balance(spark: SparkSession, data_dir: str, hours_per_day: int = 8) ->
 
 
 def pay_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slip on which a worker's hourly rate, to the heller, differs from their previous one."""
+    """Each slip on which a worker's hourly rate, to two decimals, differs from the one before."""
     # A worker has one slip per date, so the calendar bounds the window.
     by_month = "OVER (PARTITION BY employee_id ORDER BY pay_month)"
     return (

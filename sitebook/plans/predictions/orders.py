@@ -48,7 +48,9 @@ def predict_order_duration(
     return predicted.selectExpr("order_id", "actual_days", f"{days} AS predicted_days")
 
 
-def segment_orders(spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 0) -> DataFrame:
+def segment_orders(
+    spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 0
+) -> DataFrame:
     """Orders grouped into types of work by each kind of material's share of their purchases."""
     db = Database(spark, data_dir)
     counts = (

@@ -60,7 +60,9 @@ def predict_material_price(
     )
 
 
-def suggest_vendors(spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:
+def suggest_vendors(
+    spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF
+) -> DataFrame:
     """The likeliest vendor of each purchase that names none or is not dated before `cut_off`.
 
     Vendors serve regions, so this is the one who most often delivered the kind to the site's
@@ -82,8 +84,8 @@ def suggest_vendors(spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_
     kinds = by_kind.groupBy("kind").agg(
         *exprs("sum(supplied) AS bought", f"{_best('supplied')} AS for_kind")
     )
-    shares = lookup(by_kind, kinds, "kind").selectExpr("kind", "vendor", "supplied / bought AS share")
-    cities = (
+    shares = lookup(by_kind, kinds, "kind").selectExpr("*", "supplied / bought AS share")
+    cities = materialize(
         lookup(local, shares, ["kind", "vendor"])
         .groupBy("kind", "city")
         .agg(*exprs(f"{_best(f'count + {FIRM_WIDE_WEIGHT} * share')} AS for_city"))

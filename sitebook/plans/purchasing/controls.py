@@ -65,12 +65,12 @@ def purchase_audit_sample(
     The purchases with the lowest seeded hashes are drawn. Spark keeps the lowest of each task
     before the shuffle, so a busy purchaser's rows never meet in one place.
     """
-    purchases = (
-        Database(spark, data_dir).records("material", "employee_id").where("employee_id IS NOT NULL")
-    )
+    db = Database(spark, data_dir)
+    purchases = db.records("material", "employee_id").where("employee_id IS NOT NULL")
+    counts = purchases.groupBy("employee_id").agg(*exprs("count(*) AS purchase_count"))
     lottery = f"PARTITION BY employee_id ORDER BY xxhash64({seed}L, material_id), material_id"
     return (
-        purchases.selectExpr("employee_id", f"row_number() OVER ({lottery}) AS pick_no", "material_id")
+        purchases.selectExpr(f"row_number() OVER ({lottery}) AS pick_no", "*")
         .where(f"pick_no <= {per_person}")
-        .join(purchases.groupBy("employee_id").agg(*exprs("count(*) AS purchase_count")), "employee_id")
+        .join(counts, "employee_id")
     )

@@ -16,6 +16,7 @@ def unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's monthly unit price, and its ratio to that of the month just before."""
     by_month = "OVER (PARTITION BY kind, unit ORDER BY price_month)"
     follows = f"lag(price_month) {by_month} = add_months(price_month, -1)"
+    month_before = f"IF({follows}, lag(unit_price) {by_month}, NULL)"
     return (
         _priced_purchases(Database(spark, data_dir))
         .groupBy(*exprs("kind", "unit", f"{month_of('ordered_on')} AS price_month"))
@@ -25,12 +26,12 @@ def unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                 "double(sum(price)) / double(sum(quantity)) AS unit_price",
             )
         )
-        .selectExpr("*", f"IF({follows}, unit_price / lag(unit_price) {by_month}, NULL) AS price_ratio")
+        .selectExpr("*", f"unit_price / {month_before} AS price_ratio")
     )
 
 
 def overpriced_purchases(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
-    """The purchases whose unit price exceeds `factor` times the median of that material and year."""
+    """The purchases whose unit price is over `factor` times their material's median that year."""
     peers = ["kind", "unit", "year"]
     purchases = materialize(
         _priced_purchases(Database(spark, data_dir), "employee_id").selectExpr(
@@ -45,7 +46,7 @@ def overpriced_purchases(spark: SparkSession, data_dir: str, factor: float = 3)
     return (
         lookup(purchases, exact_medians(purchases, peers, "unit_price"), peers, "inner")
         .where(f"unit_price > {factor} * median")
-        .selectExpr("material_id", "employee_id", "kind", "unit_price", "median AS median_unit_price")
+        .selectExpr("* EXCEPT (unit, year, median)", "median AS median_unit_price")
     )
 
 
@@ -64,6 +65,6 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_purchases(db: Database, *columns: str) -> DataFrame:
     """The dated purchases of a named material that have a unit price."""
-    return db.records("material", "kind", "unit", "quantity", "price", "ordered_on", *columns).where(
-        f"price > 0 AND quantity > 0 AND {all_present('kind', 'unit', 'ordered_on')}"
-    )
+    described = ("kind", "unit", "ordered_on")
+    purchases = db.records("material", *described, "quantity", "price", *columns)
+    return purchases.where(f"price > 0 AND quantity > 0 AND {all_present(*described)}")

@@ -22,6 +22,7 @@ def order_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*exprs("sum(price) AS material"))
     )
     entries = db.records("hour_entry", "order_id", "employee_id", "entered_by", "hours")
+    earned = "hours * CAST(hourly_rate AS DECIMAL(19))"
     labour = (
         lookup(
             entries.where("order_id IS NOT NULL"),
@@ -30,7 +31,7 @@ def order_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "inner",
         )
         .groupBy("order_id")
-        .agg(*exprs("sum(hours) AS hours", "sum(hours * CAST(hourly_rate AS DECIMAL(19))) AS labour"))
+        .agg(*exprs("sum(hours) AS hours", f"sum({earned}) AS labour"))
     )
     crews = db.keys("work_assignment").groupBy("order_id").count()
     return (
@@ -59,9 +60,7 @@ def order_running_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         OrderedGroups.of(purchases, ["order_id"], ["ordered_on", "material_id"])
         .with_running_sums(purchase_no="1", cost="price")
-        .rows.selectExpr(
-            "material_id", "order_id", "ordered_on", "purchase_no", f"{total('cost')} AS running_cost"
-        )
+        .rows.selectExpr("* EXCEPT (price, cost)", f"{total('cost')} AS running_cost")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import exprs, total
-from sitebook.model import TABLES
+from sitebook.model import TABLES, links_to
 from sitebook.operators import constraints
 from sitebook.operators.joins import union_all
 from sitebook.operators.rules import DUPLICATE, measured_size, row_rules, rule_names, violations
@@ -53,17 +53,15 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that a foreign key names but its parent table lacks, and how many rows name it."""
     db = Database(spark, data_dir)
-    return union_all(
-        constraints.missing_parents(db[table.name], link.column, db.keys(link.parent)).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{link.column}' AS column_name",
-            "missing_id",
-            f"'{link.parent}' AS parent_table",
-            "row_count",
+
+    def missing(parent: Table) -> DataFrame:
+        links = {t.name: db[t.name].selectExpr(k.column) for t, k in links_to(parent).items()}
+        found = constraints.missing_parents(db[parent.name].selectExpr(*parent.key), links)
+        return found.selectExpr(
+            "* EXCEPT (row_count)", f"'{parent.name}' AS parent_table", "row_count"
         )
-        for table in TABLES
-        for link in table.foreign_keys
-    )
+
+    return union_all(missing(table) for table in TABLES if links_to(table))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +110,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _declared_rules(spark: SparkSession) -> DataFrame:
-    rows = ", ".join(f"('{table.name}', '{name}')" for table in TABLES for name in rule_names(table))
+    rows = ", ".join(f"('{t.name}', '{name}')" for t in TABLES for name in rule_names(t))
     return spark.sql(f"VALUES {rows} AS rules (table_name, rule_name)")
 
 

@@ -8,7 +8,9 @@ stored_keys (table_name, id) AS (
     UNION SELECT 'material', material_id FROM material
 ),
 edit_faults AS (
-    SELECT change_id, table_name, column_name, unnest(IF(text IS NOT NULL AND value IS NULL, ['type'],
+    SELECT change_id, table_name, column_name, unnest(IF(
+        text IS NOT NULL AND value IS NULL,
+        ['type'],
         ${broken_kinds}
     )) AS kind
     FROM edit_cells

@@ -124,9 +124,10 @@ def hours_without_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(all_present(*POSTING, "work_date"))
         .selectExpr("entry_id", "employee_id", "order_id", "work_date", "hours")
     )
+    covered = "exists(periods, p -> work_date >= p.date_from AND work_date <= p.date_to)"
     return (
         lookup(entries, covers, POSTING)
-        .where("exists(periods, p -> work_date >= p.date_from AND work_date <= p.date_to) IS NOT TRUE")
+        .where(f"{covered} IS NOT TRUE")
         .selectExpr(
             *entries.columns, "IF(periods IS NULL, 'not_assigned', 'outside_period') AS reason"
         )

@@ -1,6 +1,7 @@
 WITH ${least_staff},
 months AS (
-    SELECT unnest(range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 MONTH))::DATE
+        AS month_start
 )
 SELECT month_start, specialty,
        count(*) FILTER (left_on IS NULL OR left_on > last_day(month_start)) AS headcount,

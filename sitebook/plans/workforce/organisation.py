@@ -82,7 +82,9 @@ def reassign_supervisors(
     staff = Database(spark, data_dir).records("staff", "supervisor_id", "left_on")
     has_left = f"(left_on < {day(as_of)}) IS TRUE"
     # With only the leavers' links kept, every chain stops at the first person who is still there.
-    links = staff.selectExpr("employee_id AS node", f"IF({has_left}, supervisor_id, NULL) AS parent")
+    links = staff.selectExpr(
+        "employee_id AS node", f"IF({has_left}, supervisor_id, NULL) AS parent"
+    )
     current = staff.where(f"NOT {has_left}").drop("left_on")
     leavers = staff.where(has_left).selectExpr("employee_id AS node")
     successors = lookup(
@@ -106,15 +108,14 @@ def headcount_by_month(
 ) -> DataFrame:
     """In-house workers at each month's end, hires and leavers, per specialty."""
     db = Database(spark, data_dir)
+    hired, gone = month_of("hired_on"), month_of("left_on")
     employed = months(f"greatest(hired, {day(first_month)})", f"least(gone, {day(last_month)})")
     # People with the same first and last month are counted together before months are listed.
     return (
         db.records("staff", "hired_on", "left_on")
         .where("hired_on <= coalesce(left_on, hired_on)")
         .join(db.records("employee", "specialty"), "employee_id")
-        .groupBy(
-            *exprs("specialty", f"{month_of('hired_on')} AS hired", f"{month_of('left_on')} AS gone")
-        )
+        .groupBy(*exprs("specialty", f"{hired} AS hired", f"{gone} AS gone"))
         .count()
         .selectExpr("*", f"explode({employed}) AS month_start")
         .groupBy("month_start", "specialty")

@@ -128,6 +128,10 @@ class Table:
         ids.update(self.key if self.issues_key else ())
         return [field for field in self.fields if field.name not in ids]
 
+    @property
+    def defaulted_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.default]
+
     @property
     def parent_links(self) -> list[ForeignKey]:
         """The foreign keys that lead to other tables."""

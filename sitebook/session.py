@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loops and streams repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to a session, and a class loader per session slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Capturing the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

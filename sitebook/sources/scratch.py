@@ -37,7 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A Parquet table serves better than `checkpoint()` here: readers prune its columns, and the
-    planner sees its true size instead of an estimate that compounds with every pass of a loop.
+    planner sees its true size. A checkpoint keeps the estimate of its plan, which compounds with
+    every pass of a loop and has a large table shuffled to meet a few rows derived from it.
     """
     return materialize_measured(rows)[0]
 

@@ -63,6 +63,11 @@ def finished_step(folder: Folder) -> Step | None:
     return Step(folder / marker["attempt"], schema, marker["measured"])
 
 
+def next_attempt(folder: Folder) -> str:
+    """The name of a subfolder that no earlier try has used."""
+    return f"attempt-{len(folder.names()) + 1}"
+
+
 def write_step(
     folder: Folder,
     rows: DataFrame,
@@ -70,7 +75,7 @@ def write_step(
     measures: Mapping[str, str] | None = None,
 ) -> Step:
     """Write rows as the folder's next attempt and mark that attempt as finished."""
-    attempt = f"attempt-{len(folder.names()) + 1}"
+    attempt = next_attempt(folder)
     data = folder / attempt
     measured = write_parquet(rows, data.path, partition_by, measures)
     marker = {"attempt": attempt, "measured": measured, "schema": rows.schema.jsonValue()}

@@ -25,9 +25,8 @@ def stream_order_status(
     folder = stream_folder(spark, output_dir, "stream_order_status")
     columns = "order_id bigint, status string, changed_at timestamp_ntz"
     statuses = LiveTable(folder / "order_status", columns, key=["order_id"])
-    statuses.start_with(
-        db["job_order"].selectExpr("order_id", "status", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
-    )
+    unedited = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at"
+    statuses.start_with(db["job_order"].selectExpr("order_id", "status", unedited))
     edits = read_stream(db, RECORD_CHANGE, files_per_batch).where(
         f"target_table = 'job_order' AND ({IS_UPDATE} OR {IS_DELETE})"
     )

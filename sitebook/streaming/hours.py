@@ -68,7 +68,9 @@ def stream_weekly_site_hours(
     log = Log(folder, HOUR_ENTRY, "order_id", "employee_id", "work_date", "hours", "entered_at")
     site_week = "order_id bigint, week_start date"
     key = ["order_id", "week_start"]
-    counted = LiveTable(folder / "workers", f"{site_week}, employee_id bigint", [*key, "employee_id"])
+    counted = LiveTable(
+        folder / "weekly_site_workers", f"{site_week}, employee_id bigint", [*key, "employee_id"]
+    )
     weekly = LiveTable(
         folder / "weekly_site_hours",
         f"{site_week}, hours bigint, worker_count bigint, late_hours bigint",

@@ -49,8 +49,9 @@ class Layers:
         return self._step(number) or write_step(self._layer(number), rows, partition_by, measures)
 
     def read(self, paths: Sequence[str]) -> DataFrame:
-        spark = self._folder.spark
-        return spark.read.schema(self._columns).parquet(*paths) if paths else no_rows(spark, self._columns)
+        if not paths:
+            return no_rows(self._folder.spark, self._columns)
+        return self._folder.spark.read.schema(self._columns).parquet(*paths)
 
     def matching(self, paths: Sequence[str], keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of `keys`.
@@ -61,7 +62,7 @@ class Layers:
         rows = self.read(paths)
         if not paths:
             return rows
-        ends = {f"{end}_{name}": f"{end}({name})" for name in keys.columns for end in ("min", "max")}
+        ends = {f"{end}_{c}": f"{end}({c})" for c in keys.columns for end in ("min", "max")}
         keys, found = materialize_measured(keys.distinct(), **ends)
         for name in keys.columns:
             rows = rows.where(F.col(name).between(found[f"min_{name}"], found[f"max_{name}"]))
@@ -122,7 +123,7 @@ class Log:
 
 
 class LiveTable:
-    """A keyed table that takes upserts and deletes. Layer 0 is its start, and batch n layer n + 1."""
+    """A keyed table for upserts and deletes. Layer 0 is its start, and batch n is layer n + 1."""
 
     def __init__(self, folder: Folder, columns: str, key: Sequence[str]):
         self._layers = Layers(folder, f"{columns}, removed boolean, layer bigint")
@@ -136,7 +137,7 @@ class LiveTable:
         return bool(self._layers.finished([batch_id + 1]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add or replace rows by key. Where an optional column `removed` is true, delete the key."""
+        """Add or replace rows by key, or delete them where an optional `removed` is true."""
         layer = batch_id + 1
         rows = _stamped(rows, layer)
         if layer % COMPACT_EVERY == 0:
@@ -154,7 +155,7 @@ class LiveTable:
         self.upsert(rows.unionByName(stored).groupBy(*exprs(*self._key)).agg(*named), batch_id)
 
     def before(self, batch_id: int, matching: DataFrame) -> DataFrame:
-        """The rows, as a batch finds them, that agree with some row of `matching` on key columns."""
+        """The rows as a batch finds them, for the keys or parts of keys in `matching`."""
         paths = self._paths(batch_id)
         return self._current(self._layers.matching(paths, matching), len(paths))
 

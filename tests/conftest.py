@@ -11,22 +11,25 @@ from tests.hostile import hostile_tables
 from tests.plans import AS_IF_LARGE
 from tests.tables import write_tables
 
-# The tests run thousands of tiny stages, for which the JVM's optimising compiler never pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny stages, for which compiled code and large buffers never pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "64k",
+    "spark.driver.extraJavaOptions": QUICK_JVM,
+    "spark.driver.memory": "4g",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -23,6 +23,7 @@ def stopped_at(folder_suffix: str, after_marker: bool = False) -> Iterator[None]
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "write_json", stopping)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

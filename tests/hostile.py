@@ -12,7 +12,13 @@ from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, PAYSLIP, TABLES
 from sitebook.schema import Field, Repeats, Table
 from tests.tables import FEED_START, SOUND
 
-HIGHEST_ID = {"client_id": 30, "order_id": 24, "employee_id": 40, "equipment_id": 12, "material_id": 400}
+HIGHEST_ID = {
+    "client_id": 30,
+    "order_id": 24,
+    "employee_id": 40,
+    "equipment_id": 12,
+    "material_id": 400,
+}
 ROW_COUNTS = {"contractor": 20, "staff": 60, "buyer": 40, "work_assignment": 300, "payslip": 250}
 
 # Supervisors that form two cycles, each with someone hanging below it.
@@ -23,7 +29,7 @@ USUAL = {
     "last_name": ["Dub", "Dubb", "DUB", "Bud", "Šír"],
     "title": [None, "Bc.", ""],
     "street": ["Lipová 1", " LIPOVÁ 1"],
-    "city": ["Brno", "Brno", "brno ", "Plzeň", "Plzeň"],
+    "city": ["Brno", "Brno", "brno ", "Plzeň", "Plzen\N{COMBINING CARON}"],
     "description": [None, 'roof, 20 m2, "flat"', "a\\b,\n c\r\nd\r", " hall, 900 m2 ", '"', "\\"],
     "status": ["running", "finished", "", None],
     "specialty": ["mason", "tiler"],
@@ -42,7 +48,7 @@ USUAL = {
     "price": [Decimal(v) for v in ("100", "100", "100", "100", "300", "0", "10000", "10000.01")],
     "pay_month": [date(2024, 11, 1), date(2024, 12, 1), date(2024, 12, 15), date(2023, 12, 1)],
     "hired_on": [date(2020, 1, 1), date(2024, 11, 30), date(2024, 12, 10), date(2025, 1, 7)],
-    "left_on": [None, None, date(2024, 12, 5), date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 6)],
+    "left_on": [None, None, *(date(2024, 12, day) for day in (5, 30, 31)), date(2025, 1, 6)],
 }
 FAULTY = {
     "email": ["a@b", "a@b.cz\n", "ž@b.cz"],
@@ -58,6 +64,12 @@ ODD_NUMBERS = [" +7.5 ", "-0.005", "0.004", "1e3", ".5", "5.", "1,5", "7\n", "\t
 ODD_NUMBERS += ["99.5", "9223372036854775808", "9999999999999999.995", "000000000000000000000012"]
 ODD_DATES = ["2025/1-2", "2024-02-29", "2025-02-29", "0999-01-01", "1582-10-10", "9999-12-31"]
 ODD_DATES += ["2025-1", "2025/13", " 2025-01-02", "2025-01-02\n", "2025-001-02", "1000/1"]
+IGNORED_ENTRIES = [
+    None,
+    {"column_name": None, "literal": "1"},
+    {"column_name": "order_id", "literal": "x"},
+    {"column_name": "\N{KELVIN SIGN}ind", "literal": ""},
+]
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
@@ -65,7 +77,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     tables = {table.name: _table_rows(random, table) for table in TABLES}
     tables["staff"] += [_least_staff_row(random, *link) for link in CYCLES.items()]
-    tables["hour_entry"] = _with_copies(random, [_hour_entry(random, n, tables) for n in range(400)])
+    entries = [_hour_entry(random, entry_id, tables) for entry_id in range(400)]
+    tables["hour_entry"] = _with_copies(random, entries)
     tables["record_change"] = _with_copies(random, [_edit(random, n) for n in range(1, 900)])
     return tables
 
@@ -130,10 +143,11 @@ def _hour_entry(random: Random, entry_id: int, tables: dict[str, list[dict]]) ->
     worker = random.choice(tables["staff"])
     work_date = _day(random)
     delay = timedelta(days=random.randint(0, 9), microseconds=random.choice([0, -1]))
+    author = worker["supervisor_id"] if random.random() < 0.8 else _id(random, "entered_by")
     return {
         "entry_id": entry_id,
         "employee_id": worker["employee_id"],
-        "entered_by": worker["supervisor_id"] if random.random() < 0.8 else _id(random, "entered_by"),
+        "entered_by": author,
         "order_id": _id(random, "order_id"),
         "work_date": work_date if random.random() < 0.95 else None,
         "hours": random.choice([8, 8, 8, 8, 8, 1, -2, None, 99_999, 2**31 - 1]),
@@ -158,8 +172,7 @@ def _edit(random: Random, change_id: int) -> dict:
         if random.random() < (0.98 if field.monthly or kind == "insert" and field.required else 0.4)
         for literal in [_literal(random, owner, field) for _ in range(random.choice([1, 1, 1, 2]))]
     ]
-    noise = [None, {"column_name": None, "literal": "1"}, {"column_name": "order_id", "literal": "x"}]
-    supplied += random.sample([*noise, {"column_name": "Kind", "literal": ""}], k=1)
+    supplied += random.sample(IGNORED_ENTRIES, k=1)
     random.shuffle(supplied)
     offset = timedelta(minutes=30 * random.randint(0, 90), microseconds=random.choice([0, 0, 1]))
     return id_columns | {

@@ -20,11 +20,12 @@ def replay(tables: dict[str, list[dict]]) -> tuple[dict[int, int], dict[str, lis
     state = {table.name: [dict(row) for row in tables[table.name]] for table in TABLES}
     issued = {t.name: max(r[t.id_column] for r in state[t.name]) for t in EDITABLE if t.issues_key}
     issued["symbol"] = 9_999_999
+    actions = {"insert": _insert, "update": _update, "delete": _delete}
     accepted = {}
     feed = {(row["changed_at"], row["change_id"]): row for row in tables["record_change"]}
     for _, change in sorted(feed.items()):
         table = table_named(change["target_table"])
-        action = {"insert": _insert, "update": _update, "delete": _delete}.get(change["change_kind"])
+        action = actions.get(change["change_kind"])
         if action and table in EDITABLE:
             trial = deepcopy(state) if action is _delete else state
             try:
@@ -103,12 +104,12 @@ def _require(condition) -> None:
 def _named_values(change: dict, fields: list[Field]) -> dict:
     entries = (e for e in change["supplied"] or [] if e and (e["column_name"] or "é").isascii())
     texts = {entry["column_name"].lower(): entry["literal"] for entry in entries}
-    return {f.name: _convert(texts[f.name], f) if texts[f.name] else None for f in fields if f.name in texts}
+    return {f.name: _convert(texts[f.name], f) for f in fields if f.name in texts}
 
 
-def _convert(text: str, field: Field):
-    if field.is_text:
-        return text
+def _convert(text: str | None, field: Field):
+    if field.is_text or not text:
+        return text or None
     if field.is_date:
         text += "-1" if field.monthly else ""
         _require(re.fullmatch(r"[1-9][0-9]{3}([-/][0-9]{1,2}){2}", text))

@@ -11,6 +11,12 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+GENERATED_CODE = {
+    "spark.sql.codegen.factoryMode": "CODEGEN_ONLY",
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.fallback": "false",
+}
+
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 UNPARTITIONED_WINDOW = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 

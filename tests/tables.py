@@ -87,7 +87,7 @@ def ids(column: str, *values: int | None) -> list[dict]:
 
 
 def edit(change_id: int, kind: str, table: str, values: dict | None = None, **id_columns) -> dict:
-    """A row of the edit feed, made `change_id` minutes after its start. Inserts get sound values."""
+    """An edit made `change_id` minutes into the feed. Inserts get sound values."""
     supplied = (SOUND[table] if kind == "insert" else {}) | (values or {})
     return {
         "change_id": change_id,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from sitebook.catalog import expected_sql, jobs
 from sitebook.session import temporary_settings
 from tests.comparison import assert_matches_sql
-from tests.plans import AS_IF_LARGE, assert_scales
+from tests.plans import AS_IF_LARGE, GENERATED_CODE, assert_scales
 
 STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
 
@@ -33,9 +33,13 @@ def written_plans_scale() -> Iterator[None]:
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])
 def comparisons(request, spark) -> Iterator[dict[str, Future]]:
-    """The running comparisons of the selected jobs. Hostile rows are spread over several tasks."""
+    """The running comparisons of the selected jobs.
+
+    The sample runs through generated code, and the hostile rows are spread over several tasks.
+    """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
@@ -43,7 +47,7 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
         assert_matches_sql(result, expected_sql(STATED[name]), data_dir)
         assert_scales(result)
 
-    settings = AS_IF_LARGE if request.param == "hostile" else {}
+    settings = AS_IF_LARGE if request.param == "hostile" else GENERATED_CODE
     with temporary_settings(spark, settings), ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -83,7 +83,8 @@ def test_onboarding_continues_both_counters(spark, tmp_path, out):
     deliver(raw, "record_change", [edit(3, "insert", "employee", company)])
     onboard_employees(spark, f"{out}/1", f"{out}/2")
     db = Database(spark, f"{out}/2")
-    employees = db.with_computed("employee").select("employee_id", "payment_symbol", "account_valid")
+    issued = ("employee_id", "payment_symbol", "account_valid")
+    employees = db.with_computed("employee").select(*issued)
     assert rows_of(employees) == [(1, 10_000_000, 1), (2, None, 1), (3, 10_000_001, 1)]
     assert rows_of(db.with_computed("contractor")) == [(3, *company.values(), 1)]
 
@@ -97,8 +98,8 @@ def test_deleting_workers_loses_no_row_and_orphans_none(spark, hostile_dir, out)
             removed = rows_of(after.dataset(table.name).where("removed").select(*columns))
             remaining = rows_of(after[table.name].select(*columns))
             assert in_order(removed + remaining) == rows_of(before[table.name].select(*columns))
-    old, new = ({row[:3] for row in rows_of(check_foreign_keys(spark, d))} for d in (hostile_dir, out))
-    assert new <= old
+    old, new = (rows_of(check_foreign_keys(spark, folder)) for folder in (hostile_dir, out))
+    assert {row[:3] for row in new} <= {row[:3] for row in old}
     spared = rows_of(after.dataset("blocked").select("target_id"))
     assert spared and set(spared) <= set(rows_of(after.keys("employee")))
 
@@ -126,7 +127,10 @@ def test_a_month_from_opening_to_payment(spark, tmp_path, out):
         employee=ids("employee_id", 1, 2),
         staff=[{"employee_id": 1}, {"employee_id": 2, "supervisor_id": 1}],
         payslip=[{"employee_id": 1, "pay_month": MARCH, "wage": Decimal(0)}],
-        hour_entry=[{"entry_id": n, "employee_id": 2, "entered_by": 1} | e for n, e in enumerate(entries)],
+        hour_entry=[
+            {"entry_id": number, "employee_id": 2, "entered_by": 1} | entry
+            for number, entry in enumerate(entries)
+        ],
     )
     assert rows_of(open_payslips(spark, raw, f"{out}/1", MARCH, MARCH)) == [(2, MARCH)]
     record_hours(spark, f"{out}/1", f"{out}/2")
@@ -139,5 +143,5 @@ def test_a_month_from_opening_to_payment(spark, tmp_path, out):
         (4, "size:hours"),
         (5, "size:hours"),
     ]
-    for_bank = spark.read.parquet(f"{db.datasets['transfers']['path']}/outcome=pay/month={MARCH}")
+    for_bank = spark.read.parquet(f"{db.datasets['transfers']['path']}/outcome=pay/month=2024-03")
     assert rows_of(for_bank.select("employee_id", "amount")) == [(2, 18_400)]

@@ -30,8 +30,8 @@ def test_profile(spark, data_dir):
     assert set(profile) == {(table.name, column) for table in TABLES for column in table.columns}
     connection = connect(data_dir)
     for (table, column), (rows, nulls, estimate) in profile.items():
-        counts = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
-        ((*exact, distinct),) = connection.sql(counts).fetchall()
+        counts = f"count(*), count(*) - count({column}), count(DISTINCT {column})"
+        ((*exact, distinct),) = connection.sql(f"SELECT {counts} FROM {table}").fetchall()
         assert [rows, nulls] == exact
         assert is_close(estimate, distinct), (table, column)
 
@@ -54,10 +54,12 @@ def test_price_quantiles(spark, data_dir):
         WHERE price >= 0 GROUP BY kind""")
     prices_of = dict(listed.fetchall())
     estimates = rows_of(approx_price_quantiles(spark, data_dir))
-    assert {kind: count for kind, count, *_ in estimates} == {k: len(p) for k, p in prices_of.items()}
+    assert len(estimates) == len(prices_of)
     for kind, count, *quantiles in estimates:
+        prices = prices_of.pop(kind)
+        assert count == len(prices)
         for share, price in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(prices_of[kind], price) + 1, bisect_right(prices_of[kind], price)
+            first, last = bisect_left(prices, price) + 1, bisect_right(prices, price)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

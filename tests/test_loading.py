@@ -90,7 +90,8 @@ def test_an_output_folder_serves_one_job_and_input(spark, tmp_path, out):
 
 def test_a_missing_or_mistyped_column_fails_the_load(spark, tmp_path):
     pq.write_table(pa.table({"client_id": ["1"]}), tmp_path / "firm_client.parquet")
-    with pytest.raises(SchemaMismatch, match="client_id is string, not bigint; last_name is missing"):
+    faults = "client_id is string, not bigint; last_name is missing"
+    with pytest.raises(SchemaMismatch, match=faults):
         load_clients(spark, str(tmp_path))
 
 
@@ -109,13 +110,12 @@ def test_a_later_load_continues_the_counters(spark, tmp_path, out):
 
 
 def test_the_sequence_fails_rather_than_wraps(spark):
-    field = EMPLOYEE.field("payment_symbol")
-    marks = {counter_name(EMPLOYEE, field.name): 99_999_998}
+    marks = {counter_name(EMPLOYEE, "payment_symbol"): 99_999_998}
     rows = spark.range(2).selectExpr("id", "bigint(NULL) AS payment_symbol")
-    last = draw_defaults(rows, EMPLOYEE, field, "id = 0", ["id"], marks)
+    last = draw_defaults(rows, EMPLOYEE, lambda column: "id = 0", ["id"], marks)
     assert rows_of(last) == [(0, 99_999_999, True), (1, None, False)]
     with pytest.raises(Exception, match="ends at 99999999"):
-        draw_defaults(rows, EMPLOYEE, field, "true", ["id"], marks).collect()
+        draw_defaults(rows, EMPLOYEE, lambda column: "true", ["id"], marks).collect()
 
 
 def test_unreadable_records_are_set_aside(spark, tmp_path, out):
@@ -129,7 +129,9 @@ def test_unreadable_records_are_set_aside(spark, tmp_path, out):
     delivery.mkdir()
     (delivery / "orders.csv").write_bytes("\r\n".join(lines).encode())
     raw = write_tables(tmp_path / "raw")
-    import_files(spark, raw, out, table_name="job_order", delivery_dir=str(delivery), line_end="\r\n")
+    import_files(
+        spark, raw, out, table_name="job_order", delivery_dir=str(delivery), line_end="\r\n"
+    )
     db = Database(spark, out)
     assert rows_of(db["job_order"].select("street", "postcode", "description", "client_id")) == [
         (" Lipová, 1", "00100", 'two\nlines, "quoted"', 7)

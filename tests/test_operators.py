@@ -174,7 +174,8 @@ def test_companions_with_huge_groups(frame, at_least):
         for a, b in combinations(sorted(groups_of), 2)
         if (shared := len(groups_of[a] & groups_of[b])) >= at_least
     ]
-    assert rows_of(frequent_companions(frame("member group", rows + rows[:50]), at_least)) == expected
+    memberships = frame("member group", rows + rows[:50])
+    assert rows_of(frequent_companions(memberships, at_least)) == expected
 
 
 def test_natural_join(frame):
@@ -196,7 +197,8 @@ def test_lookups_split_a_hot_key_even_between_aggregates(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    numbers = spark.range(0, 30_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
     with temporary_settings(spark, small_partitions):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         joined = lookup(joined, rows.groupBy("key").min("v"), "key")

@@ -93,7 +93,8 @@ CONVERSIONS = [
         {
             "2024/2-29": date(2024, 2, 29),
             "1582-10-10": date(1582, 10, 10),
-            **dict.fromkeys(["2025-02-29", "0999-01-01", "2025-01", "2025-01-01 08:00", "1.1.2025"]),
+            **dict.fromkeys(["2025-02-29", "0999-01-01"]),
+            **dict.fromkeys(["2025-01", "2025-01-01 08:00", "1.1.2025"]),
         },
     ),
     (PAYSLIP.field("pay_month"), {"2024/7": date(2024, 7, 1), "2024-07-01": None, "2024-13": None}),

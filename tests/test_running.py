@@ -30,10 +30,13 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, out):
 def test_options_take_the_types_of_the_parameters():
     parser = build_parser()
     assert all(name in parser.format_help() for name in jobs())
-    assert parser.parse_args(["suggest_vendors", "d", "--cut-off", "2024-02-03"]).cut_off == date(2024, 2, 3)
-    assert parser.parse_args(["payslip_report", "d", "--employee-id", "7"]).employee_id == 7
-    searching = parser.parse_args(["search_records", "d", "--searches", '{"staff": {"city": "Aš"}}'])
-    assert searching.searches == {"staff": {"city": "Aš"}}
+    for job, option, text, value in [
+        ("suggest_vendors", "cut_off", "2024-02-03", date(2024, 2, 3)),
+        ("payslip_report", "employee_id", "7", 7),
+        ("search_records", "searches", '{"staff": {"city": "Aš"}}', {"staff": {"city": "Aš"}}),
+    ]:
+        parsed = parser.parse_args([job, "folder", f"--{option.replace('_', '-')}", text])
+        assert getattr(parsed, option) == value
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
