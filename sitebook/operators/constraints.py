@@ -8,6 +8,7 @@ from sitebook.functions.sql import all_present, any_of, exprs
 from sitebook.operators.joins import lookup, union_all
 from sitebook.operators.rules import row_rules
 from sitebook.schema import Field, Table
+from sitebook.sources.scratch import materialize_measured
 
 
 def row_key(table: Table) -> str:
@@ -49,8 +50,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: str) -> Data
 
 
 def key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """As `repeated_keys`, with the number of different rows per key as `variants`."""
-    repeated = repeated_keys(rows, key)
+    """As `repeated_keys`, with the number of different rows per key as `variants`.
+
+    Whole rows are compared only for the keys that repeat.
+    """
+    repeated, seen = materialize_measured(repeated_keys(rows, key), keys="count(*)")
+    if seen["keys"] == 0:
+        return repeated.selectExpr("*", "row_count AS variants")
     return (
         lookup(rows, repeated, key, "inner")
         .distinct()

@@ -126,10 +126,11 @@ def top_vendors_per_kind(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     spending = (
         Database(spark, data_dir)
         .records("material", "kind", "vendor", "price")
-        .where("price > 0")
+        .where("price > 0 AND trim(kind) != '' AND trim(vendor) != ''")
+        .groupBy("kind", "vendor")
+        .agg(*exprs("sum(price) AS as_spelled"))
         .groupBy(*exprs(f"{tidy('kind')} AS kind", f"{tidy('vendor')} AS vendor"))
-        .agg(*exprs(f"{total('sum(price)')} AS spend"))
-        .where("kind != '' AND vendor != ''")
+        .agg(*exprs(f"{total('sum(as_spelled)')} AS spend"))
     )
     totals = spending.groupBy("kind").agg(*exprs("sum(spend) AS kind_spend"))
     # Spark applies the limit on the rank before the shuffle, so each task sends `top` rows a kind.

@@ -9,6 +9,7 @@ from sitebook.model import TABLES, links_to
 from sitebook.operators import constraints
 from sitebook.operators.joins import union_all
 from sitebook.operators.rules import DUPLICATE, measured_size, row_rules, rule_names, violations
+from sitebook.parallel import map_concurrently
 from sitebook.schema import Field, Table
 from sitebook.sources.database import Database
 
@@ -42,12 +43,13 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that several rows hold. One variant means copies; more mean a conflict."""
     db = Database(spark, data_dir)
-    return union_all(
-        constraints.key_variants(db[table.name], table.key).selectExpr(
+
+    def repeated(table: Table) -> DataFrame:
+        return constraints.key_variants(db[table.name], table.key).selectExpr(
             f"'{table.name}' AS table_name", _by_key(table), "row_count", "variants"
         )
-        for table in TABLES
-    )
+
+    return union_all(map_concurrently(spark, repeated, TABLES).values())
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,13 +104,15 @@ class Database:
         A plain read under the declared schema would silently fill a missing column with nulls.
         """
         for path in self.paths(table.name):
-            if not Folder(self.spark, path).names():
+            files = Folder(self.spark, path)
+            if files.exists() and not files.names():
                 continue
             stored = {name.lower(): kind for name, kind in self.spark.read.parquet(path).dtypes}
+            # Whether a stored timestamp is taken to have a time zone depends on the session.
             faults = [
                 f"{field.name} is {stored.get(field.name, 'missing')}, not {field.type}"
                 for field in table.fields
-                if stored.get(field.name) != field.type
+                if stored.get(field.name) not in (field.type, field.type.removesuffix("_ntz"))
             ]
             if faults:
                 raise SchemaMismatch(f"{path}: {'; '.join(faults)}")

@@ -33,9 +33,12 @@ class Folder:
         self._files.mkdirs(self._root)
         return self
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
