@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -55,4 +56,11 @@ def _text_parser(annotation: Any) -> Callable[[str], Any]:
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if get_origin(annotation) is Mapping:
         return json.loads
-    return date.fromisoformat if annotation is date else annotation
+    return {date: date.fromisoformat, Decimal: _amount}.get(annotation, annotation)
+
+
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from sitebook.functions.sql import exprs
 from sitebook.operators.hierarchy import follow_chains
 from sitebook.operators.joins import lookup
-from sitebook.sources.scratch import materialize_measured
+from sitebook.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("a AS node", "b AS component")
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = relabel(earlier, "component", labels).unionByName(labels)
+        labels = materialize(relabel(earlier, "component", labels).unionByName(labels))
     return labels
 
 

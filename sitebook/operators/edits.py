@@ -109,12 +109,13 @@ def sound_edits(feed_rows: DataFrame, table: Table) -> DataFrame:
 
 
 def edit_rules(table: Table) -> list[Rule]:
-    """All rules for edits. They need marks for the parents and for an issued key."""
-    rules = value_rules(table) + [_where_set(rule, table) for rule in parent_rules(table)]
-    if table.issues_key:
-        key = table.id_column
-        rules.append(Rule("unknown", key, f"NOT {IS_INSERT} AND {not_found(key)}"))
-    return rules
+    """The value rules and the parent rules for edits. They need marks for the parents."""
+    return value_rules(table) + [_where_set(rule, table) for rule in parent_rules(table)]
+
+
+def target_rule(table: Table) -> Rule:
+    """The rule that an update or delete names an existing id. It needs a mark for that id."""
+    return Rule("unknown", table.id_column, f"NOT {IS_INSERT} AND {not_found(table.id_column)}")
 
 
 def refuse_by_existence(table: Table, exists: str) -> str:

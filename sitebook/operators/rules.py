@@ -62,7 +62,8 @@ def with_violations(rows: DataFrame, rules: Iterable[Rule], keep: Iterable[str])
     The verdict passes through a one-element array. That stops a later filter on it from being
     pushed down, which would repeat the work behind every column once per rule.
     """
-    return rows.selectExpr(*keep, f"explode(array({violations(rules)})) AS violations")
+    judged = rows.selectExpr(*keep, f"{violations(rules)} AS _verdict")
+    return judged.selectExpr("* EXCEPT (_verdict)", "explode(array(_verdict)) AS violations")
 
 
 def refuse_if(condition: str, rule_name: str) -> str:

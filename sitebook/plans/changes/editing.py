@@ -14,6 +14,7 @@ from sitebook.operators.edits import (
     convert_supplied,
     edit_rules,
     names,
+    target_rule,
 )
 from sitebook.operators.rules import mark_found, mark_parents, row_rules, with_violations
 from sitebook.schema import Field, Table
@@ -43,10 +44,9 @@ def judged_edits(db: Database, table: Table, kinds: Sequence[str]) -> DataFrame:
     parent_keys = {link.parent: db.keys(link.parent) for link in table.parent_links}
     marked = mark_parents(edits, table, parent_keys)
     rules = edit_rules(table)
-    if set(kinds) == {INSERT}:
-        rules = [rule for rule in rules if rule.kind != "unknown"]
-    elif table.issues_key:
+    if table.issues_key and set(kinds) != {INSERT}:
         marked = mark_found(marked, db.keys(table.name), table.id_column)
+        rules.append(target_rule(table))
     return with_violations(marked, rules, edit_columns(table))
 
 

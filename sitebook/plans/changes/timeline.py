@@ -64,10 +64,11 @@ class Timeline:
     def verdicts(self, table: Table) -> DataFrame:
         """A table's edits with their `violations`. Accepted inserts have their issued values."""
         marked = self._mark_parents(self._feeds[table].edits, table)
+        rules = edit.edit_rules(table)
         if table.issues_key:
             marked = mark_alive(marked, self._lives[table], table.id_column)
-        keep = [*editing.edit_columns(table), "step"]
-        judged = with_violations(marked, edit.edit_rules(table), keep)
+            rules.append(edit.target_rule(table))
+        judged = with_violations(marked, rules, [*editing.edit_columns(table), "step"])
         finish = self._with_life_events if table.issues_key else self._with_key_verdicts
         return finish(judged, table)
 

@@ -2,7 +2,7 @@
 
 Each job stores the accepted rows of its tables and their parents, with empty text as null, and
 puts refused rows whole into "quarantine/<table>" with the rules they break. The jobs for single
-tables return one verdict per raw row, repeats included.
+tables return one verdict per raw row, repeats included, and pass the other tables on unchecked.
 """
 
 from pyspark.sql import DataFrame, SparkSession

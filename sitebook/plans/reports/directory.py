@@ -89,6 +89,13 @@ def subtype_view(db: Database, name: str) -> DataFrame:
     return natural_join(*(db.records(table.name) for table in chain))
 
 
+def buyer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who may purchase for the firm, since and until when, and how to reach them."""
+    return subtype_view(Database(spark, data_dir), "buyer").selectExpr(
+        "employee_id", "first_name", "last_name", "phone", "email", "hired_on", "left_on"
+    )
+
+
 def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worker with their roles and the details that belong to each.
 

@@ -68,3 +68,17 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+    def claim(self, name: str, record: Any) -> None:
+        """Reserve an empty folder for the work that `record` describes, or resume that work.
+
+        Any other content is an error, so a job never takes another's leftovers for its own.
+        """
+        earlier = self.read_json(name)
+        if earlier is None and all(entry.startswith(name) for entry in self.names()):
+            self.write_json(name, record)
+        elif earlier != record:
+            raise FileExistsError(
+                f"{self.path} holds other files, or the output of another job or input; "
+                "choose a new output folder"
+            )

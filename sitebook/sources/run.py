@@ -25,6 +25,9 @@ class Run:
     until then the folder cannot be opened as a `Database`, so nobody sees half of a change.
     Starting the same job on the same folder again keeps every finished step and does the rest.
     Without `output_dir`, the output goes to a new folder on the cluster's shared storage.
+
+    The tables in `reads` must have their declared schemas. They and the `parameters` are recorded,
+    so that a restart with different ones fails instead of mixing old steps with new.
     """
 
     def __init__(
@@ -43,24 +46,12 @@ class Run:
         self._tables = {table.name: self.db.paths(table.name) for table in TABLES + FEEDS}
         self._datasets = self.db.datasets
         verified = map_concurrently(spark, self.db.verify, reads)
-        self._claim_folder(
-            {
-                "job": job,
-                "parameters": {name: str(value) for name, value in parameters.items()},
-                "inputs": {table.name: self.db.fingerprint(table.name) for table in verified},
-            }
-        )
-
-    def _claim_folder(self, record: dict[str, Any]) -> None:
-        """Finished steps may only be reused by the job, input and parameters that wrote them."""
-        earlier = self.folder.read_json(RUN_RECORD)
-        if earlier is None and all(name.startswith(RUN_RECORD) for name in self.folder.names()):
-            self.folder.write_json(RUN_RECORD, record)
-        elif earlier != record:
-            raise FileExistsError(
-                f"{self.folder.path} holds other files, or the output of another job or input; "
-                "choose a new output folder"
-            )
+        record = {
+            "job": job,
+            "parameters": {name: str(value) for name, value in parameters.items()},
+            "inputs": {table.name: self.db.fingerprint(table.name) for table in verified},
+        }
+        self.folder.claim(RUN_RECORD, record)
 
     def write(
         self,

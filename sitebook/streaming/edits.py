@@ -22,7 +22,7 @@ def stream_order_status(
     the status. That maximum is the same in any order and with any copies.
     """
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_order_status")
+    folder = stream_folder(db, output_dir, "stream_order_status")
     columns = "order_id bigint, status string, changed_at timestamp_ntz"
     statuses = LiveTable(folder / "order_status", columns, key=["order_id"])
     unedited = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at"
@@ -66,7 +66,7 @@ def stream_edit_sessions(
     session or join two, which the merged one then replaces.
     """
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_edit_sessions")
+    folder = stream_folder(db, output_dir, "stream_edit_sessions", gap_minutes=gap_minutes)
     log = Log(folder, RECORD_CHANGE, "made_by", "changed_at", "change_kind")
     sessions = LiveTable(
         folder / "edit_sessions",

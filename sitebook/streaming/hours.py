@@ -26,7 +26,7 @@ def stream_monthly_hours(
     Other entries go to a quarantine, and are counted as refused if they name a worker and a day.
     """
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_monthly_hours")
+    folder = stream_folder(db, output_dir, "stream_monthly_hours")
     log = Log(folder, HOUR_ENTRY)
     monthly = LiveTable(
         folder / "monthly_hours",
@@ -64,7 +64,7 @@ def stream_weekly_site_hours(
     are rows of a table of their own, since a set of them per site would be unbounded.
     """
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_weekly_site_hours")
+    folder = stream_folder(db, output_dir, "stream_weekly_site_hours")
     log = Log(folder, HOUR_ENTRY, "order_id", "employee_id", "work_date", "hours", "entered_at")
     site_week = "order_id bigint, week_start date"
     key = ["order_id", "week_start"]

@@ -21,7 +21,7 @@ def stream_material_intake(
     A purchase needs a stored order and a stored buyer. Copies are dropped and are no violation.
     """
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_material_intake")
+    folder = stream_folder(db, output_dir, "stream_material_intake")
     log = Log(folder, MATERIAL)
     parent_keys = {link.parent: db.keys(link.parent) for link in MATERIAL.parent_links}
 
@@ -41,7 +41,7 @@ def stream_material_cost(
 ) -> DataFrame:
     """Keep each order's number of purchases, material cost and latest purchase date current."""
     db = Database(spark, data_dir)
-    folder = stream_folder(spark, output_dir, "stream_material_cost")
+    folder = stream_folder(db, output_dir, "stream_material_cost")
     log = Log(folder, MATERIAL, "order_id", "price", "ordered_on")
     costs = LiveTable(
         folder / "material_cost",

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sitebook.operators.joins import union_all
 from sitebook.schema import Table
@@ -21,13 +21,16 @@ STATE_SETTINGS = {
 }
 
 
-def stream_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
+def stream_folder(db: Database, output_dir: str | None, job: str, **parameters: int) -> Folder:
     """Where a job keeps its tables and its checkpoint; by default, a new shared folder."""
-    return Folder(spark, output_dir or fresh_path(spark, job))
+    folder = Folder(db.spark, output_dir or fresh_path(db.spark, job))
+    folder.claim("_stream.json", {"job": job, "input": db.folder.path, "parameters": parameters})
+    return folder
 
 
 def read_stream(db: Database, table: Table, files_per_batch: int | None) -> DataFrame:
     """A table's present and future files, under its declared schema."""
+    db.verify(table)
     reader = db.spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

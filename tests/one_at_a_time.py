@@ -5,6 +5,7 @@ from copy import deepcopy
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+from sitebook.functions.checksums import ACCOUNT_WEIGHTS
 from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, TABLES, table_named
 from sitebook.schema import Field, OnDelete, Table
 
@@ -134,8 +135,9 @@ def _holds(field: Field, row: dict) -> bool:
         return bool(re.search(field.pattern.replace(r"\z", r"\Z"), value))
     if field.name == "bank_account":
         found = re.fullmatch(r"(?:([0-9]{2,6})-)?([0-9]{1,10})/[0-9]{4}", value)
-        pieces = found.groups("") if found else ["1"]
-        return all(sum(int(d) * 2**i for i, d in enumerate(p[::-1])) % 11 == 0 for p in pieces)
+        pieces = [piece.zfill(10) for piece in found.groups("")] if found else []
+        sums = [sum(int(d) * w for d, w in zip(piece, ACCOUNT_WEIGHTS)) for piece in pieces]
+        return bool(found) and all(total % 11 == 0 for total in sums)
     if field.name == "company_id":
         return value == "00000019"
     if field.name == "vat_id":

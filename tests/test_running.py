@@ -39,6 +39,12 @@ def test_options_take_the_types_of_the_parameters():
         assert getattr(parsed, option) == value
 
 
+def test_a_malformed_option_is_named(capsys):
+    with pytest.raises(SystemExit):
+        main(["costly_equipment_buyers", "folder", "--price", "much"])
+    assert "--price: 'much' is not a number" in capsys.readouterr().err
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path
