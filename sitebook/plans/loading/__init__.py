@@ -1 +1 @@
-"""Taking raw rows in: checked loads and file imports."""
+"""Taking raw rows in: checked loads and the exchange of text files."""

@@ -10,6 +10,9 @@ from sitebook.sources.database import Database
 # A HyperLogLog sketch with 2^14 registers has a standard error below 1%.
 SKETCH_BITS = 14
 
+# One task merges the sketches of all scanning tasks, so there should not be too many of those.
+MAX_TASKS = 10_000
+
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and an estimate of the distinct values for every column of the ten tables.
@@ -17,7 +20,7 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is scanned once, and only fixed-size sketches are shuffled.
     """
     db = Database(spark, data_dir)
-    return union_all(_profile(db[table.name], table) for table in TABLES)
+    return union_all(_profile(db[table.name].coalesce(MAX_TASKS), table) for table in TABLES)
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:

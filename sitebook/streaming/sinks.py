@@ -92,34 +92,35 @@ class Log:
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """A batch's rows without their copies, be those in the batch or in earlier ones.
 
-        Ids are issued on arrival, so most are higher than any before and need no looking up.
+        Ids are issued on arrival, so only the late ones need looking up, and only in the layers
+        that reach as high as they do.
         """
-        earlier = self._layers.finished(range(batch_id))
-        highest = max({step.measured["highest"] for step in earlier} - {None}, default=None)
-        if highest is None:
-            return batch.distinct()
-        suspects = batch.where(f"{self._id} <= {highest}").selectExpr(self._id)
-        return batch.distinct().join(self.before(batch_id, suspects), self._id, "left_anti")
+        rows = batch.distinct()
+        earlier = [s for s in self._layers.finished(range(batch_id)) if s.measured["rows"]]
+        lowest = batch.selectExpr(f"min({self._id})").first()[0] if earlier else None
+        reaching = [s for s in earlier if lowest is not None and s.measured["highest"] >= lowest]
+        if not reaching:
+            return rows
+        highest = max(step.measured["highest"] for step in reaching)
+        late = batch.where(f"{self._id} <= {highest}").selectExpr(self._id)
+        seen = self._layers.matching(_partitions(reaching, ACCEPTED, REFUSED), late)
+        return rows.join(seen, self._id, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and read them back. Those with `violations` are quarantined."""
         judged = rows if "violations" in rows.columns else rows.selectExpr("*", "'' AS violations")
-        highest = {"highest": f"max({self._id})"}
-        step = self._layers.write(batch_id, with_verdict(judged), ["accepted"], highest)
-        return step.read()
-
-    def before(self, batch_id: int, matching: DataFrame) -> DataFrame:
-        """The rows of earlier batches, accepted or not, that agree with some row of `matching`."""
-        return self._layers.matching(self._paths(range(batch_id), ACCEPTED, REFUSED), matching)
+        measures = {"rows": "count(*)", "highest": f"max({self._id})"}
+        return self._layers.write(batch_id, with_verdict(judged), ["accepted"], measures).read()
 
     def accepted(self) -> DataFrame:
-        return self._layers.read(self._paths(self._layers.numbers(), ACCEPTED))
+        return self._read(ACCEPTED)
 
     def quarantine(self) -> DataFrame:
-        return self._layers.read(self._paths(self._layers.numbers(), REFUSED))
+        return self._read(REFUSED)
 
-    def _paths(self, numbers: Iterable[int], *verdicts: str) -> list[str]:
-        return [step.partition(v) for step in self._layers.finished(numbers) for v in verdicts]
+    def _read(self, verdict: str) -> DataFrame:
+        steps = self._layers.finished(self._layers.numbers())
+        return self._layers.read(_partitions(steps, verdict))
 
 
 class LiveTable:
@@ -179,6 +180,10 @@ class LiveTable:
         return newest.selectExpr("newest.*")
 
 
+def _partitions(steps: Iterable[Step], *verdicts: str) -> list[str]:
+    return [step.partition(verdict) for step in steps for verdict in verdicts]
+
+
 def _stamped(rows: DataFrame, layer: int) -> DataFrame:
     kept = [] if "removed" in rows.columns else ["false AS removed"]
     return rows.selectExpr("*", *kept, f"{layer}L AS layer")

@@ -10,7 +10,7 @@ from sitebook import Database
 from sitebook.catalog import expected_sql
 from sitebook.model import EMPLOYEE, JOB_ORDER, TABLES
 from sitebook.operators.counters import counter_name, draw_defaults
-from sitebook.plans.loading.imports import import_files
+from sitebook.plans.loading.exchange import export_files, import_files
 from sitebook.plans.loading.tables import load_clients, load_database, load_employees
 from sitebook.plans.loading.workload import load_and_report
 from sitebook.sources.database import SchemaMismatch
@@ -118,6 +118,13 @@ def test_the_sequence_fails_rather_than_wraps(spark):
         draw_defaults(rows, EMPLOYEE, lambda column: "true", ["id"], marks).collect()
 
 
+@pytest.mark.parametrize("name", ["job_order", "material", "buyer"])
+def test_files_lose_no_value_on_the_way_out_and_in(spark, hostile_dir, out, name):
+    sent = export_files(spark, hostile_dir, table_name=name, delivery_dir=out)
+    received = import_files(spark, hostile_dir, table_name=name, delivery_dir=out)
+    assert rows_of(received) == without_empty_text(rows_of(sent))
+
+
 def test_unreadable_records_are_set_aside(spark, tmp_path, out):
     lines = [
         ",".join(JOB_ORDER.columns),
