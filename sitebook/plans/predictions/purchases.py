@@ -71,11 +71,11 @@ def suggest_vendors(
     """
     db = Database(spark, data_dir)
     stored = db.records("material", "order_id", "kind", "vendor", "ordered_on")
-    sites = db.records("job_order", "city")
+    sites = db["job_order"].selectExpr("order_id", f"{_label('city')} AS city")
 
     def purchases(condition: str) -> DataFrame:
         return lookup(stored.where(condition), sites, "order_id").selectExpr(
-            "material_id", "vendor", f"{_label('kind')} AS kind", f"{_label('city')} AS city"
+            "material_id", "vendor", f"{_label('kind')} AS kind", "coalesce(city, '') AS city"
         )
 
     known = f"ordered_on < {day(cut_off)} AND vendor != ''"

@@ -36,6 +36,7 @@ class Layers:
         return [int(name.removeprefix(self.PREFIX)) for name in names]
 
     def finished(self, numbers: Iterable[int]) -> list[Step]:
+        """Those of the given layers that were written to the end."""
         return [step for number in numbers if (step := self._step(number))]
 
     def write(
@@ -113,9 +114,11 @@ class Log:
         return self._layers.write(batch_id, with_verdict(judged), ["accepted"], measures).read()
 
     def accepted(self) -> DataFrame:
+        """The accepted rows of all finished batches."""
         return self._read(ACCEPTED)
 
     def quarantine(self) -> DataFrame:
+        """The refused rows of all finished batches, with their `violations`."""
         return self._read(REFUSED)
 
     def _read(self, verdict: str) -> DataFrame:
@@ -135,6 +138,7 @@ class LiveTable:
         self._layers.write(0, _stamped(rows, 0))
 
     def has_taken(self, batch_id: int) -> bool:
+        """Whether a batch is already stored, as it may be when it comes again after a stop."""
         return bool(self._layers.finished([batch_id + 1]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
