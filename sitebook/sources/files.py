@@ -58,12 +58,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a JSON file. Readers see all of it or nothing, as it is renamed into place."""
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file. Readers see all of it or nothing, as it is renamed into place."""
         target = self._new_path(self._root, name)
         draft = self._new_path(self._root, f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
