@@ -1,4 +1,4 @@
-"""The firm's ten tables and two feeds, with every rule that the jobs enforce."""
+"""The firm's ten tables and three feeds, with every rule that the jobs enforce."""
 
 from sitebook.functions.checksums import account_valid, company_id_valid, vat_id_of
 from sitebook.schema import Computed, Field, ForeignKey, OnDelete, Repeats, Rule, Sequence, Table
@@ -223,6 +223,14 @@ RECORD_CHANGE = Table(
     repeats=Repeats.COPIES,
 )
 
+# New staff, buyers and assignments, and updates that point a link at another parent.
+LINK_CHANGE = Table(
+    "link_change",
+    fields=(*RECORD_CHANGE.fields[:-1], Field("supervisor_id", "bigint"), RECORD_CHANGE.fields[-1]),
+    key=("change_id",),
+    repeats=Repeats.COPIES,
+)
+
 # Parents come before their children, so this is also the order of loading.
 TABLES = (
     FIRM_CLIENT,
@@ -236,7 +244,7 @@ TABLES = (
     EQUIPMENT,
     MATERIAL,
 )
-FEEDS = (HOUR_ENTRY, RECORD_CHANGE)
+FEEDS = (HOUR_ENTRY, RECORD_CHANGE, LINK_CHANGE)
 
 # The tables that the edit feed can address.
 EDITABLE = (FIRM_CLIENT, JOB_ORDER, EMPLOYEE, PAYSLIP, EQUIPMENT, MATERIAL)

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import exprs
+from sitebook.operators.constraints import repeated_keys
+from sitebook.operators.joins import lookup
+from sitebook.sources.scratch import materialize
 
 
 def least_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -16,3 +19,11 @@ def least_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> Da
     ranking = ", ".join(f"{value} IS NULL AS _no_{value}, {value}" for value in values)
     least = rows.groupBy(*exprs(*key)).agg(*exprs(f"min(struct({ranking})) AS _least"))
     return least.selectExpr(*key, *(f"_least.{value}" for value in values))
+
+
+def least_of_few_repeats(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """As `least_rows`, for complete keys of which few repeat. Only those keys' rows are sorted."""
+    rows = rows.selectExpr(*key, *values)
+    repeated = materialize(repeated_keys(rows, key).selectExpr(*key))
+    contested = least_rows(lookup(rows, repeated, key, "left_semi"), key, values)
+    return lookup(rows, repeated, key, "left_anti").unionByName(contested)

@@ -37,7 +37,7 @@ def import_files(
     run a load on the output for that. Returns the rows that were read.
     """
     table = table_named(table_name)
-    delivery = {delivery_dir: Folder(spark, delivery_dir).size()}
+    delivery = {delivery_dir: Folder(spark, delivery_dir).fingerprint()}
     parameters = {"table": table.name, "delivery": delivery, "line_end": line_end}
     with Run(spark, data_dir, output_dir, "import_files", reads=[], **parameters) as run:
         records = read_delimited(spark, delivery_dir, table, line_end)

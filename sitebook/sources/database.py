@@ -7,12 +7,17 @@ from pyspark.sql.types import StructType
 
 from sitebook.functions.sql import all_present
 from sitebook.model import FEEDS, TABLES, table_named
-from sitebook.operators.dedupe import least_rows
+from sitebook.operators.dedupe import least_of_few_repeats, least_rows
 from sitebook.schema import Repeats, Table
 from sitebook.sources.files import Folder
 
 MANIFEST = "_manifest.json"
 RUN_RECORD = "_run.json"
+# A stream's tables keep growing, so it leaves a numbered manifest here each time it has caught up.
+STREAM_MANIFESTS = "_manifests"
+
+# From this size on, finding a table's repeated keys first costs less than sorting all its rows.
+LARGE_TABLE_BYTES = 256 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -30,14 +35,10 @@ class Database:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        manifest = self.folder.read_json(MANIFEST)
+        manifest = self.folder.read_json(MANIFEST) or _latest(self.folder / STREAM_MANIFESTS)
         if manifest is None and self.folder.read_json(RUN_RECORD) is not None:
             raise FileNotFoundError(f"the job that writes {folder} has not finished")
-        self._manifest = manifest or {
-            "tables": {table.name: [f"{table.name}.parquet"] for table in TABLES + FEEDS},
-            "datasets": {},
-            "marks": {},
-        }
+        self._manifest = manifest or {"tables": {}, "datasets": {}, "marks": {}}
 
     @property
     def marks(self) -> dict[str, Any]:
@@ -52,13 +53,19 @@ class Database:
             for name, entry in self._manifest["datasets"].items()
         }
 
+    @property
+    def tables(self) -> dict[str, list[str]]:
+        """The paths of every table and feed."""
+        return {table.name: self.paths(table.name) for table in TABLES + FEEDS}
+
     def paths(self, name: str) -> list[str]:
         """The files and folders that hold a table."""
-        return [self.folder.resolve(path) for path in self._manifest["tables"][name]]
+        listed = self._manifest["tables"].get(name, [f"{name}.parquet"])
+        return [self.folder.resolve(path) for path in listed]
 
-    def fingerprint(self, name: str) -> dict[str, int]:
-        """The bytes at each of a table's paths, which tell cheaply whether it has changed."""
-        return {path: Folder(self.spark, path).size() for path in self.paths(name)}
+    def fingerprint(self, name: str) -> dict[str, str]:
+        """Tells from the listing of a table's files whether it has changed."""
+        return {path: Folder(self.spark, path).fingerprint() for path in self.paths(name)}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's rows as they are stored, repeats included."""
@@ -88,7 +95,9 @@ class Database:
             values.pop()
         if table.repeats is Repeats.COPIES or not values:
             return rows.selectExpr(*wanted).distinct()
-        return least_rows(rows, table.key, values).selectExpr(*wanted)
+        size = sum(Folder(self.spark, path).size() for path in self.paths(name))
+        choose = least_of_few_repeats if size >= LARGE_TABLE_BYTES else least_rows
+        return choose(rows, table.key, values).selectExpr(*wanted)
 
     def dataset(self, name: str) -> DataFrame:
         """A dataset written beside the tables, such as "quarantine/staff"."""
@@ -121,3 +130,8 @@ class Database:
         """Offer the ten tables, computed columns included, to `spark.sql` under their names."""
         for table in TABLES:
             self.with_computed(table.name).createOrReplaceTempView(table.name)
+
+
+def _latest(manifests: Folder) -> dict[str, Any] | None:
+    names = [name for name in manifests.names() if name.endswith(".json")]
+    return manifests.read_json(names[-1]) if names else None

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import any_of
+from sitebook.model import RECORD_CHANGE
 from sitebook.schema import Table
 from sitebook.sources.database import Database
 
@@ -20,15 +21,17 @@ HOURS_POSITION = "applied:hour_entry"
 LAST_CHANGE = {"last_change": "max(change_id)"}
 
 
-def pending_edits(db: Database, tables: Iterable[Table], kinds: Sequence[str]) -> DataFrame:
+def pending_edits(
+    db: Database, tables: Iterable[Table], kinds: Sequence[str], feed: Table = RECORD_CHANGE
+) -> DataFrame:
     """The edits of the given kinds for the given tables, copies still included."""
     wanted = (
         f"target_table = '{table.name}' AND change_kind = '{kind}' AND "
-        + _after("change_id", db.marks.get(_edit_position(table, kind)))
+        + _after("change_id", db.marks.get(edit_position(table, kind, feed)))
         for table in tables
         for kind in kinds
     )
-    return db["record_change"].where(any_of(wanted))
+    return db[feed.name].where(any_of(wanted))
 
 
 def pending_hours(db: Database) -> DataFrame:
@@ -41,16 +44,18 @@ def note_edits_applied(
     tables: Iterable[Table],
     kinds: Sequence[str],
     last_change: int | None,
+    feed: Table = RECORD_CHANGE,
 ) -> None:
     """Move the feed position of these tables and kinds forward, unless there was no edit."""
     if last_change is None:
         return
-    for name in (_edit_position(table, kind) for table in tables for kind in kinds):
+    for name in (edit_position(table, kind, feed) for table in tables for kind in kinds):
         marks[name] = max(last_change, marks.get(name, last_change))
 
 
-def _edit_position(table: Table, kind: str) -> str:
-    return f"applied:record_change.{table.name}.{kind}"
+def edit_position(table: Table, kind: str, feed: Table = RECORD_CHANGE) -> str:
+    """The name of the mark that says how far a table's edits of one kind were applied."""
+    return f"applied:{feed.name}.{table.name}.{kind}"
 
 
 def _after(id_column: str, position: int | None) -> str:

@@ -1,5 +1,6 @@
 """Small-file access on whatever file system Spark is configured for (HDFS, S3, local, ...)."""
 
+import hashlib
 import json
 from typing import Any
 from uuid import uuid4
@@ -46,6 +47,14 @@ class Folder:
         """The number of bytes stored at or below the path."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def fingerprint(self) -> str:
+        """A digest of the name, size and modification time of each file at or below the path."""
+        listing, entries = self._files.listFiles(self._root, True), []
+        while listing.hasNext():
+            file = listing.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file, or None if there is no such file."""
         path = self._new_path(self._root, name)

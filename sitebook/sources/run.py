@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sitebook.model import FEEDS, TABLES
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
 from sitebook.sources.database import MANIFEST, RUN_RECORD, Database
@@ -42,9 +42,7 @@ class Run:
         self.spark = spark
         self.db = Database(spark, data_dir)
         self.folder = Folder(spark, output_dir or fresh_path(spark, job))
-        self.marks = dict(self.db.marks)
-        self._tables = {table.name: self.db.paths(table.name) for table in TABLES + FEEDS}
-        self._datasets = self.db.datasets
+        self.adopt(self.db)
         verified = map_concurrently(spark, self.db.verify, reads)
         record = {
             "job": job,
@@ -53,6 +51,12 @@ class Run:
         }
         self.folder.claim(RUN_RECORD, record)
 
+    def adopt(self, state: Database) -> None:
+        """Take over the tables, datasets and marks of a state, such as the output of inner jobs."""
+        self.marks = dict(state.marks)
+        self._tables = state.tables
+        self._datasets = state.datasets
+
     def write(
         self,
         name: str,
@@ -63,7 +67,7 @@ class Run:
         """Write the dataset `name`, unless an earlier try has finished it."""
         folder = self.folder / name
         step = finished_step(folder) or write_step(folder, _built(rows), partition_by, measures)
-        self._datasets[name] = {"path": step.data.path, "schema": step.schema.jsonValue()}
+        self.list_dataset(name, step.data.path, step.schema)
         return step
 
     def write_judged(
@@ -71,12 +75,17 @@ class Run:
     ) -> Step:
         """Write accepted rows, and those with `violations` to "quarantine/<name>", in one pass."""
         step = self.write(name, lambda: with_verdict(_built(judged)), ["accepted"], measures)
-        self._datasets[f"quarantine/{name}"] = {
-            "path": step.partition(REFUSED),
-            "schema": step.schema[:-1].jsonValue(),
-        }
+        self.list_dataset(f"quarantine/{name}", step.partition(REFUSED), step.schema[:-1])
         return step
 
+    def list_dataset(self, name: str, path: str, schema: StructType) -> None:
+        """Offer written rows under a name, in this state and in later ones."""
+        self._datasets[name] = {"path": path, "schema": schema.jsonValue()}
+
+    def unlist_dataset(self, name: str) -> None:
+        """Leave a dataset out of this state and later ones. Its files stay."""
+        del self._datasets[name]
+
     def replace(self, table: Table, path: str) -> None:
         """Make the rows written to `path` the table's new state."""
         self._tables[table.name] = [path]

@@ -6,18 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from sitebook.model import FEEDS, TABLES
-
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES + FEEDS:
-        path = Path(data_dir, f"{table.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

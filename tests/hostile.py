@@ -4,11 +4,12 @@ Few ids are shared by many rows, values sit on the limits of the rules, and the
 the same rows, new ones included. Everything is made up, and corrupted on purpose, for the tests.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, PAYSLIP, TABLES
+from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, TABLES
 from sitebook.schema import Field, Repeats, Table
 from tests.tables import FEED_START, SOUND
 
@@ -80,6 +81,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     entries = [_hour_entry(random, entry_id, tables) for entry_id in range(400)]
     tables["hour_entry"] = _with_copies(random, entries)
     tables["record_change"] = _with_copies(random, [_edit(random, n) for n in range(1, 900)])
+    tables["link_change"] = _with_copies(random, [_link_edit(random, n) for n in range(1, 500)])
     return tables
 
 
@@ -155,13 +157,18 @@ def _hour_entry(random: Random, entry_id: int, tables: dict[str, list[dict]]) ->
     }
 
 
-def _edit(random: Random, change_id: int) -> dict:
-    table = random.choice(EDITABLE)
+def _link_edit(random: Random, change_id: int) -> dict:
+    linked = [table for table in TABLES if table.foreign_keys]
+    return _edit(random, change_id, linked) | {"supervisor_id": _id(random, "supervisor_id")}
+
+
+def _edit(random: Random, change_id: int, tables: Sequence[Table] = EDITABLE) -> dict:
+    table = random.choice(tables)
     kind = random.choices(["insert", "update", "delete", "DELETE"], [30, 50, 20, 1])[0]
     id_columns = {column: _id(random, column, beyond=10) for column in HIGHEST_ID}
     if kind == "insert" and table.issues_key and random.random() < 0.95:
         id_columns[table.id_column] = None
-    if kind == "delete" and table is not PAYSLIP and id_columns[table.id_column] == 1:
+    if kind == "delete" and table.issues_key and id_columns[table.id_column] == 1:
         kind = "update"
     named = [(table, field) for field in table.value_fields]
     if table is EMPLOYEE and random.random() < 0.5:

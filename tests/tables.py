@@ -56,6 +56,7 @@ SOUND = {
     },
     "hour_entry": {"work_date": DAY, "hours": 8, "entered_at": datetime(2024, 3, 4, 17)},
     "record_change": {},
+    "link_change": {},
 }
 
 
