@@ -1,4 +1,9 @@
-"""Clustering things by the shares of their ingredients."""
+"""Clustering things by the shares of their ingredients.
+
+This is k-means in which every ingredient is a dimension of its own. The centres are a table with a
+row per ingredient, and a pass is joins and aggregates, so neither the number of ingredients nor
+the size of one mix has a limit.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
@@ -9,45 +14,73 @@ from pyspark.sql.types import StructField, StructType
 from sitebook.functions.sql import exprs
 from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import number_rows
-from sitebook.sources.scratch import materialize
+from sitebook.sources.scratch import materialize, materialize_measured
+
+# The passes need somewhere to start, and get it from mixes projected onto this many dimensions.
+SEED_DIMENSIONS = 4096
 
-# The centres are dense vectors that every task holds. Beyond this many ingredients, the rarest
-# ones share dimensions, which bounds both the centres and the list gathered for one `id`.
-MAX_DIMENSIONS = 2**16
+# The clusters have settled once a pass moves no more than this share of the mixes.
+SETTLED = 0.002
+MOST_PASSES = 100
+
+# Products of shares are summed as integers, so that the order of the rows cannot tip a tie.
+_FIXED_POINT = 2**52
 
 
 def cluster_mixtures(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     """For rows of `id`, `ingredient` and `count`: each `id` with its `total` and its `cluster`.
 
-    Runs k-means on sparse vectors of the ingredients' shares, so equal mixes share a cluster.
+    Equal mixes share a cluster.
     """
-    mixes = _share_vectors(materialize(counts))
-    if mixes is None:
+    counts, seen = materialize_measured(counts, size="count(*)")
+    if seen["size"] == 0:
         return counts.selectExpr("id", "count AS total", "0 AS cluster")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, predictionCol="cluster")
-    return k_means.fit(mixes).transform(mixes).drop("features")
+    totals = counts.groupBy("id").agg(*exprs("sum(count) AS total"))
+    shares = materialize(lookup(counts, totals, "id").selectExpr("*", "count / total AS share"))
+    members = materialize(_first_guess(shares, clusters, seed))
+    for _ in range(MOST_PASSES):
+        nearest = _nearest_centres(shares, members).join(members.toDF("id", "before"), "id")
+        result, seen = materialize_measured(nearest, moved="avg(int(cluster != before))")
+        if seen["moved"] <= SETTLED:
+            break
+        members = result.select("id", "cluster")
+    return result.drop("before")
+
+
+def _nearest_centres(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """Work out the mean mix of each cluster, and for each mix the cluster with the nearest one."""
+    sizes = dict(members.groupBy("cluster").count().collect())  # One row per cluster.
+    means = (f"sum(IF(cluster = {n}, share, 0)) / {size} AS in_{n}" for n, size in sizes.items())
+    centres, norms = materialize_measured(
+        lookup(shares, members, "id").groupBy("ingredient").agg(*exprs(*means)),
+        **{f"in_{n}": f"sum(in_{n} * in_{n}) * {_FIXED_POINT}" for n in sizes},
+    )
+    # The squared distances, but for the mix's own square, which is the same for all centres.
+    distances = ", ".join(
+        f"({norms[f'in_{n}']!r}D - 2 * sum(bigint(share * in_{n} * {_FIXED_POINT})), {n})"
+        for n in sizes
+    )
+    nearest = exprs("max(total) AS total", f"array_min(array({distances})).col2 AS cluster")
+    return lookup(shares, centres, "ingredient").groupBy("id").agg(*nearest)
 
 
-def _share_vectors(counts: DataFrame) -> DataFrame | None:
-    usage = counts.groupBy("ingredient").agg(*exprs("sum(count) AS usage"))
+def _first_guess(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """A `cluster` for each `id`, from k-means in memory on the projected mixes."""
+    usage = shares.groupBy("ingredient").agg(*exprs("sum(count) AS usage"))
     ranks = number_rows(usage, ["-usage", "ingredient"], "rank", first=0)
-    dimensions = min(ranks.count(), MAX_DIMENSIONS)
-    if dimensions == 0:
-        return None
-    half = MAX_DIMENSIONS // 2
-    dimension = f"int(IF(rank < {MAX_DIMENSIONS}, rank, {half} + rank % {half})) AS dimension"
     # Spark ML has no expression that builds a sparse vector, but it can parse one from JSON.
     as_json = f"""to_json(struct(struct(
-        0 AS type,
-        {dimensions} AS size,
-        parts.dimension AS indices,
-        transform(parts.count, count -> count / total) AS values) AS features))"""
+        0 AS type, {SEED_DIMENSIONS} AS size, parts.dimension AS indices, parts.share AS values
+    ) AS features))"""
     parsed = F.from_json(F.expr(as_json), StructType([StructField("features", VectorUDT())]))
-    return materialize(
-        lookup(counts, ranks, "ingredient", "inner")
-        .groupBy(*exprs("id", dimension))
-        .agg(*exprs("sum(count) AS count"))
+    projected = materialize(
+        lookup(shares, ranks, "ingredient", "inner")
+        .groupBy(*exprs("id", f"int(rank % {SEED_DIMENSIONS}) AS dimension"))
+        .agg(*exprs("sum(share) AS share"))
         .groupBy("id")
-        .agg(*exprs("sum(count) AS total", "sort_array(collect_list((dimension, count))) AS parts"))
-        .select("id", "total", parsed["features"].alias("features"))
+        .agg(*exprs("sort_array(collect_list((dimension, share))) AS parts"))
+        .select("id", parsed["features"].alias("features"))
     )
+    # The other solver fails when there are fewer distinct mixes than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, solver="row")
+    return k_means.fit(projected).transform(projected).selectExpr("id", "prediction AS cluster")

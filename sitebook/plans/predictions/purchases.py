@@ -2,7 +2,7 @@
 
 from datetime import date
 from itertools import accumulate
-from statistics import fmean
+from math import sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +11,15 @@ from sitebook.functions.text import tidy
 from sitebook.operators.joins import lookup
 from sitebook.operators.regression import fit_and_predict
 from sitebook.sources.database import Database
-from sitebook.sources.scratch import materialize
+from sitebook.sources.scratch import materialize, materialize_measured
 
 DEFAULT_CUT_OFF = date(2024, 7, 1)
 
-# How many local purchases a vendor's firm-wide share of a kind is worth.
-FIRM_WIDE_WEIGHT = 2
+# Candidates for how many local purchases a vendor's firm-wide share of a kind is worth.
+FIRM_WIDE_WEIGHTS = (2, 8, 32, 128)
 
-# A series is forecast once it has this many months with purchases, from this many recent months.
+# A series is forecast once it has this many months with purchases.
 MIN_MONTHS = 12
-HISTORY_MONTHS = 24
 
 
 def predict_material_price(
@@ -65,9 +64,9 @@ def suggest_vendors(
 ) -> DataFrame:
     """The likeliest vendor of each purchase that names none or is not dated before `cut_off`.
 
-    Vendors serve regions, so this is the one who most often delivered the kind to the site's
-    city, with firm-wide shares settling thin evidence. Without any, it is the commonest vendor of
-    the kind, and failing that of all purchases.
+    If vendors prove to serve regions, this is the one who most often delivered the kind to the
+    site's city, with firm-wide shares settling thin evidence. Otherwise it is the commonest vendor
+    of the kind as spelled, then of the kind however spelled, and failing that of all purchases.
     """
     db = Database(spark, data_dir)
     stored = db.records("material", "order_id", "kind", "vendor", "ordered_on")
@@ -75,40 +74,76 @@ def suggest_vendors(
 
     def purchases(condition: str) -> DataFrame:
         return lookup(stored.where(condition), sites, "order_id").selectExpr(
-            "material_id", "vendor", f"{_label('kind')} AS kind", "coalesce(city, '') AS city"
+            "material_id",
+            "vendor",
+            "struct(kind) AS spelling",
+            f"{_label('kind')} AS kind",
+            "coalesce(city, '') AS city",
         )
 
     known = f"ordered_on < {day(cut_off)} AND vendor != ''"
-    local = materialize(purchases(known).groupBy("kind", "city", "vendor").count())
-    by_kind = local.groupBy("kind", "vendor").agg(*exprs("sum(count) AS supplied"))
+    seen = materialize(
+        purchases(known)
+        .groupBy("spelling", "kind", "city", "vendor")
+        .agg(*exprs("count(*) AS count", "count_if(pmod(xxhash64(material_id), 4) = 0) AS held"))
+    )
+    by_kind = seen.groupBy("kind", "vendor").agg(*exprs("sum(count) AS supplied"))
     kinds = by_kind.groupBy("kind").agg(
-        *exprs("sum(supplied) AS bought", f"{_best('supplied')} AS for_kind")
+        *exprs(
+            "sum(supplied) AS bought",
+            "max(supplied) / sum(supplied) AS top_share",
+            f"{_best('supplied')} AS for_kind",
+        )
     )
     shares = lookup(by_kind, kinds, "kind").selectExpr("*", "supplied / bought AS share")
-    cities = materialize(
-        lookup(local, shares, ["kind", "vendor"])
-        .groupBy("kind", "city")
-        .agg(*exprs(f"{_best(f'count + {FIRM_WIDE_WEIGHT} * share')} AS for_city"))
+    summed = exprs("sum(count) AS count", "sum(held) AS held")
+    by_city = seen.groupBy("kind", "city", "vendor").agg(*summed)
+    by_city = materialize(lookup(by_city, shares, ["kind", "vendor"]))
+    spellings, plain = materialize_measured(
+        seen.groupBy("spelling", "vendor")
+        .agg(*summed)
+        .groupBy("spelling")
+        .agg(*exprs(f"{_best('count')} AS for_spelling", f"{_best('count', 'held')} AS hits")),
+        hits="coalesce(sum(hits), 0)",
     )
-    overall = local.groupBy("vendor").agg(*exprs("sum(count) AS supplied"))
-    asked = purchases(f"({known}) IS NOT TRUE")
+    weight = _proven_weight(by_city, plain["hits"])
+    for_city = _local_choice("count", weight, "vendor") if weight else "STRING(NULL)"
+    cities = by_city.groupBy("kind", "city").agg(*exprs(f"{for_city} AS for_city"))
+    overall = seen.groupBy("vendor").agg(*exprs("sum(count) AS supplied"))
+    asked = lookup(purchases(f"({known}) IS NOT TRUE"), cities, ["kind", "city"])
+    choice = "coalesce(for_city, for_spelling, for_kind, for_any)"
     return (
-        lookup(lookup(asked, cities, ["kind", "city"]), kinds, "kind")
+        lookup(lookup(asked, spellings, "spelling"), kinds, "kind")
         .withColumn("for_any", overall.selectExpr(_best("supplied")).scalar())
-        .selectExpr(
-            "material_id", "vendor", "coalesce(for_city, for_kind, for_any) AS predicted_vendor"
-        )
+        .selectExpr("material_id", "vendor", f"{choice} AS predicted_vendor")
     )
 
 
+def _local_choice(purchases: str, weight: int, wanted: str) -> str:
+    """A column of a city's best vendor; null if the kind's leader, unseen there, scores higher."""
+    score = f"{purchases} + {weight} * share"
+    return f"IF(max({score}) >= {weight} * max(top_share), {_best(score, wanted)}, NULL)"
+
+
+def _proven_weight(by_city: DataFrame, plain_hits: int) -> int | None:
+    """The weight that best predicts the `held` quarter of the training rows from the rest.
+
+    None unless it beats the `plain_hits` of ignoring cities by more than chance would.
+    """
+    hits = (f"{_local_choice('count - held', w, 'held')} AS at_{w}" for w in FIRM_WIDE_WEIGHTS)
+    totals = by_city.groupBy("kind", "city").agg(*exprs(*hits)).groupBy().sum().first()
+    most, weight = max(zip((total or 0 for total in totals), FIRM_WIDE_WEIGHTS))
+    return weight if most - plain_hits > 2 * sqrt(most + plain_hits) else None
+
+
 def forecast_material_demand(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 10, 1), horizon: int = 3
 ) -> DataFrame:
     """The quantity of each established material to expect in `horizon` months from `cut_off` on.
 
     One material's months are too noisy to show a season, but the firm's number of purchases does.
-    A forecast is the activity expected in its month times the material's recent quantity per
-    unit of activity. `cut_off` stands for its whole month.
+    A forecast is the activity expected in its month times the material's quantity per unit of
+    activity, over all months since it was first bought. `cut_off` stands for its whole month.
     """
     # Months are counted from that of the cut-off: -1 is the last one that may be learnt from.
     offset = f"12 * (year(ordered_on) - {cut_off.year}) + month(ordered_on) - {cut_off.month}"
@@ -119,26 +154,20 @@ def forecast_material_demand(
         .groupBy(*exprs("kind", "unit", f"{offset} AS month"))
         .agg(*exprs("sum(quantity) AS quantity", "count(*) AS purchases"))
     )
-    recent = f"month >= -{HISTORY_MONTHS} AND month < 0"
-    counted = dict(monthly.where(recent).groupBy("month").sum("purchases").collect())
-    activity = [counted.get(month, 0) for month in range(-1, min(counted, default=-1) - 1, -1)]
-    activity_since = f"array({', '.join(f'{total}L' for total in accumulate(activity))})"
+    history = monthly.where("month < 0")
+    activity = dict(history.groupBy("month").sum("purchases").collect())  # One row per month.
+    newest_first = sorted({-1, *activity}, reverse=True)
+    since = zip(newest_first, accumulate(activity.get(month, 0) for month in newest_first))
+    activity_since = f"map({', '.join(f'{month}, {total}L' for month, total in since)})"
     expected = ", ".join(f"{_expected_activity(activity, month)!r}D" for month in range(horizon))
     forecasts = (
-        monthly.where("month < 0")
-        .groupBy("kind", "unit")
-        .agg(
-            *exprs(
-                "count(*) AS months",
-                f"least(-min(month), {len(activity)}) AS age",
-                f"double(sum(IF({recent}, quantity, 0))) AS bought",
-            )
-        )
+        history.groupBy("kind", "unit")
+        .agg(*exprs("count(*) AS months", "min(month) AS first", "sum(quantity) AS bought"))
         .where(f"months >= {MIN_MONTHS}")
         .selectExpr(
             "kind",
             "unit",
-            f"coalesce(try_divide(bought, {activity_since}[age - 1]), 0) AS intensity",
+            f"double(bought) / {activity_since}[first] AS intensity",
             f"posexplode(array({expected})) AS (month, activity)",
         )
     )
@@ -151,10 +180,17 @@ def forecast_material_demand(
     )
 
 
-def _expected_activity(history: list[int], months_ahead: int) -> float:
-    """The mean of that calendar month, scaled to last year's level. `history` is newest first."""
+def _expected_activity(activity: dict[int, int], months_ahead: int) -> float:
+    """The mean of that calendar month over all years, scaled to last year's level."""
+    if not activity:
+        return 0.0
+
+    def mean(months: range) -> float:
+        return sum(count for month, count in activity.items() if month in months) / len(months)
+
+    history = range(-1, min(activity) - 1, -1)
     same_month = history[11 - months_ahead % 12 :: 12] or history
-    return fmean(same_month) * fmean(history[:12]) / fmean(history) if any(history) else 0.0
+    return mean(same_month) * (mean(history[:12]) / mean(history) or 1)
 
 
 def _label(text: str) -> str:
@@ -162,6 +198,6 @@ def _label(text: str) -> str:
     return f"coalesce({tidy(text)}, '')"
 
 
-def _best(score: str) -> str:
-    """An aggregate for the vendor with the highest score, ties going to the first name."""
-    return f"min_by(vendor, (-({score}), vendor))"
+def _best(score: str, wanted: str = "vendor") -> str:
+    """An aggregate for a column of the vendor with the highest score, ties to the first name."""
+    return f"min_by({wanted}, (-({score}), vendor))"
