@@ -10,6 +10,7 @@ from sitebook.sources.scratch import materialize
 
 # The sketch misplaces a quantile by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +52,36 @@ def overpriced_purchases(spark: SparkSession, data_dir: str, factor: float = 3)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile of purchase prices per kind of material."""
-    quantiles = f"approx_percentile(price, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return (
+    """Estimates of the median, 90th and 99th percentile of purchase prices per kind of material.
+
+    Each is a price that was paid. The sketch works on doubles, and one double can stand for a few
+    hundred very high prices, so a second pass counts those and picks the right one.
+    """
+    purchases = (
         Database(spark, data_dir)
         .records("material", "kind", "price")
         .where("price >= 0")
-        .groupBy("kind")
-        .agg(*exprs("count(*) AS purchase_count", f"{quantiles} AS q"))
-        .selectExpr("kind", "purchase_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .selectExpr("struct(kind) AS group", "price", "double(price) AS rough")
+    )
+    shares = ", ".join(map(str, QUANTILES.values()))
+    sketch = f"approx_percentile(rough, array({shares}), {QUANTILE_ACCURACY}) AS estimates"
+    estimates = materialize(purchases.groupBy("group").agg(*exprs("count(*) AS total", sketch)))
+    chosen = (
+        f"""coalesce(
+            min(price) FILTER (WHERE double(price) = estimates[{n}] AND up_to >= {share} * total),
+            max(price) FILTER (WHERE double(price) = estimates[{n}])
+        ) AS {name}"""
+        for n, (name, share) in enumerate(QUANTILES.items())
+    )
+    zone = " + ".join(f"int(rough > estimates[{n}])" for n in range(len(QUANTILES)))
+    candidate = "IF(array_contains(estimates, rough), price, NULL)"
+    return (
+        lookup(purchases, estimates, "group", "inner")
+        .groupBy(*exprs(*estimates.columns, f"{zone} AS zone", f"{candidate} AS price"))
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY group ORDER BY zone, price) AS up_to")
+        .groupBy(*exprs("group.kind AS kind", "total AS purchase_count"))
+        .agg(*exprs(*chosen))
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebook.functions.sql import exprs
 from sitebook.model import TABLES
 from sitebook.operators.joins import union_all
 from sitebook.schema import Table
@@ -10,8 +11,8 @@ from sitebook.sources.database import Database
 # A HyperLogLog sketch with 2^14 registers has a standard error below 1%.
 SKETCH_BITS = 14
 
-# One task merges the sketches of all scanning tasks, so there should not be too many of those.
-MAX_TASKS = 10_000
+# The sketches of this many scanning tasks are merged first, and then those results.
+FAN_IN = 1000
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,21 +21,30 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is scanned once, and only fixed-size sketches are shuffled.
     """
     db = Database(spark, data_dir)
-    return union_all(_profile(db[table.name].coalesce(MAX_TASKS), table) for table in TABLES)
+    return union_all(_profile(db[table.name], table) for table in TABLES)
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
     # Hashing first lets one sketch type take dates, decimals and the empty string.
+    summaries = (
+        f"""struct(
+            count({column}) AS filled,
+            hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS}) AS sketch
+        ) AS {column}"""
+        for column in table.columns
+    )
     columns = ", ".join(
         f"""struct(
             '{column}' AS column_name,
-            count(*) AS row_count,
-            count(*) - count({column}) AS null_count,
-            hll_sketch_estimate(
-                hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})
-            ) AS distinct_estimate)"""
+            coalesce(sum(_rows), 0) AS row_count,
+            coalesce(sum(_rows - {column}.filled), 0) AS null_count,
+            hll_sketch_estimate(hll_union_agg({column}.sketch, true)) AS distinct_estimate)"""
         for column in table.columns
     )
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr(
-        f"'{table.name}' AS table_name", "inline(columns)"
+    return (
+        rows.selectExpr("*", f"spark_partition_id() DIV {FAN_IN} AS _tasks")
+        .groupBy("_tasks")
+        .agg(*exprs("count(*) AS _rows", *summaries))
+        .selectExpr(f"array({columns}) AS columns")
+        .selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
     )

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 from statistics import fmean
 
 import pytest
@@ -85,3 +86,15 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, tmp_path):
     sample = rows_of(purchase_audit_sample(spark, forward))
     assert rows_of(purchase_audit_sample(spark, backward)) == sample
     assert rows_of(purchase_audit_sample(spark, forward, seed=1)) != sample
+
+
+def test_quantiles_are_stored_prices_even_where_doubles_blur_them(spark, tmp_path):
+    highest, long = Decimal("9999999999999999.99"), Decimal("1234567890123456.78")
+    cent = Decimal("0.01")
+    prices = [("a", long), ("b", highest), *(("c", highest - n * cent) for n in range(100))]
+    rows = [{"material_id": n, "kind": k, "price": price} for n, (k, price) in enumerate(prices)]
+    assert rows_of(approx_price_quantiles(spark, write_tables(tmp_path, material=rows))) == [
+        ("a", 1, long, long, long),
+        ("b", 1, highest, highest, highest),
+        ("c", 100, *(highest - n * cent for n in (50, 10, 1))),
+    ]
