@@ -7,73 +7,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.sql import exprs
-from sitebook.operators.joins import lookup
-from sitebook.sources.scratch import materialize
+from sitebook.operators.joins import lookup, sharded_join
+from sitebook.sources.scratch import materialize, materialize_measured
 
 # Groups up to this size are cheap to pair: a member meets a bounded number of others.
 SMALL_GROUP = 32
+# A member of more large groups than this is busy: they have too many pairs of groups to list.
+FEW_GROUPS = 16
 
 
 def frequent_companions(memberships: DataFrame, at_least: int) -> DataFrame:
     """The pairs of members that share `at_least` groups, given rows of `member` and `group`.
 
-    Gives `member_a` < `member_b`, `shared`, and each one's number of groups, `groups_a` and
-    `groups_b`. Every member sets aside up to `at_least - 1` of their largest groups. The smallest
-    group that a qualifying pair shares is set aside by neither, so the pair still meets there,
-    while a huge group pairs nobody by itself (prefix filtering; Bayardo, Ma and Srikant, 2007).
-    The groups set aside are then looked up for each pair that has met.
+    Gives `member_a` < `member_b`, each one's number of groups, `groups_a` and `groups_b`, and
+    `shared`. Small groups pair all their members. Large ones only propose the pairs that
+    `large_group_candidates` cannot rule out, and are then looked up for every proposed pair.
     """
     if at_least < 1:
         raise ValueError("at_least must be positive")
-    memberships = materialize(memberships.distinct())
-    profiles = materialize(_profiles(memberships, at_least))
-    kept = lookup(memberships, profiles, "member", "inner").where(
-        "NOT array_contains(aside, group)"
+    memberships = memberships.distinct()
+    sized = materialize(lookup(memberships, memberships.groupBy("group").count(), "group", "inner"))
+    profiles = sized.groupBy("member").agg(
+        *exprs(f"struct(member, count(*) AS groups, count_if(count > {SMALL_GROUP}) AS large) who")
     )
-    side_a, side_b = (
-        kept.selectExpr("group", f"member AS member_{side}", f"size(aside) AS spare_{side}")
-        for side in "ab"
+    rows, seen = materialize_measured(
+        lookup(sized, profiles.where(f"who.groups >= {at_least}"), "member", "inner"),
+        most_large="coalesce(max(who.large), 0)",
     )
-    met = (
-        side_a.join(side_b, "group")
-        .where("member_a < member_b")
-        .groupBy("member_a", "member_b")
-        .agg(*exprs("count(*) AS met", "max(greatest(spare_a, spare_b)) AS spare"))
-        .where(f"met + spare >= {at_least}")
+    small, large = rows.where(f"count <= {SMALL_GROUP}"), rows.where(f"count > {SMALL_GROUP}")
+    met = _side(small, "a").join(_side(small, "b"), "group").where("a.member < b.member")
+    met = met.selectExpr("a", "b", "1 AS in_small")
+    if seen["most_large"] >= at_least:
+        met = met.union(large_group_candidates(large, at_least).selectExpr("a", "b", "0"))
+    pairs = (
+        met.groupBy("a", "b")
+        .agg(*exprs("sum(in_small) AS in_small"))
+        .where(f"in_small + least(a.large, b.large) >= {at_least}")
+    )
+    fewer, more = (f"IF(a.large {sign} b.large, a.member, b.member)" for sign in ("<=", ">"))
+    large = large.selectExpr("member", "group")
+    checked = lookup(
+        lookup(pairs, large, {fewer: "member"}),
+        large.selectExpr("*", "true AS found"),
+        {more: "member", "group": "group"},
     )
-    for side in "ab":
-        profile = profiles.toDF(f"member_{side}", f"groups_{side}", f"aside_{side}")
-        met = lookup(met, profile, f"member_{side}", "inner")
-    unchecked = met.selectExpr("*", "explode_outer(array_union(aside_a, aside_b)) AS group")
-    partner = "IF(array_contains(aside_a, group), member_b, member_a)"
-    found = memberships.selectExpr("*", "true AS found")
+    ends = ("a.member AS member_a", "b.member AS member_b")
     return (
-        lookup(unchecked, found, {partner: "member", "group": "group"})
-        .groupBy("member_a", "member_b", "groups_a", "groups_b")
-        .agg(*exprs("max(met) + count(found) AS shared"))
+        checked.groupBy(*exprs(*ends, "a.groups AS groups_a", "b.groups AS groups_b"))
+        .agg(*exprs("max(in_small) + count(found) AS shared"))
         .where(f"shared >= {at_least}")
     )
 
 
-def _profiles(memberships: DataFrame, at_least: int) -> DataFrame:
-    """Each `member` with enough `groups`, and the large groups that they set `aside`."""
-    large = memberships.groupBy("group").count().where(f"count > {SMALL_GROUP}")
+def large_group_candidates(large: DataFrame, at_least: int) -> DataFrame:
+    """Pairs `a` < `b` among which are all that share `at_least` large groups.
+
+    Every member ranks their groups from the largest down. The smallest group that such a pair
+    shares has at least that rank for both, and the second smallest at least one less (prefix
+    filtering; Bayardo, Ma and Srikant, 2007). So members meet on pairs of such groups, which few
+    have in common. Busy members meet the others on the smallest group alone.
+    """
+    large = large.where(f"who.large >= {at_least}")
     # Spark applies the limit on the rank before the shuffle, so a busy member is no burden.
-    rank = "row_number() OVER (PARTITION BY member ORDER BY count DESC, group)"
-    aside = (
-        lookup(memberships, large, "group", "inner")
-        .selectExpr("*", f"{rank} AS rank")
-        .where(f"rank < {at_least}")
-        .groupBy("member")
-        .agg(*exprs("collect_list(group) AS aside"))
-    )
-    return (
-        memberships.groupBy("member")
-        .agg(*exprs("count(*) AS groups"))
-        .where(f"groups >= {at_least}")
-        .join(aside, "member", "left")
-        .selectExpr("member", "groups", "coalesce(aside, array()) AS aside")
+    rank = "row_number() OVER (PARTITION BY member ORDER BY count DESC, group) AS rank"
+    ranked = large.selectExpr("*", rank).where(f"rank <= {max(FEW_GROUPS, at_least)}")
+    ranked = materialize(ranked)
+    busy = f"who.large > {FEW_GROUPS if at_least > 1 else 0}"
+
+    calm = ranked.where(f"NOT {busy} AND rank >= {at_least - 1}")
+    doubles = (
+        calm.join(calm.selectExpr("member", "group AS smaller", "rank AS later"), "member")
+        .where("rank < later")
+        .selectExpr("who", "struct(group, smaller) AS group")
     )
+    singles = lookup(large, ranked.where(f"rank < {at_least}"), ["member", "group"], "left_anti")
+    on_two = sharded_join(_side(doubles, "a"), _side(doubles, "b"), ["group"], "b.member")
+    of_busy = _side(singles.where(busy), "b")
+    on_one = sharded_join(_side(singles, "a"), of_busy, ["group"], "b.member")
+    either = on_two.where("a < b").drop("group").union(on_one.where("a != b").drop("group"))
+    return either.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.selectExpr("group", f"who AS {name}")
 
 
 def association_rules(contents: DataFrame, min_count: int, min_share: float) -> DataFrame:

@@ -5,6 +5,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebook.sources.scratch import materialize_measured
+
+# In a sharded join, a row meets about this many rows of the other side under one join key.
+SHARD_SIZE = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -35,6 +40,28 @@ def lookup(
     return left.join(right, copies, how).drop(*copies)
 
 
+def sharded_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution judges a key by its input, and so misses a small one whose output is
+    quadratic. Here the right rows of such a key are dealt into shards by the expression
+    `spread_by`, and its left rows go to every shard.
+    """
+    crowded, seen = materialize_measured(
+        right.groupBy(*on).count().where(f"count > {SHARD_SIZE}").toDF(*on, "_size"),
+        keys="count(*)",
+    )
+    if seen["keys"] == 0:
+        return left.join(right, list(on))
+    shards = f"coalesce(_size DIV {SHARD_SIZE}, 0) + 1"
+    every, one = f"explode(sequence(0, {shards} - 1))", f"pmod(xxhash64({spread_by}), {shards})"
+    left, right = (
+        lookup(side, crowded, on).selectExpr(*side.columns, f"{shard} AS _shard")
+        for side, shard in ((left, every), (right, one))
+    )
+    return left.join(right.hint("merge"), [*on, "_shard"]).drop("_shard")
+
+
 def shared_columns(left: DataFrame, right: DataFrame) -> dict[str, str]:
     """The column names that both sides have, ignoring case: left spelling to right spelling."""
     spellings = {name.lower(): name for name in right.columns}

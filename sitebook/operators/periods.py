@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import exprs, month_of, months
-from sitebook.operators.joins import lookup
+from sitebook.operators.joins import lookup, sharded_join
 
 
 def longest_per_start(periods: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,7 +59,7 @@ def overlapping_pairs(periods: DataFrame, key: str, label: str) -> DataFrame:
         f"{month_of('date_from')} AS month",
     )
     return (
-        earlier.join(later, [key, "month"])
+        sharded_join(earlier, later, [key, "month"], spread_by="later.label")
         .where("earlier < later AND later.date_from <= earlier.date_to")
         .selectExpr(
             key,

@@ -13,6 +13,7 @@ from sitebook.operators import periods
 from sitebook.operators.cooccurrence import frequent_companions
 from sitebook.operators.joins import lookup
 from sitebook.sources.database import Database
+from sitebook.sources.scratch import materialize
 
 DEFAULT_CUT_OFF = date(2024, 12, 31)
 POSTING = ("order_id", "employee_id")
@@ -26,7 +27,8 @@ def assignment_overlaps(
 ) -> DataFrame:
     """Each pair of orders on which a worker was booked at the same time, with the days shared."""
     assignments = Database(spark, data_dir).records("work_assignment", "date_from", "date_to")
-    pairs = periods.overlapping_pairs(_until(assignments, cut_off), "employee_id", "order_id")
+    covering = materialize(_until(assignments, cut_off))
+    pairs = periods.overlapping_pairs(covering, "employee_id", "order_id")
     return pairs.selectExpr(
         "employee_id",
         "label_a AS order_a",

@@ -2,18 +2,22 @@
 
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import accumulate, combinations
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from sitebook import Database
+from sitebook.operators import cooccurrence
 from sitebook.operators.components import connected_components
 from sitebook.operators.cooccurrence import frequent_companions
 from sitebook.operators.hierarchy import descendant_totals, find_cycles, follow_chains
 from sitebook.operators.joins import lookup, natural_join
 from sitebook.operators.medians import exact_medians
 from sitebook.operators.ordering import OrderedGroups, number_rows, rank_descending
+from sitebook.operators.periods import overlapping_pairs
 from sitebook.operators.similarity import near_pairs
 from sitebook.session import temporary_settings
 from tests.comparison import in_order, rows_of
@@ -161,8 +165,10 @@ def test_near_pairs(frame, monkeypatch):
     assert rows_of(near_pairs(frame("id block text", rows))) == expected
 
 
-@pytest.mark.parametrize("at_least", [1, 3])
-def test_companions_with_huge_groups(frame, at_least):
+@pytest.mark.parametrize(("at_least", "few_groups"), [(1, 16), (2, 3), (3, 3), (3, 16)])
+def test_companions_with_huge_groups(frame, monkeypatch, at_least, few_groups):
+    monkeypatch.setattr(cooccurrence, "FEW_GROUPS", few_groups)
+    monkeypatch.setattr("sitebook.operators.joins.SHARD_SIZE", 8)
     random = Random(10)
     groups_of = defaultdict(set)
     for group, size in enumerate([110, 90, 60, 60, 40, *([6] * 60)]):
@@ -205,3 +211,42 @@ def test_lookups_split_a_hot_key_even_between_aggregates(spark):
         result = joined.groupBy("key").max("v", "count", "min(v)")
         assert len(result.collect()) == 20_001
     assert plan_of(result).count("SortMergeJoin(skew=true)") == 2
+
+
+def test_members_of_a_few_large_groups_meet_on_pairs_of_them(frame, monkeypatch):
+    random, proposed, propose = Random(11), [], cooccurrence.large_group_candidates
+    trios = [tuple(sorted(random.sample(range(60), 3))) for _ in range(8000)]
+
+    def counting(*arguments):
+        candidates = propose(*arguments)
+        proposed.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(cooccurrence, "large_group_candidates", counting)
+    rows = [(member, group) for member, groups in enumerate(trios) for group in groups]
+    pairs = rows_of(frequent_companions(frame("member group", rows), 3))
+    assert all(trios[a] == trios[b] for a, b, *_ in pairs)
+    assert len(set(pairs)) == len(pairs) == sum(n * (n - 1) // 2 for n in Counter(trios).values())
+    assert proposed[0] < 50_000
+
+
+def test_the_overlaps_of_a_hot_key_come_from_several_tasks(frame, monkeypatch):
+    monkeypatch.setattr("sitebook.operators.joins.SHARD_SIZE", 8)
+    random = Random(12)
+    days = [sorted(date(2024, 3, random.randint(1, 31)) for _ in range(2)) for _ in range(120)]
+    rows = [(1, label, first, last) for label, (first, last) in enumerate(days)]
+    pairs = overlapping_pairs(frame("who label date_from date_to", rows), "who", "label")
+    found = rows_of(pairs.selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == [
+        (1, a[1], b[1], max(a[2], b[2]), min(a[3], b[3]))
+        for a, b in combinations(rows, 2)
+        if max(a[2], b[2]) <= min(a[3], b[3])
+    ]
+    assert len({row[-1] for row in found}) == 3
+
+
+def test_both_ways_to_the_least_rows_agree(spark, hostile_dir, monkeypatch):
+    db = Database(spark, hostile_dir)
+    by_sorting = rows_of(db.records("payslip"))
+    monkeypatch.setattr("sitebook.sources.database.LARGE_TABLE_BYTES", 0)
+    assert rows_of(db.records("payslip")) == by_sorting
