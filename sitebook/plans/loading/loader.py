@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +20,21 @@ from sitebook.sources.steps import ACCEPTED, Step
 Verdicts = Mapping[str, Future[Step]]
 
 
+class Loaded(NamedTuple):
+    """A table's raw rows with their verdicts, and how many there were of each."""
+
+    rows: DataFrame
+    accepted: int
+    refused: int
+
+
 def load_tables(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
     *tables: Table,
     earlier_load: str | None = None,
-) -> dict[str, DataFrame]:
+) -> dict[str, Loaded]:
     """Load tables and all that they depend on; return each one's rows with their verdicts.
 
     Tables load side by side, each waiting only for the verdicts on its parents. Ids are kept as
@@ -56,17 +65,18 @@ def _judge(run: Run, verdicts: Verdicts, table: Table) -> Step:
         unique = admission.refuse_duplicates(run.db[table.name], table, screened)
         return admission.as_stored(admission.refuse_broken_chains(unique, table), table)
 
-    return run.write_judged(table.name, judged, counters.id_measure(table))
+    counts = {"accepted": "count_if(accepted)", "refused": "count_if(NOT accepted)"}
+    return run.write_judged(table.name, judged, counters.id_measure(table) | counts)
 
 
-def _store(run: Run, verdicts: Verdicts, table: Table) -> DataFrame:
+def _store(run: Run, verdicts: Verdicts, table: Table) -> Loaded:
     """Make the accepted rows the table, first drawing sequence values for those that lack one."""
     step = verdicts[table.name].result()
     counters.advance_counters(run.marks, table, step.measured)
-    judged = step.read()
+    judged, counts = step.read(), (step.measured["accepted"], step.measured["refused"])
     if not table.defaulted_fields:
         run.replace(table, step.partition(ACCEPTED))
-        return judged
+        return Loaded(judged, *counts)
 
     def completed() -> DataFrame:
         accepted = judged.where("accepted")
@@ -75,4 +85,5 @@ def _store(run: Run, verdicts: Verdicts, table: Table) -> DataFrame:
     step = run.write(f"{table.name}_completed", completed, measures=counters.measures(table))
     counters.advance_counters(run.marks, table, step.measured)
     run.replace(table, step.data.path)
-    return step.read().unionByName(judged.where("NOT accepted"), allowMissingColumns=True)
+    rows = step.read().unionByName(judged.where("NOT accepted"), allowMissingColumns=True)
+    return Loaded(rows, *counts)

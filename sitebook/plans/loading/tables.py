@@ -8,9 +8,8 @@ tables return one verdict per raw row, repeats included, and pass the other tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook import model
-from sitebook.functions.sql import exprs
 from sitebook.operators.joins import union_all
-from sitebook.plans.loading.loader import load_tables
+from sitebook.plans.loading.loader import Loaded, load_tables
 
 
 def load_database(
@@ -21,17 +20,11 @@ def load_database(
 ) -> DataFrame:
     """Load all ten tables under all declared rules, and count what each took and refused."""
     loaded = load_tables(spark, data_dir, output_dir, *model.TABLES, earlier_load=earlier_load)
-    verdicts = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "accepted") for name, rows in loaded.items()
+    counts = ", ".join(
+        f"('{name}', {accepted + refused}L, {accepted}L, {refused}L)"
+        for name, (_, accepted, refused) in loaded.items()
     )
-    # One row without a verdict per table keeps empty tables in the result.
-    blanks = spark.sql("VALUES " + ", ".join(f"('{name}', NULL)" for name in loaded))
-    counts = exprs(
-        "count(accepted) AS rows_read",
-        "count_if(accepted) AS accepted",
-        "count_if(NOT accepted) AS refused",
-    )
-    return verdicts.union(blanks).groupBy("table_name").agg(*counts)
+    return spark.sql(f"VALUES {counts} AS counts (table_name, rows_read, accepted, refused)")
 
 
 def load_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,5 +88,5 @@ def load_purchases(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _verdicts(loaded: DataFrame, *columns: str) -> DataFrame:
-    return loaded.selectExpr(*columns, "accepted", "violations")
+def _verdicts(loaded: Loaded, *columns: str) -> DataFrame:
+    return loaded.rows.selectExpr(*columns, "accepted", "violations")

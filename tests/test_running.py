@@ -8,6 +8,7 @@ import pytest
 from sitebook import Database
 from sitebook.catalog import jobs
 from sitebook.cli import build_parser, main
+from sitebook.plans.quality.checks import validation_report
 from sitebook.plans.reports import standard
 from sitebook.sources.scratch import materialize, shared_folder
 from tests.comparison import rows_of
@@ -61,3 +62,7 @@ def test_filters_and_projections_reach_the_scans(spark, sample_dir):
     assert plan_of(standard.order_materials(spark, sample_dir)).count("EqualTo(order_id,1)") == 2
     read = "ReadSchema: struct<material_id:bigint,order_id:bigint,price:decimal(18,2)>"
     assert read in plan_of(standard.material_cost_per_order(spark, sample_dir))
+
+
+def test_the_validation_report_scans_each_table_once(spark, sample_dir):
+    assert plan_of(validation_report(spark, sample_dir)).count("FileScan") == 10
