@@ -45,10 +45,11 @@ def affected_tables(doomed: Keys) -> list[Table]:
     ]
 
 
-def mark_deletes(rows: DataFrame, table: Table, doomed: Keys) -> DataFrame:
+def mark_deletes(rows: DataFrame, table: Table, doomed: Keys, also: str = "false") -> DataFrame:
     """Add `removed` and `cleared` to a table's rows, given the spread deletes.
 
-    `cleared` rows stay, but their link to a removed parent has been set to null.
+    Rows that meet the condition `also` are removed whatever their key. `cleared` rows stay, but
+    their link to a removed parent has been set to null.
     """
     # The doomed keys of a parent table already include what cascades into it.
     cascading = [] if table.name in _PARENTS else _links(table, OnDelete.CASCADE, doomed)
@@ -56,7 +57,7 @@ def mark_deletes(rows: DataFrame, table: Table, doomed: Keys) -> DataFrame:
     marked = rows
     for link in cascading + clearing:
         marked = mark_found(marked, doomed[link.parent], link.column)
-    causes = [f"NOT {not_found(link.column)}" for link in cascading]
+    causes = [also, *(f"NOT {not_found(link.column)}" for link in cascading)]
     if table.name in doomed:
         marked = lookup(marked, doomed[table.name].selectExpr("*", "true AS _doomed"), table.key)
         causes.append("_doomed IS NOT NULL")

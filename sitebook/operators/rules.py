@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sitebook.functions.text import matches
 from sitebook.operators.joins import lookup
-from sitebook.schema import Field, Rule, Table
+from sitebook.schema import Field, ForeignKey, Rule, Table
 
 DUPLICATE = "duplicate"
 
@@ -87,12 +87,14 @@ def not_found(column: str) -> str:
     return f"{found_mark(column)} IS NULL"
 
 
+def parent_rule(link: ForeignKey) -> Rule:
+    """The rule that a link's parent exists. It needs `mark_found` for the link's column."""
+    return Rule("parent", link.column, f"{link.column} IS NOT NULL AND {not_found(link.column)}")
+
+
 def parent_rules(table: Table) -> list[Rule]:
     """The rules that parents in other tables exist. They need `mark_parents`."""
-    return [
-        Rule("parent", link.column, f"{link.column} IS NOT NULL AND {not_found(link.column)}")
-        for link in table.parent_links
-    ]
+    return [parent_rule(link) for link in table.parent_links]
 
 
 def mark_parents(rows: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:

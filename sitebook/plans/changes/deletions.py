@@ -3,7 +3,7 @@
 Removed rows are kept beside the new state of each table, in its partition `removed=true`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,9 @@ DELETABLE = (FIRM_CLIENT, JOB_ORDER, EMPLOYEE, EQUIPMENT, MATERIAL)
 BLOCKABLE = (FIRM_CLIENT, EMPLOYEE)
 TARGET = ["target_table", "target_id"]
 
+# Orders that were merged out of their table, but whose assignments and material are still stored.
+PENDING_CASCADES = "pending_cascades"
+
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and equipment that stand in the way of deleting a requested client or worker."""
@@ -36,7 +39,8 @@ def delete_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     reads = [RECORD_CHANGE, JOB_ORDER, model.WORK_ASSIGNMENT, MATERIAL]
     with Run(spark, data_dir, output_dir, "delete_orders", reads) as run:
         requests = _record(run, [JOB_ORDER], _requests(run.db, [JOB_ORDER]))
-        marked = write_remaining(run, {"job_order": _existing(run.db, JOB_ORDER, requests)})
+        deleted = {"job_order": _existing(run.db, JOB_ORDER, requests)}
+        marked = write_remaining(run, with_pending_cascades(run, deleted))
     ids = ("order_id", "employee_id", "material_id")
     return union_all(
         rows.where("removed").selectExpr(
@@ -85,16 +89,40 @@ def settle_deletions(
     with Run(spark, data_dir, output_dir, "settle_deletions", reads) as run:
         outcomes = _record(run, DELETABLE, lambda: _outcomes(run.db))
         carried_out = outcomes.where("outcome = 'deleted'")
-        write_remaining(run, {table.name: _targets(table, carried_out) for table in DELETABLE})
+        deleted = {table.name: _targets(table, carried_out) for table in DELETABLE}
+        write_remaining(run, with_pending_cascades(run, deleted))
     return outcomes
 
 
-def write_remaining(run: Run, deleted: deletes.Keys) -> dict[Table, DataFrame]:
-    """Delete existing keys, cascades included; return the marked rows of each table written."""
+def defer_cascades(run: Run, order_ids: DataFrame) -> None:
+    """Note removed orders, for the next job that deletes orders to remove what depends on them."""
+    if PENDING_CASCADES in run.db.datasets:
+        order_ids = order_ids.union(run.db.dataset(PENDING_CASCADES))
+    run.write(PENDING_CASCADES, order_ids.distinct())
+
+
+def with_pending_cascades(run: Run, deleted: deletes.Keys) -> deletes.Keys:
+    """Add the orders that `defer_cascades` has noted to those that this run deletes."""
+    if PENDING_CASCADES not in run.db.datasets:
+        return deleted
+    run.unlist_dataset(PENDING_CASCADES)
+    orders = deleted["job_order"].union(run.db.dataset(PENDING_CASCADES))
+    return {**deleted, "job_order": orders.distinct()}
+
+
+def write_remaining(
+    run: Run, deleted: deletes.Keys, conditions: Mapping[str, str] | None = None
+) -> dict[Table, DataFrame]:
+    """Delete existing keys, cascades included; return the marked rows of each table written.
+
+    Rows that meet their table's entry in `conditions` go too, without cascading.
+    """
     doomed = stored_doomed_keys(run.db, deleted)
 
     def write(table: Table) -> DataFrame:
-        return write_marked(run, table, deletes.mark_deletes(run.db[table.name], table, doomed))
+        also = (conditions or {}).get(table.name, "false")
+        marked = deletes.mark_deletes(run.db[table.name], table, doomed, also)
+        return write_marked(run, table, marked)
 
     return map_concurrently(run.spark, write, deletes.affected_tables(doomed))
 

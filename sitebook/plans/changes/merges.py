@@ -17,6 +17,7 @@ from sitebook.operators.edits import (
     FEED_ORDER,
     FEED_POSITION,
     INSERT,
+    IS_DELETE,
     IS_INSERT,
     UPDATE,
     apply_edits,
@@ -25,6 +26,7 @@ from sitebook.operators.edits import (
 from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import number_rows
 from sitebook.plans.changes import editing
+from sitebook.plans.changes.deletions import defer_cascades
 from sitebook.schema import Table
 from sitebook.sources.database import Database
 from sitebook.sources.run import Run
@@ -46,7 +48,11 @@ def merge_clients(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def merge_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create, edit and delete orders. Only this table changes; `delete_orders` cascades."""
+    """Create, edit and delete orders.
+
+    Only this table changes. The deleted orders are noted, and their assignments and material go
+    with the next `delete_orders`, `settle_deletions` or `replay_changes`.
+    """
     merged = _merge(spark, data_dir, output_dir, JOB_ORDER, [INSERT, UPDATE, DELETE])
     return merged.selectExpr(
         "order_id", "client_id", "* EXCEPT (order_id, client_id, spec_path, edits_applied)"
@@ -102,6 +108,8 @@ def _merge(
         state = apply_edits(run.db[table.name], accepted, table)
         merged = run.write(table.name, state.selectExpr("*", *table.computed_columns))
         run.replace(table, merged.data.path)
+        if table is JOB_ORDER:
+            defer_cascades(run, edits.where(f"accepted AND {IS_DELETE}").select("order_id"))
     return merged.read()
 
 

@@ -8,7 +8,7 @@ from sitebook.operators.edits import DELETE, INSERT, IS_DELETE, IS_INSERT, UPDAT
 from sitebook.operators.joins import union_all
 from sitebook.parallel import map_concurrently
 from sitebook.plans.changes import editing
-from sitebook.plans.changes.deletions import stored_doomed_keys, write_marked
+from sitebook.plans.changes.deletions import stored_doomed_keys, with_pending_cascades, write_marked
 from sitebook.plans.changes.timeline import Timeline
 from sitebook.schema import Table
 from sitebook.sources.feeds import pending_edits
@@ -56,7 +56,7 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
         for table, edits in accepted.items()
         if table.issues_key
     }
-    doomed = stored_doomed_keys(run.db, deleted)
+    doomed = stored_doomed_keys(run.db, with_pending_cascades(run, deleted))
     hired = accepted[EMPLOYEE].where(IS_INSERT)
 
     def write(table: Table) -> None:
