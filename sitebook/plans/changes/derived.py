@@ -1,6 +1,7 @@
 """Tables that are kept current from the edit feed without changing the ten tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitebook.functions.sql import exprs, total, total_or_zero
 from sitebook.functions.text import empty_to_null
@@ -10,11 +11,15 @@ from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import OrderedGroups
 from sitebook.plans.changes import editing
 from sitebook.sources.database import Database
-from sitebook.sources.feeds import pending_edits
+from sitebook.sources.feeds import LAST_CHANGE, edit_position, pending_edits
 from sitebook.sources.run import Run
-from sitebook.sources.scratch import materialize
+from sitebook.sources.scratch import materialize_measured
 
 STORED_TOTALS = "stored_material_costs"
+COSTS = "material_costs"
+EDITED_PURCHASES = "edited_purchases"
+
+_KINDS = (edit.INSERT, edit.UPDATE, edit.DELETE)
 
 
 def refresh_material_costs(
@@ -22,23 +27,48 @@ def refresh_material_costs(
 ) -> DataFrame:
     """Each order's material cost before and after the pending material edits.
 
-    The totals of the stored material are kept as "stored_material_costs" and are counted again
-    only if that table has changed. The effect of the edits is worked out from the purchases they
-    touch and merged on top, giving "material_costs". Doing so again changes nothing.
+    The result is kept as "material_costs" with its position in the feed, and the deciding edits
+    of each touched purchase as "edited_purchases". A later refresh judges only the edits that
+    have arrived since, however they are dated, and merges their effect into that table. It starts
+    over only if the material, the orders or the buyers have changed.
     """
     reads = editing.inputs_for(MATERIAL)
     with Run(spark, data_dir, output_dir, "refresh_material_costs", reads) as run:
-        merged = (
-            run.db.keys("job_order")
-            .join(_stored_totals(run), "order_id", "left")
-            .join(_cost_changes(run.db), "order_id", "left")
-            .selectExpr(
-                "order_id",
-                f"{total_or_zero('cost')} AS cost_before",
-                f"{total('coalesce(cost, 0) + coalesce(change, 0)')} AS cost_after",
-            )
-        )
-        return run.write("material_costs", merged).read()
+        db, position = run.db, _resume_position(run)
+        arrivals = pending_edits(db, [MATERIAL], _KINDS)
+        if position is None:
+            costs, edited = _unedited_costs(run), None
+        else:
+            arrivals = arrivals.where(f"change_id > {position}")
+            costs, edited = db.dataset(COSTS), db.dataset(EDITED_PURCHASES)
+        judged = editing.judge(db, MATERIAL, arrivals.distinct(), find_targets=False)
+        step = run.write_judged("cost_edits", judged, LAST_CHANGE)
+        seen = {position, step.measured["last_change"]} - {None}
+        run.marks[f"position:{COSTS}"] = max(seen, default=None)
+
+        accepted = step.read().where("accepted")
+        purchases = run.write(EDITED_PURCHASES, lambda: _edited_purchases(db, edited, accepted))
+        added = accepted.where(edit.IS_INSERT).selectExpr("order_id", "price AS change")
+        changes = added.union(purchases.read().select("order_id", "change")).groupBy("order_id")
+        merged = costs.join(changes.agg(*exprs("sum(change) AS change")), "order_id", "left")
+        after = f"{total('cost_after + coalesce(change, 0)')} AS cost_after"
+        return run.write(COSTS, merged.selectExpr("order_id", "cost_before", after)).read()
+
+
+def _resume_position(run: Run) -> int | None:
+    """How far the stored costs have taken the feed in, if what they rest on is unchanged."""
+    db, basis = run.db, f"basis:{COSTS}"
+    run.marks[basis] = {
+        "files": [db.fingerprint(name) for name in ("material", "job_order", "buyer")],
+        "applied": [db.marks.get(edit_position(MATERIAL, kind)) for kind in _KINDS],
+    }
+    return db.marks.get(f"position:{COSTS}") if db.marks.get(basis) == run.marks[basis] else None
+
+
+def _unedited_costs(run: Run) -> DataFrame:
+    costs = run.db.keys("job_order").join(_stored_totals(run), "order_id", "left")
+    cost = total_or_zero("cost")
+    return costs.selectExpr("order_id", f"{cost} AS cost_before", f"{cost} AS cost_after")
 
 
 def _stored_totals(run: Run) -> DataFrame:
@@ -51,27 +81,44 @@ def _stored_totals(run: Run) -> DataFrame:
     return run.write(STORED_TOTALS, totals).read()
 
 
-def _cost_changes(db: Database) -> DataFrame:
-    """By how much the pending edits `change` each order's cost."""
-    added = (
-        editing.judged_edits(db, MATERIAL, [edit.INSERT])
-        .where("violations = ''")
-        .selectExpr("order_id", "price AS change")
-    )
-    repriced = f"IF({edit.names('price')}, {edit.FEED_POSITION}, NULL)"
-    new_prices = materialize(
-        edit.sound_edits(pending_edits(db, [MATERIAL], [edit.UPDATE, edit.DELETE]), MATERIAL)
+def _edited_purchases(db: Database, earlier: DataFrame | None, edits: DataFrame) -> DataFrame:
+    """The stored purchases that edits have touched, each with the `change` that new `edits` make.
+
+    Only purchases touched for the first time are sought in the material, within their ids' range.
+    """
+    repriced = f"IF({edit.names('price')}, struct(changed_at, change_id, price), NULL)"
+    news = (
+        edits.where(f"NOT {edit.IS_INSERT}")
         .groupBy("material_id")
-        .agg(*exprs(f"IF(bool_or({edit.IS_DELETE}), 0, max_by(price, {repriced})) AS new_price"))
-        .where("new_price IS NOT NULL")
+        .agg(*exprs(f"bool_or({edit.IS_DELETE}) AS new_delete", f"max({repriced}) AS new_price"))
+    )
+    unknown = news if earlier is None else news.join(earlier, "material_id", "left_anti")
+    unknown, ends = materialize_measured(
+        unknown.select("material_id"), low="min(material_id)", high="max(material_id)"
     )
-    altered = (
-        lookup(db["material"], new_prices, "material_id", "inner")
-        .selectExpr("material_id", "order_id", "new_price - coalesce(price, 0) AS change")
+    in_range = db["material"].where(F.col("material_id").between(ends["low"], ends["high"]))
+    # The stored price is like an edit that comes before all others.
+    undated = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at, bigint(NULL) AS change_id"
+    stored = f"struct({undated}, price) AS priced"
+    purchases = (
+        lookup(in_range, unknown, "material_id", "left_semi")
+        .selectExpr("material_id", "order_id", "false AS deleted", stored)
         .distinct()
-        .drop("material_id")
     )
-    return added.unionByName(altered).groupBy("order_id").agg(*exprs("sum(change) AS change"))
+    if earlier is not None:
+        purchases = purchases.union(earlier.drop("change"))
+    cost = "IF(deleted, 0, coalesce(priced.price, 0))"
+    return (
+        purchases.join(news, "material_id", "left")
+        .selectExpr(
+            "material_id",
+            "order_id",
+            "deleted OR new_delete IS TRUE AS deleted",
+            "greatest(priced, new_price) AS priced",
+            f"{cost} AS before",
+        )
+        .selectExpr(*purchases.columns, f"{cost} - before AS change")
+    )
 
 
 def order_status_history(

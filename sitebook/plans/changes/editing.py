@@ -40,11 +40,17 @@ def edit_columns(table: Table) -> list[str]:
 
 def judged_edits(db: Database, table: Table, kinds: Sequence[str]) -> DataFrame:
     """The pending edits of a table with their `violations`, judged against the stored rows."""
-    edits = convert_supplied(pending_edits(db, [table], kinds).distinct(), supplied_fields(table))
+    feed_rows = pending_edits(db, [table], kinds).distinct()
+    return judge(db, table, feed_rows, find_targets=table.issues_key and set(kinds) != {INSERT})
+
+
+def judge(db: Database, table: Table, feed_rows: DataFrame, find_targets: bool) -> DataFrame:
+    """Add `violations` to a table's edits. Only with `find_targets` is the table itself read."""
+    edits = convert_supplied(feed_rows, supplied_fields(table))
     parent_keys = {link.parent: db.keys(link.parent) for link in table.parent_links}
     marked = mark_parents(edits, table, parent_keys)
     rules = edit_rules(table)
-    if table.issues_key and set(kinds) != {INSERT}:
+    if find_targets:
         marked = mark_found(marked, db.keys(table.name), table.id_column)
         rules.append(target_rule(table))
     return with_violations(marked, rules, edit_columns(table))
