@@ -1,18 +1,21 @@
 """The monthly cycle: open the slips, add the hours, work out the wages, pay."""
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import day, exprs, month_of, months, total
-from sitebook.model import AMOUNT, EMPLOYEE, HOUR_ENTRY, PAYSLIP, STAFF
-from sitebook.operators.joins import lookup
+from sitebook.model import AMOUNT, EMPLOYEE, HOUR_ENTRY, PAYSLIP, RECORD_CHANGE, STAFF
+from sitebook.operators.joins import lookup, no_rows, union_all
 from sitebook.operators.rules import oversized, refuse_if, with_violations
+from sitebook.plans.changes.merges import merge_payslips
 from sitebook.schema import Rule
 from sitebook.sources.database import Database
 from sitebook.sources.feeds import HOURS_POSITION, pending_hours
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
+from sitebook.sources.steps import Step
 
 # What an hour entry must satisfy, once it has been joined to its worker's `supervisor_id`.
 HOUR_RULES = (
@@ -22,6 +25,49 @@ HOUR_RULES = (
     Rule("supervisor", "entered_by", "(entered_by = supervisor_id) IS NOT TRUE"),
 )
 
+# The ledger of issued transfers is one dataset of this family for each run of `payment_orders`.
+ISSUED = "issued_transfers/"
+
+
+def run_payroll(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date = date(2022, 1, 1),
+    last_month: date = date(2024, 12, 1),
+) -> DataFrame:
+    """Open the slips of some months, add hours, apply edits, work out wages and issue transfers.
+
+    Returns every slip with its final measures, and the `amount` and `outcome` of its transfer;
+    without one, the outcome is 'no_employee' or 'open'. Each stage is a job with a subfolder of its
+    own, so a restart goes on where it stopped, and a later run adds only what is new.
+    """
+    period = {"first_month": first_month, "last_month": last_month}
+    stages = {
+        "opened": partial(open_payslips, **period),
+        "with_hours": record_hours,
+        "corrected": merge_payslips,
+        "closed": close_payslips,
+        "paid": payment_orders,
+    }
+    reads = [PAYSLIP, STAFF, EMPLOYEE, HOUR_ENTRY, RECORD_CHANGE]
+    with Run(spark, data_dir, output_dir, "run_payroll", reads, **period) as run:
+        folder = data_dir
+        for name, stage in stages.items():
+            transfers = stage(spark, folder, run.folder.resolve(name))
+            folder = run.folder.resolve(name)
+        state = Database(spark, folder)
+        run.adopt(state)
+    known = state.keys("employee").selectExpr("*", "true AS known")
+    return (
+        lookup(state["payslip"], known, "employee_id")
+        .join(transfers.drop("bank_account", "payment_symbol"), list(PAYSLIP.key), "left")
+        .selectExpr(
+            "* EXCEPT (known, outcome)",
+            "coalesce(outcome, IF(known, 'open', 'no_employee')) AS outcome",
+        )
+    )
+
 
 def open_payslips(
     spark: SparkSession,
@@ -64,13 +110,16 @@ def record_hours(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     reads = [HOUR_ENTRY, STAFF, EMPLOYEE, PAYSLIP]
     with Run(spark, data_dir, output_dir, "record_hours", reads) as run:
-        entries = _judged_hours(run.db)
+        entries = cache(lambda: materialize(_judged_hours(run.db)))
         slips = run.write(
-            "payslip", _add_hours(run.db, entries), ["on_file"], {"last_entry": "max(last_entry)"}
+            "payslip",
+            lambda: _add_hours(run.db, entries()),
+            partition_by=["on_file"],
+            measures={"last_entry": "max(last_entry)", "overflows": "count_if(overflows)"},
         )
         quarantine = run.write(
             "quarantine/hour_entry",
-            lambda: _refused_hours(entries, slips.read()),
+            lambda: _refused_hours(entries(), slips),
             measures={"last_entry": "max(entry_id)"},
         )
         run.replace(PAYSLIP, slips.partition("on_file=true"))
@@ -121,14 +170,13 @@ def _add_hours(db: Database, entries: DataFrame) -> DataFrame:
     )
 
 
-def _refused_hours(entries: DataFrame, slips: DataFrame) -> DataFrame:
-    overflowing = materialize(slips.where("overflows").selectExpr(*PAYSLIP.key, "overflows"))
-    return (
-        lookup(entries, overflowing, PAYSLIP.key)
-        .selectExpr(*HOUR_ENTRY.columns, refuse_if("overflows", "size:hours"))
-        .where("violations != ''")
-        .distinct()
-    )
+def _refused_hours(entries: DataFrame, slips: Step) -> DataFrame:
+    verdict = "violations"
+    if slips.measured["overflows"]:
+        overflowing = slips.read().where("overflows").selectExpr(*PAYSLIP.key, "overflows")
+        entries = lookup(entries, materialize(overflowing), PAYSLIP.key)
+        verdict = refuse_if("overflows", "size:hours")
+    return entries.selectExpr(*HOUR_ENTRY.columns, verdict).where("violations != ''").distinct()
 
 
 def close_payslips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -163,7 +211,9 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn filled slips into bank transfers of wage plus bonus.
 
     A transfer is held back if the account fails its checksum or nothing is due. The dataset
-    "transfers" has a folder per outcome. That for the bank, `outcome=pay`, has one per month.
+    "transfers" has a folder per outcome. That for the bank, `outcome=pay`, has one per month. It
+    also becomes part of a ledger: a slip that an earlier run has paid is still returned as 'pay',
+    but is written to `outcome=paid_before` and never reaches the bank again.
     """
     with Run(spark, data_dir, output_dir, "payment_orders", [PAYSLIP, EMPLOYEE]) as run:
         payees = run.db.with_computed("employee").selectExpr(
@@ -171,13 +221,15 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
         filled = run.db.records("payslip", "wage", "bonus").where("wage IS NOT NULL")
         amount = total("wage + coalesce(bonus, 0)")
-        transfers = lookup(filled, payees, "employee_id", "inner").selectExpr(
+        checked = filled.join(_issued(run.db), list(PAYSLIP.key), "left")
+        transfers = lookup(checked, payees, "employee_id", "inner").selectExpr(
             *PAYSLIP.key,
             "bank_account",
             "payment_symbol",
             f"{amount} AS amount",
             f"""CASE WHEN account_valid = 0 THEN 'bad_account'
                      WHEN {amount} <= 0 THEN 'nothing_due'
+                     WHEN issued THEN 'paid_before'
                      ELSE 'pay'
                 END AS outcome""",
             "IF(outcome = 'pay', date_format(pay_month, 'yyyy-MM'), 'all') AS month",
@@ -185,4 +237,18 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
         # Without the rebalance, every task would write a small file into every month's folder.
         folders = ["outcome", "month"]
         step = run.write("transfers", transfers.hint("rebalance", *folders), folders)
-    return step.read().drop("month")
+        entry = f"{ISSUED}{len(_ledger(run.db)) + 1}"
+        run.list_dataset(entry, step.partition("outcome=pay"), step.schema[: -len(folders)])
+    outcome = "IF(outcome = 'paid_before', 'pay', outcome) AS outcome"
+    return step.read().selectExpr("* EXCEPT (outcome, month)", outcome)
+
+
+def _ledger(db: Database) -> list[str]:
+    return [name for name in db.datasets if name.startswith(ISSUED)]
+
+
+def _issued(db: Database) -> DataFrame:
+    """The slips that earlier runs have paid."""
+    none = no_rows(db.spark, "employee_id bigint, pay_month date")
+    runs = (db.dataset(name).select(*PAYSLIP.key) for name in _ledger(db))
+    return union_all([none, *runs]).selectExpr("*", "true AS issued")

@@ -9,15 +9,23 @@ import pytest
 from sitebook import Database
 from sitebook.catalog import expected_sql
 from sitebook.model import TABLES
-from sitebook.plans.changes.deletions import delete_employees, delete_orders
+from sitebook.plans.changes.deletions import delete_employees, delete_orders, settle_deletions
 from sitebook.plans.changes.derived import refresh_material_costs
 from sitebook.plans.changes.inserts import append_material, onboard_employees
 from sitebook.plans.changes.merges import merge_equipment, merge_orders, merge_payslips
-from sitebook.plans.payroll.cycle import close_payslips, open_payslips, payment_orders, record_hours
+from sitebook.plans.changes.replay import replay_changes
+from sitebook.plans.changes.statements import delete_rows
+from sitebook.plans.payroll.cycle import (
+    close_payslips,
+    open_payslips,
+    payment_orders,
+    record_hours,
+    run_payroll,
+)
 from sitebook.plans.quality.checks import check_foreign_keys
 from tests.comparison import assert_matches_sql, in_order, rows_of
 from tests.faults import stopped_at
-from tests.tables import deliver, edit, ids, write_tables
+from tests.tables import FEED_START, deliver, edit, ids, write_rows, write_tables
 
 MARCH = date(2024, 3, 1)
 
@@ -145,3 +153,120 @@ def test_a_month_from_opening_to_payment(spark, tmp_path, out):
     ]
     for_bank = spark.read.parquet(f"{db.datasets['transfers']['path']}/outcome=pay/month=2024-03")
     assert rows_of(for_bank.select("employee_id", "amount")) == [(2, 18_400)]
+
+
+def test_a_refresh_judges_only_new_edits_however_they_are_dated(spark, tmp_path, out):
+    def repriced(change_id: int, material_id: int, price: int) -> dict:
+        return edit(change_id, "update", "material", {"price": price}, material_id=material_id)
+
+    raw = write_tables(
+        tmp_path / "raw",
+        job_order=ids("order_id", 1),
+        buyer=ids("employee_id", 1),
+        material=[{"material_id": n, "order_id": 1} for n in (1, 2, 3)],
+        record_change=[
+            repriced(5, 1, 110),
+            edit(6, "delete", "material", material_id=2),
+            edit(7, "insert", "material", order_id=1, employee_id=1),
+        ],
+    )
+    assert rows_of(refresh_material_costs(spark, raw, f"{out}/1")) == [(1, 300, 310)]
+    late = [repriced(7 + n, n, 1000 * n) | {"changed_at": FEED_START} for n in (1, 2, 3)]
+    deliver(raw, "record_change", [*late, edit(7, "insert", "material", order_id=1, employee_id=1)])
+    refreshed = refresh_material_costs(spark, f"{out}/1", f"{out}/2")
+    assert_matches_sql(refreshed, expected_sql(refresh_material_costs), raw)
+    judged = Database(spark, f"{out}/2").dataset("cost_edits")
+    assert rows_of(judged.select("change_id")) == [(8,), (9,), (10,)]
+    assert rows_of(refresh_material_costs(spark, f"{out}/2", f"{out}/3")) == [(1, 300, 3210)]
+
+
+def test_a_replaced_file_of_equal_size_is_noticed(spark, tmp_path, out):
+    purchase = {"material_id": 1, "order_id": 1}
+    raw = write_tables(tmp_path / "raw", job_order=ids("order_id", 1), material=[purchase])
+    refresh_material_costs(spark, raw, f"{out}/1")
+    file = Path(raw, "material.parquet", "part-0.parquet")
+    size = file.stat().st_size
+    write_rows(file, "material", [purchase | {"price": Decimal(200)}])
+    assert file.stat().st_size == size
+    assert rows_of(refresh_material_costs(spark, f"{out}/1", f"{out}/2")) == [(1, 200, 200)]
+    with pytest.raises(FileExistsError):
+        refresh_material_costs(spark, raw, f"{out}/1")
+
+
+@pytest.mark.parametrize("finish", [delete_orders, settle_deletions, replay_changes])
+def test_orders_deleted_by_a_merge_cascade_later(spark, tmp_path, out, finish):
+    raw = write_tables(
+        tmp_path / "raw",
+        job_order=ids("order_id", 1, 2),
+        work_assignment=ids("order_id", 1, 2, 9),
+        material=[{"material_id": n, "order_id": n} for n in (1, 2, 9)],
+        record_change=[edit(n, "delete", "job_order", order_id=n) for n in (1, 9)],
+    )
+    merge_orders(spark, raw, f"{out}/1")
+    finish(spark, f"{out}/1", f"{out}/2")
+    db = Database(spark, f"{out}/2")
+    for name in ("work_assignment", "material"):
+        assert rows_of(db[name].select("order_id")) == [(2,), (9,)]
+    assert "pending_cascades" not in db.datasets
+
+
+def test_a_delete_takes_exactly_the_rows_that_meet_its_condition(spark, tmp_path, out):
+    wages = [(1, MARCH, 500), (1, MARCH, -1), (None, MARCH, -7), (1, None, None)]
+    raw = write_tables(
+        tmp_path / "raw",
+        payslip=[{"employee_id": n, "pay_month": m, "wage": w and Decimal(w)} for n, m, w in wages],
+        staff=[{"employee_id": n, "hourly_rate": rate} for n, rate in [(1, 0), (1, 9), (2, 0)]],
+        buyer=ids("employee_id", 1, 2),
+    )
+    db = delete_rows(Database(spark, raw), "payslip", "wage < 0", f"{out}/1")
+    assert rows_of(db["payslip"].select("wage")) == [(500,), (None,)]
+    db = delete_rows(db, "staff", "hourly_rate = 0", f"{out}/2")
+    assert rows_of(db["staff"].select("employee_id", "hourly_rate")) == [(1, 9)]
+    assert rows_of(db["buyer"]) == [(1,)]
+
+
+def sent_to_bank(spark, folder: str) -> list[tuple]:
+    transfers = Database(spark, folder).dataset("transfers").where("outcome = 'pay'")
+    return rows_of(transfers.select("employee_id", "pay_month", "amount"))
+
+
+def test_a_transfer_is_issued_once(spark, tmp_path, out):
+    slip, april = {"employee_id": 1, "pay_month": MARCH, "wage": Decimal(5)}, date(2024, 4, 1)
+    raw = write_tables(tmp_path / "raw", employee=ids("employee_id", 1), payslip=[slip])
+    first = rows_of(payment_orders(spark, raw, f"{out}/1"))
+    assert rows_of(payment_orders(spark, f"{out}/1", f"{out}/2")) == first
+    deliver(raw, "payslip", [slip | {"pay_month": april}])
+    third = payment_orders(spark, f"{out}/2", f"{out}/3")
+    assert rows_of(third.select("outcome")) == [("pay",)] * 2
+    sent = [sent_to_bank(spark, f"{out}/{n}") for n in (1, 2, 3)]
+    assert sent == [[(1, MARCH, 5)], [], [(1, april, 5)]]
+
+
+def test_the_whole_payroll_with_a_stop_and_a_second_run(spark, tmp_path, out):
+    month = {"pay_month": "2024-03"}
+    raw = write_tables(
+        tmp_path / "raw",
+        employee=[*ids("employee_id", 1, 2, 3), {"employee_id": 4, "bank_account": "18/9900"}],
+        staff=[{"employee_id": n, "supervisor_id": 1} for n in (1, 2, 3, 4)],
+        payslip=[{"employee_id": 9, "pay_month": MARCH, "wage": Decimal(1)}],
+        hour_entry=[{"entry_id": n, "employee_id": n, "entered_by": 1} for n in (2, 3, 4)],
+        record_change=[
+            edit(1, "update", "payslip", month | {"hours": 10, "bonus": 7}, employee_id=3),
+            edit(2, "update", "payslip", month | {"wage": 50}, employee_id=4),
+            edit(3, "insert", "payslip", month | {"hours": 1}, employee_id=1),
+        ],
+    )
+    with stopped_at("/closed/payslip"):
+        run_payroll(spark, raw, f"{out}/1", MARCH, MARCH)
+    for source, target in ((raw, f"{out}/1"), (f"{out}/1", f"{out}/2")):
+        assert rows_of(run_payroll(spark, source, target, MARCH, MARCH)) == [
+            (1, MARCH, None, None, None, None, None, None, "open"),
+            (2, MARCH, 8, 1600, None, None, None, 1600, "pay"),
+            (3, MARCH, 10, 2000, None, None, 7, 2007, "pay"),
+            (4, MARCH, 8, 50, None, None, None, 50, "bad_account"),
+            (9, MARCH, None, 1, None, None, None, None, "no_employee"),
+        ]
+    assert sent_to_bank(spark, f"{out}/1") == [(2, MARCH, 1600), (3, MARCH, 2007)]
+    assert sent_to_bank(spark, f"{out}/2") == []
+    refused = Database(spark, f"{out}/1").dataset("quarantine/payslip_edits")
+    assert rows_of(refused.select("change_id", "violations")) == [(3, "duplicate")]
