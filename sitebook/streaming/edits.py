@@ -19,14 +19,15 @@ def stream_order_status(
     """Keep a table of each order's status and when it was set, starting from the stored orders.
 
     The state is one edit per order: a delete if there was any, else the latest sound update of
-    the status. That maximum is the same in any order and with any copies.
+    the status. That maximum is the same in any order and with any copies. It is kept for unknown
+    orders too, and the orders are joined last, so an order that arrives later still gets its edits.
     """
     db = Database(spark, data_dir)
     folder = stream_folder(db, output_dir, "stream_order_status")
-    columns = "order_id bigint, status string, changed_at timestamp_ntz"
+    columns = "order_id bigint, status string, changed_at timestamp_ntz, deleted boolean"
     statuses = LiveTable(folder / "order_status", columns, key=["order_id"])
-    unedited = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at"
-    statuses.start_with(db["job_order"].selectExpr("order_id", "status", unedited))
+    unedited = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "false AS deleted"
+    statuses.start_with(db["job_order"].selectExpr("order_id", "status", *unedited))
     edits = read_stream(db, RECORD_CHANGE, files_per_batch).where(
         f"target_table = 'job_order' AND ({IS_UPDATE} OR {IS_DELETE})"
     )
@@ -34,23 +35,25 @@ def stream_order_status(
         sound_edits(edits, JOB_ORDER)
         .where(f"{IS_DELETE} OR {names('status')}")
         .groupBy("order_id")
-        .agg(*exprs(f"max(struct({IS_DELETE} AS removed, changed_at, change_id, status)) AS edit"))
-        .selectExpr("order_id", "edit.status", "edit.changed_at", "edit.removed")
+        .agg(*exprs(f"max(struct({IS_DELETE} AS deleted, changed_at, change_id, status)) AS edit"))
+        .selectExpr("order_id", "edit.status", "edit.changed_at", "edit.deleted")
     )
 
-    # The state only advances if every row of a batch is computed: also when the batch is repeated,
-    # and also for unknown orders, which are therefore turned into deletes instead of filtered out.
     def store(changed: DataFrame, batch_id: int) -> None:
         if statuses.has_taken(batch_id):
+            # The state only advances if the batch is computed, also when it comes a second time.
             changed.write.format("noop").mode("append").save()
-            return
-        stored = db.keys("job_order").selectExpr("*", "true AS stored")
-        marked = changed.join(stored, "order_id", "left")
-        gone = "removed OR stored IS NULL AS removed"
-        statuses.upsert(marked.selectExpr("order_id", "status", "changed_at", gone), batch_id)
+        statuses.upsert(changed, batch_id)
 
     catch_up(deciding, folder, store)
-    return statuses.read()
+    current = "IF(changed_at IS NULL, stored_status, status) AS status"
+    return (
+        db["job_order"]
+        .selectExpr("order_id", "status AS stored_status")
+        .join(statuses.read(), "order_id", "left")
+        .where("deleted IS NOT TRUE")
+        .selectExpr("order_id", current, "changed_at")
+    )
 
 
 def stream_edit_sessions(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import total
 from sitebook.model import MATERIAL
+from sitebook.operators.admission import as_stored
 from sitebook.operators.rules import screen
 from sitebook.sources.database import Database
-from sitebook.streaming.runner import catch_up, read_stream, stream_folder
+from sitebook.streaming.runner import catch_up, publish, read_stream, stream_folder
 from sitebook.streaming.sinks import LiveTable, Log
 
 
@@ -19,6 +20,7 @@ def stream_material_intake(
     """Append sound purchases to a table and the others to a quarantine; give all the verdicts.
 
     A purchase needs a stored order and a stored buyer. Copies are dropped and are no violation.
+    Other jobs can take `output_dir` as their input, and then see the accepted purchases.
     """
     db = Database(spark, data_dir)
     folder = stream_folder(db, output_dir, "stream_material_intake")
@@ -26,9 +28,11 @@ def stream_material_intake(
     parent_keys = {link.parent: db.keys(link.parent) for link in MATERIAL.parent_links}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(screen(log.unseen(batch, batch_id), MATERIAL, parent_keys), batch_id)
+        screened = screen(log.unseen(batch, batch_id), MATERIAL, parent_keys)
+        log.append(as_stored(screened, MATERIAL), batch_id)
 
     catch_up(read_stream(db, MATERIAL, files_per_batch), folder, store)
+    publish(db, folder, MATERIAL, log.paths())
     judged = log.accepted().unionByName(log.quarantine())
     return judged.selectExpr("material_id", "violations = '' AS accepted", "violations")
 

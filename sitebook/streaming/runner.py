@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from sitebook.operators.joins import union_all
 from sitebook.schema import Table
 from sitebook.session import temporary_settings
-from sitebook.sources.database import Database
+from sitebook.sources.database import STREAM_MANIFESTS, Database
 from sitebook.sources.files import Folder
 from sitebook.sources.scratch import fresh_path
 
@@ -28,6 +28,14 @@ def stream_folder(db: Database, output_dir: str | None, job: str, **parameters:
     return folder
 
 
+def publish(db: Database, folder: Folder, table: Table, paths: list[str]) -> None:
+    """Let the folder be opened as a `Database`: the stream's input, with a table of its own."""
+    manifests, name = folder / STREAM_MANIFESTS, f"{len(paths):010d}.json"
+    if name not in manifests.names():
+        tables = db.tables | {table.name: paths or [(folder / "no_rows").create().path]}
+        manifests.write_json(name, {"tables": tables, "marks": db.marks, "datasets": db.datasets})
+
+
 def read_stream(db: Database, table: Table, files_per_batch: int | None) -> DataFrame:
     """A table's present and future files, under its declared schema."""
     db.verify(table)

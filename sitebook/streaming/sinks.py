@@ -115,15 +115,15 @@ class Log:
 
     def accepted(self) -> DataFrame:
         """The accepted rows of all finished batches."""
-        return self._read(ACCEPTED)
+        return self._layers.read(self.paths(ACCEPTED))
 
     def quarantine(self) -> DataFrame:
         """The refused rows of all finished batches, with their `violations`."""
-        return self._read(REFUSED)
+        return self._layers.read(self.paths(REFUSED))
 
-    def _read(self, verdict: str) -> DataFrame:
-        steps = self._layers.finished(self._layers.numbers())
-        return self._layers.read(_partitions(steps, verdict))
+    def paths(self, verdict: str = ACCEPTED) -> list[str]:
+        """For each finished batch, the folder of its rows with that verdict."""
+        return _partitions(self._layers.finished(self._layers.numbers()), verdict)
 
 
 class LiveTable:
