@@ -71,6 +71,36 @@ def _extend_chains(chains: DataFrame) -> DataFrame:
     return extended.unionByName(chains.where("ending IS NOT NULL"))
 
 
+def reaching_top(edges: DataFrame) -> DataFrame:
+    """The nodes from which some path leads to a null parent, where a `node` may have a few.
+
+    The graph must have no cycle. A pass shortens every stretch without a fork to one edge, however
+    long it is, and drops the dead ends, which leaves fewer forks for the next.
+    """
+    while True:
+        nodes, seen = materialize_measured(
+            edges.groupBy("node").agg(
+                *exprs("bool_or(parent IS NULL) AS top", "collect_set(parent) AS parents")
+            ),
+            forks="count_if(NOT top AND size(parents) > 1)",
+        )
+        sole_parent = "IF(top OR size(parents) > 1, NULL, parents[0]) AS parent"
+        ends = lookup(
+            follow_chains(nodes.selectExpr("node", sole_parent)).select("node", "last"),
+            nodes.selectExpr("node AS last", "IF(top, NULL, node) AS end"),
+            "last",
+            "inner",
+        )
+        if seen["forks"] == 0:
+            return ends.select("node")
+        open_edges = nodes.where("NOT top").selectExpr("node", "explode(parents) AS parent")
+        edges = (
+            lookup(open_edges, ends, {"parent": "node"}, "inner")
+            .selectExpr("node", "end AS parent")
+            .union(nodes.where("top").selectExpr("node", "NULL"))
+        )
+
+
 def find_cycles(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestors: `node`, and `cycle`, the lowest node on its cycle."""
     climbed = _climb(links, weights=[])

@@ -1,12 +1,4 @@
-WITH RECURSIVE contacts AS (
-    SELECT client_id, 'email ' || translate(
-        trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-    ) AS contact
-    FROM firm_client WHERE trim(email, ' ') <> ''
-    UNION ALL
-    SELECT client_id, 'phone ' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 9) AS contact
-    FROM firm_client WHERE length(contact) = 15
-),
+WITH RECURSIVE ${contacts},
 links AS (
     SELECT DISTINCT a.client_id, b.client_id AS other_id
     FROM contacts AS a JOIN contacts AS b USING (contact)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import exprs
 from sitebook.functions.text import ascii_lower, empty_to_null, tidy
+from sitebook.model import FIRM_CLIENT, JOB_ORDER
 from sitebook.operators.components import connected_components, relabel
 from sitebook.operators.joins import lookup
 from sitebook.operators.similarity import near_pairs
+from sitebook.plans.changes.deletions import write_marked
 from sitebook.sources.database import Database
+from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
 
 # The length of a phone number without its country code.
@@ -19,15 +22,7 @@ def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Case and outer spaces are ignored; accents are not.
     """
-    clients = (
-        Database(spark, data_dir)["firm_client"]
-        .where("first_name != '' AND last_name != '' AND street != '' AND city != ''")
-        .selectExpr(
-            "client_id AS id",
-            f"struct({tidy('street')} AS street, {tidy('city')} AS city) AS block",
-            f"{tidy('first_name')} || ' ' || {tidy('last_name')} AS text",
-        )
-    )
+    clients = _comparable(Database(spark, data_dir)["firm_client"])
     return near_pairs(clients).toDF("client_a", "client_b", "distance")
 
 
@@ -38,15 +33,8 @@ def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     every customer links the representatives of their two contacts. A placeholder that millions
     share is thus one node of the graph rather than a clique.
     """
-    digits = "regexp_replace(phone, '[^0-9]', '')"
-    number = f"IF(length({digits}) >= {PHONE_DIGITS}, right({digits}, {PHONE_DIGITS}), NULL)"
-    clients = materialize(
-        Database(spark, data_dir)["firm_client"].selectExpr(
-            "client_id",
-            f"{ascii_lower(empty_to_null('trim(email)'))} AS email",
-            f"{number} AS phone",
-        )
-    )
+    clients = Database(spark, data_dir)["firm_client"]
+    clients = materialize(clients.selectExpr("client_id", *_contact_keys()))
     links = clients
     for contact in ("email", "phone"):
         holders = clients.groupBy(contact).agg(*exprs(f"min(client_id) AS first_with_{contact}"))
@@ -63,3 +51,64 @@ def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = members.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size"))
     return lookup(members, sizes, "cluster_id", "inner")
+
+
+def consolidate_clients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold the records of one customer into that with the lowest id, and move their orders to it.
+
+    Records match if `similar_clients` pairs them and they also share an e-mail or a phone, and
+    matches chain. The spare records are kept, with their `survivor_id`, in the partition
+    `removed=true` of the dataset "firm_client". Returns each record's orders before and after.
+    """
+    with Run(spark, data_dir, output_dir, "consolidate_clients", [FIRM_CLIENT, JOB_ORDER]) as run:
+        clients, orders = run.db["firm_client"], run.db["job_order"]
+        survivors = run.write("survivors", lambda: connected_components(_matches(clients))).read()
+        labelled = clients.selectExpr("*", "client_id AS survivor_id")
+        labelled = relabel(labelled, "survivor_id", survivors)
+        spare = "client_id != survivor_id AS removed"
+        marked = write_marked(run, FIRM_CLIENT, labelled.selectExpr("*", spare))
+        moved = run.write("job_order", relabel(orders, "client_id", survivors))
+        run.replace(JOB_ORDER, moved.data.path)
+    result = marked.select("client_id", "survivor_id")
+    for name, rows in (("orders_before", orders), ("orders_after", moved.read())):
+        counted = result.join(rows.groupBy("client_id").count(), "client_id", "left")
+        result = counted.selectExpr(*result.columns, f"coalesce(count, 0) AS {name}")
+    return result
+
+
+def _matches(clients: DataFrame) -> DataFrame:
+    """Enough edges `a`, `b` to connect all matching records.
+
+    Records with the same address, contact and name hang on the lowest of them, and only that one
+    is compared with other names. A thousand equal records thus give no half a million pairs.
+    """
+    contacts = "posexplode(array(email, phone)) AS (channel, contact)"
+    rows = materialize(
+        _comparable(clients, *_contact_keys())
+        .selectExpr("*", contacts)
+        .where("contact IS NOT NULL")
+        .selectExpr("id", "struct(block, channel, contact) AS block", "text")
+    )
+    lowest = rows.groupBy("block", "text").agg(*exprs("min(id) AS id"))
+    equal = lookup(rows, lowest.withColumnRenamed("id", "b"), ["block", "text"], "inner")
+    return equal.selectExpr("id AS a", "b").union(near_pairs(lowest).drop("distance"))
+
+
+def _comparable(clients: DataFrame, *columns: str) -> DataFrame:
+    """The customers with a full name and address, as `near_pairs` takes them."""
+    complete = "first_name != '' AND last_name != '' AND street != '' AND city != ''"
+    return clients.where(complete).selectExpr(
+        "client_id AS id",
+        f"struct({tidy('street')} AS street, {tidy('city')} AS city) AS block",
+        f"{tidy('first_name')} || ' ' || {tidy('last_name')} AS text",
+        *columns,
+    )
+
+
+def _contact_keys() -> tuple[str, str]:
+    """`email` and `phone` in the form in which they are compared; null if too little is given."""
+    digits = "regexp_replace(phone, '[^0-9]', '')"
+    number = f"IF(length({digits}) >= {PHONE_DIGITS}, right({digits}, {PHONE_DIGITS}), NULL)"
+    return f"{ascii_lower(empty_to_null('trim(email)'))} AS email", f"{number} AS phone"

@@ -1,6 +1,7 @@
 """The edit feed applied the slow and obvious way, as a yardstick for the replay."""
 
 import re
+from contextlib import suppress
 from copy import deepcopy
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
@@ -37,11 +38,26 @@ def replay(tables: dict[str, list[dict]]) -> tuple[dict[int, int], dict[str, lis
     return accepted, state
 
 
+def insert_linked(tables: dict[str, list[dict]]) -> tuple[list[int], dict[str, list[dict]]]:
+    """The ids of the accepted inserts of the link feed, and the final tables."""
+    state, accepted = deepcopy(tables), []
+    feed = {(row["changed_at"], row["change_id"]): row for row in tables["link_change"]}
+    for _, change in sorted(feed.items()):
+        name = change["target_table"]
+        if change["change_kind"] == "insert" and name in ("staff", "buyer", "work_assignment"):
+            with suppress(Refused):
+                _insert(state, table_named(name), change, {})
+                accepted.append(change["change_id"])
+    return sorted(accepted), state
+
+
 def _insert(state, table: Table, change: dict, issued: dict) -> int:
     named = _named_values(change, table.value_fields)
     row = {column: change.get(column) for column in table.columns} | named
     _require(all(_holds(field, row) for field in table.value_fields))
     for link in table.foreign_keys:
+        if link is table.self_link and row[link.column] in (None, row[table.id_column]):
+            continue
         _require(_rows(state[link.parent], {table_named(link.parent).id_column: row[link.column]}))
     if table.issues_key:
         _require(row[table.id_column] is None)
@@ -142,4 +158,4 @@ def _holds(field: Field, row: dict) -> bool:
         return value == "00000019"
     if field.name == "vat_id":
         return value == f"CZ{row['company_id']}"
-    return not field.bound or value >= 0
+    return not field.bound or value > 0 or (value == 0 and field.bound == ">= 0")
