@@ -73,11 +73,13 @@ def _add_fitting(urls: DataFrame, listed: DataFrame) -> DataFrame:
     shapes = sorted(listed.select("shape.*").distinct().collect())
     if not shapes:
         return urls
-    keys = ", ".join(
-        f"concat('{verdict} ', substring_index(host, '.', -{labels}), left(path, {length}))"
+    patterns = ", ".join(
+        f"struct('{verdict} ' AS verdict, {labels} AS labels, {length} AS length)"
         for verdict, labels, length in shapes
     )
-    keyed = urls.selectExpr("*", f"array_distinct(array({keys})) AS keys")
+    possible = f"filter(array({patterns}), s -> s.length <= length(path))"
+    key = "concat(s.verdict, substring_index(host, '.', -s.labels), left(path, s.length))"
+    keyed = urls.selectExpr("*", f"array_distinct(transform({possible}, s -> {key})) AS keys")
     universe = keyed.selectExpr("explode(keys) AS key")
     cascade = build_cascade(listed, universe, urls.count() * len(shapes))
     probe = partial(_keep_listed, urls.sparkSession.sparkContext.broadcast(cascade))
