@@ -61,10 +61,11 @@ class Ownership:
 def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """Add `secrets`: what each `text` holds, ordered by start and then as in `KINDS`.
 
-    Each has its `kind`, the `start` and exclusive `end` of the value in code points, the
-    `n_repositories` and `n_owners` that hold this value anywhere, and a `verdict`: 'example' if it
-    is widely copied or a placeholder, 'live' if one owner has it, and otherwise 'shared'. Matches
-    are leftmost and do not overlap within a kind; one that is too short still uses up its text.
+    Each has its `kind`, the `start` and exclusive `end` of the match in code points, the
+    `value_start`, the `n_repositories` and `n_owners` that hold this value anywhere, and a
+    `verdict`: 'example' if it is widely copied or a placeholder, 'live' if one owner has it, and
+    otherwise 'shared'. Matches are leftmost and do not overlap within a kind; one whose value is
+    too short still uses up its text.
 
     Every row is returned, also with a null or repeated id, and texts of any length are read
     whole. A null text holds nothing. All null owners count as one owner, and likewise
@@ -85,9 +86,11 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     names = ", ".join(literal(kind.name) for kind in KINDS)
     secret = f"""struct(
         array({names})[s.kind] AS kind, s.start AS start, s.end AS end,
+        s.value_start AS value_start,
         s.n_repositories AS n_repositories, s.n_owners AS n_owners, s.verdict AS verdict
     )"""
-    gathered = "collect_list(struct(start, kind, end, n_repositories, n_owners, verdict))"
+    fields = "start, kind, end, value_start, n_repositories, n_owners, verdict"
+    gathered = f"collect_list(struct({fields}))"
     found = (
         judged.where(f"kind < {len(BASE_KINDS)} OR verdict = 'live' AND NOT known_here")
         .groupBy("text_key")
@@ -98,43 +101,44 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
 
 def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the `secrets` in each `text` by `mask`, except for examples.
+    """Replace the values of the `secrets` in each `text` by `mask`, except for examples.
 
     Secrets that overlap or touch get one mask. Texts without any, null included, stay as they are.
     """
-    rest = gaps(merged_spans("_real.start", "_real.end"), "length(text)")
+    rest = gaps(merged_spans("_real.value_start", "_real.end"), "length(text)")
     masked = f"IF(size(_real) = 0, text, concat_ws({literal(mask)}, {substrings('text', rest)}))"
     real = "filter(secrets, s -> s.verdict != 'example')"
     return scanned.withColumn("text", F.expr(let("_real", real, masked)))
 
 
 def _matches(place: int, kind: Kind) -> str:
-    """A kind's matches in `text`. Each knows how far its end is from that of the match before."""
+    """A kind's matches in `text`. Each knows its size, and the gap since the match before."""
     pattern = literal(kind.pattern)
-    advances = f"""zip_with(
+    lengths = f"""zip_with(
         slice(split(text, {pattern}), 1, size(_values)), regexp_extract_all(text, {pattern}, 0),
-        (before, whole) -> length(before) + length(whole)
+        (before, whole) -> struct(length(before) AS before, length(whole) AS whole)
     )"""
     described = f"""transform(_values, (value, i) -> struct(
-        {place} AS kind, i AS ordinal, _advances[i] AS advance, length(value) AS size,
+        {place} AS kind, i AS ordinal,
+        _lengths[i].before AS gap, _lengths[i].whole AS size, length(value) AS value_size,
         IF(length(value) >= {kind.shortest}, unhex(sha2(value, 256)), NULL) AS digest,
         value RLIKE {literal(_PLACEHOLDER)} AS placeholder
     ))"""
-    with_advances = let("_advances", f"IF(size(_values) > 0, {advances}, NULL)", described)
-    return let("_values", f"regexp_extract_all(text, {pattern}, 1)", with_advances)
+    measured = let("_lengths", f"IF(size(_values) > 0, {lengths}, NULL)", described)
+    return let("_values", f"regexp_extract_all(text, {pattern}, 1)", measured)
 
 
 def _located(candidates: DataFrame) -> DataFrame:
     """The long enough matches of each distinct text, with their places."""
-    end = "INT(sum(advance) OVER (PARTITION BY text_key, kind ORDER BY ordinal))"
-    known = f"min(kind) OVER (PARTITION BY text_key, end) < {len(BASE_KINDS)}"
+    end = "INT(sum(gap + size) OVER (PARTITION BY text_key, kind ORDER BY ordinal))"
+    known = f"min(kind) OVER (PARTITION BY text_key, end) < {len(BASE_KINDS)} AS known_here"
     return (
-        candidates.select("text_key", "kind", "ordinal", "advance", "size", "digest")
+        candidates.select("text_key", "kind", "ordinal", "gap", "size", "value_size", "digest")
         .distinct()
         .repartition("text_key")
         .selectExpr("*", f"{end} AS end")
         .where("digest IS NOT NULL")
-        .selectExpr("*", "end - size AS start", f"{known} AS known_here")
+        .selectExpr("*", "end - size AS start", "end - value_size AS value_start", known)
     )
 
 

@@ -22,7 +22,7 @@ OPAQUE = "Zq8_madeUp4ThisTest-x7Kp2Lm9"
 
 def base_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
