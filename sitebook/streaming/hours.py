@@ -1,5 +1,7 @@
 """Worked hours as they are entered."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import all_present, month_of
@@ -8,6 +10,7 @@ from sitebook.operators.joins import lookup
 from sitebook.operators.rules import with_violations
 from sitebook.plans.payroll.cycle import HOUR_RULES
 from sitebook.sources.database import Database
+from sitebook.sources.scratch import materialize
 from sitebook.streaming.runner import catch_up, read_stream, stream_folder
 from sitebook.streaming.sinks import LiveTable, Log
 
@@ -34,10 +37,10 @@ def stream_monthly_hours(
         "hours bigint, accepted_entries bigint, refused_entries bigint",
         key=["employee_id", "pay_month"],
     )
-    supervisors = db.records("staff", "supervisor_id")
+    supervisors = cache(lambda: materialize(db.records("staff", "supervisor_id")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        entries = lookup(log.unseen(batch, batch_id), supervisors, "employee_id")
+        entries = lookup(log.unseen(batch, batch_id), supervisors(), "employee_id")
         judged = log.append(with_violations(entries, HOUR_RULES, log.columns), batch_id)
         added = judged.where(all_present("employee_id", "work_date")).selectExpr(
             "employee_id",

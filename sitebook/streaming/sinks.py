@@ -94,15 +94,17 @@ class Log:
         """A batch's rows without their copies, be those in the batch or in earlier ones.
 
         Ids are issued on arrival, so only the late ones need looking up, and only in the layers
-        that reach as high as they do.
+        since ids got as high as theirs.
         """
         rows = batch.distinct()
-        earlier = [s for s in self._layers.finished(range(batch_id)) if s.measured["rows"]]
-        lowest = batch.selectExpr(f"min({self._id})").first()[0] if earlier else None
-        reaching = [s for s in earlier if lowest is not None and s.measured["highest"] >= lowest]
-        if not reaching:
+        highest = self._highest_before(batch_id)
+        lowest = None if highest is None else batch.selectExpr(f"min({self._id})").first()[0]
+        if lowest is None or lowest > highest:
             return rows
-        highest = max(step.measured["highest"] for step in reaching)
+        first = batch_id - 1
+        while (earlier := self._highest_before(first)) is not None and earlier >= lowest:
+            first -= 1
+        reaching = self._layers.finished(range(first, batch_id))
         late = batch.where(f"{self._id} <= {highest}").selectExpr(self._id)
         seen = self._layers.matching(_partitions(reaching, ACCEPTED, REFUSED), late)
         return rows.join(seen, self._id, "left_anti")
@@ -110,7 +112,9 @@ class Log:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and read them back. Those with `violations` are quarantined."""
         judged = rows if "violations" in rows.columns else rows.selectExpr("*", "'' AS violations")
-        measures = {"rows": "count(*)", "highest": f"max({self._id})"}
+        before = self._highest_before(batch_id)
+        highest = f"max({self._id})" if before is None else f"greatest(max({self._id}), {before}L)"
+        measures = {"highest": highest}
         return self._layers.write(batch_id, with_verdict(judged), ["accepted"], measures).read()
 
     def accepted(self) -> DataFrame:
@@ -125,6 +129,11 @@ class Log:
         """For each finished batch, the folder of its rows with that verdict."""
         return _partitions(self._layers.finished(self._layers.numbers()), verdict)
 
+    def _highest_before(self, batch_id: int) -> int | None:
+        """The highest id in all earlier batches, which every layer's marker carries on."""
+        previous = self._layers.finished(range(batch_id)[-1:])
+        return previous[0].measured["highest"] if previous else None
+
 
 class LiveTable:
     """A keyed table for upserts and deletes. Layer 0 is its start, and batch n is layer n + 1."""
