@@ -49,10 +49,14 @@ class Folder:
 
     def fingerprint(self) -> str:
         """A digest of the name, size and modification time of each file at or below the path."""
-        listing, entries = self._files.listFiles(self._root, True), []
-        while listing.hasNext():
-            file = listing.next()
-            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        unlisted, entries = [self._root], []
+        while unlisted:
+            for entry in self._files.listStatus(unlisted.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    unlisted.append(path)
+                else:
+                    entries.append((path.toString(), entry.getLen(), entry.getModificationTime()))
         return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
     def read_json(self, name: str) -> Any:
