@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from sitebook.llm.arrays import Ragged
@@ -35,10 +36,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     """Replace `text` by its token `ids`, as the tokenizers library gives them with none added.
 
     A special token's string within a text becomes that token. Null and empty texts have no ids,
-    and no text is truncated. Each row is encoded on its own, so repeated rows stay repeated.
-    Other columns pass through, except one named `ids`. The file is read only where the job is
-    submitted; by default it is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    no text is truncated, and bytes that are not UTF-8 count as U+FFFD. Each row is encoded on its
+    own, so repeated rows stay repeated. Other columns pass through, except one named `ids`.
+
+    The file is read only where the job is submitted. By default it is byte_bpe_50k.json in the
+    folder that TOKENIZER_DIR names.
     """
+    docs = docs.withColumn("text", F.make_valid_utf8("text"))
     return _convert(docs, "text", StructField("ids", BinaryType()), Codec.encode, tokenizer_file)
 
 

@@ -114,6 +114,12 @@ def test_odd_rows(spark):
     assert rows_of(bpe.decode_ids(bpe.encode_texts(frame(spark, [])))) == []
 
 
+def test_broken_utf8_is_mended(spark):
+    # Made-up damage: a text that ends in the middle of a character.
+    encoded = bpe.encode_texts(spark.range(1).selectExpr("CAST(X'6F6BE282' AS STRING) AS text"))
+    assert rows_of(bpe.decode_ids(encoded)) == [("ok\ufffd",)]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_codec(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
