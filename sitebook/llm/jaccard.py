@@ -21,7 +21,7 @@ from sitebook.functions.sql import exprs
 from sitebook.llm.arrays import Ragged
 from sitebook.llm.parcels import shared_records
 from sitebook.llm.sketches import Sketcher, fingerprints, shingle_sets
-from sitebook.llm.tables import store, store_measured, text_key
+from sitebook.llm.tables import store, store_counted, store_measured, text_key
 from sitebook.llm.workers import Chunks, map_batches
 from sitebook.operators.components import connected_components, relabel
 from sitebook.operators.joins import lookup
@@ -213,20 +213,23 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     """
     classes = JaccardJoin(docs, words, similarity).classes()
     rows_per_id = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
-    staying = store(
+    staying, repeated_ids = store_counted(
         classes.where("doc_id = component_id")
         .join(rows_per_id, "doc_id")
-        .selectExpr("struct(doc_id, variant) AS text_key", "count > 1 AS repeated")
+        .selectExpr("struct(doc_id, variant) AS text_key", "count > 1 AS repeated"),
+        where="repeated",
     )
 
     def rows_of(keys: DataFrame) -> DataFrame:
         return docs.join(keys, text_key(docs) == keys["text_key"], "left_semi")
 
+    kept = rows_of(staying.where("NOT repeated")).union(docs.where("doc_id IS NULL"))
+    if repeated_ids == 0:
+        return kept
     # Only the rows of repeated ids need a second shuffle to come out once.
     repeated = rows_of(staying.where("repeated")).select(F.struct("*").alias("row"))
     once = repeated.groupBy("row.doc_id").agg(*exprs("min_by(row, to_json(row)) AS row"))
-    single = rows_of(staying.where("NOT repeated")).union(docs.where("doc_id IS NULL"))
-    return single if staying.where("repeated").isEmpty() else single.union(once.select("row.*"))
+    return kept.union(once.select("row.*"))
 
 
 def _hamming(left: str, right: str) -> str:

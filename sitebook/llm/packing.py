@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.sql import exprs
 from sitebook.llm.bpe import ID_TYPE
+from sitebook.llm.expressions import let
 from sitebook.llm.tables import store, store_measured
 from sitebook.llm.workers import Chunks, map_groups
 from sitebook.operators.joins import lookup, no_rows
@@ -38,7 +39,7 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     start, length = f"greatest(end - {capacity}, 0)", f"least(end, {capacity})"
     piece = f"struct({start}, {length}, substring(ids, {width} * {start} + 1, {width} * {length}))"
     # Bound to a variable, the ids are not copied out of the row again for each piece.
-    pieces = f"transform(array(whole), ids -> transform({ends}, end -> {piece}))[0]"
+    pieces = let("ids", "whole", f"transform({ends}, end -> {piece})")
     return (
         encoded.selectExpr("doc_id", f"concat(coalesce(ids, X''), X'{ending}') AS whole")
         .selectExpr("doc_id", f"posexplode({pieces}) AS (piece, cut)")
