@@ -21,7 +21,7 @@ from sitebook.llm.arrays import in_mixed_run, mix, run_starts
 from sitebook.llm.workers import Chunks, map_batches, map_groups
 
 HEADER = [("key", "<u8"), ("doc_id", "<i8"), ("weight", "<u4")]
-TAGGED = np.dtype([*HEADER, ("tag", "<i4")])
+TAGGED = np.dtype([*HEADER, ("tag", "<i8")])
 
 BUCKET_BYTES = 12 << 20
 # One shuffle splits by at most this many key bits. More buckets take further shuffles, which
@@ -76,7 +76,7 @@ def shared_records(
         columns = (records["key"].view(np.int64), records["doc_id"], records["tag"])
         yield [column[shared] for column in (*columns, _totals(first, records["weight"]))]
 
-    schema = "key long, doc_id long, tag int, occurrences long"
+    schema = "key long, doc_id long, tag long, occurrences long"
     return regroup(rows, combine, select, schema, dtype=TAGGED, expected=expected)
 
 

@@ -30,6 +30,9 @@ HOT_RUNS = 1 << 14
 _MOST_HOT_ANCHORS = 1 << 22
 _HOT_RUNS_AT_ONCE = 1 << 13
 
+# An anchor's tag is its run's start, followed by this many bits for the number of windows.
+_COUNT_BITS = 16
+
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """Remove each byte covered by `width` bytes that a document of smaller `doc_id` has too.
@@ -50,10 +53,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     )
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {width}")
     spans = _repeated_spans(texts, windows).groupBy("doc_id", "variant")
-    merged = spans.agg(*exprs("collect_list(start) AS starts", "collect_list(end) AS ends"))
-    removed = merged.selectExpr(
-        "struct(doc_id, variant) AS text_key", f"{merged_spans('starts', 'ends')} AS removed"
-    )
+    merged = F.expr(merged_spans("collect_list(start)", "collect_list(end)")).alias("removed")
+    removed = spans.agg(merged).selectExpr("struct(doc_id, variant) AS text_key", "removed")
     whole_characters = f"transform(removed, run -> {span(_edge('start', 1), _edge('end', -1))})"
     return (
         attach(docs, store(removed), "removed")
@@ -69,17 +70,17 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     shared, count = store_counted(
         shared_records(texts, partial(_anchors, windows), expected).selectExpr(
             "doc_id",
-            "tag AS start",
+            f"INT(tag >> {_COUNT_BITS}) AS start",
+            f"INT(tag % {1 << _COUNT_BITS}) AS count",
             f"IF(occurrences > {HOT_RUNS}, struct(key, occurrences), NULL) AS frequent",
         )
     )
     hot = shared.where(f"frequent.occurrences > {count // _MOST_HOT_ANCHORS}")
     hot_keys = hot.select("frequent.key").toArrow()["key"].to_numpy().view(np.uint64)
     hot_anchors = texts.sparkSession.sparkContext.broadcast(np.sort(hot_keys))
-    starts = shared.groupBy("doc_id").agg(*exprs("collect_list(start) AS starts"))
     return regroup(
-        lookup(texts, starts, "doc_id", "inner"),
-        partial(_shared_runs, windows, hot_anchors),
+        store(_excerpts(texts, shared, windows.width)),
+        partial(_runs_with_bytes, windows, hot_anchors),
         windows.repeated_spans,
         "doc_id long, variant long, start int, end int",
         dtype=windows.record,
@@ -89,23 +90,31 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _anchors(windows: Windows, batch: pa.RecordBatch) -> np.ndarray:
     runs = windows.runs(Ragged.of_binary(batch["text"]))
-    doc_ids = batch["doc_id"].to_numpy()[runs.row]
-    return new_records(TAGGED, key=runs.key, doc_id=doc_ids, tag=runs.start)
+    doc_ids, places = batch["doc_id"].to_numpy()[runs.row], runs.start << _COUNT_BITS | runs.count
+    return new_records(TAGGED, key=runs.key, doc_id=doc_ids, tag=places)
+
+
+def _excerpts(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """The parts of the texts that hold the given runs of windows, each with its `offset`."""
+    merged = merged_spans("collect_list(start)", "collect_list(start + count)")
+    stretches = runs.groupBy("doc_id").agg(*exprs(f"{merged} AS stretches"))
+    part = f"substring(_text, s.start + 1, s.end - s.start + {width - 1})"
+    parts = let("_text", "text", f"transform(stretches, s -> struct(s.start offset, {part} text))")
+    joined = lookup(texts, stretches, "doc_id", "inner")
+    return joined.selectExpr("doc_id", "variant", f"inline({parts})")
 
 
-def _shared_runs(windows: Windows, hot: Broadcast, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The runs that begin at each text's `starts`, with their bytes."""
-    texts, starts = Ragged.of_binary(batch["text"]), batch["starts"]
-    wanted = np.zeros(len(texts.values), bool)
-    wanted[np.repeat(texts.starts, starts.value_lengths()) + starts.flatten().to_numpy()] = True
+def _runs_with_bytes(
+    windows: Windows, hot: Broadcast, excerpts: pa.RecordBatch
+) -> Iterator[np.ndarray]:
+    texts = Ragged.of_binary(excerpts["text"])
     runs = windows.runs(texts)
-    runs = runs.only(wanted[texts.starts[runs.row] + runs.start])
     records = new_records(
         windows.record,
         key=runs.key,
-        doc_id=batch["doc_id"].to_numpy()[runs.row],
-        variant=batch["variant"].to_numpy()[runs.row],
-        start=runs.start,
+        doc_id=excerpts["doc_id"].to_numpy()[runs.row],
+        variant=excerpts["variant"].to_numpy()[runs.row],
+        start=excerpts["offset"].to_numpy()[runs.row] + runs.start,
         count=runs.count,
         bytes=windows.bytes_of(texts.values, texts.starts[runs.row] + runs.start, runs.count),
     )

@@ -29,9 +29,6 @@ class Runs(NamedTuple):
     count: np.ndarray
     key: np.ndarray
 
-    def only(self, chosen: np.ndarray) -> "Runs":
-        return Runs(*(field[chosen] for field in self))
-
 
 @dataclass(frozen=True)
 class Windows:
