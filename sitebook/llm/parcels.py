@@ -5,7 +5,7 @@ batch and bucket, and Spark groups the parcels by bucket.
 
 Records are NumPy structured arrays that begin with `HEADER`. A task that can already decide a
 record sets its weight to 0. Such a record need not meet the others of its key and goes to any
-bucket, so a hot key's bucket gets about one record per batch, not one per document.
+bucket, so each shuffle brings a hot key's bucket about one record per sender, not per document.
 """
 
 from collections.abc import Callable, Iterable
@@ -39,10 +39,12 @@ def regroup(
     *,
     dtype: np.dtype,
     expected: int,
+    combine: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Call `reduce` on bounded buckets of the records that `emit` makes, sorted by key.
 
-    Keys must be evenly spread hashes. `expected` is the rough number of records.
+    Keys must be evenly spread hashes. `expected` is the rough number of records. Between two
+    shuffles, `combine` may decide more of the records that have come together so far.
     """
     bits = (expected * dtype.itemsize // BUCKET_BYTES).bit_length()
     post = _Post(dtype)
@@ -51,7 +53,8 @@ def regroup(
     while dealt < bits:
         lanes = parcels.selectExpr("*", f"pmod(xxhash64(parcel), {1 << bits - dealt}) AS lane")
         dealt = min(bits, dealt + FAN_OUT_BITS)
-        parcels = map_groups(lanes, ["bucket", "lane"], partial(post.forward, dealt), _PARCELS)
+        forward = partial(post.forward, combine, dealt)
+        parcels = map_groups(lanes, ["bucket", "lane"], forward, _PARCELS)
     return map_groups(parcels, ["bucket"], lambda group: reduce(by_key(post.open(group))), schema)
 
 
@@ -62,22 +65,31 @@ def shared_records(
 
     One row of each key has the key's number of `occurrences`; the others have 0.
     """
+    return regroup(
+        rows,
+        lambda batch: [_decide_shared(emit(batch))],
+        _select_shared,
+        "key long, doc_id long, tag long, occurrences long",
+        dtype=TAGGED,
+        expected=expected,
+        combine=_decide_shared,
+    )
+
+
+def _decide_shared(records: np.ndarray) -> np.ndarray:
+    """Where several documents have a key, one record goes on with the weight of them all."""
+    records = by_key(records)
+    first, weights = run_starts(records["key"]), records["weight"]
+    shared = in_mixed_run(first, records["doc_id"])
+    records["weight"] = np.where(shared, _totals(first, weights), weights)
+    return records
 
-    def combine(batch: pa.RecordBatch) -> Iterable[np.ndarray]:
-        records = by_key(emit(batch))
-        first = run_starts(records["key"])
-        shared = in_mixed_run(first, records["doc_id"])
-        records["weight"] = np.where(shared, _totals(first, records["weight"]), 1)
-        yield records
-
-    def select(records: np.ndarray) -> Chunks:
-        first = run_starts(records["key"])
-        shared = in_mixed_run(first, records["doc_id"]) | (records["weight"] != 1)
-        columns = (records["key"].view(np.int64), records["doc_id"], records["tag"])
-        yield [column[shared] for column in (*columns, _totals(first, records["weight"]))]
 
-    schema = "key long, doc_id long, tag long, occurrences long"
-    return regroup(rows, combine, select, schema, dtype=TAGGED, expected=expected)
+def _select_shared(records: np.ndarray) -> Chunks:
+    first, weights = run_starts(records["key"]), records["weight"]
+    shared = in_mixed_run(first, records["doc_id"]) | (weights != 1)
+    columns = (records["key"].view(np.int64), records["doc_id"], records["tag"])
+    yield [column[shared] for column in (*columns, _totals(first, weights))]
 
 
 def new_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -109,8 +121,8 @@ class _Post:
         for records in emit(batch):
             yield self._pack(records, bits)
 
-    def forward(self, bits: int, parcels: pa.Table) -> Chunks:
-        yield self._pack(self.open(parcels), bits)
+    def forward(self, combine: Callable, bits: int, parcels: pa.Table) -> Chunks:
+        yield self._pack(combine(self.open(parcels)), bits)
 
     def open(self, parcels: pa.Table) -> np.ndarray:
         sizes = parcels["size"].to_pylist()

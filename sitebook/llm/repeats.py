@@ -85,6 +85,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
         "doc_id long, variant long, start int, end int",
         dtype=windows.record,
         expected=count,
+        combine=windows.decide_copies,
     )
 
 
