@@ -70,22 +70,27 @@ def large_group_candidates(large: DataFrame, at_least: int) -> DataFrame:
     large = large.where(f"who.large >= {at_least}")
     # Spark applies the limit on the rank before the shuffle, so a busy member is no burden.
     rank = "row_number() OVER (PARTITION BY member ORDER BY count DESC, group) AS rank"
-    ranked = large.selectExpr("*", rank).where(f"rank <= {max(FEW_GROUPS, at_least)}")
-    ranked = materialize(ranked)
     busy = f"who.large > {FEW_GROUPS if at_least > 1 else 0}"
-
+    ranked, seen = materialize_measured(
+        large.selectExpr("*", rank).where(f"rank <= {max(FEW_GROUPS, at_least)}"),
+        busy=f"count_if({busy})",
+    )
     calm = ranked.where(f"NOT {busy} AND rank >= {at_least - 1}")
     doubles = (
         calm.join(calm.selectExpr("member", "group AS smaller", "rank AS later"), "member")
         .where("rank < later")
         .selectExpr("who", "struct(group, smaller) AS group")
     )
-    singles = lookup(large, ranked.where(f"rank < {at_least}"), ["member", "group"], "left_anti")
-    on_two = sharded_join(_side(doubles, "a"), _side(doubles, "b"), ["group"], "b.member")
-    of_busy = _side(singles.where(busy), "b")
-    on_one = sharded_join(_side(singles, "a"), of_busy, ["group"], "b.member")
-    either = on_two.where("a < b").drop("group").union(on_one.where("a != b").drop("group"))
-    return either.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    met = _meeting(doubles, doubles).where("a < b")
+    if seen["busy"]:
+        aside = ranked.where(f"rank < {at_least}")
+        singles = lookup(large, aside, ["member", "group"], "left_anti")
+        met = met.union(_meeting(singles, singles.where(busy)).where("a != b"))
+    return met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _meeting(some: DataFrame, others: DataFrame) -> DataFrame:
+    return sharded_join(_side(some, "a"), _side(others, "b"), ["group"], "b.member").drop("group")
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
