@@ -68,11 +68,26 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     Rows with null or repeated ids are judged like others, and copies count once in calibration.
     Texts of any length are read whole. Other columns are ignored.
     """
-    rows = docs.select(text_key(docs).alias("text_key"), _stratum(risk), "text")
-    signals = text_signals(rows, "text_key", "stratum")
-    signals = store(signals).selectExpr("text_key.doc_id", "*", f"{BASE_FAILED} AS base_failed")
+    return _judge(docs, labels, risk)
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge_quality` keeps.
+
+    The rows are stored beside their signals, so that no text is shuffled to meet its verdict.
+    """
+    return _judge(docs, labels, risk, row=F.struct("*")).where("kept").select("row.*")
+
+
+def _judge(docs: DataFrame, labels: DataFrame, risk: Risk, **carried: Column) -> DataFrame:
+    stratum = F.expr(f"coalesce(STRING({risk.stratum}), '')")
+    beside = {"text_key": text_key(docs), "stratum": stratum, **carried}
+    rows = docs.select("text", *(column.alias(name) for name, column in beside.items()))
+    signals = store(text_signals(rows, *beside))
+    signals = signals.selectExpr("text_key.doc_id", "*", f"{BASE_FAILED} AS base_failed")
     good = labels.groupBy("doc_id").agg(*exprs("max(quality) = 1 AS good")).dropna()
-    labelled = store(signals.where("NOT base_failed").distinct().join(good, "doc_id"))
+    passing = signals.drop(*carried).where("NOT base_failed")
+    labelled = store(passing.distinct().join(good, "doc_id"))
     worst = _worst(propose_limits(labelled.where(_PROPOSES)))
     holdout = labelled.where(f"good AND NOT {_PROPOSES}").selectExpr("stratum", f"{worst}.severity")
     cutoffs = certify_cutoffs(holdout.toDF("stratum", "severity"), risk)
@@ -83,14 +98,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     )
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    verdicts = judge_quality(docs, labels, risk)
-    rejected = store(verdicts.where("NOT kept").select("text_key", "stratum").distinct())
-    rows = docs.select(F.struct("*").alias("row"), text_key(docs).alias("text_key"), _stratum(risk))
-    return rows.join(rejected, ["text_key", "stratum"], "left_anti").select("row.*")
-
-
 def propose_limits(labelled: DataFrame) -> dict[str, float]:
     """For each rule that does more good than harm, the score that best parts `good` from bad.
 
@@ -156,10 +163,6 @@ def _log_factorial(x: str) -> str:
     return f"IF({x} <= 20, ln(factorial(INT(least({x}, 20)))), {large})"
 
 
-def _stratum(risk: Risk) -> Column:
-    return F.expr(f"coalesce(STRING({risk.stratum}), '') AS stratum")
-
-
 def _worst(limits: dict[str, float]) -> str:
     """A struct of the highest `severity` and its `rule`, which is null if all scores are 0."""
     severities = {rule: f"{RULES[rule]} / {limit}D" for rule, limit in limits.items()}
