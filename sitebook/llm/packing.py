@@ -68,8 +68,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 1 << 17) -> DataFra
     )
     if seen["misfits"]:
         raise ValueError(f"{seen['misfits']} lengths are not between 0 and {capacity}")
-    items = rows.where(f"size < {capacity}").select("item", "size")
-    levels = _pack_levels(items, seen["open"], capacity, group_size)
+    short = rows.where(f"size < {capacity}")
+    levels = _pack_levels(short.select("item", "size"), seen["open"], capacity, group_size)
     places = levels.pop() if levels else no_rows(rows.sparkSession, _PLACES)
     for level in reversed(levels):
         outer = places.selectExpr("item AS inner", "bin AS outer_bin", "offset AS shift")
@@ -78,7 +78,10 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 1 << 17) -> DataFra
                 "item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
             )
         )
-    return rows.join(places, "item", "left").selectExpr(
+    # A full piece is a sequence by itself, and is never shuffled.
+    full = rows.where(f"size = {capacity}")
+    placed = short.join(places, "item", "left").unionByName(full, allowMissingColumns=True)
+    return placed.selectExpr(
         "row.*", "coalesce(bin, item) AS sequence_id", "coalesce(offset, 0) AS offset"
     )
 
