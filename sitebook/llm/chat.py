@@ -53,10 +53,13 @@ def format_branches(
         "coalesce(text, '') AS text",
         "coalesce(nanvl(DOUBLE(score), NULL), 0) AS score",
     )
-    nodes = store(least_rows(cleaned, _MESSAGE, ["parent_id", "role", "text", "score"]))
+    links = ["parent_id", "score"]
+    nodes = store(least_rows(cleaned, _MESSAGE, links))
     *jumps, climbed = _climb(nodes)
     path = _walk_back(_best_leaves(nodes, climbed, keep), jumps)
-    turns = lookup(path, nodes.select(*_MESSAGE, "role", "text"), _MESSAGE, "inner")
+    texts = least_rows(cleaned, _MESSAGE, [*links, "role", "text"]).drop(*links)
+    # Only without a limit can one message lie on so many branches that its key must be split.
+    turns = lookup(path, texts, _MESSAGE, "inner") if keep is None else path.join(texts, _MESSAGE)
     return _render(turns, template)
 
 
@@ -116,19 +119,18 @@ def _walk_back(path: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _render(turns: DataFrame, template: Template) -> DataFrame:
     turn = f"concat({template.header('role')}, said, {literal(template.end)})"
-    so_far = "sum(length(turn)) OVER (PARTITION BY conv_id, branch ORDER BY position)"
+    so_far = "sum(length(turn)) OVER (PARTITION BY conv_id, rank ORDER BY position)"
     loss = f"IF(role = 'assistant', {span('said_end - length(said)', 'said_end')}, NULL)"
     return (
-        turns.selectExpr("*", f"{template.escape('text')} AS said")
-        .repartition("conv_id", "branch")
+        turns.selectExpr("*", "branch.*", f"{template.escape('text')} AS said")
+        .repartition("conv_id", "rank")
         .selectExpr("*", f"{turn} AS turn")
         .selectExpr("*", f"{so_far} - {len(template.end)} AS said_end")
-        .groupBy("conv_id", "branch")
+        .groupBy("conv_id", "rank", "leaf_id", "score")
         .agg(
             *exprs(
                 "concat_ws('', sort_array(collect_list(struct(position, turn))).turn) AS formatted",
                 f"sort_array(collect_list({loss})) AS loss_mask",
             )
         )
-        .select("conv_id", "branch.*", "formatted", "loss_mask")
     )
