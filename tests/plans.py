@@ -1,6 +1,8 @@
 """Looking at physical plans."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +28,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that go through some shuffle."""
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput.*", plan.getvalue())
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def assert_scales(frame: DataFrame) -> None:
     """The plan has no cross join, no Python, and no window over everything."""
     plan = plan_of(frame)
