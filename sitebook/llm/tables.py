@@ -49,8 +49,9 @@ def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     It is null for rows without a result and replaces a column of that name. The other columns
     of `docs` pass through, whatever they are called.
     """
-    docs = docs.drop(name)
+    # With the key computed ahead of the join, a text that nothing reads later is not shuffled.
+    keyed = docs.drop(name).withColumn(name, text_key(docs))
     # A computed copy of the key leaves the join free to split a hot one.
     found = results.selectExpr("greatest(text_key, text_key) AS text_key", name)
-    joined = docs.join(found, text_key(docs) == found["text_key"], "left")
-    return joined.drop(found["text_key"])
+    joined = keyed.join(found, keyed[name] == found["text_key"], "left")
+    return joined.drop(keyed[name], found["text_key"])

@@ -8,7 +8,7 @@ from sitebook.llm import credentials, queries
 from sitebook.llm.credentials import Ownership
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, sample_rows, with_clashes
-from tests.plans import assert_scales
+from tests.plans import assert_scales, shuffled_columns
 
 DOCS = "doc_id long, text string, source string"
 KEYWORD = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -41,6 +41,11 @@ def test_the_sample_matches_plain_searching(spark, sample_dir):
     assert_scales(findings)
 
 
+def test_listing_secrets_shuffles_no_text(spark, sample_dir, as_if_large):
+    shuffled = shuffled_columns(queries.secret_findings(spark, sample_dir))
+    assert "doc_id" in shuffled and "text" not in shuffled
+
+
 def test_odd_rows_match_plain_searching(spark):
     chance = random.Random(0)
     pieces = ["TOKEN", "Api_Key", "passwd=", "secret: '", "ſecret=", "=", '"', " ", "\n", "😀", "é"]
