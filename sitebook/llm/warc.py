@@ -8,10 +8,11 @@ and only the files that it lists count, so a lost executor neither loses nor dou
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -85,10 +86,46 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `record_type` is revisit has no `payload` and `refers_to` the page that has.
     """
     files = read_index(spark, folder).groupBy("file").count()
-    # Files are large and their rows tiny, so adaptive execution must not merge the tasks.
+    return _records(files.repartition(_readers(spark)), folder, _read_files)
+
+
+def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
+    """The rows of `read_archives` for the ids in the column `page_id`, found through the index.
+
+    Only their own frames and their files' dictionaries are read. A repeated id counts once, and a
+    null or unknown one fetches nothing. Other columns are ignored.
+    """
+    spark = wanted.sparkSession
+    ids = wanted.selectExpr("BIGINT(page_id) AS page_id").distinct()
+    frames = lookup(read_index(spark, folder), ids, "page_id", "left_semi").drop("page_id")
+    by_file = frames.repartition(_readers(spark), "file").sortWithinPartitions("file", "offset")
+    return _records(by_file, folder, _read_frames)
+
+
+def _readers(spark: SparkSession) -> int:
+    """Files are large and their rows tiny, so adaptive execution must not choose the tasks."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.repartition(max(tasks, spark.sparkContext.defaultParallelism))
-    records = map_batches(spread, partial(_read_files, Folder(spark, folder).path), _PAGES)
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def _records(
+    places: DataFrame, folder: str, read: Callable[[str, pa.RecordBatch], Iterator[Page]]
+) -> DataFrame:
+    """The pages that `read` finds at some places, passed on in chunks of bounded size."""
+    path = Folder(places.sparkSession, folder).path
+
+    def in_chunks(batch: pa.RecordBatch) -> Chunks:
+        pages, size = [], 0
+        for page in read(path, batch):
+            pages.append(page)
+            size += page.payload_bytes + len(page.url)
+            if size >= BATCH_BYTES:
+                yield list(zip(*pages))
+                pages, size = [], 0
+        if pages:
+            yield list(zip(*pages))
+
+    records = map_batches(places, in_chunks, _PAGES)
     return records.selectExpr("*", "IF(payload IS NULL, 'revisit', 'response') AS record_type")
 
 
@@ -148,21 +185,24 @@ def _write_files(
         yield list(zip(*entries))
 
 
-def _read_files(folder: str, files: pa.RecordBatch) -> Chunks:
+def _read_files(folder: str, files: pa.RecordBatch) -> Iterator[Page]:
     system, root = _file_system(folder)
     for name, expected in zip(*files.to_pydict().values()):
-        pages, size, count = [], 0, 0
+        count = 0
         with system.open_input_stream(f"{root}/{name}", None) as archive:
             for count, page in enumerate(warc_records.read_pages(archive), start=1):
-                pages.append(page)
-                size += page.payload_bytes + len(page.url)
-                if size >= BATCH_BYTES or count == expected:
-                    yield list(zip(*pages))
-                    pages, size = [], 0
+                yield page
         if count != expected:
             raise DamagedArchive(f"{name} has {count} records, and its index {expected}")
 
 
+def _read_frames(folder: str, frames: pa.RecordBatch) -> Iterator[Page]:
+    system, root = _file_system(folder)
+    for name, entries in groupby(zip(*frames.to_pydict().values()), itemgetter(0)):
+        with system.open_input_file(f"{root}/{name}") as archive:
+            yield from warc_records.read_frames(archive, (entry[1:] for entry in entries))
+
+
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     """Arrow's access to a folder that Hadoop has named."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))

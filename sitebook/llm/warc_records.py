@@ -4,7 +4,7 @@ import hashlib
 import io
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -64,12 +64,30 @@ def format_record(page: Page, date: str) -> bytes:
 
 def read_pages(archive: BinaryIO) -> Iterator[Page]:
     """The pages of an archive, one at a time, each checked against its digest."""
+    frames = _decompressor(archive).stream_reader(archive, read_across_frames=True)
+    return _pages(io.BufferedReader(frames, 1 << 16))
+
+
+def read_frames(archive: BinaryIO, places: Iterable[tuple[int, int]]) -> Iterator[Page]:
+    """As `read_pages`, for just the frames of the given offsets and lengths."""
+    decompressor = _decompressor(archive)
+    for offset, length in places:
+        archive.seek(offset)
+        try:
+            record = decompressor.decompress(archive.read(length))
+        except zstandard.ZstdError as error:
+            raise DamagedArchive(f"there is no whole frame at offset {offset}") from error
+        yield from _pages(io.BytesIO(record))
+
+
+def _decompressor(archive: BinaryIO) -> zstandard.ZstdDecompressor:
     magic, size = _FRAME_HEADER.unpack(archive.read(_FRAME_HEADER.size).ljust(_FRAME_HEADER.size))
     if magic != _DICTIONARY_MAGIC:
         raise DamagedArchive("the archive does not begin with a dictionary")
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(archive.read(size)))
-    frames = decompressor.stream_reader(archive, read_across_frames=True)
-    records = io.BufferedReader(frames, 1 << 16)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(archive.read(size)))
+
+
+def _pages(records: BinaryIO) -> Iterator[Page]:
     while headers := _read_headers(records):
         block = io.BytesIO(records.read(int(headers.get("Content-Length", 0))))
         if records.read(len(_RECORD_END)) != _RECORD_END:

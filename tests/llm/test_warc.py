@@ -77,6 +77,23 @@ def test_leftovers_are_ignored_and_damage_is_noticed(spark, out):
         warc.write_archives(pages, out)
 
 
+def test_chosen_records_are_fetched_without_reading_the_others(spark, out):
+    rows = [(n, f"http://a.example/{n}", f"{n % 20} " * 600) for n in range(30)]
+    index = warc.write_archives(frame(spark, [*rows, rows[5], (None, "u", "")], PAGES), out)
+    expected = rows_of(warc.read_archives(spark, out).where("page_id IN (0, 5, 12, 29)"))
+    _, name, offset, length = index.where("page_id = 11").first()
+    # A made-up fault: the frame of a page that is not asked for is wiped.
+    with Path(out, name).open("r+b") as archive:
+        archive.seek(offset)
+        archive.write(bytes(length))
+    wanted = frame(spark, [(n,) for n in (0, 5, 12, 12, 29, 99, None)], "page_id long")
+    fetched = rows_of(warc.fetch_records(with_clashes(wanted, "file", "offset"), out))
+    assert fetched == expected and len(fetched) == 5
+    assert warc.fetch_records(wanted.limit(0), out).count() == 0
+    with pytest.raises(Exception, match="DamagedArchive"):
+        warc.fetch_records(frame(spark, [(11,)], "page_id long"), out).count()
+
+
 def test_an_empty_table_gives_no_records(spark, out):
     assert warc.write_archives(frame(spark, [], PAGES), out).count() == 0
     assert warc.read_archives(spark, out).count() == 0
