@@ -28,10 +28,20 @@ def counters(marks: Mapping[str, Any]) -> dict[str, int]:
 
 def last_id(db: Database, table: Table) -> int:
     """The highest id that is stored or was ever issued; 0 if there is none."""
-    (stored,) = db[table.name].selectExpr(f"max({table.id_column})").first()
+    (stored,) = uncounted_ids(db, table).selectExpr(f"max({table.id_column})").first()
     return max({stored, db.marks.get(counter_name(table, table.id_column))} - {None}, default=0)
 
 
+def uncounted_ids(db: Database, table: Table) -> DataFrame:
+    """The stored ids above the table's counter, which files delivered since may have brought.
+
+    Parquet's statistics answer this without reading a row, except in such files.
+    """
+    ids = db[table.name].select(table.id_column)
+    issued = db.marks.get(counter_name(table, table.id_column))
+    return ids if issued is None else ids.where(f"{table.id_column} > {issued}")
+
+
 def issue_ids(db: Database, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Give new rows the table's next ids."""
     return number_rows(rows, order_by, table.id_column, last_id(db, table) + 1)

@@ -8,7 +8,8 @@ import pytest
 
 from sitebook import Database
 from sitebook.catalog import expected_sql
-from sitebook.model import TABLES
+from sitebook.model import MATERIAL, TABLES
+from sitebook.operators import counters
 from sitebook.plans.changes.deletions import delete_employees, delete_orders, settle_deletions
 from sitebook.plans.changes.derived import refresh_material_costs
 from sitebook.plans.changes.inserts import append_material, onboard_employees
@@ -25,6 +26,7 @@ from sitebook.plans.payroll.cycle import (
 from sitebook.plans.quality.checks import check_foreign_keys
 from tests.comparison import assert_matches_sql, in_order, rows_of
 from tests.faults import stopped_at
+from tests.plans import plan_of
 from tests.tables import FEED_START, deliver, edit, ids, write_rows, write_tables
 
 MARCH = date(2024, 3, 1)
@@ -54,6 +56,22 @@ def test_a_change_is_applied_exactly_once(spark, hostile_dir, out, job, table):
     assert rows_of(before) != rows_of(once) == rows_of(twice)
 
 
+def test_only_ids_above_the_counter_are_read_and_none_is_missed(spark, tmp_path, out):
+    raw = write_tables(
+        tmp_path / "raw",
+        buyer=ids("employee_id", 1),
+        job_order=ids("order_id", 1),
+        material=ids("material_id", 3, 7),
+        record_change=[edit(1, "insert", "material", order_id=1, employee_id=1)],
+    )
+    append_material(spark, raw, out)
+    db = Database(spark, out)
+    assert "GreaterThan(material_id,8)" in plan_of(counters.uncounted_ids(db, MATERIAL))
+    assert counters.last_id(db, MATERIAL) == 8
+    deliver(raw, "material", ids("material_id", 20))
+    assert counters.last_id(db, MATERIAL) == 20
+
+
 def test_later_edits_continue_and_never_reuse_an_id(spark, tmp_path, out):
     raw = write_tables(
         tmp_path / "raw",
