@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.sql import exprs, total
 from sitebook.model import AMOUNT
-from sitebook.operators.joins import lookup
 from sitebook.plans.reports.standard import people
 from sitebook.sources.database import Database
 
@@ -16,7 +15,8 @@ def payslip_report(spark: SparkSession, data_dir: str, employee_id: int | None =
     slips, workers = db.records("payslip"), people(db)
     if employee_id is not None:
         slips, workers = (t.where(F.col("employee_id") == employee_id) for t in (slips, workers))
-    return lookup(slips, workers, "employee_id", "inner").selectExpr(
+    # A worker has one slip per date, so no key is hot.
+    return slips.join(workers, "employee_id").selectExpr(
         *workers.columns,
         *slips.drop("employee_id").columns,
         "try_divide(double(wage), hours) AS hourly_rate",
