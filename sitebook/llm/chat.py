@@ -1,8 +1,9 @@
 """Turning reply trees into training conversations, with DataFrame functions alone.
 
 Self-joins double the reach of every message's link to its ancestors, so a depth of d takes about
-log2(d) of them. Branches are ranked by ids and scores alone. Only a chosen branch is ever
-gathered in one place, as the row that it becomes; a whole tree never is.
+log2(d) of them, and a message drops out once it has reached its root. Branches are found and
+ranked by ids and scores alone. The texts then take one shuffle, to where their conversation is
+formatted. Only a chosen branch is ever gathered, as the row that it becomes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,12 @@ from sitebook.llm.tables import store, store_counted
 from sitebook.llm.templates import Template
 from sitebook.operators.dedupe import least_rows
 from sitebook.operators.joins import lookup
-from sitebook.operators.ordering import number_rows
-
-_MESSAGE = ["conv_id", "message_id"]
 
+# A tree of more rows than this does not go to one task. Its texts take a second shuffle instead.
+SMALL_TREE = 1024
 
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Messages for `format_branches` from a flat log, each row replying to the one before it.
-
-    The log has `conv_id`, `turn`, `role` and `text`. Every row is a turn, repeated ones too. Null
-    turns come last, and equal turns go by role and then text.
-    """
-    rows = turns.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text")
-    order = ["conv_id", "turn IS NULL", "turn", "role IS NULL", "role", "text"]
-    return number_rows(rows, order, "message_id").selectExpr(
-        *_MESSAGE, "message_id - 1 AS parent_id", "role", "text", "0D AS score"
-    )
+_MESSAGE = ["conv_id", "message_id"]
+_LAST_TURN = 2**63 - 1
 
 
 def format_branches(
@@ -43,93 +34,152 @@ def format_branches(
 
     A message whose parent is null or not in its conversation is a root. Messages without both
     ids, and those in or below a cycle, are on no branch. Of rows with equal ids the least stands.
-    A null role or text is empty, and a null or NaN score is 0. Nothing is truncated. Other columns
-    are ignored.
+    A null role or text is empty, and a null or NaN score is 0. Nothing is truncated. An empty
+    table has no branches. Other columns are ignored.
     """
-    cleaned = messages.where(all_present(*_MESSAGE)).selectExpr(
+    rows = messages.where(all_present(*_MESSAGE)).selectExpr(
         *_MESSAGE,
         "parent_id",
+        "coalesce(nanvl(DOUBLE(score), NULL), 0) AS score",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-        "coalesce(nanvl(DOUBLE(score), NULL), 0) AS score",
     )
-    links = ["parent_id", "score"]
-    nodes = store(least_rows(cleaned, _MESSAGE, links))
-    *jumps, climbed = _climb(nodes)
-    path = _walk_back(_best_leaves(nodes, climbed, keep), jumps)
-    texts = least_rows(cleaned, _MESSAGE, [*links, "role", "text"]).drop(*links)
-    # Only without a limit can one message lie on so many branches that its key must be split.
-    turns = lookup(path, texts, _MESSAGE, "inner") if keep is None else path.join(texts, _MESSAGE)
-    return _render(turns, template)
+    nodes = store(least_rows(rows, _MESSAGE, ["parent_id", "score"]))
+    parents = nodes.selectExpr(*_MESSAGE, "message_id AS above")
+    links = lookup(nodes, parents, {"conv_id": "conv_id", "parent_id": "message_id"})
+    path = _choose_branches(links, keep)
+
+    def in_one_task(trees: DataFrame, paths: DataFrame) -> DataFrame:
+        turns = _beside_texts(paths, trees, "parent_id NULLS LAST, score")
+        return _render(turns.where("copy = 1"), template)
+
+    sizes = rows.groupBy("conv_id").count()
+    large, n_large = store_counted(sizes.where(f"count > {SMALL_TREE}").select("conv_id"))
+    if n_large == 0:
+        return in_one_task(rows, path)
+    small = in_one_task(*(lookup(side, large, "conv_id", "left_anti") for side in (rows, path)))
+    rows, path = (lookup(side, large, "conv_id", "left_semi") for side in (rows, path))
+    texts = least_rows(rows, _MESSAGE, ["parent_id", "score", "role", "text"])
+    turns = lookup(path, texts.selectExpr(*_MESSAGE, "role", "text", "1 AS copy"), _MESSAGE)
+    return small.union(_render(turns.repartition("conv_id", "rank"), template))
+
+
+def format_log(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """As `format_branches`, for a flat log in which each turn replies to the one before it.
+
+    The log has `conv_id`, an integer `turn`, `role` and `text`. Every row with a `conv_id` is a
+    turn, repeated ones too. Null turns come last, and equal turns go by role and then text. A null
+    role or text is empty. Nothing is truncated, and other columns are ignored.
+    """
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id",
+        f"coalesce(turn, {_LAST_TURN}L) AS message_id",
+        "turn IS NULL AS no_turn",
+        "role IS NULL AS no_role",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+    )
+    above = "lag(message_id) OVER (PARTITION BY conv_id ORDER BY message_id) AS above"
+    links = rows.select(*_MESSAGE).distinct().selectExpr("*", above, "0D AS score")
+    path = _choose_branches(links, keep=1)
+    return _render(_beside_texts(path, rows, "no_turn, no_role"), template)
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """Table k has each message's ancestor 2^k steps `above`, or null beyond its root.
+def _choose_branches(links: DataFrame, keep: int | None) -> DataFrame:
+    """The messages on the best branches, each with its `position` and the branch's description.
 
-    It also has the `steps` and `total` score up to there. In the last table only cycles go on.
+    `links` has one row per message, with its `score` and the id `above` it, null for a root.
     """
-    reach = nodes.selectExpr(*_MESSAGE, "parent_id AS above", "1L AS steps", "score AS total")
-    tables, climbing = [reach], None
-    while True:
-        further = reach.selectExpr(*_MESSAGE, "struct(above, steps, total) AS up")
-        doubled = lookup(
-            reach.where("above IS NOT NULL"), further, {"conv_id": "conv_id", "above": "message_id"}
-        ).selectExpr(
-            *_MESSAGE,
-            "up.above",
-            "steps + coalesce(up.steps, 0) AS steps",
-            "total + coalesce(up.total, 0) AS total",
-        )
-        arrived = reach.where("above IS NULL")
-        reach, left = store_counted(doubled.union(arrived), "above IS NOT NULL")
-        tables.append(reach)
-        if left in (0, climbing):
-            return tables
-        climbing = left
-
-
-def _best_leaves(nodes: DataFrame, climbed: DataFrame, keep: int | None) -> DataFrame:
-    parents = nodes.selectExpr("conv_id", "parent_id AS message_id").distinct()
+    rooted, jumps = _climb(links)
+    leaves = rooted
+    if jumps:
+        parents = jumps[0].selectExpr("conv_id", "above AS message_id").distinct()
+        leaves = rooted.join(parents, _MESSAGE, "left_anti")
     by_merit = "PARTITION BY conv_id ORDER BY total / steps DESC, steps DESC, message_id"
-    ranked = (
-        climbed.where("above IS NULL")
-        .join(parents, _MESSAGE, "left_anti")
-        .selectExpr("*", f"row_number() OVER ({by_merit}) AS rank")
-    )
-    # With a limit on the rank, each task passes only its own best leaves on to the shuffle.
-    chosen = ranked if keep is None else ranked.where(f"rank <= {keep}")
-    return chosen.selectExpr(
+    ranked = leaves.selectExpr(
         *_MESSAGE,
-        "struct(rank, message_id AS leaf_id, total / steps AS score) AS branch",
         "steps - 1 AS position",
+        f"row_number() OVER ({by_merit}) AS rank",
+        "message_id AS leaf_id",
+        "total / steps AS score",
     )
+    # With a limit on the rank, each task passes only its own best leaves on to the shuffle.
+    chosen = ranked if keep is None else ranked.where(f"rank <= {keep}")
+    return _walk_back(store(chosen), jumps)
+
+
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The messages that have a root, with the `steps` and `total` score of the path from it.
+
+    With them come the jumps: table k has the ancestor 2^k steps `above` each message that has one.
+    """
+    first = links.selectExpr(*_MESSAGE, "above", "1L AS steps", "score AS total")
+    reach, left = store_counted(first, "above IS NOT NULL")
+    rooted, jumps, left_before = reach.where("above IS NULL"), [], None
+    # If a pass brings no message to its root, only cycles go on.
+    while left not in (0, left_before):
+        climbing = reach.where("above IS NOT NULL")
+        jumps.append(climbing.select(*_MESSAGE, "above"))
+        further = climbing.union(rooted).selectExpr(*_MESSAGE, "struct(above, steps, total) AS up")
+        joined = lookup(climbing, further, {"conv_id": "conv_id", "above": "message_id"}, "inner")
+        doubled = joined.selectExpr(
+            *_MESSAGE, "up.above", "steps + up.steps AS steps", "total + up.total AS total"
+        )
+        left_before = left
+        reach, left = store_counted(doubled, "above IS NOT NULL")
+        rooted = rooted.union(reach.where("above IS NULL"))
+    return rooted, jumps
 
 
 def _walk_back(path: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Add the ancestors of the leaves in `path`: each distance is one sum of powers of two."""
     for level, jump in reversed(list(enumerate(jumps))):
-        both = f"stack(2, message_id, position, above, position - {1 << level})"
-        path = (
-            lookup(path, jump.select(*_MESSAGE, "above"), _MESSAGE, "inner")
-            .selectExpr("conv_id", "branch", f"{both} AS (message_id, position)")
-            .where("position >= 0")
+        deep_enough = path.where(f"position >= {1 << level}")
+        ancestors = lookup(deep_enough, jump, _MESSAGE, "inner").selectExpr(
+            "* EXCEPT (message_id, position, above)",
+            "above AS message_id",
+            f"position - {1 << level} AS position",
         )
+        path = path.unionByName(store(ancestors))
     return path
 
 
+def _beside_texts(path: DataFrame, rows: DataFrame, precedence: str) -> DataFrame:
+    """Each row once for every branch that its message is on, partitioned by conversation.
+
+    `copy` numbers the rows of one message by `precedence`, role and text. A join would partition
+    the texts by message, and they would have to move again to meet their conversation.
+    """
+    places = path.selectExpr(*_MESSAGE, "struct(position, rank, leaf_id, score) AS place")
+    message = f"PARTITION BY conv_id, message_id ORDER BY text IS NULL, {precedence}, role, text"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        rows.unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({message}) AS copy",
+            f"collect_list(place) OVER ({message} {whole}) AS places",
+        )
+        .where("text IS NOT NULL")
+        .selectExpr("conv_id", "role", "text", "copy", "inline(places)")
+    )
+
+
 def _render(turns: DataFrame, template: Template) -> DataFrame:
+    """One row per branch. The turns of each are in one partition already."""
     turn = f"concat({template.header('role')}, said, {literal(template.end)})"
-    so_far = "sum(length(turn)) OVER (PARTITION BY conv_id, rank ORDER BY position)"
-    loss = f"IF(role = 'assistant', {span('said_end - length(said)', 'said_end')}, NULL)"
+    in_order = "PARTITION BY conv_id, rank ORDER BY position, copy ROWS UNBOUNDED PRECEDING"
+    said_end = f"sum(length(turn)) OVER ({in_order}) - {len(template.end)}"
+    loss = f"IF(role = 'assistant', {span('said_end - n_said', 'said_end')}, NULL)"
     return (
-        turns.selectExpr("*", "branch.*", f"{template.escape('text')} AS said")
-        .repartition("conv_id", "rank")
-        .selectExpr("*", f"{turn} AS turn")
-        .selectExpr("*", f"{so_far} - {len(template.end)} AS said_end")
+        turns.selectExpr("*", f"{template.escape('text')} AS said")
+        .selectExpr("*", f"{turn} AS turn", "length(said) AS n_said")
+        .selectExpr("*", f"{said_end} AS said_end")
         .groupBy("conv_id", "rank", "leaf_id", "score")
         .agg(
             *exprs(
-                "concat_ws('', sort_array(collect_list(struct(position, turn))).turn) AS formatted",
+                "concat_ws('', sort_array(collect_list(struct(said_end, turn))).turn) AS formatted",
                 f"sort_array(collect_list({loss})) AS loss_mask",
             )
         )

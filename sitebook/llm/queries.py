@@ -6,7 +6,7 @@ Digests stand for texts, ids and spans, so that two runs can be compared without
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.llm import bpe, credentials, maxscore, packing, warc
-from sitebook.llm.chat import as_reply_trees, format_branches
+from sitebook.llm.chat import format_log
 from sitebook.llm.jaccard import JaccardJoin
 from sitebook.llm.quality import judge_quality
 from sitebook.llm.repeats import remove_repeats
@@ -30,7 +30,7 @@ URL_RULES = (
 
 def conversation_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format a log of turns, then read each conversation's turns and loss mask back from it."""
-    formatted = format_branches(as_reply_trees(turns), template=template)
+    formatted = format_log(turns, template)
     spelled = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
     return formatted.selectExpr(
         "conv_id",

@@ -1,13 +1,14 @@
 """Reply trees against a walk from each leaf, and templates by round trip. All turns are made up."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 from itertools import product
 
 import pytest
 
-from sitebook.llm import chat, queries
+from sitebook.llm import chat, queries, tables
 from sitebook.llm.templates import Template
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, sample_rows, with_clashes
@@ -17,6 +18,19 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of the steps that are stored while a test runs."""
+    plans, store = [], tables.store_measured
+
+    def noting(rows, **measures):
+        plans.append(plan_of(rows))
+        return store(rows, **measures)
+
+    monkeypatch.setattr(tables, "store_measured", noting)
+    return plans
+
+
 def digests(turns: list[tuple]) -> list[tuple]:
     conversations = defaultdict(list)
     for conv_id, _, role, text in in_order((*row[:3], row[3] or "") for row in turns):
@@ -52,7 +66,7 @@ def test_the_sample_and_odd_rows_come_back(spark, sample_dir):
     turns += [(-1, n, ("user", "assistant")[n % 2], f"\ufeff😀 </s>{n}") for n in range(33)]
     turns += [(-2, 5, "assistant", None), (-2, None, "user", "last"), (-2, 9, None, "")]
     turns += [(-3, 0, "assistant", "same")] * 2 + [(-3, 0, "<s>[SAYS]", "é" * 300_000)]
-    turns += [(None, 0, "user", "nowhere")]
+    turns += [(None, 0, "user", "nowhere"), (-4, None, "a", "2nd"), (-4, 2**63 - 1, "b", "1st")]
     given = with_clashes(frame(spark, turns, TURNS), "message_id", "score", "formatted")
     result = queries.conversation_digests(given)
     assert [row[:5] for row in rows_of(result)] == digests(turns)
@@ -60,7 +74,8 @@ def test_the_sample_and_odd_rows_come_back(spark, sample_dir):
 
 
 @pytest.mark.parametrize("keep", [2, None])
-def test_branches_are_ranked_as_by_walking_them(spark, keep):
+def test_branches_are_ranked_as_by_walking_them(spark, keep, monkeypatch, stored_plans):
+    monkeypatch.setattr(chat, "SMALL_TREE", 20)
     chance, messages = random.Random(keep or 0), []
     for conv_id in range(12):
         ids = chance.sample(range(99), 1 + 4 * conv_id)
@@ -71,10 +86,28 @@ def test_branches_are_ranked_as_by_walking_them(spark, keep):
     branches = chat.format_branches(frame(spark, messages, MESSAGES), keep)
     expected = [row for row in ranked_branches(messages) if keep is None or row[1] <= keep]
     assert rows_of(branches.drop("loss_mask")) == expected
-    assert keep is None or "WindowGroupLimit" in plan_of(branches)
+    assert keep is None or any("WindowGroupLimit" in plan for plan in stored_plans)
+
+
+def test_the_texts_of_a_log_are_shuffled_once_and_never_stored(spark, as_if_large, stored_plans):
+    turns = [(n % 3, n, "user", f"m{n}") for n in range(12)]
+    formatted = chat.format_log(frame(spark, turns, TURNS))
+    assert plan_of(formatted).count("Exchange") == 1
+    assert stored_plans and not any(re.search(r"\btext#", plan) for plan in stored_plans)
+
+
+def test_the_branches_of_a_large_tree_are_formatted_by_several_tasks(spark, as_if_large):
+    replies = [(1, n, 0, "assistant", f"m{n}", n) for n in range(1, chat.SMALL_TREE + 1)]
+    messages = frame(spark, [(1, 0, None, "user", "m0", 0), *replies], MESSAGES)
+    branches = chat.format_branches(messages, keep=None)
+    found = rows_of(branches.selectExpr("leaf_id", "spark_partition_id()"))
+    assert [leaf for leaf, _ in found] == [row[1] for row in replies]
+    assert len({task for _, task in found}) > 1
 
 
-def test_cycles_repeats_and_missing_values(spark):
+@pytest.mark.parametrize("small_tree", [1, chat.SMALL_TREE])
+def test_cycles_repeats_and_missing_values(spark, small_tree, monkeypatch):
+    monkeypatch.setattr(chat, "SMALL_TREE", small_tree)
     messages = [(1, 1, 2, "user", "a", 9), (1, 2, 1, "user", "b", 9), (1, 3, 2, "user", "c", 9)]
     messages += [(1, 4, 4, "user", "d", 9), (1, None, 5, "user", "e", 9)]
     messages += [(1, 5, None, None, None, float("nan")), (1, 6, 5, "assistant", "yes", None)]
