@@ -1,25 +1,33 @@
 """Packing documents into training sequences of a fixed capacity, with little padding.
 
-Bounded groups of pieces are packed by best fit, largest first. Nearly full bins are final. The
-others become the items of the next level, in fewer groups, and so on up a tree.
+Each partition packs its own pieces by best fit, largest first. Nearly full bins are final, and
+their tokens are never shuffled. The others become the items of the next level, in fewer groups,
+and so on up a tree.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitebook.functions.sql import exprs
 from sitebook.llm.bpe import ID_TYPE
 from sitebook.llm.expressions import let
 from sitebook.llm.tables import store, store_measured
-from sitebook.llm.workers import Chunks, map_groups
-from sitebook.operators.joins import lookup, no_rows
-
-_PLACES = "item long, bin long, offset long"
+from sitebook.llm.workers import Chunks, map_groups, map_partitions
+from sitebook.operators.joins import lookup
+
+# A bin is named after its first item, and `fill` is the total size of its items.
+_PLACE = "bin long, offset long, fill long"
+# A partition packs the pieces that it holds once they take this much memory.
+_HELD_BYTES = 32 << 20
+# With fewer pieces than this for each possible length, best fit has too little to choose from.
+_PIECES_PER_LENGTH = 2
 # The share of a bin that may stay empty for it to be final. It grows from level to level, so that
 # bins which fit with nothing do not travel for ever: from a half on, a group leaves one at most.
 _FIRST_SLACK, _SLACK_GROWTH = 1 / 512, 4
@@ -59,31 +67,26 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 1 << 17) -> DataFra
     if capacity < 1 or group_size < 2:
         raise ValueError("the capacity must be at least 1 and the group size at least 2")
     size = "CAST(coalesce(length, 0) AS BIGINT)"
+    items = pieces.drop("sequence_id", "offset").selectExpr(
+        "struct(*) AS row", "monotonically_increasing_id() AS item", f"{size} AS size"
+    )
+    schema = StructType([*items.schema, *StructType.fromDDL(_PLACE)])
+    underfull = _underfull(capacity, _FIRST_SLACK)
     rows, seen = store_measured(
-        pieces.drop("sequence_id", "offset").selectExpr(
-            "struct(*) AS row", "monotonically_increasing_id() AS item", f"{size} AS size"
-        ),
-        open=f"count_if(size < {capacity})",
+        map_partitions(items, partial(_pack_partition, capacity, group_size), schema),
+        open=f"count_if(item = bin AND {underfull})",
         misfits=f"count_if(size NOT BETWEEN 0 AND {capacity})",
     )
     if seen["misfits"]:
         raise ValueError(f"{seen['misfits']} lengths are not between 0 and {capacity}")
-    short = rows.where(f"size < {capacity}")
-    levels = _pack_levels(short.select("item", "size"), seen["open"], capacity, group_size)
-    places = levels.pop() if levels else no_rows(rows.sparkSession, _PLACES)
-    for level in reversed(levels):
-        outer = places.selectExpr("item AS inner", "bin AS outer_bin", "offset AS shift")
-        places = store(
-            lookup(level, outer, {"bin": "inner"}).selectExpr(
-                "item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
-            )
-        )
-    # A full piece is a sequence by itself, and is never shuffled.
-    full = rows.where(f"size = {capacity}")
-    placed = short.join(places, "item", "left").unionByName(full, allowMissingColumns=True)
-    return placed.selectExpr(
-        "row.*", "coalesce(bin, item) AS sequence_id", "coalesce(offset, 0) AS offset"
-    )
+    residue = rows.where(underfull)
+    if levels := _pack_levels(residue, seen["open"], capacity, group_size):
+        places = levels.pop()
+        for level in reversed(levels):
+            places = store(_nested(level, places))
+        residue = _nested(residue, places)
+    placed = rows.where(f"NOT {underfull}").unionByName(residue)
+    return placed.selectExpr("row.*", "bin AS sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -96,32 +99,81 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_levels(items: DataFrame, count: int, capacity: int, group_size: int) -> list[DataFrame]:
-    """For each level, where its items go. A bin is named after its first item."""
+def _underfull(capacity: int, slack: float) -> str:
+    return f"fill <= {int(max(capacity * (1 - slack), capacity / 2))}"
+
+
+def _pack_levels(residue: DataFrame, count: int, capacity: int, group_size: int) -> list[DataFrame]:
+    """For each level above the `count` underfull bins of `residue`, where its items go."""
     levels, slack = [], _FIRST_SLACK
     while count > 1:
         groups = -(-count // group_size)
-        dealt = items.selectExpr("*", f"pmod(xxhash64(item, {len(levels)}), {groups}) AS part")
-        underfull = f"fill <= {max(capacity * (1 - slack), capacity / 2)}"
+        dealt = residue.where("item = bin").selectExpr(
+            "item", "fill AS size", f"pmod(xxhash64(item, {len(levels)}), {groups}) AS part"
+        )
+        underfull = _underfull(capacity, slack)
         level, seen = store_measured(
-            map_groups(dealt, ["part"], partial(_pack_group, capacity), f"{_PLACES}, fill long"),
-            open=f"count_if({underfull})",
+            map_groups(dealt, ["part"], partial(_pack_group, capacity), f"item long, {_PLACE}"),
+            open=f"count_if(item = bin AND {underfull})",
         )
-        levels.append(level.drop("fill"))
+        levels.append(level)
         if groups == 1:
             break
-        items = level.where(underfull).selectExpr("item", "fill AS size")
-        count, slack = seen["open"], slack * _SLACK_GROWTH
+        residue, count, slack = level.where(underfull), seen["open"], slack * _SLACK_GROWTH
     return levels
 
 
+def _nested(level: DataFrame, places: DataFrame) -> DataFrame:
+    """Move the items of a level along with their bins, for the bins that have `places` above."""
+    outer = places.selectExpr("item AS inner", "bin AS outer_bin", "offset AS shift")
+    return lookup(level, outer, {"bin": "inner"}).selectExpr(
+        *level.drop("bin", "offset").columns,
+        "coalesce(outer_bin, bin) AS bin",
+        "offset + coalesce(shift, 0) AS offset",
+    )
+
+
+def _pack_partition(capacity: int, group_size: int, batches: Iterator[pa.RecordBatch]) -> Chunks:
+    """Every row with its place. Only short pieces are held back, a bounded stretch at a time."""
+    held, count, memory = [], 0, 0
+    for batch in batches:
+        sizes = batch["size"].to_numpy()
+        short = (sizes >= 0) & (sizes < capacity)
+        yield _each_alone(batch.filter(~short))
+        for part in pa.table(batch.filter(short)).to_batches(group_size):
+            held.append(part)
+            count, memory = count + len(part), memory + part.nbytes
+            if count >= group_size or memory >= _HELD_BYTES:
+                yield from _pack_held(capacity, held)
+                held, count, memory = [], 0, 0
+    yield from _pack_held(capacity, held)
+
+
+def _pack_held(capacity: int, held: list[pa.RecordBatch]) -> Chunks:
+    if sum(map(len, held)) < _PIECES_PER_LENGTH * capacity:
+        return map(_each_alone, held)
+    places = _places(capacity, pa.Table.from_batches(held))
+    parts = np.hsplit(places, np.cumsum([len(batch) for batch in held]))
+    return ((*batch.columns, *part) for batch, part in zip(held, parts))
+
+
+def _each_alone(batch: pa.RecordBatch) -> list:
+    return [*batch.columns, batch["item"], np.zeros(len(batch), np.int64), batch["size"]]
+
+
 def _pack_group(capacity: int, group: pa.Table) -> Chunks:
-    """Each item's bin and offset. The first item of a bin also has the bin's `fill`."""
-    group = group.sort_by([("size", "descending"), ("item", "ascending")])
+    yield group["item"].to_numpy(), *_places(capacity, group)
+
+
+def _places(capacity: int, group: pa.Table) -> np.ndarray:
+    """Three rows: the bin, offset and fill of each item, in the order of the group."""
     items, sizes = group["item"].to_numpy(), group["size"].to_numpy()
-    bins, offsets = map(np.array, _best_fit(sizes.tolist(), capacity))
-    fills = np.bincount(bins, sizes, len(items)).astype(np.int64)
-    yield items, items[bins], offsets, pa.array(fills, mask=bins != np.arange(len(items)))
+    order = np.lexsort([items, -sizes])
+    bins, offsets = map(np.array, _best_fit(sizes[order].tolist(), capacity))
+    fills = np.bincount(bins, sizes[order]).astype(np.int64)
+    places = np.empty((3, len(items)), np.int64)
+    places[:, order] = items[order][bins], offsets, fills[bins]
+    return places
 
 
 def _best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from sitebook.llm import packing, queries
+from sitebook.session import temporary_settings
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, sample_rows, with_clashes
 from tests.llm.test_bpe import expected_ids
@@ -62,6 +63,19 @@ def test_a_tree_of_groups_packs_nearly_as_well_as_one(spark):
     assert count_valid_sequences(placed, 100) <= 1.01 * plain_best_fit(lengths, 100)
 
 
+@pytest.mark.parametrize("group_size", [950, 10_000])
+def test_partitions_finish_most_sequences_alone(spark, as_if_large, monkeypatch, group_size):
+    joined, nested = [], packing._nested
+    monkeypatch.setattr(packing, "_nested", lambda a, b: joined.append(a) or nested(a, b))
+    pieces = spark.range(0, 6000, 1, 3).selectExpr("id", "pmod(hash(id), 100) + 1 AS length")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "120"}):
+        placed = packing.pack(pieces, 100, group_size)
+    given = rows_of(pieces)
+    assert rows_of(placed.select("id", "length")) == given
+    assert count_valid_sequences(placed, 100) <= 1.01 * plain_best_fit([n for _, n in given], 100)
+    assert joined[-1].count() < len(given) / 4
+
+
 def test_underfull_bins_of_different_groups_are_merged(spark):
     pieces = frame(spark, [(n, 1) for n in range(60)], LENGTHS)
     assert count_valid_sequences(packing.pack(pieces, 100, group_size=4), 100) == 1
