@@ -61,4 +61,6 @@ class Template:
     def _opener(self) -> str:
         """Captures the first character of a control string, however often it was escaped."""
         ways = (rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
-        return f"({'|'.join(ways)})"
+        # One test of the first character passes over plain text faster than trying each way.
+        firsts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        return f"(?=[{firsts}])({'|'.join(ways)})"
