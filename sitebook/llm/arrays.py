@@ -11,6 +11,8 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+SPELLED_AT_ONCE = 1 << 18
+
 
 class Ragged(NamedTuple):
     """Row i is `values[offsets[i]:offsets[i + 1]]`."""
@@ -51,6 +53,20 @@ class Ragged(NamedTuple):
         lengths = self.lengths[chosen]
         return Ragged.of_lengths(self.values[ranges(self.starts[chosen], lengths)], lengths)
 
+    def where(self, kept: np.ndarray) -> "Ragged":
+        """The same rows with only the marked values."""
+        dropped_before = np.flatnonzero(~kept).searchsorted(self.offsets)
+        return Ragged(self.values[kept], self.offsets - dropped_before)
+
+    def spelled(self, table: "Ragged") -> "Ragged":
+        """The same rows with each value replaced by the values of that row of `table`."""
+        parts, offsets = [table.values[:0]], np.zeros_like(self.offsets)
+        for start in range(0, len(self.values), SPELLED_AT_ONCE):
+            part = table.rows(self.values[start : start + SPELLED_AT_ONCE])
+            offsets += part.offsets[np.clip(self.offsets - start, 0, len(part.starts))]
+            parts.append(part.values)
+        return Ragged(np.concatenate(parts), offsets)
+
     def followed_by(self, other: "Ragged") -> "Ragged":
         offsets = np.concatenate([self.starts, other.offsets + len(self.values)])
         return Ragged(np.concatenate([self.values, other.values]), offsets)

@@ -1,4 +1,4 @@
-r"""Cutting texts into the words within which byte-level BPE merges, for a whole batch at once.
+r"""Cutting texts into the words within which byte-level BPE merges, and encoding those.
 
 The cuts are those of the usual pattern, found from the classes of neighbouring characters:
 
@@ -6,18 +6,95 @@ The cuts are those of the usual pattern, found from the classes of neighbouring
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cache
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sitebook.llm.arrays import Ragged, ranges
 
+# A worker remembers the tokens of words that it has met, and starts afresh beyond these sizes.
+REMEMBERED_WORDS = 400_000
+_REMEMBERED_TOKENS = 4_000_000
+
+# Texts are worked through in windows of this many bytes. Only a longer word widens one.
+WINDOW_BYTES = 3 << 20
+# The pattern ends a word by the next two characters at most.
+_LOOK_AHEAD = 8
+
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
+class WordEncoder:
+    """Encodes texts word by word, and asks `tokens_of` only about words that it has not met.
+
+    The words in `whole` are one token each. The `special` ones among them are cut out of any word.
+    """
+
+    def __init__(
+        self,
+        tokens_of: Callable[[Ragged], Ragged],
+        whole: Mapping[bytes, int],
+        special: Collection[bytes] = (),
+    ):
+        self._tokens_of, self._whole, self._special = tokens_of, whole, special
+        self._forget()
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The 32-bit tokens of each UTF-8 text."""
+        parts, offsets, start = [self._known.values[:0]], np.zeros_like(texts.offsets), 0
+        for words in _windows(texts, self._special):
+            coded = words.to_binary().dictionary_encode()
+            tokens = self._look_up(coded.dictionary).rows(coded.indices.to_numpy())
+            edges = np.clip(texts.offsets - start, 0, len(words.values))
+            offsets += tokens.offsets[words.offsets.searchsorted(edges)]
+            parts.append(tokens.values)
+            start += len(words.values)
+        return Ragged(np.concatenate(parts), offsets)
+
+    def _look_up(self, words: pa.Array) -> Ragged:
+        """The tokens of distinct words."""
+        remembered = len(self._places) - len(self._whole)
+        if remembered > REMEMBERED_WORDS or len(self._known.values) > _REMEMBERED_TOKENS:
+            self._forget()
+        keys = words.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._places) + np.arange(len(new))
+        tokens, offsets = self._tokens_of(Ragged.of_binary(words).rows(new))
+        self._known = self._known.followed_by(Ragged(tokens.astype(np.int32), offsets))
+        self._places.update(zip(keys[new], places[new].tolist()))
+        return self._known.rows(places)
+
+    def _forget(self) -> None:
+        self._places = {word: place for place, word in enumerate(self._whole)}
+        ids = np.array(list(self._whole.values()), np.int32)
+        self._known = Ragged(ids, np.arange(len(ids) + 1))
+
+
+def _windows(texts: Ragged, special: Collection[bytes]) -> Iterator[Ragged]:
+    """The words of `split_words`, a window at a time. Those near its end wait for the next one."""
+    data, start, size = texts.values, 0, WINDOW_BYTES
+    unsure = _LOOK_AHEAD + max(map(len, special), default=0)
+    while start < len(data):
+        end = min(start + size, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        window = Ragged(data[start:end], np.clip(texts.offsets - start, 0, end - start))
+        cuts = split_words(window, special).offsets
+        if end < len(data):
+            cuts = cuts[cuts <= end - start - unsure]
+        if len(cuts) < 2:
+            size *= 2
+        else:
+            yield Ragged(window.values[: cuts[-1]], cuts)
+            start, size = start + cuts[-1], WINDOW_BYTES
+
+
 def split_words(texts: Ragged, special: Collection[bytes]) -> Ragged:
     """All words of the UTF-8 texts, in order. A `special` string is always a word of its own."""
     data = texts.values

@@ -1,4 +1,8 @@
-"""Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
+"""Running NumPy code inside Spark tasks, on Arrow batches of bounded size.
+
+Spark takes that size from the session when a frame is computed, long after it was built. So the
+first use of this module sets it for the rest of the session, unless the session has its own.
+"""
 
 import io
 import zipfile
@@ -36,6 +40,25 @@ def map_batches(
     return map_partitions(rows, each, schema)
 
 
+def replace_column(
+    rows: DataFrame, source: str, schema: str, function: Callable[[pa.Array], Sequence[Any]]
+) -> DataFrame:
+    """Replace a column by those of `schema`, which `function` makes from each batch of it.
+
+    Other columns pass through, unless they are named like a new one.
+    """
+    added = StructType.fromDDL(schema)
+    others = rows.drop(source, *added.names)
+    ordered = rows.select(*(f"`{name.replace('`', '``')}`" for name in others.columns), source)
+
+    def convert(batch: pa.RecordBatch) -> Chunks:
+        *passed, column = batch.columns
+        yield *passed, *function(column)
+
+    numbered = ordered.toDF(*(f"_{place}" for place in range(len(ordered.columns))))
+    return map_batches(numbered, convert, StructType([*others.schema, *added]))
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Chunks],
