@@ -5,12 +5,16 @@ Digests stand for texts, ids and spans, so that two runs can be compared without
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebook.functions.sql import exprs
 from sitebook.llm import bpe, credentials, maxscore, packing, warc
 from sitebook.llm.chat import format_log
 from sitebook.llm.jaccard import JaccardJoin
+from sitebook.llm.periodic import collapse_runs
 from sitebook.llm.quality import judge_quality
+from sitebook.llm.ranked_bpe import decode_ranked, encode_ranked
+from sitebook.llm.repair import Repair
 from sitebook.llm.repeats import remove_repeats
-from sitebook.llm.tables import read_table
+from sitebook.llm.tables import read_table, store
 from sitebook.llm.templates import Template
 from sitebook.llm.urls import judge_urls
 from sitebook.sources.scratch import fresh_path
@@ -141,3 +145,60 @@ def document_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataF
     encoded = bpe.encode_texts(docs.select("doc_id", "text"), tokenizer_file)
     pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
+
+
+def ranked_round_trip(
+    spark: SparkSession, data_dir: str, ranks_file: str | None = None
+) -> DataFrame:
+    """Encode every document by a file of ranked tokens and decode it again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Casting the array as a whole spares a long text one string object for each id.
+    in_decimal = "btrim(replace(STRING(ids), ','), '[]')"
+    encoded = encode_ranked(docs, ranks_file).selectExpr(
+        "*", "BIGINT(size(ids)) AS n_tokens", f"sha2({in_decimal}, 256) AS ids_sha256"
+    )
+    return decode_ranked(encoded, ranks_file).selectExpr(
+        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and what is left without them."""
+    lines = "transform(runs, r -> concat(concat_ws(',', r.start, r.length, r.period), '\\n'))"
+    longest = "get(runs, INT(array_position(runs.length, array_max(runs.length))) - 1)"
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .selectExpr("*", f"{longest} AS top")
+        .selectExpr(
+            "doc_id",
+            "BIGINT(size(runs)) AS n_runs",
+            "top.*",
+            "1000 * top.length DIV top.period AS exponent_milli",
+            f"sha2(concat_ws('', {lines}), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """The faults and the repair of each conversation in `conv_ids`, even if it has no rows."""
+    repair = Repair(turns)
+    lines = "sort_array(collect_list((turn, concat(role, ':', text) line))).line"
+    digests = (
+        store(repair.repaired())
+        .groupBy("conv_id")
+        .agg(*exprs(f"sha2(concat_ws('\\n', {lines}), 256) AS repaired_sha256"))
+    )
+    report = repair.report()
+    return (
+        conv_ids.select("conv_id")
+        .distinct()
+        .join(report, "conv_id", "left")
+        .join(digests, "conv_id", "left")
+        .selectExpr(
+            "conv_id",
+            *(f"IF(audit IS NULL, 0, {count}) AS {count}" for count in report.columns[1:-1]),
+            "coalesce(audit, '') AS audit",
+            "coalesce(repaired_sha256, sha2('', 256)) AS repaired_sha256",
+        )
+    )
