@@ -7,27 +7,25 @@ Tasks write under names that no other attempt uses, and return index rows. Spark
 and only the files that it lists count, so a lost executor neither loses nor doubles a record.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import exprs
 from sitebook.llm import warc_records
 from sitebook.llm.tables import store
 from sitebook.llm.warc_records import DamagedArchive, Page
-from sitebook.llm.workers import BATCH_BYTES, Chunks, map_batches, map_partitions
+from sitebook.llm.workers import BATCH_BYTES, Chunks, file_system, map_batches, map_partitions
 from sitebook.operators.joins import lookup
 from sitebook.sources.files import Folder
+from sitebook.sources.steps import finished_step, write_step
 
 INDEX = "page_id long, file string, offset long, length long"
 
@@ -55,7 +53,7 @@ def write_archives(
 
     Of equal payloads of at least `revisit_from` bytes, that with the largest id is a response and
     the others revisit it. A file is closed once it has `file_bytes`. The folder must be on a file
-    system that both Spark and Arrow can reach.
+    system that both Spark and Arrow can reach. After a stop, call again with the same folder.
 
     Null html is an empty payload, and one of any length is stored whole. A null or empty URL is
     about:blank; spaces, control and non-ASCII characters in a URL are percent-encoded. Repeated
@@ -63,20 +61,23 @@ def write_archives(
     an empty index. Other columns are ignored.
     """
     target = Folder(pages.sparkSession, folder)
-    if target.names():
-        raise FileExistsError(f"{target.path} is not empty")
+    target.claim("_archives.json", {"job": "write_archives"})
+    if finished_step(target / "index"):
+        raise FileExistsError(f"{target.path} already holds finished archives")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("BIGINT(page_id)", "STRING(url)", "BINARY(coalesce(html, '')) AS body")
     dictionary = _train_dictionary(rows, date)
     write = partial(_write_files, target.create().path, dictionary, date, file_bytes)
     index = map_partitions(_with_revisits(rows, revisit_from), write, INDEX)
-    index.write.parquet(target.resolve("index"))
-    return read_index(pages.sparkSession, folder)
+    return write_step(target / "index", index).read()
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """For each record, its `page_id`, its `file`, and the `offset` and `length` of its frame."""
-    return spark.read.schema(INDEX).parquet(Folder(spark, folder).resolve("index"))
+    index = finished_step(Folder(spark, folder) / "index")
+    if index is None:
+        raise FileNotFoundError(f"{folder} holds no finished archives")
+    return index.read()
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +168,7 @@ def _train_dictionary(rows: DataFrame, date: str) -> bytes:
 def _write_files(
     folder: str, dictionary: bytes, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Chunks:
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
     )
@@ -186,7 +187,7 @@ def _write_files(
 
 
 def _read_files(folder: str, files: pa.RecordBatch) -> Iterator[Page]:
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     for name, expected in zip(*files.to_pydict().values()):
         count = 0
         with system.open_input_stream(f"{root}/{name}", None) as archive:
@@ -197,12 +198,7 @@ def _read_files(folder: str, files: pa.RecordBatch) -> Iterator[Page]:
 
 
 def _read_frames(folder: str, frames: pa.RecordBatch) -> Iterator[Page]:
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     for name, entries in groupby(zip(*frames.to_pydict().values()), itemgetter(0)):
         with system.open_input_file(f"{root}/{name}") as archive:
             yield from warc_records.read_frames(archive, (entry[1:] for entry in entries))
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's access to a folder that Hadoop has named."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))

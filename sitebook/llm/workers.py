@@ -5,14 +5,17 @@ first use of this module sets it for the rest of the session, unless the session
 """
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +84,11 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(whole, schema)
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow's access to a path that Hadoop has named."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def _as_batches(chunks: Chunks, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in chunks:
         yield pa.RecordBatch.from_arrays(list(columns), schema=layout)

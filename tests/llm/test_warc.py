@@ -10,6 +10,7 @@ import zstandard
 
 from sitebook.llm import queries, warc
 from tests.comparison import in_order, rows_of
+from tests.faults import stopped_at
 from tests.llm.corpus import frame, prose, sample_rows, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -97,3 +98,15 @@ def test_chosen_records_are_fetched_without_reading_the_others(spark, out):
 def test_an_empty_table_gives_no_records(spark, out):
     assert warc.write_archives(frame(spark, [], PAGES), out).count() == 0
     assert warc.read_archives(spark, out).count() == 0
+
+
+def test_a_stopped_writer_starts_again_in_its_folder(spark, tmp_path, out):
+    pages = frame(spark, [(n, "u", f"page {n}") for n in range(5)], PAGES)
+    with stopped_at("/index"):
+        warc.write_archives(pages, out)
+    with pytest.raises(FileNotFoundError, match="no finished archives"):
+        warc.read_archives(spark, out)
+    warc.write_archives(pages, out)
+    assert rows_of(warc.read_archives(spark, out).select("page_id")) == [(n,) for n in range(5)]
+    with pytest.raises(FileExistsError, match="other files"):
+        warc.write_archives(pages, str(tmp_path))
