@@ -6,28 +6,21 @@ reads them, and Spark can cut, join and hash it without Python.
 
 import json
 import os
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from sitebook.llm.arrays import Ragged
 from sitebook.llm.merges import Merges
-from sitebook.llm.words import split_words
-from sitebook.llm.workers import Chunks, map_batches
+from sitebook.llm.words import WordEncoder
+from sitebook.llm.workers import replace_column
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the tokens of words that it has met, and starts afresh beyond these sizes.
-REMEMBERED_WORDS = 400_000
-_REMEMBERED_TOKENS = 4_000_000
-
 # Tokenizer files spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -36,23 +29,28 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     """Replace `text` by its token `ids`, as the tokenizers library gives them with none added.
 
     A special token's string within a text becomes that token. Null and empty texts have no ids,
-    no text is truncated, and bytes that are not UTF-8 count as U+FFFD. Each row is encoded on its
-    own, so repeated rows stay repeated. Other columns pass through, except one named `ids`.
+    and bytes that are not UTF-8 count as U+FFFD. A long text is worked through in windows, and none
+    is truncated. Each row is encoded on its own, so repeated rows stay repeated and an empty table
+    stays empty. Other columns pass through, except one named `ids`.
 
     The file is read only where the job is submitted. By default it is byte_bpe_50k.json in the
     folder that TOKENIZER_DIR names.
     """
     docs = docs.withColumn("text", F.make_valid_utf8("text"))
-    return _convert(docs, "text", StructField("ids", BinaryType()), Codec.encode, tokenizer_file)
+    # The size of the vocabulary, a few megabytes, whatever that of the corpus.
+    codec = docs.sparkSession.sparkContext.broadcast(load_codec(tokenizer_file))
+    return replace_column(docs, "text", "ids binary", lambda texts: [codec.value.encode(texts)])
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Replace `ids` by the `text` that they spell, special tokens included.
 
     Null gives an empty text, unknown ids spell nothing, and bytes that are not UTF-8 become
-    U+FFFD. Other columns pass through, except one named `text`.
+    U+FFFD. Repeated rows stay repeated, and an empty table stays empty. Other columns pass through,
+    except one named `text`.
     """
-    return _convert(rows, "ids", StructField("text", StringType()), Codec.decode, tokenizer_file)
+    codec = rows.sparkSession.sparkContext.broadcast(load_codec(tokenizer_file))
+    return replace_column(rows, "ids", "text string", lambda ids: [codec.value.decode(ids)])
 
 
 def load_codec(tokenizer_file: str | None = None) -> "Codec":
@@ -65,61 +63,21 @@ class Codec:
 
     def __init__(self, merges: Merges, special: dict[bytes, int]):
         self.merges = merges
-        self._special = special
-        self._forget()
+        self._encoder = WordEncoder(merges.encode, whole=special, special=special)
 
     def encode(self, column: pa.Array) -> pa.Array:
-        texts = Ragged.of_binary(column)
-        words = split_words(texts, self._special)
-        coded = words.to_binary().dictionary_encode()
-        tokens = self._tokens_of(coded.dictionary).rows(coded.indices.to_numpy())
-        first_words = words.offsets.searchsorted(texts.offsets)
-        return Ragged(tokens.values, tokens.offsets[first_words]).to_binary()
+        tokens, offsets = self._encoder.encode(Ragged.of_binary(column))
+        return Ragged(tokens.view(ID_TYPE), offsets).to_binary()
 
     def decode(self, column: pa.Array) -> pa.Array:
-        ids, spellings = Ragged.of_binary(column, ID_TYPE), self.merges.spellings
-        spelled = spellings.rows(np.minimum(ids.values, len(spellings.starts) - 1))
-        texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary()
+        (ids, offsets), spellings = Ragged.of_binary(column, ID_TYPE), self.merges.spellings
+        known = Ragged(np.minimum(ids, len(spellings.starts) - 1), offsets)
+        texts = known.spelled(spellings).to_binary()
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
-    def _tokens_of(self, words: pa.Array) -> Ragged:
-        """The tokens of distinct words. Only those not met before are encoded."""
-        if len(self._places) > REMEMBERED_WORDS or len(self._known.values) > _REMEMBERED_TOKENS:
-            self._forget()
-        keys = words.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._places) + np.arange(len(new))
-        tokens, offsets = self.merges.encode(Ragged.of_binary(words).rows(new))
-        self._known = self._known.followed_by(Ragged(tokens.astype(ID_TYPE), offsets))
-        self._places.update(zip(keys[new], places[new].tolist()))
-        return self._known.rows(places)
-
-    def _forget(self) -> None:
-        self._places = {string: place for place, string in enumerate(self._special)}
-        ids = np.array(list(self._special.values()), ID_TYPE)
-        self._known = Ragged(ids, np.arange(len(ids) + 1))
-
-
-def _convert(
-    rows: DataFrame,
-    source: str,
-    target: StructField,
-    method: Callable[[Codec, pa.Array], pa.Array],
-    tokenizer_file: str | None,
-) -> DataFrame:
-    # The size of the vocabulary, a few megabytes, whatever that of the corpus.
-    codec = rows.sparkSession.sparkContext.broadcast(load_codec(tokenizer_file))
-    rows = rows.drop(target.name)
-
-    def convert(batch: pa.RecordBatch) -> Chunks:
-        yield *batch.drop_columns(source).columns, method(codec.value, batch[source])
-
-    return map_batches(rows, convert, StructType([*rows.drop(source).schema, target]))
-
 
 @lru_cache(maxsize=2)
 def _parse(content: bytes) -> Codec:

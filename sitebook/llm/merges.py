@@ -4,13 +4,13 @@ A sequence of tokens is the encoding of its bytes exactly if every two neighbour
 own, come out as those two tokens. So a cheap guess can be proved right pair by pair.
 """
 
-import heapq
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 
 from sitebook.llm.arrays import Ragged, offsets_of, run_starts
+from sitebook.llm.rank_queue import RankedPairs
 
 _NEVER = np.iinfo(np.int32).max
 # Merging in step takes a pass for each distinct merge of a word, too many for longer words.
@@ -29,6 +29,7 @@ class Merges:
         newest_part = np.maximum(self._born[self._lefts], self._born[self._rights])
         if (self._born[self._results] != ranks).any() or (newest_part >= ranks).any():
             raise ValueError("each token must come from one merge, after those of its parts")
+        self._queued = RankedPairs(self._lefts, self._rights, ranks, self._results)
         ids = {token: number for number, token in enumerate(tokens) if len(token) == 1}
         self._byte_tokens = np.array([ids[bytes([byte])] for byte in range(256)])
         self.spellings = Ragged.of_lengths(
@@ -87,7 +88,7 @@ class Merges:
         result = _replacing(tokens, short, self._merge_in_step(tokens.rows(short)))
         if long.any():
             long = np.flatnonzero(long)
-            result = _replacing(result, long, self._merge_singly(tokens.rows(long)))
+            result = _replacing(result, long, self._queued.merge(tokens.rows(long)))
         return result
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -113,31 +114,6 @@ class Merges:
             at, owners = at[go_on], owners[go_on]
         return Ragged(tokens[alive], offsets_of(alive)[words.offsets])
 
-    def _merge_singly(self, words: Ragged) -> Ragged:
-        """Merge through one queue of due pairs, in time n log n for n bytes."""
-        rank_of = dict(zip(self._pairs.tolist(), range(len(self._pairs))))
-        tokens, owners = words.values.tolist(), [*words.owners.tolist(), None]
-        after, before = list(range(1, len(tokens) + 2)), list(range(-1, len(tokens)))
-
-        def rank_at(place: int) -> int | None:
-            if place < 0 or tokens[place] < 0 or owners[place] != owners[after[place]]:
-                return None
-            return rank_of.get(tokens[place] << 32 | tokens[after[place]])
-
-        due = [(rank, at) for at in range(len(tokens)) if (rank := rank_at(at)) is not None]
-        heapq.heapify(due)
-        while due:
-            rank, at = heapq.heappop(due)
-            if rank_at(at) == rank:
-                tokens[at], tokens[after[at]] = int(self._results[rank]), -1
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                for place in (before[at], at):
-                    if (rank := rank_at(place)) is not None:
-                        heapq.heappush(due, (rank, place))
-        merged = np.array(tokens)
-        return Ragged(merged[merged >= 0], offsets_of(merged >= 0)[words.offsets])
-
 
 class _Trie:
     """The `chosen` tokens, for matching at many places at once."""

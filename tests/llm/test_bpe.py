@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from itertools import product
@@ -14,11 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sitebook.llm import bpe, queries
+from sitebook.llm import arrays, bpe, queries, words
 from sitebook.llm.arrays import Ragged
 from sitebook.llm.merges import Merges
 from tests.comparison import in_order, rows_of
-from tests.llm.corpus import frame, sample_rows, with_clashes
+from tests.llm.corpus import frame, prose, sample_rows, with_clashes
 
 # Pieces around which the splitting pattern decides something.
 TRICKY = [*"'stdml1² \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\ufeff!é漢😀\u0301\0", "re", "ve", "ll"]
@@ -69,11 +70,29 @@ def test_very_long_words():
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 2)
+    monkeypatch.setattr(words, "REMEMBERED_WORDS", 2)
     for _ in range(2):
         assert_round_trip(["one two three<|endoftext|>", "three two"])
 
 
+def test_windows_may_end_anywhere(monkeypatch):
+    monkeypatch.setattr(words, "WINDOW_BYTES", 31)
+    monkeypatch.setattr(arrays, "SPELLED_AT_ONCE", 7)
+    chance = random.Random(0)
+    assert_round_trip(["".join(chance.choices(TRICKY, k=size % 70)) for size in range(200)])
+
+
+def test_a_long_text_needs_little_more_memory_than_its_ids(monkeypatch):
+    monkeypatch.setattr(words, "WINDOW_BYTES", 1 << 16)
+    monkeypatch.setattr(arrays, "SPELLED_AT_ONCE", 1 << 14)
+    codec, texts = bpe.load_codec(), pa.array([prose(random.Random(0), 1000) * 1000])
+    tracemalloc.start()
+    ids = codec.encode(texts)
+    decoded, (_, peak) = codec.decode(ids), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decoded == texts and peak < 4 * ids.nbytes
+
+
 def test_the_pair_check_agrees_with_merging():
     merges, chance = bpe.load_codec().merges, np.random.default_rng(0)
     left, right = (50_000 ** chance.random((2, 30_000))).astype(np.int64)
