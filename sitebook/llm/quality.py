@@ -66,7 +66,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     `labels` has `doc_id` and `quality`, 1 for good. Null labels are ignored, and conflicting ones
     count as good. A null text is empty and fails the base rules. A null stratum is the empty one.
     Rows with null or repeated ids are judged like others, and copies count once in calibration.
-    Texts of any length are read whole. Other columns are ignored.
+    Texts of any length are read whole. An empty table stays empty, and without labels only the
+    fixed rules apply. Other columns are ignored.
     """
     return _judge(docs, labels, risk)
 

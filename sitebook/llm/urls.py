@@ -31,8 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A URL that is null or has no `://` has an empty host and path, and fits no rule. URLs of any
     length are read whole. Every row is judged, also with a null or repeated id. A rule with a null
-    path fits every path; one without a host or a known verdict fits nothing. Other columns are
-    ignored.
+    path fits every path; one without a host or a known verdict fits nothing. An empty table stays
+    empty, and without rules every verdict is `default`. Other columns are ignored.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default is one of {VERDICTS}, not {default!r}")
