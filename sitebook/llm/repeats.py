@@ -33,8 +33,14 @@ _HOT_RUNS_AT_ONCE = 1 << 13
 # An anchor's tag is its run's start, followed by this many bits for the number of windows.
 _COUNT_BITS = 16
 
+# A long text reaches the tasks in slices of this many windows, which overlap in their bytes.
+SLICE = 1 << 20
+_BEYOND_ANY_TEXT = str(2**31 - 1)
 
-def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
+
+def remove_repeats(
+    docs: DataFrame, width: int = 50, indivisible: DataFrame | None = None
+) -> DataFrame:
     """Remove each byte covered by `width` bytes that a document of smaller `doc_id` has too.
 
     Texts are UTF-8, matches stay within documents, and all are judged on the input. Adds:
@@ -43,18 +49,24 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     - `kept_bytes`: exactly the other bytes;
     - `kept_text`: the same as valid text, in which characters that a cut would split stay whole.
 
+    `indivisible` may give spans of bytes (`start`, `end`) by `tables.text_key`. One that would not
+    go as a whole stays as a whole, together with the byte on either side that sets it off.
+
     Every row is returned. A null text counts as empty, and a row without id takes no part and
     loses nothing. Rows with the same id remove nothing from each other. A text of any length is
-    read whole. Other columns pass through, except those named like the three above.
+    read whole, a slice at a time. An empty table stays empty. Other columns pass through, except
+    those named like the three above.
     """
     windows = Windows(width)
     texts = docs.select(text_key(docs).alias("key"), "text").selectExpr(
         "key.*", "CAST(text AS BINARY) AS text"
     )
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {width}")
-    spans = _repeated_spans(texts, windows).groupBy("doc_id", "variant")
+    spans = _repeated_spans(_slices(texts, width), windows).groupBy("doc_id", "variant")
     merged = F.expr(merged_spans("collect_list(start)", "collect_list(end)")).alias("removed")
     removed = spans.agg(merged).selectExpr("struct(doc_id, variant) AS text_key", "removed")
+    if indivisible is not None:
+        removed = _sparing(store(removed), indivisible)
     whole_characters = f"transform(removed, run -> {span(_edge('start', 1), _edge('end', -1))})"
     return (
         attach(docs, store(removed), "removed")
@@ -64,6 +76,33 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     )
 
 
+def _slices(texts: DataFrame, width: int) -> DataFrame:
+    """Each text in parts that begin at its byte `base`. Every window lies in exactly one."""
+    part = f"struct(base AS base, substring(_text, base + 1, {SLICE + width - 1}) AS text)"
+    parts = f"transform(sequence(0, length(_text) - {width}, {SLICE}), base -> {part})"
+    return texts.selectExpr("doc_id", "variant", f"inline({let('_text', 'text', parts)})")
+
+
+def _sparing(removed: DataFrame, indivisible: DataFrame) -> DataFrame:
+    """The `removed` runs of each text, less the indivisible spans that none of them covers."""
+    runs = removed.selectExpr("text_key", "inline(removed)", "true AS cut")
+    spans = indivisible.selectExpr("text_key", "start", "end", "false AS cut")
+    cut_until = "max(IF(cut, end, 0)) OVER (PARTITION BY text_key ORDER BY start) AS cut_until"
+    spared = (
+        runs.unionByName(spans)
+        .selectExpr("*", cut_until)
+        .where("end > cut_until")
+        .groupBy("text_key")
+        .agg(*exprs("collect_list(start - 1) AS starts", "collect_list(end + 1) AS ends"))
+    )
+    staying = merged_spans("concat(_kept.start, starts)", "concat(_kept.end, ends)")
+    going = f"filter({gaps(staying, _BEYOND_ANY_TEXT)}, run -> run.start < run.end)"
+    narrowed = let("_kept", gaps("removed", _BEYOND_ANY_TEXT), going)
+    return removed.join(spared, "text_key", "left").selectExpr(
+        "text_key", f"IF(starts IS NULL, removed, {narrowed}) AS removed"
+    )
+
+
 def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     (size,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
     expected = 2 * size // (windows.longest_run + 1)
@@ -91,17 +130,19 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _anchors(windows: Windows, batch: pa.RecordBatch) -> np.ndarray:
     runs = windows.runs(Ragged.of_binary(batch["text"]))
-    doc_ids, places = batch["doc_id"].to_numpy()[runs.row], runs.start << _COUNT_BITS | runs.count
+    doc_ids, bases = (batch[name].to_numpy()[runs.row] for name in ("doc_id", "base"))
+    places = (bases + runs.start) << _COUNT_BITS | runs.count
     return new_records(TAGGED, key=runs.key, doc_id=doc_ids, tag=places)
 
 
 def _excerpts(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     """The parts of the texts that hold the given runs of windows, each with its `offset`."""
     merged = merged_spans("collect_list(start)", "collect_list(start + count)")
-    stretches = runs.groupBy("doc_id").agg(*exprs(f"{merged} AS stretches"))
-    part = f"substring(_text, s.start + 1, s.end - s.start + {width - 1})"
+    by_slice = runs.groupBy(*exprs("doc_id", f"start - start % {SLICE} AS base"))
+    stretches = by_slice.agg(*exprs(f"{merged} AS stretches"))
+    part = f"substring(_text, s.start - base + 1, s.end - s.start + {width - 1})"
     parts = let("_text", "text", f"transform(stretches, s -> struct(s.start offset, {part} text))")
-    joined = lookup(texts, stretches, "doc_id", "inner")
+    joined = lookup(texts, stretches, ["doc_id", "base"], "inner")
     return joined.selectExpr("doc_id", "variant", f"inline({parts})")
 
 

@@ -11,6 +11,7 @@ import pytest
 from sitebook.llm import parcels, queries, repeats
 from sitebook.llm.arrays import Ragged
 from sitebook.llm.suffixes import Windows, sort_suffixes
+from sitebook.llm.tables import text_key
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, prose, sample_rows, with_clashes
 
@@ -80,6 +81,26 @@ def test_hot_anchors_and_several_shuffles_change_nothing(spark, monkeypatch):
     assert removed(frame(spark, rows), 20) == brute_force(rows, 20)
 
 
+def test_slices_change_nothing_and_bound_what_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE", 17)
+    excerpts, make = [], repeats._excerpts
+    monkeypatch.setattr(repeats, "_excerpts", lambda *x: excerpts.append(make(*x)) or make(*x))
+    rows = patchwork(5)
+    assert removed(frame(spark, rows), 20) == brute_force(rows, 20)
+    assert max(len(row.text) for row in excerpts[0].collect()) == 17 + 19
+
+
+def test_an_indivisible_span_goes_whole_or_stays_whole(spark):
+    shared = "abcdefghijklmnopqrstuvwxyz"
+    docs = frame(spark, [(1, shared), (2, f"<<{shared}>>"), (3, f"{shared}!")])
+    spans = [(2, 0, 4), (2, 10, 14), (2, 28, 30), (3, 0, 26), (1, 3, 9)]
+    indivisible = frame(spark, spans, "doc_id long, start int, end int").join(
+        docs.select("doc_id", text_key(docs).alias("text_key")), "doc_id"
+    )
+    cut = repeats.remove_repeats(docs, 8, indivisible)
+    assert rows_of(cut.select("doc_id", "kept_text")) == [(1, shared), (2, "<<abcz>>"), (3, "!")]
+
+
 def test_matches_never_cross_documents(spark):
     rows = [(1, "abcdefgh12345"), (2, "67890ijklmnop"), (3, "1234567890")]
     assert [spans for _, spans, _ in removed(frame(spark, rows).coalesce(1), 10)] == [[], [], []]
