@@ -35,8 +35,8 @@ BASE_KINDS = (
     Kind("access", "(AKIA[A-Z0-9]{12,})", 16),
     Kind("hex", "([0-9a-f]{32,})", 32),
 )
-# Any long run that mixes digits and both cases. Its form alone proves little, so it is reported
-# only where ownership makes it look live and no base kind has the same value.
+# Any long run that mixes digits and both cases. Its form alone proves little, so it is not
+# reported where it is widely copied, nor where a base kind has the same value.
 OPAQUE = Kind(
     "opaque",
     r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*?\d)(?=[\w-]*?[A-Z])(?=[\w-]*?[a-z])([\w-]+)",
@@ -44,7 +44,7 @@ OPAQUE = Kind(
 )
 KINDS = (*BASE_KINDS, OPAQUE)
 
-# Values that say of themselves that they are not real.
+# Values that say of themselves that they are not real. That is a hint, and decides nothing.
 _PLACEHOLDER = r"(?i)example|change_?me|placeholder|your[_-]|dummy|(.)\1{7}"
 
 
@@ -58,41 +58,40 @@ class Ownership:
     example_owners: int = 3
 
 
-def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), corpus: DataFrame | None = None
+) -> DataFrame:
     """Add `secrets`: what each `text` holds, ordered by start and then as in `KINDS`.
 
     Each has its `kind`, the `start` and exclusive `end` of the match in code points, the
     `value_start`, the `n_repositories` and `n_owners` that hold this value anywhere, and a
-    `verdict`: 'example' if it is widely copied or a placeholder, 'live' if one owner has it, and
-    otherwise 'shared'. Matches are leftmost and do not overlap within a kind; one whose value is
-    too short still uses up its text.
+    `verdict`: 'example' if it is widely copied, 'live' if one owner has it, and otherwise 'shared'.
+    `placeholder` tells a reader whether the value looks like one. Matches are leftmost and do not
+    overlap within a kind; one whose value is too short still uses up its text.
+
+    Deduplication removes the very copies that make an example. For `docs` that have been through
+    it, give the `corpus` that they came from, and its holders count too.
 
     Every row is returned, also with a null or repeated id, and texts of any length are read
-    whole. A null text holds nothing. All null owners count as one owner, and likewise
-    repositories. Other columns pass through, except one named `secrets`.
+    whole. A null text holds nothing, and an empty table stays empty. All null owners count as one
+    owner, and likewise repositories. Other columns pass through, except one named `secrets`.
     """
-    matches = f"concat({', '.join(_matches(place, kind) for place, kind in enumerate(KINDS))})"
-    candidates = store(
-        docs.select(
-            text_key(docs).alias("text_key"),
-            *exprs(
-                f"STRING({ownership.repository}) AS repository",
-                f"STRING({ownership.owner}) AS owner",
-                f"inline({matches})",
-            ),
-        )
-    )
-    judged = lookup(_located(candidates), _holders(candidates, ownership), "digest", "inner")
+    place = f"STRING({ownership.repository}) AS repository", f"STRING({ownership.owner}) AS owner"
+    evidence = candidates = _candidates(docs, "length", *place)
+    if corpus is not None:
+        evidence = candidates.unionByName(_candidates(corpus, "length", *place))
+    judged = lookup(_located(candidates), _holders(evidence, ownership), "digest", "inner")
     names = ", ".join(literal(kind.name) for kind in KINDS)
     secret = f"""struct(
         array({names})[s.kind] AS kind, s.start AS start, s.end AS end,
         s.value_start AS value_start,
-        s.n_repositories AS n_repositories, s.n_owners AS n_owners, s.verdict AS verdict
+        s.n_repositories AS n_repositories, s.n_owners AS n_owners, s.verdict AS verdict,
+        s.placeholder AS placeholder
     )"""
-    fields = "start, kind, end, value_start, n_repositories, n_owners, verdict"
+    fields = "start, kind, end, value_start, n_repositories, n_owners, verdict, placeholder"
     gathered = f"collect_list(struct({fields}))"
     found = (
-        judged.where(f"kind < {len(BASE_KINDS)} OR verdict = 'live' AND NOT known_here")
+        judged.where(f"kind < {len(BASE_KINDS)} OR verdict != 'example' AND NOT known_here")
         .groupBy("text_key")
         .agg(*exprs(f"transform(sort_array({gathered}), s -> {secret}) AS secrets"))
     )
@@ -111,12 +110,28 @@ def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", F.expr(let("_real", real, masked)))
 
 
-def _matches(place: int, kind: Kind) -> str:
+def match_bytes(docs: DataFrame) -> DataFrame:
+    """The `start` and `end`, in bytes, of every match of any kind, by `tables.text_key`.
+
+    A step that cuts texts before they are scanned must not split these: a value that has lost its
+    keyword or some of its length is no longer found.
+    """
+    return _located(_candidates(docs, "octet_length")).select("text_key", "start", "end")
+
+
+def _candidates(docs: DataFrame, measure: str, *columns: str) -> DataFrame:
+    """One row per match, placed by the SQL function `measure`, with `columns` of its document."""
+    matches = ", ".join(_matches(place, kind, measure) for place, kind in enumerate(KINDS))
+    key = text_key(docs).alias("text_key")
+    return store(docs.select(key, *exprs(*columns, f"inline(concat({matches}))")))
+
+
+def _matches(place: int, kind: Kind, measure: str) -> str:
     """A kind's matches in `text`. Each knows its size, and the gap since the match before."""
     pattern = literal(kind.pattern)
     lengths = f"""zip_with(
         slice(split(text, {pattern}), 1, size(_values)), regexp_extract_all(text, {pattern}, 0),
-        (before, whole) -> struct(length(before) AS before, length(whole) AS whole)
+        (before, whole) -> struct({measure}(before) AS before, {measure}(whole) AS whole)
     )"""
     described = f"""transform(_values, (value, i) -> struct(
         {place} AS kind, i AS ordinal,
@@ -148,7 +163,7 @@ def _holders(candidates: DataFrame, ownership: Ownership) -> DataFrame:
         f"n_owners >= {ownership.example_owners} "
         f"AND n_repositories >= {ownership.example_repositories}"
     )
-    verdict = f"IF(placeholder OR {copied}, 'example', IF(n_owners = 1, 'live', 'shared'))"
+    verdict = f"IF({copied}, 'example', IF(n_owners = 1, 'live', 'shared'))"
     return (
         candidates.where("digest IS NOT NULL")
         .select("digest", "placeholder", "owner", "repository")
@@ -157,5 +172,5 @@ def _holders(candidates: DataFrame, ownership: Ownership) -> DataFrame:
         .agg(*exprs("count(*) AS n_repositories"))
         .groupBy("digest", "placeholder")
         .agg(*exprs("sum(n_repositories) AS n_repositories", "count(*) AS n_owners"))
-        .selectExpr("digest", "n_repositories", "n_owners", f"{verdict} AS verdict")
+        .selectExpr("*", f"{verdict} AS verdict")
     )

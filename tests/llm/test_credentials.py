@@ -75,32 +75,40 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     ownership = Ownership(repository="source", owner="substring_index(source, '/', 1)")
     docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], DOCS)
     judged = credentials.scan_secrets(docs, ownership).selectExpr("text", "inline(secrets)")
-    assert rows_of(judged.select("text", "n_repositories", "n_owners", "verdict").distinct()) == [
-        ("token=fromamanual", 5, 3, "example"),
-        ("token=leakedonce", 2, 2, "shared"),
-        ("token=oneownersown", 5, 1, "live"),
-        ("token=your_key_here", 1, 1, "example"),
+    shown = judged.select("text", "n_repositories", "n_owners", "verdict", "placeholder")
+    assert rows_of(shown.distinct()) == [
+        ("token=fromamanual", 5, 3, "example", False),
+        ("token=leakedonce", 2, 2, "shared", False),
+        ("token=oneownersown", 5, 1, "live", False),
+        ("token=your_key_here", 1, 1, "live", True),
     ]
 
 
-def test_real_secrets_are_masked_and_the_rest_is_left_alone(spark):
-    digits, plain = "0123456789abcdef" * 2, f"password=changeme1 {OPAQUE[::-1]}"
+def test_all_but_widely_copied_values_are_masked(spark):
+    digits, copied = "0123456789abcdef" * 2, f"password=changeme1 {OPAQUE[::-1]}"
     rows = [
         (1, f'\ufeff😀 token = "{digits}"\ufeff and {OPAQUE}', "a"),
-        (2, plain, "a"),
-        (3, plain, "b"),
+        (2, "password=Xk29example77Qz token=9f00000000c2Zq81", "a"),
+        (3, f"a second owner has {OPAQUE}", "b"),
         (4, None, "a"),
         (5, f"secret={OPAQUE}", "a"),
+        *((number, copied, owner) for number, owner in enumerate("abcde", start=6)),
     ]
     masked = credentials.redact_secrets(credentials.scan_secrets(frame(spark, rows, DOCS)))
     assert rows_of(masked.select("doc_id", "text", "secrets.kind")) == [
         (1, '\ufeff😀 token = "[SECRET]"\ufeff and [SECRET]', ["assign", "hex", "opaque"]),
-        (2, plain, ["assign"]),
-        (3, plain, ["assign"]),
+        (2, "password=[SECRET] token=[SECRET]", ["assign", "assign"]),
+        (3, "a second owner has [SECRET]", ["opaque"]),
         (4, None, []),
         (5, "secret=[SECRET]", ["assign"]),
+        *((number, copied, ["assign"]) for number in range(6, 11)),
     ]
 
 
+def test_matches_are_also_given_in_bytes(spark):
+    docs = frame(spark, [(1, f"😀é token=short token=madeup12 é {OPAQUE}", "a")], DOCS)
+    assert rows_of(credentials.match_bytes(docs).drop("text_key")) == [(19, 33), (37, 65)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert credentials.redact_secrets(credentials.scan_secrets(frame(spark, [], DOCS))).count() == 0
