@@ -29,18 +29,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has, and drop what that empties.
 
-    Rows that lose nothing stay as they are, null and empty texts among them.
+    A possible secret goes whole or stays whole, so that the next stage still finds it. Rows that
+    lose nothing stay as they are, null and empty texts among them.
     """
-    cut = repeats.remove_repeats(docs.select(*COLUMNS), width=50)
+    docs = docs.select(*COLUMNS)
+    cut = repeats.remove_repeats(docs, width=50, indivisible=credentials.match_bytes(docs))
     emptied = "exists(removed, run -> run.end - run.start = octet_length(text))"
     kept = cut.where(f"NOT {emptied}").withColumnRenamed("text", "before")
     return _edited(kept.selectExpr("*", "IF(size(removed) > 0, kept_text, before) AS text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, except for widely copied examples. Every row stays."""
-    scanned = credentials.scan_secrets(docs.select(*COLUMNS)).selectExpr("*", "text AS before")
-    return _edited(credentials.redact_secrets(scanned))
+    """Mask credentials, except for examples that `documents` had widely copied. Every row stays."""
+    uncut = read_table(spark, sf_dir, "documents")
+    scanned = credentials.scan_secrets(docs.select(*COLUMNS), corpus=uncut)
+    return _edited(credentials.redact_secrets(scanned.selectExpr("*", "text AS before")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

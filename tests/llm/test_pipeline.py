@@ -1,15 +1,18 @@
 """The stages together, on made-up documents with one planted case for each."""
 
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
-from sitebook.llm import bpe, packing
-from sitebook.llm.tables import store
+from sitebook.llm import bpe, credentials, packing, quality
+from sitebook.llm.tables import read_table, store
+from sitebook.session import temporary_settings
 from tests.comparison import rows_of
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.llm.test_packing import count_valid_sequences
+from tests.plans import GENERATED_CODE
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -17,6 +20,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
     frame(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    frame(spark, [], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     return str(tmp_path)
 
 
@@ -52,6 +56,46 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert b"".join(row[2] for row in pieces) == b"".join(row[1] + b"\2\0\0\0" for row in encoded)
 
 
+def test_cutting_passages_neither_bares_a_secret_nor_hides_an_example(spark, tmp_path):
+    # All credentials here are made up.
+    chance = random.Random(1)
+    setup, manual, stem = f"é {prose(chance, 12)} password=", prose(chance, 12), "0123abcd" * 3
+    texts = [f"{setup}firstOwn1;", f"|{setup}secondOwn2;", f"{manual} {stem}aaaa1111"]
+    texts += [f"|{manual} {stem}bbbb2222"]
+    texts += [f"{n}{manual[::-1]} token=fromamanual {manual.upper()}" for n in range(10)]
+    docs = frame(spark, [(n, text, "en", f"owner {n}", 0) for n, text in enumerate(texts)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = store(stage(spark, docs, str(tmp_path)))
+    assert [text for _, text, *_ in rows_of(docs)] == [
+        f"{setup}[SECRET];",
+        "| password=[SECRET];",
+        f"{manual} [SECRET]",
+        "| [SECRET]",
+        texts[4],
+        *"123456789",
+    ]
+
+
+def test_the_sample_corpus_with_its_labels(spark, sample_dir):
+    states = [read_table(spark, sample_dir, "documents")]
+    with temporary_settings(spark, GENERATED_CODE):
+        for _, stage in corpus_pipeline.STAGES:
+            states.append(store(stage(spark, states[-1], sample_dir)))
+        judged = quality.judge_quality(states[0], read_table(spark, sample_dir, "labels"))
+    given, good, distinct, cut, masked = (dict(rows_of(s["doc_id", "text"])) for s in states[:-1])
+    assert [(doc_id,) for doc_id in good] == rows_of(judged.where("kept").select("doc_id"))
+    assert distinct.items() < good.items() < given.items()
+    assert len(set(distinct.values())) == len(distinct)
+    assert 0.8 < len("".join(cut.values())) / len("".join(distinct.values())) < 1
+    values = re.findall(credentials.BASE_KINDS[0].pattern, " ".join(given.values()))
+    assert masked.keys() == cut.keys() and any(value in "".join(cut.values()) for value in values)
+    assert not any(len(value) >= 8 and value in "".join(masked.values()) for value in values)
+    lengths = rows_of(states[-1].groupBy("doc_id").sum("length"))
+    assert [doc_id for doc_id, _ in lengths] == list(masked)
+    assert count_valid_sequences(states[-1], 1024) < 1.03 * sum(n for _, n in lengths) / 1024
+
+
 def test_later_stages_pass_null_and_empty_texts_on(spark, data_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, None, None, None, None)]
     for _, stage in corpus_pipeline.STAGES[1:-1]:
@@ -61,5 +105,4 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, data_dir):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
-    frame(spark, [], DOCS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
