@@ -26,8 +26,6 @@ from sitebook.operators.joins import lookup
 _PLACE = "bin long, offset long, fill long"
 # A partition packs the pieces that it holds once they take this much memory.
 _HELD_BYTES = 32 << 20
-# With fewer pieces than this for each possible length, best fit has too little to choose from.
-_PIECES_PER_LENGTH = 2
 # The share of a bin that may stay empty for it to be final. It grows from level to level, so that
 # bins which fit with nothing do not travel for ever: from a half on, a group leaves one at most.
 _FIRST_SLACK, _SLACK_GROWTH = 1 / 512, 4
@@ -61,8 +59,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 1 << 17) -> DataFra
 
     Every row is placed once by its `length`, repeated rows too; a null length counts as 0. A
     length that is negative or above the capacity is an error. Equal lengths go in the order of
-    the input. Other columns pass through, except those named like the two above. One task packs
-    about `group_size` items.
+    their partition. An empty table stays empty. Other columns pass through, except those named like
+    the two above. One task packs about `group_size` items.
     """
     if capacity < 1 or group_size < 2:
         raise ValueError("the capacity must be at least 1 and the group size at least 2")
@@ -90,9 +88,13 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 1 << 17) -> DataFra
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and its `doc_ids` with their `offsets`."""
+    """One row per sequence of packed pieces: its `ids`, and its `doc_ids` with their `offsets`.
+
+    Every piece is listed, also a repeated one or one with a null `doc_id`, and null `ids` add
+    nothing. An empty table has no sequences. Other columns are ignored.
+    """
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
-    ids = "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids"
+    ids = "aggregate(array_compact(parts.ids), X'', (joined, ids) -> concat(joined, ids)) AS ids"
     sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.select(
         "sequence_id", *exprs(ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
@@ -150,8 +152,8 @@ def _pack_partition(capacity: int, group_size: int, batches: Iterator[pa.RecordB
 
 
 def _pack_held(capacity: int, held: list[pa.RecordBatch]) -> Chunks:
-    if sum(map(len, held)) < _PIECES_PER_LENGTH * capacity:
-        return map(_each_alone, held)
+    if not any(map(len, held)):
+        return []
     places = _places(capacity, pa.Table.from_batches(held))
     parts = np.hsplit(places, np.cumsum([len(batch) for batch in held]))
     return ((*batch.columns, *part) for batch, part in zip(held, parts))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from sitebook.llm import packing, queries
+from sitebook.llm.tables import read_table
 from sitebook.session import temporary_settings
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, sample_rows, with_clashes
@@ -55,6 +56,17 @@ def test_the_sample_is_cut_and_packed(spark, sample_dir):
     assert count_valid_sequences(placed, 1024) == plain_best_fit([r[3] for r in expected], 1024)
 
 
+def test_small_partitions_of_the_sample_pack_locally(spark, sample_dir, monkeypatch):
+    passed_up, nested = [], packing._nested
+    monkeypatch.setattr(packing, "_nested", lambda a, b: passed_up.append(a) or nested(a, b))
+    docs = read_table(spark, sample_dir, "documents")
+    placed = packing.pack(queries.document_pieces(docs).drop("ids").repartition(4), 1024)
+    lengths = [length for (length,) in rows_of(placed.select("length"))]
+    assert count_valid_sequences(placed, 1024) <= 1.01 * plain_best_fit(lengths, 1024)
+    n_short = sum(length < 1024 for length in lengths)
+    assert 0 < passed_up[-1].where("item = bin").count() < n_short / 2
+
+
 def test_a_tree_of_groups_packs_nearly_as_well_as_one(spark):
     chance = random.Random(0)
     lengths = [chance.randint(1, 70) for _ in range(3000)]
@@ -98,7 +110,7 @@ def test_only_the_first_piece_is_short(spark):
         (None, 1, 1, 3, ids(4, 5, 6)),
         (None, 2, 4, 3, ids(7, 8, 2)),
     ]
-    sequences = packing.assemble(packing.pack(pieces, 3)).drop("sequence_id")
+    sequences = packing.assemble(packing.pack(pieces.coalesce(1), 3)).drop("sequence_id")
     (mixed,) = sequences.where("size(doc_ids) > 1").collect()
     assert mixed == (ids(2, 3, 2), [1, None, 1], [0, 1, 2])
 
