@@ -1,39 +1,41 @@
 """Exact top-k search by integer inner product, with MaxScore pruning.
 
-A dimension is a term, and the vectors' components in it are its postings. Once a query has k
-results, the terms whose best possible contributions cannot reach the k-th score together are not
-essential. Only the essential terms' postings are traversed. The others are probed for single
-candidates, highest bound first, for as long as the candidate can still enter the top k.
-
-The vectors are cut into shards and the queries into blocks. A task searches one shard for one
-block, and a window merges the shards' results.
+A dimension is a term, and the vectors' components in it are its postings. These are stored once, in
+segments of similar vectors with bounds for every term. A query skips a segment whose bounds cannot
+reach its k-th score. Otherwise the terms whose bounds together stay below that score are not
+essential, and only the others' postings are traversed. The rest are probed for single candidates,
+highest bound first, for as long as the candidate can still enter the top k.
+
+A task takes a block of queries through one shard of the stored segments, which it reads from the
+shared folder, so the vectors are never shuffled to meet the queries. A window merges the shards.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import all_present, exprs
-from sitebook.llm.arrays import ranges
-from sitebook.llm.tables import store_counted
-from sitebook.llm.workers import Chunks, map_groups
+from sitebook.llm.arrays import Ragged
+from sitebook.llm.postings import HIGHEST, LOWEST, Segment, cut_segments, search
+from sitebook.llm.tables import store, store_counted
+from sitebook.llm.workers import Chunks, file_system, map_batches
 
-_NO_SCORE = -(1 << 62)
-# Postings are read in segments, each with bounds of its own, and thresholds rise between them.
-_FIRST_SEGMENT, _LONGEST_SEGMENT = 64, 1024
-# A probe costs far more than a step of a traversal, so non-essential terms are given only this
-# part of the threshold. Any part up to the whole is exact.
-_THRESHOLD_DIVISOR = 2
+SEGMENT_SIZE = 4096
+# This many vectors are ordered together, and become one file of segments.
+FILE_SIZE = 1 << 16
+_MOST_TASKS = 100_000
 
 
 def quantize(rows: DataFrame, scale: int) -> DataFrame:
     """`vec_id` with the `vector` of floor(scale * x) for each component x of its `embedding`.
 
-    Embeddings that are null or have a null, NaN or infinite component are left out.
+    Embeddings that are null or have a null, NaN or infinite component are left out. A component
+    beyond a long becomes the nearest long.
     """
     finite = "forall(embedding, x -> coalesce(abs(x) < DOUBLE('Infinity'), false))"
     vector = f"transform(embedding, x -> floor({scale} * DOUBLE(x)))"
@@ -44,122 +46,71 @@ def top_k(
     queries: DataFrame,
     vectors: DataFrame,
     k: int,
-    shard_size: int = 16_384,
-    block_size: int = 1024,
+    shard_size: int = 1 << 22,
+    block_size: int = 256,
 ) -> DataFrame:
     """For each query the `k` vectors of highest score: `query_id`, `rank`, `vec_id`, `score`.
 
     Both sides have `vec_id` and an integer `vector`. A query never finds its own id, ties go to
-    the smaller id, and with fewer than k candidates all are returned. Missing and null components
-    count as 0. Rows with a null id or vector take no part, and of rows with one id the least vector
-    stands. Scores that could exceed 62 bits are an error. Other columns are ignored.
+    the smaller id, and with fewer than k candidates all are returned. Vectors may have any lengths;
+    missing and null components count as 0. Rows with a null id or vector take no part, and of rows
+    with one id the least vector stands. If either side is empty, so is the result. Scores are exact
+    for any components, and only one that would be returned but does not fit a long is an error.
+    Other columns are ignored.
+
+    A task searches about `shard_size` vectors for `block_size` queries. The shared folder must be
+    on a file system that Arrow can reach.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    queries, blocks = _dealt(queries, block_size)
-    vectors, shards = _dealt(vectors, shard_size)
-    tiles = queries.selectExpr(
-        "vec_id", "vector", "true AS asks", "part AS block", f"{_each(shards)} AS shard"
-    ).unionByName(
-        vectors.selectExpr(
-            "vec_id", "vector", "false AS asks", f"{_each(blocks)} AS block", "part AS shard"
-        )
-    )
-    found = map_groups(
-        tiles, ["block", "shard"], partial(_search, k), "query_id long, vec_id long, score long"
+    blocks, n_queries = _segments(queries, block_size)
+    segments, n_vectors = _segments(vectors, SEGMENT_SIZE)
+    files = sorted(map(unquote, store(segments).inputFiles()))
+    n_blocks = n_queries // block_size + 1
+    idle_cores = vectors.sparkSession.sparkContext.defaultParallelism // n_blocks
+    n_shards = min(max(ceil(n_vectors / shard_size), idle_cores), len(files)) or 1
+    work = blocks.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
+    found = map_batches(
+        work.repartition(min(n_blocks * n_shards, _MOST_TASKS)),
+        partial(_search, k, [files[shard::n_shards] for shard in range(n_shards)]),
+        "query_id long, vec_id long, score long",
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    overflow = "raise_error('an inner product exceeds 64 bits; use a smaller scale')"
+    checked = f"IF(score IN ({LOWEST}L, {HIGHEST}L), {overflow}, score) AS score"
+    merged = found.selectExpr("*", rank).where(f"rank <= {k}")
+    return merged.selectExpr("query_id", "rank", "vec_id", checked)
 
 
-def competitive(
-    weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query, candidate and score of all pairs that score above the query's threshold.
-
-    `weights` has a row per query and `postings` a row per term.
-    """
-    highest, lowest = postings.max(axis=1, initial=0), postings.min(axis=1, initial=0)
-    bounds = np.maximum(weights * highest, weights * lowest)
-    terms = np.argsort(bounds, axis=1)
-    # Column n is the most that a query's n weakest terms can add.
-    reach = np.pad(np.take_along_axis(bounds, terms, axis=1).cumsum(axis=1), [(0, 0), (1, 0)])
-    weak = reach[:, 1:] <= thresholds[:, None] // _THRESHOLD_DIVISOR
-    essential = np.empty_like(weak)
-    np.put_along_axis(essential, terms, ~weak, axis=1)
-    partial_scores = _traverse(weights * essential, postings)
-    n_weak = weak.sum(axis=1)
-    needed = thresholds - reach[np.arange(len(weights)), n_weak]
-    query, candidate = np.nonzero(partial_scores > needed[:, None])
-    score, unprobed = partial_scores[query, candidate].astype(np.int64), n_weak[query]
-    while len(query):
-        complete = unprobed == 0
-        yield query[complete], candidate[complete], score[complete]
-        unprobed -= 1
-        term = terms[query, unprobed]
-        score += weights[query, term] * postings[term, candidate]
-        alive = ~complete & (score + reach[query, unprobed] > thresholds[query])
-        query, candidate, score, unprobed = (x[alive] for x in (query, candidate, score, unprobed))
-
-
-def _traverse(weights: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """Add up the weighted postings for all queries at once, in doubles where those are exact."""
-    if _largest_score(weights, postings) < 1 << 53:
-        return weights.astype(np.float64) @ postings.astype(np.float64)
-    return weights @ postings
-
-
-def _largest_score(weights: np.ndarray, postings: np.ndarray) -> int:
-    first, second = (max(int(x.max()), -int(x.min())) for x in (weights, postings))
-    return first * second * len(postings)
-
-
-def _search(k: int, tile: pa.Table) -> Chunks:
-    tile = tile.sort_by("vec_id")
-    ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy()
-    if asks.all() or not asks.any():
-        return
-    matrix = _matrix(tile["vector"])
-    query_ids, weights, ids, postings = ids[asks], matrix[asks], ids[~asks], matrix[~asks].T
-    if _largest_score(weights, postings) >= -_NO_SCORE:
-        raise OverflowError("the vectors' inner products may exceed 62 bits; use a smaller scale")
-    k = min(k, len(ids))
-    owners = np.repeat(np.arange(len(weights)), k)
-    best, scores = np.zeros(len(owners), np.int64), np.full(len(owners), _NO_SCORE)
-    start = 0
-    while start < len(ids):
-        end = start + min(max(start, _FIRST_SEGMENT), _LONGEST_SEGMENT)
-        # Ids ascend, so a later candidate loses a tie and must score strictly higher.
-        entries = [(owners, best, scores)]
-        for query, found, score in competitive(weights, postings[:, start:end], scores[k - 1 :: k]):
-            other = ids[start + found] != query_ids[query]
-            entries.append((query[other], ids[start + found[other]], score[other]))
-        query, found, score = map(np.concatenate, zip(*entries))
-        order = np.lexsort([found, -score, query])
-        kept = order[query[order].searchsorted(owners) + np.arange(len(owners)) % k]
-        best, scores, start = found[kept], score[kept], end
-    real = scores > _NO_SCORE
-    yield query_ids[owners[real]], best[real], scores[real]
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
-    places = ranges(np.arange(len(lengths)) * matrix.shape[1], lengths)
-    matrix.ravel()[places] = pc.list_flatten(vectors).fill_null(0).to_numpy()
-    return matrix
-
-
-def _dealt(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """One row per id, dealt into parts of about `size` rows, and the number of parts."""
+def _segments(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """One vector per id, in segments of at most `size`, and the number of those vectors."""
     stored, count = store_counted(
         rows.where(all_present("vec_id", "vector"))
         .groupBy(*exprs("BIGINT(vec_id) AS vec_id"))
         .agg(*exprs("min(CAST(vector AS ARRAY<BIGINT>)) AS vector"))
     )
-    parts = count // size + 1
-    return stored.selectExpr("*", f"INT(pmod(xxhash64(vec_id), {parts})) AS part"), parts
+    # Vectors with the same strongest term leave the bounds of the other terms low.
+    alike = exprs("size(vector)", "array_position(vector, array_max(vector))", "vec_id")
+    ordered = stored.coalesce(count // FILE_SIZE + 1).sortWithinPartitions(*alike)
+    schema = ", ".join(f"{name} binary" for name in Segment._fields)
+    return map_batches(ordered, partial(_cut, size), schema), count
+
+
+def _cut(size: int, batch: pa.RecordBatch) -> Chunks:
+    lists = batch["vector"]
+    components, lengths = lists.flatten().fill_null(0), lists.value_lengths()
+    vectors = Ragged.of_lengths(components.to_numpy(), lengths.to_numpy())
+    for segment in cut_segments(batch["vec_id"].to_numpy(), vectors, size):
+        yield [[field.tobytes()] for field in segment]
+
+
+def _search(k: int, shards: list[list[str]], work: pa.RecordBatch) -> Chunks:
+    for row in work.to_pylist():
+        yield search(Segment.of_bytes(row), _read(shards[row["shard"]]), k)
 
 
-def _each(parts: int) -> str:
-    return f"explode(sequence(0, {parts - 1}))"
+def _read(files: list[str]) -> Iterator[Segment]:
+    for system, path in map(file_system, files):
+        with pq.ParquetFile(path, filesystem=system, buffer_size=1 << 20) as content:
+            for batch in content.iter_batches(1, use_threads=False):
+                yield from map(Segment.of_bytes, batch.to_pylist())

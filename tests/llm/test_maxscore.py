@@ -6,9 +6,12 @@ import random
 import numpy as np
 import pytest
 
-from sitebook.llm import maxscore, queries
+from sitebook.llm import maxscore, postings, queries
+from sitebook.llm.arrays import Ragged
+from sitebook.llm.tables import read_table
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, sample_rows, with_clashes
+from tests.plans import plan_of
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -38,7 +41,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize(
     "components", [(-1, 0, 0, 1), (0, 0, 0, 1, 2, 30), (-(2**28), 3, 2**28 + 1)]
 )
-def test_shards_merge_with_many_ties(spark, components):
+def test_shards_merge_with_many_ties(spark, as_if_large, monkeypatch, components):
+    monkeypatch.setattr(maxscore, "FILE_SIZE", 200)
+    monkeypatch.setattr(maxscore, "SEGMENT_SIZE", 90)
     chance = random.Random(0)
     ids = chance.sample(range(-500, 500), 700)
     rows = [(n, chance.choices(components, k=chance.choice([0, 5, 12, 12]))) for n in ids]
@@ -47,16 +52,68 @@ def test_shards_merge_with_many_ties(spark, components):
     assert rows_of(found) == brute_force(rows[:50], rows, 7)
 
 
-def test_weak_terms_are_not_traversed_and_nothing_is_missed(monkeypatch):
-    chance, traversed, traverse = np.random.default_rng(0), [], maxscore._traverse
-    weights, postings = chance.integers(-20, 20, (30, 40)), chance.integers(-20, 20, (40, 500))
-    exact = weights @ postings
-    thresholds = np.sort(exact)[:, -6]
-    monkeypatch.setattr(maxscore, "_traverse", lambda w, p: traversed.append(w) or traverse(w, p))
-    found = map(np.concatenate, zip(*maxscore.competitive(weights, postings, thresholds)))
-    better = np.nonzero(exact > thresholds[:, None])
-    assert sorted(zip(*found)) == list(zip(*better, exact[better]))
-    assert np.count_nonzero(traversed[0]) < 0.9 * np.count_nonzero(weights)
+class Counted(np.ndarray):
+    """Postings that count how many of them are picked out, and cannot be used all at once."""
+
+    reads = 0
+
+    def __getitem__(self, index):
+        found = super().__getitem__(index)
+        if np.may_share_memory(found, self):
+            return found
+        Counted.reads += found.size
+        return np.asarray(found)
+
+    __array_ufunc__ = None
+
+
+def share_of_postings_read(matrix: np.ndarray, segment_size: int) -> float:
+    """Search for every twentieth row, check the result, and compare the work with brute force."""
+    matrix = matrix[np.argsort(matrix.argmax(axis=1))]
+    ids, vectors = np.arange(len(matrix)), Ragged.of_lengths(matrix.ravel(), [*map(len, matrix)])
+    (block,) = postings.cut_segments(ids[::20], vectors.rows(ids[::20]), len(ids))
+    segments = postings.cut_segments(ids, vectors, segment_size)
+    Counted.reads = 0
+    found = postings.search(block, (s._replace(postings=s[1].view(Counted)) for s in segments), 20)
+    scores = np.where(ids[::20, None] == ids, -(2**40), matrix[::20] @ matrix.T)
+    assert found[1].tolist() == np.argsort(-scores, kind="stable")[:, :20].ravel().tolist()
+    return Counted.reads / (len(block.ids) * matrix.size)
+
+
+def test_fewer_postings_are_read_than_by_brute_force(data_root):
+    embeddings = np.array(sample_rows(str(data_root / "sf0.1"), "embeddings", "embedding"))[:, 0]
+    assert share_of_postings_read(np.floor(64 * embeddings).astype(np.int64), 4096) < 0.9
+
+
+def test_segments_of_other_topics_are_skipped():
+    chance = np.random.default_rng(0)
+    matrix = chance.integers(0, 3, (8000, 40))
+    matrix[np.arange(8000), chance.integers(0, 40, 8000)] += chance.integers(100, 200, 8000)
+    assert share_of_postings_read(matrix, 100) < 0.15
+
+
+def test_only_queries_and_results_are_shuffled(spark, sample_dir):
+    vectors = maxscore.quantize(read_table(spark, sample_dir, "embeddings"), 64)
+    plan = plan_of(maxscore.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20, block_size=5))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_huge_components_and_a_very_long_vector(spark):
+    chance = random.Random(1)
+    rows = [(n, [chance.randint(-30, 30) for _ in range(64)]) for n in range(300)]
+    rows[0][1][5], rows[7][1][9], rows[20][1][2] = 64 * 5_000_000, -(2**55), 2**56 + 1
+    rows += [(300, [chance.randint(-30, 30) for _ in range(400_000)])]
+    vectors = frame(spark, rows, VECTORS)
+    found = maxscore.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    assert rows_of(found) == brute_force(rows[::20], rows, 20)
+
+
+def test_only_a_returned_score_can_overflow(spark):
+    vectors = frame(spark, [(1, [2**40]), (2, [-(2**40)]), (3, [1]), (4, [0])], VECTORS)
+    first = vectors.where("vec_id = 1")
+    assert rows_of(maxscore.top_k(first, vectors, 2)) == [(1, 1, 3, 2**40), (1, 2, 4, 0)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        maxscore.top_k(first, vectors, 3).collect()
 
 
 def test_odd_rows(spark):
