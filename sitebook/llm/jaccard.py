@@ -7,6 +7,8 @@
 
 To find classes, a bucket's members are first compared with one pivot, which settles a group of
 near copies in linear work. After that only members still in different classes are compared.
+Pages of one template crowd a bucket without being similar. Those with too many shingles of their
+own to link with each other are recognised by counting, and never form pairs among themselves.
 """
 
 from fractions import Fraction
@@ -14,6 +16,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,12 @@ from sitebook.operators.joins import lookup
 TILE = 256
 # Smaller buckets mostly repeat each other's pairs, so they get their sketches only once distinct.
 _SKETCHES_IN_TILES_FROM = 24
+# With more members than this outside its largest class, counting costs a bucket less than pairs.
+CROWDED = 64
+
+# Tasks are told of this many groups of copies, 32 bytes each, so that those send no blocks. The
+# blocks of any further copies are dropped after the shuffle.
+LISTED_GROUPS = 1 << 18
 
 
 class JaccardJoin:
@@ -38,7 +48,8 @@ class JaccardJoin:
     Shingles are `words` words long and are compared by 64-bit hashes. Texts of any length are
     read whole. A null text or one without words has an empty set and links with nothing. A pair
     exactly at the threshold links. Rows without id are left out. Of rows that share an id one
-    stands for all, chosen by the hash of its text. Other columns are ignored.
+    stands for all, chosen by the hash of its text. An empty table has no classes and no links.
+    Other columns are ignored.
     """
 
     def __init__(self, docs: DataFrame, words: int = 5, similarity: float = 0.8):
@@ -62,7 +73,9 @@ class JaccardJoin:
         first = connected_components(self._verified(others.selectExpr("doc_id AS a", "pivot AS b")))
         missed = self._verified(self._across_classes(relabel(others, "class", first)))
         second = connected_components(relabel(relabel(missed, "a", first), "b", first))
-        members = self._members.selectExpr("*", "representative_id AS component_id")
+        members = self._members.selectExpr(
+            "* EXCEPT (fingerprint, repeated_id)", "representative_id AS component_id"
+        )
         return relabel(relabel(members, "component_id", first), "component_id", second)
 
     def links(self) -> DataFrame:
@@ -88,21 +101,38 @@ class JaccardJoin:
             "doc_id",
             "n_shingles",
             "variant",
+            "fingerprint",
+            "n > 1 AS repeated_id",
             "IF(n_shingles > 0, smallest, doc_id) AS representative_id",
         )
         return store(members), measured["shingles"]
 
+    def _shared_blocks(self, texts: DataFrame, shingles: int) -> DataFrame:
+        """The block `key`s of representatives, but for those that no other document has."""
+        copies = self._members.where("doc_id != representative_id")
+        listed = (
+            copies.groupBy("fingerprint", "representative_id")
+            .agg(*exprs("sum(n_shingles) AS saved", "bool_or(repeated_id) AS ambiguous"))
+            .orderBy(F.desc("saved"))
+            .limit(LISTED_GROUPS)
+            .toArrow()
+        )
+        groups = texts.sparkSession.sparkContext.broadcast(listed)
+        emit = partial(_block_records, self._words, self._sketcher, groups)
+        blocks_per_shingle = min(1, 3 / self._sketcher.similarity - 3 + Fraction(1, 10))
+        sent = shingles - sum(listed["saved"].to_pylist())
+        blocks = shared_records(texts, emit, int(sent * blocks_per_shingle)).drop("occurrences")
+        if len(listed) == LISTED_GROUPS or any(listed["ambiguous"].to_pylist()):
+            blocks = lookup(blocks, copies.select("doc_id"), "doc_id", "left_anti")
+        return store(blocks)
+
     def _fill_buckets(self, texts: DataFrame, shingles: int) -> DataFrame:
         """The `doc_id`s in each bucket `key` that has several, with the bucket's `pivot`.
 
         All documents drop blocks in the same order, so the rarest block that two similar ones
         share is kept by both. The pivot is the member that shares the most blocks.
         """
-        blocks_per_shingle = min(1, 3 / self._sketcher.similarity - 3 + Fraction(1, 10))
-        emit = partial(_block_records, self._words, self._sketcher)
-        shared = shared_records(texts, emit, int(shingles * blocks_per_shingle))
-        representatives = self._members.where("doc_id = representative_id").select("doc_id")
-        blocks = store(lookup(shared.drop("occurrences"), representatives, "doc_id", "left_semi"))
+        blocks = self._shared_blocks(texts, shingles)
         holders = blocks.groupBy("key").agg(*exprs("count(*) AS holders")).where("holders > 1")
         sketch = "PARTITION BY doc_id, tag"
         kept = store(
@@ -138,21 +168,18 @@ class JaccardJoin:
         The members of a bucket's largest class never meet each other, however many they are.
         """
         members = store(members.select("key", "doc_id", "visiting", "class"))
-        unsettled = (
-            members.groupBy("key", "class")
-            .agg(*exprs("count(*) AS n"))
-            .groupBy("key")
-            .agg(*exprs("max(struct(n, class)) AS largest", "sum(n) AS n_all"))
-            .selectExpr("key", "largest.class AS main", "n_all", "n_all - largest.n AS n_others")
-            .where("n_others > 0")
-        )
+        crowded = f"n_others > {CROWDED}"
+        unsettled, n_crowded = store_counted(_unsettled(members), where=crowded)
+        if n_crowded:
+            members = self._pool_loners(members, unsettled.where(crowded).select("key"))
+            unsettled = _unsettled(members)
         members = lookup(members, unsettled, "key", "inner")
         members = lookup(members, self._sets.drop("shingles"), "doc_id", "inner").selectExpr(
             "key",
             f"n_others DIV {TILE} + 1 AS tile_rows",
             f"n_all DIV {TILE} + 1 AS tile_columns",
             f"""struct(
-                doc_id, class, class = main AS in_main, size,
+                doc_id, class, class <=> main AS in_main, size,
                 IF(n_all < {_SKETCHES_IN_TILES_FROM}, array(), IF(visiting, next_sketch, sketch))
                     AS sketch
             ) AS doc""",
@@ -173,11 +200,33 @@ class JaccardJoin:
         return (
             left.repartition(*tile)
             .join(right.repartition(*tile), tile)
-            .where("x.class != y.class AND (y.in_main OR x.doc_id < y.doc_id)")
+            .where("NOT x.class <=> y.class AND (y.in_main OR x.doc_id < y.doc_id)")
             .where(self._close(_hamming("x.sketch", "y.sketch")))
             .selectExpr("x.doc_id AS a", "y.doc_id AS b")
         )
 
+    def _pool_loners(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Give one class, null, to members of `crowded` buckets that cannot link with each other.
+
+        Two sets of different classes differ at least in the shingles of each that no other class
+        has. A loner has more of those than its own part of the allowed difference.
+        """
+        crowd = lookup(members, crowded, "key", "left_semi").select("doc_id", "class").distinct()
+        held = lookup(self._sets, store(crowd), "doc_id", "inner").selectExpr(
+            "doc_id", "class", "size", "explode(shingles) AS shingle"
+        )
+        spread = held.groupBy("shingle").agg(*exprs("min(class) < max(class) AS common"))
+        part, whole = self._sketcher.similarity.as_integer_ratio()
+        loners = (
+            lookup(held, store(spread.where("common")), "shingle", "left_semi")
+            .groupBy("doc_id", "size")
+            .count()
+            .where(f"(size - count) * {whole + part} > size * {whole - part}")
+            .selectExpr("doc_id", "true AS loner")
+        )
+        pooled = "* EXCEPT (class, loner)", "IF(loner, NULL, class) AS class"
+        return store(lookup(members, store(loners), "doc_id").selectExpr(*pooled))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link. Sets are fetched only for those whose sketches are close."""
 
@@ -232,6 +281,18 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     return kept.union(once.select("row.*"))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The buckets of several classes, each with its `main` class and its numbers of members."""
+    return (
+        members.groupBy("key", "class")
+        .agg(*exprs("count(*) AS n"))
+        .groupBy("key")
+        .agg(*exprs("max(struct(n, class)) AS largest", "sum(n) AS n_all"))
+        .selectExpr("key", "largest.class AS main", "n_all", "n_all - largest.n AS n_others")
+        .where("n_others > 0")
+    )
+
+
 def _hamming(left: str, right: str) -> str:
     differing = f"zip_with({left}, {right}, (p, q) -> bit_count(p ^ q))"
     return f"aggregate({differing}, 0L, (total, bits) -> total + bits)"
@@ -242,8 +303,14 @@ def _profiles(words: int, batch: pa.RecordBatch) -> Chunks:
     yield batch["doc_id"], batch["variant"], sets.lengths, fingerprints(sets)
 
 
-def _block_records(words: int, sketcher: Sketcher, batch: pa.RecordBatch) -> np.ndarray:
-    return sketcher.block_records(shingle_sets(batch["text"], words), batch["doc_id"].to_numpy())
+def _block_records(
+    words: int, sketcher: Sketcher, copies: Broadcast, batch: pa.RecordBatch
+) -> np.ndarray:
+    sets, groups = shingle_sets(batch["text"], words), copies.value
+    group = pc.index_in(fingerprints(sets), groups["fingerprint"].cast(pa.large_binary()))
+    represents = pc.equal(groups["representative_id"].take(group), batch["doc_id"])
+    sending = np.flatnonzero(represents.fill_null(True))
+    return sketcher.block_records(sets.rows(sending), batch["doc_id"].to_numpy()[sending])
 
 
 def _sets_and_sketches(words: int, sketcher: Sketcher, batch: pa.RecordBatch) -> Chunks:

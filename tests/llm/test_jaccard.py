@@ -64,6 +64,8 @@ def test_the_sample_matches_brute_force(spark, data_root):
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 70)])
 def test_classes_and_links_match_brute_force(spark, monkeypatch, words, percent):
     monkeypatch.setattr(jaccard, "TILE", 7)
+    monkeypatch.setattr(jaccard, "CROWDED", words)
+    monkeypatch.setattr(jaccard, "LISTED_GROUPS", words**3)
     long = prose(random.Random(0), 40_000)
     rows = families(words) + [(1000, None), (1001, " \n"), (1002, ""), (1003, "AB É")]
     rows += [(1004, "ab É"), (1005, "ab é"), (1006, long), (1007, long[3000:])]
@@ -93,6 +95,34 @@ def test_a_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(proposed) < 3 * 400
 
 
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    chance, proposed, verified = random.Random(4), [], JaccardJoin._verified
+
+    def counting(join, pairs):
+        proposed.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    template = prose(chance, 300)
+    pages = [f"{template} {prose(chance, 18)}" for _ in range(1000)]
+    work = []
+    for size in (500, 1000):
+        # Every tenth page has a near copy, and all others are 0.89 similar.
+        texts = pages[:size] + [f"{page} again" for page in pages[:size:10]]
+        classes = classes_of(JaccardJoin(frame(spark, list(enumerate(texts))), 3, 0.9))
+        assert [row[2] for row in classes] == [*range(size), *range(0, size, 10)]
+        work.append(sum(proposed) - sum(work))
+    assert work[1] < 2.3 * work[0] and work[1] < 40 * 1000
+
+
+def test_exact_copies_send_no_blocks(spark, monkeypatch):
+    shared, find = [], jaccard.shared_records
+    monkeypatch.setattr(jaccard, "shared_records", lambda *x: shared.append(find(*x)) or shared[0])
+    text = prose(random.Random(5), 100)
+    JaccardJoin(frame(spark, [(1, text), (2, text), (3, text.replace(" ", "\n"))]))
+    assert shared[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(3), 80)
     rows = [(4, text), (4, text), (9, text + " more"), (5, None), (6, ""), (None, text)]
