@@ -50,16 +50,16 @@ def replace_column(
 
     Other columns pass through, unless they are named like a new one.
     """
-    added = StructType.fromDDL(schema)
-    others = rows.drop(source, *added.names)
-    ordered = rows.select(*(f"`{name.replace('`', '``')}`" for name in others.columns), source)
+    added, names = StructType.fromDDL(schema), [name.lower() for name in rows.columns]
+    others = [place for place, name in enumerate(names) if name not in (source, *added.names)]
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
+    ordered = numbered.select(*(f"_{place}" for place in [*others, names.index(source)]))
 
     def convert(batch: pa.RecordBatch) -> Chunks:
         *passed, column = batch.columns
         yield *passed, *function(column)
 
-    numbered = ordered.toDF(*(f"_{place}" for place in range(len(ordered.columns))))
-    return map_batches(numbered, convert, StructType([*others.schema, *added]))
+    return map_batches(ordered, convert, StructType([*(rows.schema[n] for n in others), *added]))
 
 
 def map_partitions(
