@@ -33,7 +33,7 @@ def collapse_runs(docs: DataFrame, shortest: int = 6, repeats: int = 4) -> DataF
     words that no run holds beyond its first period, joined by single spaces.
 
     Null, empty and blank texts have no words, no runs and an empty `collapsed`. A text of any
-    length is searched whole, for periods of any length, with about 70 bytes of memory a word.
+    length is searched whole, for periods of any length, with 30 to 70 bytes of memory a word.
     Repeated rows stay repeated, and an empty table stays empty. Other columns pass through, except
     those named like the three above.
     """

@@ -27,7 +27,7 @@ def encode_ranked(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Replace `text` by the array of its token `ids`. Each word (see `words`) is encoded alone.
 
     There are no special tokens. Null and empty texts have no ids, and bytes that are not UTF-8
-    count as U+FFFD. No text is truncated; beside a text and its ids, a task holds about 50 bytes
+    count as U+FFFD. No text is truncated; beside a text and its ids, a task holds about 70 bytes
     for each byte of the longest word. Repeated rows stay repeated, and an empty table stays empty.
     Other columns pass through, except one named `ids`.
 
@@ -92,7 +92,7 @@ def spell(spellings: Ragged, lists: pa.Array) -> pa.Array:
     ids = Ragged.of_lengths(given.fill_null(0).to_numpy(), lengths)
     if given.null_count:
         ids = ids.where(given.is_valid().to_numpy(zero_copy_only=False))
-    if not np.isin(ids.values, np.flatnonzero(spellings.lengths)).all():
+    if not np.isin(given.drop_null().unique(), np.flatnonzero(spellings.lengths)).all():
         raise ValueError("some ids are not in the file of ranks")
     return ids.spelled(spellings).to_binary()
 
