@@ -5,23 +5,19 @@ row per ingredient, and a pass is joins and aggregates, so neither the number of
 the size of one mix has a limit.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from sitebook.functions.sql import exprs
 from sitebook.operators.joins import lookup
-from sitebook.operators.ordering import number_rows
 from sitebook.sources.scratch import materialize, materialize_measured
 
-# The passes need somewhere to start, and get it from mixes projected onto this many dimensions.
-SEED_DIMENSIONS = 4096
+# Each first centre is the best of this many drawn mixes.
+TRIALS = 8
 
-# The clusters have settled once a pass moves no more than this share of the mixes.
+# The clusters have settled once a pass moves no more than this share of the mixes. Every pass
+# lowers the distances, so only rounding could keep them moving for as many passes as are allowed.
 SETTLED = 0.002
-MOST_PASSES = 100
+MOST_PASSES = 1000
 
 # Products of shares are summed as integers, so that the order of the rows cannot tip a tie.
 _FIXED_POINT = 2**52
@@ -30,26 +26,28 @@ _FIXED_POINT = 2**52
 def cluster_mixtures(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     """For rows of `id`, `ingredient` and `count`: each `id` with its `total` and its `cluster`.
 
-    Equal mixes share a cluster.
+    Equal mixes share a cluster. Clusters that do not settle are an error, never a result.
     """
     counts, seen = materialize_measured(counts, size="count(*)")
     if seen["size"] == 0:
         return counts.selectExpr("id", "count AS total", "0 AS cluster")
     totals = counts.groupBy("id").agg(*exprs("sum(count) AS total"))
     shares = materialize(lookup(counts, totals, "id").selectExpr("*", "count / total AS share"))
-    members = materialize(_first_guess(shares, clusters, seed))
+    members = _first_guess(shares, clusters, seed)
+    sizes = dict(members.groupBy("cluster").count().collect())  # One row per cluster.
     for _ in range(MOST_PASSES):
-        nearest = _nearest_centres(shares, members).join(members.toDF("id", "before"), "id")
-        result, seen = materialize_measured(nearest, moved="avg(int(cluster != before))")
+        nearest = _nearest_centres(shares, members, sizes).join(members.toDF("id", "before"), "id")
+        counted = {f"in_{n}": f"count_if(cluster = {n})" for n in sizes}
+        result, seen = materialize_measured(nearest, moved="avg(int(cluster != before))", **counted)
         if seen["moved"] <= SETTLED:
-            break
+            return result.drop("before")
         members = result.select("id", "cluster")
-    return result.drop("before")
+        sizes = {n: seen[f"in_{n}"] for n in sizes if seen[f"in_{n}"]}
+    raise RuntimeError(f"the clusters have not settled after {MOST_PASSES} passes")
 
 
-def _nearest_centres(shares: DataFrame, members: DataFrame) -> DataFrame:
+def _nearest_centres(shares: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Work out the mean mix of each cluster, and for each mix the cluster with the nearest one."""
-    sizes = dict(members.groupBy("cluster").count().collect())  # One row per cluster.
     means = (f"sum(IF(cluster = {n}, share, 0)) / {size} AS in_{n}" for n, size in sizes.items())
     centres, norms = materialize_measured(
         lookup(shares, members, "id").groupBy("ingredient").agg(*exprs(*means)),
@@ -57,30 +55,52 @@ def _nearest_centres(shares: DataFrame, members: DataFrame) -> DataFrame:
     )
     # The squared distances, but for the mix's own square, which is the same for all centres.
     distances = ", ".join(
-        f"({norms[f'in_{n}']!r}D - 2 * sum(bigint(share * in_{n} * {_FIXED_POINT})), {n})"
-        for n in sizes
+        f"({norms[f'in_{n}']!r}D - 2 * {_product(f'in_{n}')}, {n})" for n in sizes
     )
     nearest = exprs("max(total) AS total", f"array_min(array({distances})).col2 AS cluster")
     return lookup(shares, centres, "ingredient").groupBy("id").agg(*nearest)
 
 
 def _first_guess(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """A `cluster` for each `id`, from k-means in memory on the projected mixes."""
-    usage = shares.groupBy("ingredient").agg(*exprs("sum(count) AS usage"))
-    ranks = number_rows(usage, ["-usage", "ingredient"], "rank", first=0)
-    # Spark ML has no expression that builds a sparse vector, but it can parse one from JSON.
-    as_json = f"""to_json(struct(struct(
-        0 AS type, {SEED_DIMENSIONS} AS size, parts.dimension AS indices, parts.share AS values
-    ) AS features))"""
-    parsed = F.from_json(F.expr(as_json), StructType([StructField("features", VectorUDT())]))
-    projected = materialize(
-        lookup(shares, ranks, "ingredient", "inner")
-        .groupBy(*exprs("id", f"int(rank % {SEED_DIMENSIONS}) AS dimension"))
-        .agg(*exprs("sum(share) AS share"))
-        .groupBy("id")
-        .agg(*exprs("sort_array(collect_list((dimension, share))) AS parts"))
-        .select("id", parsed["features"].alias("features"))
-    )
-    # The other solver fails when there are fewer distinct mixes than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, initSteps=3, solver="row")
-    return k_means.fit(projected).transform(projected).selectExpr("id", "prediction AS cluster")
+    """A `cluster` for each `id`, by greedy k-means++ on all mixes and all ingredients.
+
+    A mix is drawn with a chance in proportion to its squared distance from the centres so far. Of
+    the drawn ones, that which leaves the least distance in all becomes the next centre.
+    """
+    squares = shares.groupBy("id").agg(*exprs(f"{_product('share')} AS square"))
+    beyond_all = f"{4 * _FIXED_POINT} AS distance"
+    members = materialize(squares.selectExpr("*", beyond_all, "0 AS cluster"))
+    for cluster in range(clusters):
+        uniform = f"(shiftrightunsigned(xxhash64(id, {seed}, {cluster}), 11) + 1) / {2**53}"
+        waiting = members.where("distance > 0").orderBy(*exprs(f"-ln({uniform}) / distance", "id"))
+        drawn = waiting.limit(TRIALS).collect()
+        if not drawn:
+            break
+        trials = range(len(drawn))
+        centres = (
+            shares.where(shares["id"].isin([mix.id for mix in drawn]))
+            .groupBy("ingredient")
+            .pivot("id", [mix.id for mix in drawn])
+            .sum("share")
+            .toDF("ingredient", *(f"in_{n}" for n in trials))
+        )
+        overlaps = lookup(shares, centres, "ingredient", "inner").groupBy("id")
+        products = overlaps.agg(*exprs(*(f"{_product(f'in_{n}')} AS with_{n}" for n in trials)))
+        distances = (f"square + {drawn[n].square} - 2 * nvl(with_{n}, 0) AS to_{n}" for n in trials)
+        tried, left = materialize_measured(
+            members.join(products, "id", "left").selectExpr(*members.columns, *distances),
+            **{f"to_{n}": f"sum(CAST(least(distance, to_{n}) AS DECIMAL(28)))" for n in trials},
+        )
+        best = min(sorted(left), key=left.get)
+        members = tried.selectExpr(
+            "id",
+            "square",
+            f"least(distance, {best}) AS distance",
+            f"IF({best} < distance, {cluster}, cluster) AS cluster",
+        )
+    return members.select("id", "cluster")
+
+
+def _product(other: str) -> str:
+    """The inner product of a mix's shares with the column `other`, in fixed point."""
+    return f"sum(bigint(share * {other} * {_FIXED_POINT}))"

@@ -1,14 +1,16 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sitebook import build_session
+from sitebook.catalog import jobs
 from sitebook.session import temporary_settings
+from tests.comparison import rows_of
 from tests.hostile import hostile_tables
-from tests.plans import AS_IF_LARGE
+from tests.plans import AS_IF_LARGE, GENERATED_CODE
 from tests.tables import write_tables
 
 # The tests run thousands of tiny stages, for which compiled code and large buffers never pay off.
@@ -41,6 +43,12 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def generated_code(spark) -> Iterator[None]:
+    with temporary_settings(spark, GENERATED_CODE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
@@ -63,3 +71,14 @@ def hostile_dir(tmp_path_factory) -> str:
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def result(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Runs a job by name on some tables, and gives the rows of some or all of its columns."""
+
+    def run(job: str, *columns: str, **tables: list[dict]) -> list[tuple]:
+        returned = jobs()[job](spark, write_tables(tmp_path / job, **tables))
+        return rows_of(returned.select(*columns or returned.columns))
+
+    return run

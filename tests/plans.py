@@ -6,6 +6,8 @@ from io import StringIO
 
 from pyspark.sql import DataFrame
 
+from sitebook.session import temporary_settings
+
 # Small inputs would be broadcast or handled in one task. These settings plan them like large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,6 +30,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(frame: DataFrame, table: str) -> dict[str, int]:
+    """Run a frame; give the `rows` and any `partitions` that its scan of a table has read."""
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    (metrics,) = (s.metrics() for s in scans if f"/{table}" in s.relation().inputFiles()[0])
+    names = {"rows": "numOutputRows", "partitions": "numPartitions"}
+    return {key: metrics.apply(own).value() for key, own in names.items() if metrics.contains(own)}
+
+
 def shuffled_columns(frame: DataFrame) -> set[str]:
     """The names of the columns that go through some shuffle."""
     with redirect_stdout(StringIO()) as plan:

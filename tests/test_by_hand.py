@@ -5,18 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from sitebook.catalog import jobs
-from tests.comparison import rows_of
-from tests.tables import FEED_START, edit, ids, write_tables
-
-
-@pytest.fixture
-def result(spark, tmp_path):
-    def run(job: str, *columns: str, **tables: list[dict]) -> list[tuple]:
-        returned = jobs()[job](spark, write_tables(tmp_path / job, **tables))
-        return rows_of(returned.select(*columns or returned.columns))
-
-    return run
+from tests.tables import FEED_START, edit, ids
 
 
 def dec(day: int | None) -> date | None:
