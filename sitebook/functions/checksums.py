@@ -39,6 +39,16 @@ def account_pieces(account: str) -> tuple[str, str]:
     )
 
 
+def account_prefix(account: str) -> str:
+    """The prefix as ten digits; null if the account is malformed."""
+    return f"IF({matches(account, ACCOUNT_PATTERN)}, {account_pieces(account)[0]}, NULL)"
+
+
+def account_number(account: str) -> str:
+    """The number as ten digits; null if the account is malformed."""
+    return f"IF({matches(account, ACCOUNT_PATTERN)}, {account_pieces(account)[1]}, NULL)"
+
+
 def account_valid(account: str) -> str:
     """1 for a well-formed account whose pieces both divide by 11 when weighted, else 0."""
     tests = [matches(account, ACCOUNT_PATTERN)]
@@ -46,18 +56,43 @@ def account_valid(account: str) -> str:
     return f"IF({' AND '.join(tests)}, 1, 0)"
 
 
+def account_reason(account: str) -> str:
+    """'ok', or why the account fails: 'null', 'format' or 'checksum'."""
+    return reason(account, ACCOUNT_PATTERN, account_valid(account))
+
+
 def company_check_digit(company_id: str) -> str:
     """The eighth digit that a well-formed company id should have."""
     body = _captured_digits(company_id, COMPANY_ID_PATTERN, 1, len(COMPANY_ID_WEIGHTS))
     return f"CAST((11 - {weighted_sum(body, COMPANY_ID_WEIGHTS)} % 11) % 10 AS INT)"
 
 
+def expected_digit(company_id: str) -> str:
+    """As `company_check_digit`, but null if the id is malformed."""
+    return f"IF({matches(company_id, COMPANY_ID_PATTERN)}, {company_check_digit(company_id)}, NULL)"
+
+
 def company_id_valid(company_id: str) -> str:
     """1 for text that starts with eight digits ending in the right check digit, else 0."""
     found = f"regexp_extract({company_id}, r'{COMPANY_ID_PATTERN}', 2)"
     return f"IF({found} = CAST({company_check_digit(company_id)} AS STRING), 1, 0)"
 
 
+def company_id_reason(company_id: str) -> str:
+    """'ok', or why the id fails: 'null', 'format' or 'checksum'."""
+    return reason(company_id, COMPANY_ID_PATTERN, company_id_valid(company_id))
+
+
+def reason(text: str, pattern: str, valid: str) -> str:
+    """The first test that a text fails, given its format and its checksum flag."""
+    return f"""
+        CASE WHEN {text} IS NULL OR {text} = '' THEN 'null'
+             WHEN NOT {matches(text, pattern)} THEN 'format'
+             WHEN {valid} = 0 THEN 'checksum'
+             ELSE 'ok'
+        END"""
+
+
 def vat_id_of(company_id: str) -> str:
     """The VAT id that belongs to a company id; only the country code if that is null."""
     return f"concat_ws('', '{VAT_COUNTRY}', {company_id})"

@@ -3,35 +3,23 @@
 from pyspark.sql import DataFrame
 
 from sitebook.functions import checksums
-from sitebook.functions.text import matches
+from sitebook.functions.checksums import ACCOUNT_PATTERN, COMPANY_ID_PATTERN
 
 
 def audit_accounts(rows: DataFrame, column: str) -> DataFrame:
     """Add `account_prefix`, `account_number`, `valid` and `reason` for a bank account column."""
-    well_formed = matches(column, checksums.ACCOUNT_PATTERN)
-    prefix, number = checksums.account_pieces(column)
     return rows.selectExpr(
         "*",
-        f"IF({well_formed}, {prefix}, NULL) AS account_prefix",
-        f"IF({well_formed}, {number}, NULL) AS account_number",
+        f"{checksums.account_prefix(column)} AS account_prefix",
+        f"{checksums.account_number(column)} AS account_number",
         f"{checksums.account_valid(column)} AS valid",
-    ).selectExpr("*", _reason(column, well_formed))
+    ).selectExpr("*", f"{checksums.reason(column, ACCOUNT_PATTERN, 'valid')} AS reason")
 
 
 def audit_company_id(rows: DataFrame, column: str) -> DataFrame:
     """Add `expected_digit`, `valid` and `reason` for a company id column."""
-    well_formed = matches(column, checksums.COMPANY_ID_PATTERN)
     return rows.selectExpr(
         "*",
-        f"IF({well_formed}, {checksums.company_check_digit(column)}, NULL) AS expected_digit",
+        f"{checksums.expected_digit(column)} AS expected_digit",
         f"{checksums.company_id_valid(column)} AS valid",
-    ).selectExpr("*", _reason(column, well_formed))
-
-
-def _reason(column: str, well_formed: str) -> str:
-    return f"""
-        CASE WHEN {column} IS NULL OR {column} = '' THEN 'null'
-             WHEN NOT {well_formed} THEN 'format'
-             WHEN valid = 0 THEN 'checksum'
-             ELSE 'ok'
-        END AS reason"""
+    ).selectExpr("*", f"{checksums.reason(column, COMPANY_ID_PATTERN, 'valid')} AS reason")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.checksums import vat_id_of
+from sitebook.functions.routines import create_functions
 from sitebook.functions.sql import exprs
 from sitebook.functions.text import empty_to_null
 from sitebook.operators.audits import audit_accounts, audit_company_id
+from sitebook.operators.edits import list_supplied, supplied_text
 from sitebook.operators.joins import union_all
 from sitebook.sources.database import Database
 
@@ -16,6 +18,22 @@ PERSONAL_IDENTIFIERS = {
     "contractor": ("company_id",),
 }
 
+SCREENING = f"""
+    WITH tested (table_name, row_id, column_name, given) AS (
+        SELECT 'employee', employee_id, 'bank_account', bank_account FROM {{employee}}
+        UNION ALL
+        SELECT 'contractor', employee_id, 'company_id', company_id FROM {{contractor}}
+        UNION ALL
+        SELECT DISTINCT 'record_change', change_id, name, {supplied_text("name")}
+        FROM {{edits}} LATERAL VIEW explode(array('bank_account', 'company_id')) AS name
+        WHERE array_contains(named, name)
+          AND (change_kind = 'insert' OR change_kind = 'update' AND name = 'bank_account')
+    )
+    SELECT table_name, row_id, column_name, nullif(given, '') AS checked_value,
+           IF(column_name = 'company_id', company_id_valid(given), bank_account_valid(given)) valid
+    FROM tested
+"""
+
 
 def audit_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worker's bank account, tested for its format and both checksums."""
@@ -36,6 +54,18 @@ def audit_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checksums_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored and every proposed bank account and company id, checked by the SQL functions.
+
+    Proposed values are the accounts in inserts and updates of workers, and the company ids in those
+    inserts, whether or not the edit would be accepted.
+    """
+    db = Database(spark, data_dir)
+    create_functions(spark)
+    edits = list_supplied(db["record_change"].where("target_table = 'employee'"))
+    return spark.sql(SCREENING, employee=db["employee"], contractor=db["contractor"], edits=edits)
+
+
 def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, payment symbols, cards and company ids that several workers hold."""
     db = Database(spark, data_dir)
