@@ -31,6 +31,7 @@ FIRM_CLIENT = Table(
     key=("client_id",),
     issues_key=True,
     repeats=Repeats.NEVER,
+    searched=("phone", "email", "street"),
 )
 
 JOB_ORDER = Table(
@@ -52,6 +53,7 @@ JOB_ORDER = Table(
     issues_key=True,
     repeats=Repeats.NEVER,
     foreign_keys=(ForeignKey("client_id", "firm_client", OnDelete.BLOCK),),
+    searched=("street", "client_id"),
 )
 
 EMPLOYEE = Table(
@@ -72,6 +74,7 @@ EMPLOYEE = Table(
     repeats=Repeats.NEVER,
     checks=(Rule("checksum", "bank_account", f"{account_valid('bank_account')} = 0"),),
     computed=(Computed("account_valid", account_valid("bank_account")),),
+    searched=("phone", "email", "bank_account", "payment_symbol"),
 )
 
 CONTRACTOR = Table(
@@ -89,6 +92,7 @@ CONTRACTOR = Table(
         Rule("match", "vat_id", f"vat_id NOT IN ('', {vat_id_of('company_id')})"),
     ),
     computed=(Computed("company_id_valid", company_id_valid("company_id")),),
+    searched=("company_id",),
 )
 
 STAFF = Table(
@@ -114,6 +118,7 @@ STAFF = Table(
         ForeignKey("employee_id", "employee"),
         ForeignKey("supervisor_id", "staff", OnDelete.SET_NULL),
     ),
+    searched=("health_card", "id_card"),
 )
 
 BUYER = Table(
@@ -167,6 +172,7 @@ EQUIPMENT = Table(
     issues_key=True,
     repeats=Repeats.NEVER,
     foreign_keys=(ForeignKey("employee_id", "buyer", OnDelete.BLOCK),),
+    searched=("contract_path",),
 )
 
 MATERIAL = Table(
@@ -187,6 +193,8 @@ MATERIAL = Table(
     issues_key=True,
     repeats=Repeats.COPIES,
     foreign_keys=(ForeignKey("order_id", "job_order"), ForeignKey("employee_id", "buyer")),
+    clustered_by=("order_id",),
+    searched=("material_id",),
 )
 
 HOUR_ENTRY = Table(
@@ -249,6 +257,12 @@ FEEDS = (HOUR_ENTRY, RECORD_CHANGE, LINK_CHANGE)
 # The tables that the edit feed can address.
 EDITABLE = (FIRM_CLIENT, JOB_ORDER, EMPLOYEE, PAYSLIP, EQUIPMENT, MATERIAL)
 
+# The tables that reports join again and again, by the column that they are joined on.
+FAMILIES = {
+    "order_id": (JOB_ORDER, WORK_ASSIGNMENT, MATERIAL),
+    "employee_id": (EMPLOYEE, CONTRACTOR, STAFF, BUYER, EQUIPMENT),
+}
+
 _BY_NAME = {table.name: table for table in TABLES + FEEDS}
 
 

@@ -21,9 +21,11 @@ def counter_name(table: Table, column: str) -> str:
     return f"{_PREFIX}{table.name}.{column}"
 
 
-def counters(marks: Mapping[str, Any]) -> dict[str, int]:
-    """The counters among a state's marks."""
-    return {name: value for name, value in marks.items() if name.startswith(_PREFIX)}
+def take_over(marks: MutableMapping[str, Any], earlier: Mapping[str, Any]) -> None:
+    """Move the counters forward, never back, to those among the marks of another state."""
+    for name, value in earlier.items():
+        if name.startswith(_PREFIX):
+            marks[name] = max(value, marks.get(name, value))
 
 
 def last_id(db: Database, table: Table) -> int:

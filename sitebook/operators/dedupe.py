@@ -10,14 +10,18 @@ from sitebook.operators.joins import lookup
 from sitebook.sources.scratch import materialize
 
 
+def ranking(values: Sequence[str]) -> str:
+    """A struct of the values that sorts by them from left to right, with nulls last."""
+    return f"struct({', '.join(f'{value} IS NULL AS _no_{value}, {value}' for value in values)})"
+
+
 def least_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The least row of each key, comparing `values` from left to right with nulls last.
 
     The choice does not depend on row order. Being an aggregate, it sends one candidate per key
     and task through the shuffle, however often a key repeats.
     """
-    ranking = ", ".join(f"{value} IS NULL AS _no_{value}, {value}" for value in values)
-    least = rows.groupBy(*exprs(*key)).agg(*exprs(f"min(struct({ranking})) AS _least"))
+    least = rows.groupBy(*exprs(*key)).agg(*exprs(f"min({ranking(values)}) AS _least"))
     return least.selectExpr(*key, *(f"_least.{value}" for value in values))
 
 

@@ -10,12 +10,16 @@ from sitebook.sources.scratch import materialize_measured
 # In a sharded join, a row meets about this many rows of the other side under one join key.
 SHARD_SIZE = 256
 
+# At most this many narrow rows are broadcast by `of_size`, which is some tens of megabytes.
+BROADCAST_ROWS = 300_000
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "left",
+    co_located: bool = False,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with few rows per key.
 
@@ -25,14 +29,16 @@ def lookup(
     Adaptive execution broadcasts `table` if it measures it as small, and otherwise spreads a hot
     key over many tasks. It does the latter only for a join fed directly by two shuffles of its
     own, whose partitioning nothing later relies on. Joining on computed copies of the keys
-    guarantees that, even right after an aggregate or another join on the same key.
+    guarantees that, even right after an aggregate or another join on the same key. Sides that are
+    `co_located` in buckets of the key have no hot one, and are joined where they lie.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     copies = [f"_key_{position}" for position in range(len(on))]
 
     def copied(keys: Iterable[str]) -> list[str]:
-        return [f"greatest({key}, {key}) AS {copy}" for key, copy in zip(keys, copies)]
+        form = "{0} AS {1}" if co_located else "greatest({0}, {0}) AS {1}"
+        return list(map(form.format, keys, copies))
 
     added = [f"`{name}`" for name in table.columns if name not in on.values()]
     left = rows.selectExpr("*", *copied(on))
@@ -40,6 +46,14 @@ def lookup(
     return left.join(right, copies, how).drop(*copies)
 
 
+def of_size(table: DataFrame, rows: int) -> DataFrame:
+    """Have a table of narrow `rows` broadcast if they are few, and never otherwise.
+
+    The planner goes by the size of files, and sorted ids compress to almost nothing.
+    """
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
 def sharded_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
@@ -68,11 +82,13 @@ def shared_columns(left: DataFrame, right: DataFrame) -> dict[str, str]:
     return {name: spellings[name.lower()] for name in left.columns if name.lower() in spellings}
 
 
-def natural_join(first: DataFrame, *others: DataFrame, how: str = "inner") -> DataFrame:
+def natural_join(
+    first: DataFrame, *others: DataFrame, how: str = "inner", co_located: bool = False
+) -> DataFrame:
     """Join from left to right on all shared column names, each of which appears once.
 
     `how` is "inner" or "left". Null and empty text match nothing. Sides that share no name are
-    an error rather than a cross join.
+    an error rather than a cross join. `co_located` is as in `lookup`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a natural join is 'inner' or 'left', not {how!r}")
@@ -84,7 +100,7 @@ def natural_join(first: DataFrame, *others: DataFrame, how: str = "inner") -> Da
         for name, kind in right.dtypes:
             if kind == "string" and name in shared.values():
                 right = right.where(f"{name} != ''")
-        return lookup(left, right, shared, how)
+        return lookup(left, right, shared, how, co_located)
 
     return reduce(join, others, first)
 

@@ -59,7 +59,7 @@ def _resume_position(run: Run) -> int | None:
     """How far the stored costs have taken the feed in, if what they rest on is unchanged."""
     db, basis = run.db, f"basis:{COSTS}"
     run.marks[basis] = {
-        "files": [db.fingerprint(name) for name in ("material", "job_order", "buyer")],
+        "files": db.fingerprints("material", "job_order", "buyer"),
         "applied": [db.marks.get(edit_position(MATERIAL, kind)) for kind in _KINDS],
     }
     return db.marks.get(f"position:{COSTS}") if db.marks.get(basis) == run.marks[basis] else None
@@ -73,7 +73,7 @@ def _unedited_costs(run: Run) -> DataFrame:
 
 def _stored_totals(run: Run) -> DataFrame:
     counted_from = f"basis:{STORED_TOTALS}"
-    run.marks[counted_from] = run.db.fingerprint("material")
+    run.marks[counted_from] = run.db.fingerprints("material")
     if run.db.marks.get(counted_from) == run.marks[counted_from]:
         return run.db.dataset(STORED_TOTALS)
     purchases = run.db.records("material", "order_id", "price")

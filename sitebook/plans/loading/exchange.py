@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.model import table_named
-from sitebook.sources.database import Database
+from sitebook.sources.database import Database, unique_mark
 from sitebook.sources.delimited import read_delimited, write_delimited
-from sitebook.sources.files import Folder
+from sitebook.sources.files import Folder, fingerprint, list_files
 from sitebook.sources.run import Run
 from sitebook.sources.steps import ACCEPTED
 
@@ -37,11 +37,13 @@ def import_files(
     run a load on the output for that. Returns the rows that were read.
     """
     table = table_named(table_name)
-    delivery = {delivery_dir: Folder(spark, delivery_dir).fingerprint()}
+    files = list_files(spark, {delivery_dir: [Folder(spark, delivery_dir).path]})
+    delivery = {delivery_dir: fingerprint(files[delivery_dir])}
     parameters = {"table": table.name, "delivery": delivery, "line_end": line_end}
     with Run(spark, data_dir, output_dir, "import_files", reads=[], **parameters) as run:
         records = read_delimited(spark, delivery_dir, table, line_end)
         verdict = "IF(unreadable IS NULL, '', 'unreadable') AS violations"
         step = run.write_judged(table.name, records.selectExpr("*", verdict))
         run.replace(table, step.partition(ACCEPTED))
+        run.marks.pop(unique_mark(table.name), None)
     return step.read().where("accepted").selectExpr(*table.columns)

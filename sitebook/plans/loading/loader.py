@@ -1,8 +1,7 @@
 """The checked load that all loading jobs share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,14 @@ from sitebook.model import table_named, with_ancestors
 from sitebook.operators import admission, counters
 from sitebook.operators.rules import screen
 from sitebook.parallel import submit
-from sitebook.schema import Table
-from sitebook.sources.database import Database
+from sitebook.plans.payroll import ledger
+from sitebook.schema import Repeats, Table
+from sitebook.sources.database import output_of, unique_mark
 from sitebook.sources.run import Run
 from sitebook.sources.steps import ACCEPTED, Step
 
-# The judged rows of each table, once they are written.
-Verdicts = Mapping[str, Future[Step]]
+# The datasets with all rows of each table's latest load, `accepted` or not. No edit replaces them.
+VERDICTS = "verdicts/"
 
 
 class Loaded(NamedTuple):
@@ -37,53 +37,80 @@ def load_tables(
 ) -> dict[str, Loaded]:
     """Load tables and all that they depend on; return each one's rows with their verdicts.
 
-    Tables load side by side, each waiting only for the verdicts on its parents. Ids are kept as
-    they are. The counters of `earlier_load`, the output folder of a previous job, carry on.
+    Ids are kept as they are. The counters and the ledger of bank transfers of `earlier_load`, the
+    output folder of a previous job, carry on.
     """
     needed = with_ancestors(*tables)
     with Run(spark, data_dir, output_dir, "load", needed, earlier_load=earlier_load) as run:
         if earlier_load:
-            run.marks.update(counters.counters(Database(spark, earlier_load).marks))
-        verdicts: dict[str, Future[Step]] = {}
-        with ThreadPoolExecutor(2 * len(needed)) as pool:
-            for table in needed:
-                verdicts[table.name] = submit(spark, pool, partial(_judge, run, verdicts), table)
-            loads = {t.name: submit(spark, pool, partial(_store, run, verdicts), t) for t in needed}
-        return {name: load.result() for name, load in loads.items()}
-
-
-def _judge(run: Run, verdicts: Verdicts, table: Table) -> Step:
-    """Write a table's rows, split into the accepted ones and the quarantine."""
-
-    def accepted_keys(name: str) -> DataFrame:
-        return verdicts[name].result().read().where("accepted").selectExpr(*table_named(name).key)
+            earlier = output_of(spark, earlier_load)
+            counters.take_over(run.marks, earlier.marks)
+            ledger.take_over(run, earlier)
+        run.marks |= {unique_mark(t.name): True for t in needed if t.repeats is not Repeats.NEVER}
+        return Loader(run, lambda table: run.db[table.name]).load(needed)
 
-    def screened(rows: DataFrame) -> DataFrame:
-        return screen(rows, table, {k.parent: accepted_keys(k.parent) for k in table.parent_links})
 
-    def judged() -> DataFrame:
-        unique = admission.refuse_duplicates(run.db[table.name], table, screened)
-        return admission.as_stored(admission.refuse_broken_chains(unique, table), table)
+class Loader:
+    """Judges and stores the rows that `scan` gives for each table, which must be a Parquet scan.
 
-    counts = {"accepted": "count_if(accepted)", "refused": "count_if(NOT accepted)"}
-    return run.write_judged(table.name, judged, counters.id_measure(table) | counts)
-
-
-def _store(run: Run, verdicts: Verdicts, table: Table) -> Loaded:
-    """Make the accepted rows the table, first drawing sequence values for those that lack one."""
-    step = verdicts[table.name].result()
-    counters.advance_counters(run.marks, table, step.measured)
-    judged, counts = step.read(), (step.measured["accepted"], step.measured["refused"])
-    if not table.defaulted_fields:
-        run.replace(table, step.partition(ACCEPTED))
-        return Loaded(judged, *counts)
+    The accepted rows replace the table. With `on_top` they are added to it instead: stored rows
+    then count as parents, and a scanned row that is `taken` has a key that is stored already.
+    """
 
-    def completed() -> DataFrame:
-        accepted = judged.where("accepted")
-        return counters.draw_defaults(accepted, table, "{} IS NULL".format, table.key, run.marks)
+    def __init__(self, run: Run, scan: Callable[[Table], DataFrame], on_top: bool = False):
+        self._run, self._scan, self._on_top = run, scan, on_top
+        self._verdicts: dict[str, Future[Step]] = {}
+
+    def load(self, tables: Sequence[Table]) -> dict[str, Loaded]:
+        """Load tables, given parents first, side by side. Each waits only for its parents."""
+        spark = self._run.spark
+        with ThreadPoolExecutor(2 * len(tables)) as pool:
+            for table in tables:
+                self._verdicts[table.name] = submit(spark, pool, self._judge, table)
+            loads = {table.name: submit(spark, pool, self._store, table) for table in tables}
+        return {name: load.result() for name, load in loads.items()}
 
-    step = run.write(f"{table.name}_completed", completed, measures=counters.measures(table))
-    counters.advance_counters(run.marks, table, step.measured)
-    run.replace(table, step.data.path)
-    rows = step.read().unionByName(judged.where("NOT accepted"), allowMissingColumns=True)
-    return Loaded(rows, *counts)
+    def _judge(self, table: Table) -> Step:
+        """Write a table's rows, split into the accepted ones and the quarantine."""
+
+        def screened(rows: DataFrame) -> DataFrame:
+            parents = {link.parent: self._keys(link.parent) for link in table.parent_links}
+            checked = screen(rows, table, parents)
+            return admission.refuse_taken(checked) if self._on_top else checked
+
+        def judged() -> DataFrame:
+            unique = admission.refuse_duplicates(self._scan(table), table, screened)
+            stored = self._run.db.keys(table.name) if self._on_top else None
+            return admission.as_stored(admission.refuse_broken_chains(unique, table, stored), table)
+
+        counts = {"accepted": "count_if(accepted)", "refused": "count_if(NOT accepted)"}
+        measures, layout = counters.id_measure(table) | counts, self._run.layout(table, "accepted")
+        return self._run.write_judged(table.name, judged, measures, layout)
+
+    def _keys(self, name: str) -> DataFrame:
+        """The keys that a table has once it is loaded."""
+        accepted = self._verdicts[name].result().read().where("accepted")
+        keys = accepted.selectExpr(*table_named(name).key)
+        return keys.union(self._run.db.keys(name)) if self._on_top else keys
+
+    def _store(self, table: Table) -> Loaded:
+        """List the accepted rows, first drawing sequence values for those that lack one."""
+        run, step = self._run, self._verdicts[table.name].result()
+        run.list_dataset(f"{VERDICTS}{table.name}", step.data.path, step.schema)
+        publish = run.extend if self._on_top else run.replace
+        counters.advance_counters(run.marks, table, step.measured)
+        judged, counts = step.read(), (step.measured["accepted"], step.measured["refused"])
+        if not table.defaulted_fields:
+            publish(table, step.partition(ACCEPTED))
+            return Loaded(judged, *counts)
+
+        def completed() -> DataFrame:
+            rows = judged.where("accepted")
+            return counters.draw_defaults(rows, table, "{} IS NULL".format, table.key, run.marks)
+
+        name, measures = f"{table.name}_completed", counters.measures(table)
+        step = run.write(name, completed, measures=measures, layout=run.layout(table))
+        counters.advance_counters(run.marks, table, step.measured)
+        publish(table, step.data.path)
+        rows = step.read().unionByName(judged.where("NOT accepted"), allowMissingColumns=True)
+        return Loaded(rows, *counts)

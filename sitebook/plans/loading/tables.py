@@ -72,9 +72,14 @@ def load_assignments(
     return _verdicts(loaded["work_assignment"], "order_id", "employee_id", "date_from", "date_to")
 
 
-def load_payslips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_payslips(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    earlier_load: str | None = None,
+) -> DataFrame:
     """Load payslips, open ones included: one per accepted worker and date."""
-    loaded = load_tables(spark, data_dir, output_dir, model.PAYSLIP)
+    loaded = load_tables(spark, data_dir, output_dir, model.PAYSLIP, earlier_load=earlier_load)
     return _verdicts(loaded["payslip"], "employee_id", "pay_month", "hours", "wage", "bonus")
 
 

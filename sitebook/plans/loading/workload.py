@@ -29,6 +29,7 @@ def load_and_report(
     order_id: int = standard.DEFAULT_ORDER,
     price: Decimal = standard.DEFAULT_PRICE,
     city: str = standard.DEFAULT_CITY,
+    earlier_load: str | None = None,
 ) -> DataFrame:
     """Load all tables, then answer the seven standard reports from the accepted rows alone.
 
@@ -37,7 +38,7 @@ def load_and_report(
     """
     output_dir = output_dir or fresh_path(spark, "load_and_report")
     tables_dir, reports_dir = f"{output_dir}/tables", f"{output_dir}/reports"
-    load_tables(spark, data_dir, tables_dir, *TABLES)
+    load_tables(spark, data_dir, tables_dir, *TABLES, earlier_load=earlier_load)
     reports = {
         "order_materials": partial(standard.order_materials, order_id=order_id),
         "costly_equipment_buyers": partial(standard.costly_equipment_buyers, price=price),

@@ -91,7 +91,11 @@ class Repeats(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, key and rules. With `issues_key`, new rows get consecutive ids."""
+    """A table's columns, key and rules. With `issues_key`, new rows get consecutive ids.
+
+    Its files are ordered by the columns `clustered_by` and then by the key. The `searched` columns
+    have many values in no such order, and get Bloom filters.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -101,6 +105,8 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Rule, ...] = ()
     computed: tuple[Computed, ...] = ()
+    clustered_by: tuple[str, ...] = ()
+    searched: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -121,6 +127,15 @@ class Table:
         (column,) = self.key
         return column
 
+    @property
+    def stored_order(self) -> tuple[str, ...]:
+        return self.clustered_by + self.key
+
+    @property
+    def month_column(self) -> str | None:
+        """The date by whose month the table is stored, if there is one."""
+        return next((field.name for field in self.fields if field.monthly), None)
+
     @property
     def value_fields(self) -> list[Field]:
         """The columns that people type in: all but issued ids and foreign keys."""

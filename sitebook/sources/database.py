@@ -1,15 +1,23 @@
 """The firm's tables in one folder, read under their declared schemas."""
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitebook.functions.sql import all_present
+from sitebook.functions.routines import create_functions
+from sitebook.functions.sql import all_present, month_of
 from sitebook.model import FEEDS, TABLES, table_named
 from sitebook.operators.dedupe import least_of_few_repeats, least_rows
+from sitebook.operators.joins import no_rows, union_all
 from sitebook.schema import Repeats, Table
-from sitebook.sources.files import Folder
+from sitebook.sources.files import Files, Folder, as_pattern, fingerprint, list_files, parent_of
+from sitebook.sources.layouts import MONTH
 
 MANIFEST = "_manifest.json"
 RUN_RECORD = "_run.json"
@@ -19,6 +27,9 @@ STREAM_MANIFESTS = "_manifests"
 # From this size on, finding a table's repeated keys first costs less than sorting all its rows.
 LARGE_TABLE_BYTES = 256 << 20
 
+# The end of a path that is a month's folder, or a file in one.
+_IN_MONTH = re.compile(rf"/{MONTH}=[^/]+(/part-[^/]+)?\Z")
+
 
 class SchemaMismatch(ValueError):
     """Stored files lack a declared column or hold it with another type."""
@@ -32,12 +43,16 @@ class Database:
     one job can be the input of the next.
     """
 
+    # Whether the rows of each key lie together in all tables, as `buckets` can arrange.
+    co_located = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
         manifest = self.folder.read_json(MANIFEST) or _latest(self.folder / STREAM_MANIFESTS)
-        if manifest is None and self.folder.read_json(RUN_RECORD) is not None:
+        if _is_unfinished(self.folder, manifest):
             raise FileNotFoundError(f"the job that writes {folder} has not finished")
+        self.is_extract = manifest is None
         self._manifest = manifest or {"tables": {}, "datasets": {}, "marks": {}}
 
     @property
@@ -63,13 +78,55 @@ class Database:
         listed = self._manifest["tables"].get(name, [f"{name}.parquet"])
         return [self.folder.resolve(path) for path in listed]
 
-    def fingerprint(self, name: str) -> dict[str, str]:
-        """Tells from the listing of a table's files whether it has changed."""
-        return {path: Folder(self.spark, path).fingerprint() for path in self.paths(name)}
+    def files(self, *names: str) -> dict[str, Files]:
+        """The size and modification time of the files of each named table."""
+        return list_files(self.spark, {name: self.paths(name) for name in names})
+
+    def fingerprints(self, *names: str) -> dict[str, str]:
+        """Tell from the listing of their files whether tables have changed."""
+        return {name: fingerprint(files) for name, files in self.files(*names).items()}
+
+    def _is_large(self, name: str) -> bool:
+        sizes = accumulate(Folder(self.spark, path).size() for path in self.paths(name))
+        return any(size >= LARGE_TABLE_BYTES for size in sizes)
+
+    def is_unique(self, name: str) -> bool:
+        """Whether every row is known to have a complete key of its own, as after a load."""
+        return table_named(name).repeats is Repeats.NEVER or unique_mark(name) in self.marks
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's rows as they are stored, repeats included."""
-        return self.spark.read.schema(table_named(name).ddl).parquet(*self.paths(name))
+        return self.read(name, self.paths(name))
+
+    def read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some files and folders of a table."""
+        ddl = table_named(name).ddl
+        if not paths:
+            return no_rows(self.spark, ddl)
+        return self.spark.read.schema(ddl).parquet(*map(as_pattern, paths))
+
+    def partitioned(self, name: str, *expressions: str) -> DataFrame:
+        """A table's stored rows with some `expressions`, and their `month` if it is kept by month.
+
+        A filter on that column, or `in_months_of`, leaves the folders of other months unread.
+        """
+        table = table_named(name)
+        if table.month_column is None:
+            return self[name].selectExpr("*", *expressions)
+        by_base = defaultdict(list)
+        for path in self.paths(name):
+            base, in_month = _IN_MONTH.subn("", path)
+            by_base[base if in_month else None].append(path)
+        parts = (self._with_month(table, base, paths) for base, paths in by_base.items())
+        return union_all(part.selectExpr("*", *expressions) for part in parts)
+
+    def _with_month(self, table: Table, base: str | None, paths: Sequence[str]) -> DataFrame:
+        """Rows with the month of their folder under `base`, or without one that of their date."""
+        if base is None:
+            computed = f"{month_of(table.month_column)} AS {MONTH}"
+            return self.read(table.name, paths).selectExpr("*", computed)
+        reader = self.spark.read.schema(f"{table.ddl}, {MONTH} date").option("basePath", base)
+        return reader.parquet(*map(as_pattern, paths))
 
     def with_computed(self, name: str) -> DataFrame:
         """A table's stored rows followed by its computed columns."""
@@ -85,18 +142,22 @@ class Database:
         Copies count once, and of rows that conflict the least one stands. Only the columns that
         decide the result are read and shuffled.
         """
+        return self.records_among(self[name], name, *columns)
+
+    def records_among(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        """As `records`, for a part of the table that has all the rows of each of its keys."""
         table = table_named(name)
         wanted = list(dict.fromkeys([*table.key, *(columns or table.columns)]))
-        if table.repeats is Repeats.NEVER:
-            return self[name].selectExpr(*wanted)
-        rows = self[name].where(all_present(*table.key))
+        if self.is_unique(name):
+            return rows.selectExpr(*wanted)
+        rows = rows.where(all_present(*table.key))
         values = [column for column in table.columns if column not in table.key]
         while values and values[-1] not in wanted:
             values.pop()
         if table.repeats is Repeats.COPIES or not values:
             return rows.selectExpr(*wanted).distinct()
-        size = sum(Folder(self.spark, path).size() for path in self.paths(name))
-        choose = least_of_few_repeats if size >= LARGE_TABLE_BYTES else least_rows
+        costly = not self.co_located and self._is_large(name)
+        choose = least_of_few_repeats if costly else least_rows
         return choose(rows, table.key, values).selectExpr(*wanted)
 
     def dataset(self, name: str) -> DataFrame:
@@ -104,19 +165,22 @@ class Database:
         datasets = self.datasets
         if name not in datasets:
             raise ValueError(f"{self.folder.path} has no dataset {name!r}, only {list(datasets)}")
-        entry = datasets[name]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry["path"])
+        schema = StructType.fromJson(datasets[name]["schema"])
+        return self.spark.read.schema(schema).parquet(datasets[name]["path"]).select(schema.names)
 
     def verify(self, table: Table) -> None:
         """Fail unless the files have every declared column with its declared type.
 
         A plain read under the declared schema would silently fill a missing column with nulls.
+        Of the paths that were written or delivered together, one stands for all.
         """
-        for path in self.paths(table.name):
+        origins = {parent_of(_IN_MONTH.sub("/", path)): path for path in self.paths(table.name)}
+        for path in origins.values():
             files = Folder(self.spark, path)
-            if files.exists() and not files.names():
+            if files.exists() and all(name.startswith((".", "_")) for name in files.names()):
                 continue
-            stored = {name.lower(): kind for name, kind in self.spark.read.parquet(path).dtypes}
+            found = self.spark.read.parquet(as_pattern(path)).dtypes
+            stored = {name.lower(): kind for name, kind in found}
             # Whether a stored timestamp is taken to have a time zone depends on the session.
             faults = [
                 f"{field.name} is {stored.get(field.name, 'missing')}, not {field.type}"
@@ -127,11 +191,41 @@ class Database:
                 raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
 
     def create_views(self) -> None:
-        """Offer the ten tables, computed columns included, to `spark.sql` under their names."""
+        """Offer the ten tables with their computed columns, and the checksums, to `spark.sql`."""
+        create_functions(self.spark)
         for table in TABLES:
             self.with_computed(table.name).createOrReplaceTempView(table.name)
 
 
+def output_of(spark: SparkSession, folder: str) -> Database:
+    """The state that a job has written. A mistyped folder must not pass for one with no history."""
+    db = Database(spark, folder)
+    if db.is_extract:
+        raise FileNotFoundError(f"{folder} is not the output of a job")
+    return db
+
+
+def unique_mark(name: str) -> str:
+    """The mark that a table has one row per key. Only a job that checks no keys withdraws it."""
+    return f"unique:{name}"
+
+
+def in_months_of(rows: DataFrame, others: DataFrame, dated: str) -> DataFrame:
+    """The `partitioned` rows of the months in which some of the `others` are `dated`.
+
+    The calendar bounds those months, so they are broadcast, and the scan skips all other folders.
+    Spark prunes that way only behind a comparison; the one here drops nothing but nulls.
+    """
+    months = others.where(f"{month_of(dated)} <= {dated}").selectExpr(f"{month_of(dated)} {MONTH}")
+    return rows.join(F.broadcast(months.distinct()), MONTH, "left_semi")
+
+
+def _is_unfinished(folder: Folder, manifest: dict[str, Any] | None) -> bool:
+    if manifest is None:
+        return folder.read_json(RUN_RECORD) is not None
+    return "with" in manifest and (folder / manifest["with"]).read_json(MANIFEST) is None
+
+
 def _latest(manifests: Folder) -> dict[str, Any] | None:
     names = [name for name in manifests.names() if name.endswith(".json")]
     return manifests.read_json(names[-1]) if names else None

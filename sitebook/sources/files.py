@@ -2,11 +2,67 @@
 
 import hashlib
 import json
+import re
+from collections.abc import Container, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The size and the modification time of files, by path.
+Files = dict[str, list[int]]
+
+
+def path_of_uri(uri: str) -> str:
+    """A file's path as `Folder` spells it, from the URI by which a scan names the file."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take patterns."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def parent_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def holder_of(file: str, listed: Container[str]) -> str:
+    """That of the listed paths which is the file, or has it below itself."""
+    path = file
+    while path not in listed:
+        if not (path := parent_of(path)):
+            raise ValueError(f"{file} is in none of the listed paths")
+    return path
+
+
+def unit_of(file: str, listed: Container[str]) -> str:
+    """The file, or its listed folder as a whole if that has subfolders, whose names hold values."""
+    holder = holder_of(file, listed)
+    return file if holder == parent_of(file) else holder
+
+
+def list_files(spark: SparkSession, groups: Mapping[str, Sequence[str]]) -> dict[str, Files]:
+    """The data files in each group of paths, as `unit_of` counts them. The cluster lists them."""
+    group_of = {path: name for name, paths in groups.items() for path in paths}
+    found = {name: {} for name in groups}
+    if not group_of:
+        return found
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(map(as_pattern, group_of)))
+    stamps = files.selectExpr("path", "length", "unix_millis(modificationTime)")
+    for file, size, time in stamps.coalesce(spark.sparkContext.defaultParallelism).collect():
+        own = found[group_of[holder_of(file, group_of)]]
+        stamp = own.setdefault(unit_of(file, group_of), [0, time])
+        stamp[:] = stamp[0] + size, max(stamp[1], time)
+    return found
+
+
+def fingerprint(files: Files) -> str:
+    """A digest that tells whether any of the files has come, gone or changed."""
+    return hashlib.sha256(json.dumps(files, sort_keys=True).encode()).hexdigest()
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing here replaces or removes a file."""
@@ -24,7 +80,7 @@ class Folder:
 
     def resolve(self, name: str) -> str:
         """The full path of `name`, which may be relative to this folder or absolute."""
-        return self._new_path(self._root, name).toString()
+        return name if ":/" in name else self._new_path(self._root, name).toString()
 
     def relative(self, path: str) -> str:
         """The inverse of `resolve`: paths inside this folder stay valid when it is moved."""
@@ -47,18 +103,6 @@ class Folder:
         """The number of bytes stored at or below the path."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def fingerprint(self) -> str:
-        """A digest of the name, size and modification time of each file at or below the path."""
-        unlisted, entries = [self._root], []
-        while unlisted:
-            for entry in self._files.listStatus(unlisted.pop()):
-                path = entry.getPath()
-                if entry.isDirectory():
-                    unlisted.append(path)
-                else:
-                    entries.append((path.toString(), entry.getLen(), entry.getModificationTime()))
-        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
-
     def read_json(self, name: str) -> Any:
         """The content of a JSON file, or None if there is no such file."""
         path = self._new_path(self._root, name)

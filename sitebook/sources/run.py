@@ -1,6 +1,9 @@
 """The output of one job: written step by step, published all at once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
+from operator import call
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +12,21 @@ from pyspark.sql.types import StructType
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
 from sitebook.sources.database import MANIFEST, RUN_RECORD, Database
-from sitebook.sources.files import Folder
-from sitebook.sources.scratch import fresh_path
-from sitebook.sources.steps import REFUSED, Step, finished_step, with_verdict, write_step
+from sitebook.sources.files import Folder, fingerprint
+from sitebook.sources.layouts import MONTH, Clustered
+from sitebook.sources.scratch import fresh_path, passing_scratch
+from sitebook.sources.steps import (
+    AS_THEY_COME,
+    REFUSED,
+    Layout,
+    Step,
+    finished_step,
+    with_verdict,
+    write_step,
+)
+
+# A job that reads no more than this writes each table as one sorted file.
+ONE_FILE_BYTES = 16 << 20
 
 # Rows to write. Building some frames already runs Spark jobs; passing a function instead lets a
 # restart skip those too.
@@ -25,6 +40,7 @@ class Run:
     until then the folder cannot be opened as a `Database`, so nobody sees half of a change.
     Starting the same job on the same folder again keeps every finished step and does the rest.
     Without `output_dir`, the output goes to a new folder on the cluster's shared storage.
+    Intermediate results last only as long as the block; return frames that rest on steps.
 
     The tables in `reads` must have their declared schemas. They and the `parameters` are recorded,
     so that a restart with different ones fails instead of mixing old steps with new.
@@ -36,26 +52,40 @@ class Run:
         data_dir: str,
         output_dir: str | None,
         job: str,
-        reads: Iterable[Table],
+        reads: Collection[Table],
         **parameters: Any,
     ):
         self.spark = spark
-        self.db = Database(spark, data_dir)
+        self.adopt(Database(spark, data_dir))
         self.folder = Folder(spark, output_dir or fresh_path(spark, job))
-        self.adopt(self.db)
-        verified = map_concurrently(spark, self.db.verify, reads)
+        names = [table.name for table in reads]
+        listing = partial(self.db.files, *names)
+        checks = (partial(self.db.verify, table) for table in reads)
+        self.files = map_concurrently(spark, call, [*checks, listing])[listing]
         record = {
             "job": job,
             "parameters": {name: str(value) for name, value in parameters.items()},
-            "inputs": {table.name: self.db.fingerprint(table.name) for table in verified},
+            "inputs": {name: fingerprint(files) for name, files in self.files.items()},
         }
         self.folder.claim(RUN_RECORD, record)
+        # A job whose rows also come from elsewhere adds their size.
+        self.input_bytes = sum(map(self.size_of, names))
+        self._scratch = ExitStack()
+
+    def size_of(self, name: str) -> int:
+        """The number of bytes in a table that the job reads."""
+        return sum(size for size, _ in self.files[name].values())
 
     def adopt(self, state: Database) -> None:
-        """Take over the tables, datasets and marks of a state, such as the output of inner jobs."""
+        """Go on from a state, such as the output of inner jobs, with its datasets and marks."""
+        self.db = state
         self.marks = dict(state.marks)
         self._tables = state.tables
-        self._datasets = state.datasets
+        self.datasets = state.datasets
+
+    def layout(self, table: Table, live: str = "true") -> Clustered:
+        """The layout for written rows of which those that meet `live` become part of the table."""
+        return Clustered(table, live, few=self.input_bytes <= ONE_FILE_BYTES)
 
     def write(
         self,
@@ -63,41 +93,79 @@ class Run:
         rows: Rows,
         partition_by: Sequence[str] = (),
         measures: Mapping[str, str] | None = None,
+        layout: Layout = AS_THEY_COME,
     ) -> Step:
         """Write the dataset `name`, unless an earlier try has finished it."""
         folder = self.folder / name
-        step = finished_step(folder) or write_step(folder, _built(rows), partition_by, measures)
+        step = finished_step(folder)
+        step = step or write_step(folder, _built(rows), partition_by, measures, layout)
         self.list_dataset(name, step.data.path, step.schema)
         return step
 
     def write_judged(
-        self, name: str, judged: Rows, measures: Mapping[str, str] | None = None
+        self,
+        name: str,
+        judged: Rows,
+        measures: Mapping[str, str] | None = None,
+        layout: Layout = AS_THEY_COME,
     ) -> Step:
         """Write accepted rows, and those with `violations` to "quarantine/<name>", in one pass."""
-        step = self.write(name, lambda: with_verdict(_built(judged)), ["accepted"], measures)
+
+        def with_verdicts() -> DataFrame:
+            return with_verdict(_built(judged))
+
+        step = self.write(name, with_verdicts, ["accepted"], measures, layout)
         self.list_dataset(f"quarantine/{name}", step.partition(REFUSED), step.schema[:-1])
         return step
 
     def list_dataset(self, name: str, path: str, schema: StructType) -> None:
         """Offer written rows under a name, in this state and in later ones."""
-        self._datasets[name] = {"path": path, "schema": schema.jsonValue()}
+        self.datasets[name] = {"path": path, "schema": schema.jsonValue()}
 
-    def unlist_dataset(self, name: str) -> None:
-        """Leave a dataset out of this state and later ones. Its files stay."""
-        del self._datasets[name]
+    def unlist_datasets(self, *names: str) -> None:
+        """Leave datasets out of this state and later ones. Their files stay."""
+        for name in names:
+            del self.datasets[name]
+
+    def keep(self, table: Table, paths: Sequence[str]) -> None:
+        """Make these files and folders, as they are, the table's new state."""
+        self._tables[table.name] = list(paths)
 
     def replace(self, table: Table, path: str) -> None:
         """Make the rows written to `path` the table's new state."""
-        self._tables[table.name] = [path]
+        self.keep(table, self._parts(table, path))
 
     def extend(self, table: Table, path: str) -> None:
         """Append the rows written to `path`: the new state is the old files and these."""
-        self._tables[table.name] = [*self._tables[table.name], path]
+        self.keep(table, [*self._tables[table.name], *self._parts(table, path)])
+
+    def _parts(self, table: Table, path: str) -> list[str]:
+        """Months are listed one by one, so that a later state can replace some of them."""
+        names = Folder(self.spark, path).names() if table.month_column else []
+        return [f"{path}/{name}" for name in names if name.startswith(f"{MONTH}=")] or [path]
+
+    def publish_beside(self, name: str, tables: Mapping[str, Sequence[str]]) -> str:
+        """Make a subfolder a second state with these tables, the others empty; give its path.
+
+        It cannot be opened before this run has finished, so both states appear at once.
+        """
+        side = self.folder / name
+        nothing = [(side / "no_rows").create().path]
+
+        def from_side(path: str) -> str:
+            return path if (own := self.folder.relative(path)) == path else f"../{own}"
+
+        if side.read_json(MANIFEST) is None:
+            listed = {t: list(map(from_side, tables.get(t, nothing))) for t in self._tables}
+            side.write_json(MANIFEST, {"tables": listed, "marks": {}, "datasets": {}, "with": ".."})
+        return side.path
 
     def __enter__(self) -> "Run":
+        self._scratch.enter_context(passing_scratch(self.spark))
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        self._scratch.close()
         if error_type is None and self.folder.read_json(MANIFEST) is None:
             self.folder.write_json(MANIFEST, self._manifest())
 
@@ -108,7 +176,7 @@ class Run:
             "marks": self.marks,
             "datasets": {
                 name: {**entry, "path": relative(entry["path"])}
-                for name, entry in sorted(self._datasets.items())
+                for name, entry in sorted(self.datasets.items())
             },
         }
 

@@ -1,16 +1,22 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebook.sources.files import Folder
 from sitebook.sources.steps import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# As a local property, the folder of a block reaches the threads that the block starts.
+_BLOCK_FOLDER = "sitebook.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local sessions may lack one."""
@@ -33,6 +39,29 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sitebook-{application}/{label}-{uuid4().hex}"
 
 
+class _OwnFolder(Folder):
+    """A new folder under a random name: the only sort that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_path(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within a block when it ends. No later frame may rest on that."""
+    context, folder = spark.sparkContext, _OwnFolder(spark)
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    context.setLocalProperty(_BLOCK_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BLOCK_FOLDER, outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
@@ -46,6 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """As `materialize`, also computing aggregates over all rows in the same pass."""
     spark = rows.sparkSession
-    path = fresh_path(spark, "scratch")
+    block = spark.sparkContext.getLocalProperty(_BLOCK_FOLDER)
+    path = f"{block}/{uuid4().hex}" if block else fresh_path(spark, "scratch")
     measured = write_parquet(rows, path, measures=measures)
     return spark.read.schema(rows.schema).parquet(path), measured

@@ -39,18 +39,34 @@ class Step:
         return (self.data / name).create().path
 
 
+class Layout:
+    """How rows are arranged in files. This one leaves them as they come."""
+
+    def distribute(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Bring together the rows that belong in one file."""
+        return rows
+
+    def save(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        """Write distributed rows to a new path, without another shuffle."""
+        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+
+
+AS_THEY_COME = Layout()
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     measures: Mapping[str, str] | None = None,
+    layout: Layout = AS_THEY_COME,
 ) -> dict[str, Any]:
     """Write to a new path and return the values of `measures`, which are SQL aggregates."""
-    observation = Observation()
+    rows, observation = layout.distribute(rows, partition_by), Observation()
     if measures:
         named = (f"{aggregate} AS {name}" for name, aggregate in measures.items())
         rows = rows.observe(observation, *exprs(*named))
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    layout.save(rows, path, partition_by)
     return observation.get if measures else {}
 
 
@@ -73,11 +89,12 @@ def write_step(
     rows: DataFrame,
     partition_by: Sequence[str] = (),
     measures: Mapping[str, str] | None = None,
+    layout: Layout = AS_THEY_COME,
 ) -> Step:
     """Write rows as the folder's next attempt and mark that attempt as finished."""
     attempt = next_attempt(folder)
     data = folder / attempt
-    measured = write_parquet(rows, data.path, partition_by, measures)
+    measured = write_parquet(rows, data.path, partition_by, measures, layout)
     marker = {"attempt": attempt, "measured": measured, "schema": rows.schema.jsonValue()}
     folder.write_json(MARKER, marker)
     return Step(data, rows.schema, measured)

@@ -1,6 +1,7 @@
 """The command line, the shared folder, and what reaches the Parquet scans."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,10 @@ import pytest
 from sitebook import Database
 from sitebook.catalog import jobs
 from sitebook.cli import build_parser, main
+from sitebook.parallel import map_concurrently
 from sitebook.plans.quality.checks import validation_report
 from sitebook.plans.reports import standard
-from sitebook.sources.scratch import materialize, shared_folder
+from sitebook.sources.scratch import materialize, passing_scratch, shared_folder
 from tests.comparison import rows_of
 from tests.plans import plan_of
 from tests.tables import ids, write_tables
@@ -51,6 +53,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file(_=None) -> Path:
+        return Path(materialize(spark.range(1).coalesce(1)).inputFiles()[0].removeprefix("file:"))
+
+    files = [stored_file()]
+    with passing_scratch(spark):
+        files += map_concurrently(spark, stored_file, [1]).values()
+        with passing_scratch(spark):
+            files.append(stored_file())
+        assert [file.exists() for file in files] == [True, True, False]
+    assert [file.exists() for file in [*files, stored_file()]] == [True, False, False, True]
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     assert shared_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
     assert shared_folder(session_like("local[2]", {})).startswith("file:")
