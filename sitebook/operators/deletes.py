@@ -3,13 +3,14 @@
 `deleted` always maps table names to the distinct keys of existing rows that are asked to go.
 """
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame
 
 from sitebook.functions.sql import any_of
 from sitebook.model import TABLES
 from sitebook.operators.joins import lookup, no_rows, union_all
+from sitebook.operators.keysets import KeySet
 from sitebook.operators.rules import mark_found, not_found
 from sitebook.schema import ForeignKey, OnDelete, Table
 from sitebook.sources.database import Database
@@ -34,7 +35,7 @@ def spread_deletes(db: Database, deleted: Keys) -> Keys:
     return doomed
 
 
-def affected_tables(doomed: Keys) -> list[Table]:
+def affected_tables(doomed: Container[str]) -> list[Table]:
     """The tables in which spread deletes remove or alter rows."""
     return [
         table
@@ -45,7 +46,16 @@ def affected_tables(doomed: Keys) -> list[Table]:
     ]
 
 
-def mark_deletes(rows: DataFrame, table: Table, doomed: Keys, also: str = "false") -> DataFrame:
+def within_reach(table: Table, doomed: Mapping[str, KeySet]) -> str:
+    """A condition on ranges of ids, met by every row that the spread deletes remove or alter."""
+    links = _links(table, OnDelete.CASCADE, doomed) + _links(table, OnDelete.SET_NULL, doomed)
+    own = [doomed[table.name].spans(table.key[0])] if table.name in doomed else []
+    return any_of([*own, *(doomed[link.parent].spans(link.column) for link in links)])
+
+
+def mark_deletes(
+    rows: DataFrame, table: Table, doomed: Mapping[str, KeySet], also: str = "false"
+) -> DataFrame:
     """Add `removed` and `cleared` to a table's rows, given the spread deletes.
 
     Rows that meet the condition `also` are removed whatever their key. `cleared` rows stay, but
@@ -56,10 +66,11 @@ def mark_deletes(rows: DataFrame, table: Table, doomed: Keys, also: str = "false
     clearing = _links(table, OnDelete.SET_NULL, doomed)
     marked = rows
     for link in cascading + clearing:
-        marked = mark_found(marked, doomed[link.parent], link.column)
+        marked = mark_found(marked, doomed[link.parent].rows, link.column)
     causes = [also, *(f"NOT {not_found(link.column)}" for link in cascading)]
     if table.name in doomed:
-        marked = lookup(marked, doomed[table.name].selectExpr("*", "true AS _doomed"), table.key)
+        keys = doomed[table.name].rows.selectExpr("*", "true AS _doomed")
+        marked = lookup(marked, keys, table.key)
         causes.append("_doomed IS NOT NULL")
     removed = any_of(causes)
     cleared = {link.column: f"NOT ({removed} OR {not_found(link.column)})" for link in clearing}
@@ -93,7 +104,7 @@ def find_blockers(db: Database, table: Table, keys: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def _links(table: Table, action: OnDelete, doomed: Keys) -> list[ForeignKey]:
+def _links(table: Table, action: OnDelete, doomed: Container[str]) -> list[ForeignKey]:
     return [k for k in table.foreign_keys if k.on_delete is action and k.parent in doomed]
 
 

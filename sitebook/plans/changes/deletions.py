@@ -1,28 +1,34 @@
 """The feed's delete requests, carried through the foreign keys.
 
-Removed rows are kept beside the new state of each table, in its partition `removed=true`.
+Only the files that lose or alter a row are written again. Removed rows are kept beside them, in the
+partition `removed=true` of the dataset with their table's name.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook import model
-from sitebook.functions.sql import exprs
+from sitebook.functions.sql import any_of, exprs
 from sitebook.model import EMPLOYEE, EQUIPMENT, FIRM_CLIENT, JOB_ORDER, MATERIAL, RECORD_CHANGE
 from sitebook.operators import counters, deletes
 from sitebook.operators.edits import DELETE, FEED_POSITION
 from sitebook.operators.joins import lookup, union_all
+from sitebook.operators.keysets import KeySet
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
 from sitebook.sources.database import Database
 from sitebook.sources.feeds import LAST_CHANGE, note_edits_applied, pending_edits
+from sitebook.sources.rewrites import Rewritten, Transform, rewrite
 from sitebook.sources.run import Rows, Run
 from sitebook.sources.scratch import materialize
+from sitebook.sources.steps import Step
 
 DELETABLE = (FIRM_CLIENT, JOB_ORDER, EMPLOYEE, EQUIPMENT, MATERIAL)
 BLOCKABLE = (FIRM_CLIENT, EMPLOYEE)
 TARGET = ["target_table", "target_id"]
+TOUCHED = "removed OR cleared"
 
 # Orders that were merged out of their table, but whose assignments and material are still stored.
 PENDING_CASCADES = "pending_cascades"
@@ -43,11 +49,11 @@ def delete_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
         marked = write_remaining(run, with_pending_cascades(run, deleted))
     ids = ("order_id", "employee_id", "material_id")
     return union_all(
-        rows.where("removed").selectExpr(
+        step.read().where("removed").selectExpr(
             f"'{table.name}' AS table_name",
             *(c if c in table.columns else f"CAST(NULL AS BIGINT) AS {c}" for c in ids),
         )
-        for table, rows in marked.items()
+        for table, step in marked.items()
     )
 
 
@@ -66,12 +72,12 @@ def delete_employees(
         allowed = lookup(requests, blocked.selectExpr(*TARGET).distinct(), TARGET, "left_anti")
         marked = write_remaining(run, {"employee": _existing(run.db, EMPLOYEE, allowed)})
     affected = union_all(
-        rows.where("removed OR cleared" if table.self_link else "removed").selectExpr(
+        step.read().where(TOUCHED if table.self_link else "removed").selectExpr(
             f"'{table.name}' AS table_name",
             "employee_id",
             "IF(removed, 'removed', 'supervisor_cleared') AS effect",
         )
-        for table, rows in marked.items()
+        for table, step in marked.items()
     )
     return affected.groupBy(*affected.columns).agg(*exprs("count(*) AS row_count"))
 
@@ -105,41 +111,44 @@ def with_pending_cascades(run: Run, deleted: deletes.Keys) -> deletes.Keys:
     """Add the orders that `defer_cascades` has noted to those that this run deletes."""
     if PENDING_CASCADES not in run.db.datasets:
         return deleted
-    run.unlist_dataset(PENDING_CASCADES)
+    run.unlist_datasets(PENDING_CASCADES)
     orders = deleted["job_order"].union(run.db.dataset(PENDING_CASCADES))
     return {**deleted, "job_order": orders.distinct()}
 
 
 def write_remaining(
     run: Run, deleted: deletes.Keys, conditions: Mapping[str, str] | None = None
-) -> dict[Table, DataFrame]:
-    """Delete existing keys, cascades included; return the marked rows of each table written.
+) -> dict[Table, Step]:
+    """Delete existing keys, cascades included; return the marked rows written for each table.
 
     Rows that meet their table's entry in `conditions` go too, without cascading.
     """
     doomed = stored_doomed_keys(run.db, deleted)
 
-    def write(table: Table) -> DataFrame:
+    def write(table: Table) -> Step:
         also = (conditions or {}).get(table.name, "false")
-        marked = deletes.mark_deletes(run.db[table.name], table, doomed, also)
-        return write_marked(run, table, marked)
+        mark = partial(deletes.mark_deletes, table=table, doomed=doomed, also=f"({also}) IS TRUE")
+        near = any_of([also, deletes.within_reach(table, doomed)])
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return mark(rows.where(near)).where(TOUCHED)
+
+        return write_marked(run, table, affected, mark).step
 
     return map_concurrently(run.spark, write, deletes.affected_tables(doomed))
 
 
-def stored_doomed_keys(db: Database, deleted: deletes.Keys) -> deletes.Keys:
-    """Spread deletes and store the keys. If they prove few, no table is shuffled to meet them."""
+def stored_doomed_keys(db: Database, deleted: deletes.Keys) -> dict[str, KeySet]:
+    """Spread deletes and store the keys."""
     doomed = deletes.spread_deletes(db, deleted)
-    return map_concurrently(db.spark, lambda name: materialize(doomed[name]), doomed)
+    return map_concurrently(db.spark, lambda name: KeySet.of(doomed[name]), doomed)
 
 
-def write_marked(run: Run, table: Table, marked: Rows) -> DataFrame:
-    """Make the rows that are not `removed` the table's new state. Removed ids stay used up."""
-    highest = {table.id_column: f"max({table.id_column})"} if table.issues_key else {}
-    step = run.write(table.name, marked, ["removed"], highest)
-    run.replace(table, step.partition("removed=false"))
-    counters.advance_counters(run.marks, table, step.measured)
-    return step.read()
+def write_marked(run: Run, table: Table, affected: Transform, mark: Transform) -> Rewritten:
+    """As `rewrite`, for a change that marks rows as `removed`. Their ids stay used up."""
+    rewritten = rewrite(run, table, affected, mark, counters.id_measure(table))
+    counters.advance_counters(run.marks, table, rewritten.step.measured)
+    return rewritten
 
 
 def _requests(db: Database, tables: Sequence[Table]) -> DataFrame:

@@ -27,8 +27,10 @@ from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import number_rows
 from sitebook.plans.changes import editing
 from sitebook.plans.changes.deletions import defer_cascades
+from sitebook.plans.payroll.slips import rewrite_slips
 from sitebook.schema import Table
 from sitebook.sources.database import Database
+from sitebook.sources.rewrites import rewrite, with_keys
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
 
@@ -75,10 +77,10 @@ def merge_payslips(spark: SparkSession, data_dir: str, output_dir: str | None =
     kinds = [INSERT, UPDATE]
     with Run(spark, data_dir, output_dir, "merge_payslip", editing.inputs_for(PAYSLIP)) as run:
         edits = editing.record_edits(run, PAYSLIP, kinds, lambda: _judge_payslips(run.db, kinds))
-        slips = apply_edits(run.db.records("payslip"), edits.where("accepted"), PAYSLIP)
-        merged = run.write("payslip", slips)
-        run.replace(PAYSLIP, merged.data.path)
-    return merged.read().selectExpr(*PAYSLIP.key, "* EXCEPT (employee_id, pay_month, origin)")
+        accepted = edits.where("accepted")
+        merged = rewrite_slips(run, accepted, lambda slips: apply_edits(slips, accepted, PAYSLIP))
+    slips = merged.rows("0L AS edits_applied")
+    return slips.selectExpr(*PAYSLIP.key, "* EXCEPT (employee_id, pay_month)")
 
 
 def _judge_payslips(db: Database, kinds: Sequence[str]) -> DataFrame:
@@ -102,15 +104,18 @@ def _merge(
     with Run(spark, data_dir, output_dir, f"merge_{table.name}", editing.inputs_for(table)) as run:
         edits = editing.record_edits(run, table, kinds, editing.judged_edits(run.db, table, kinds))
         accepted = edits.where(f"accepted AND NOT {IS_INSERT}")
+        affected = with_keys(table, accepted)
         if INSERT in kinds:
             inserts = edits.where(f"accepted AND {IS_INSERT}")
             accepted = accepted.unionByName(_with_ids(run, table, inserts))
-        state = apply_edits(run.db[table.name], accepted, table)
-        merged = run.write(table.name, state.selectExpr("*", *table.computed_columns))
-        run.replace(table, merged.data.path)
+
+        def change(rows: DataFrame) -> DataFrame:
+            return apply_edits(rows, accepted, table).selectExpr("*", *table.computed_columns)
+
+        merged = rewrite(run, table, affected, change)
         if table is JOB_ORDER:
             defer_cascades(run, edits.where(f"accepted AND {IS_DELETE}").select("order_id"))
-    return merged.read()
+    return merged.rows("'kept' AS origin", "0L AS edits_applied", *table.computed_columns)
 
 
 def _with_ids(run: Run, table: Table, inserts: DataFrame) -> DataFrame:

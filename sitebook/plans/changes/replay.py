@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebook.functions.sql import any_of
 from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, RECORD_CHANGE, TABLES
 from sitebook.operators import counters, deletes
 from sitebook.operators.edits import DELETE, INSERT, IS_DELETE, IS_INSERT, UPDATE, apply_edits
-from sitebook.operators.joins import union_all
+from sitebook.operators.joins import lookup, union_all
+from sitebook.operators.keysets import KeySet
 from sitebook.parallel import map_concurrently
 from sitebook.plans.changes import editing
-from sitebook.plans.changes.deletions import stored_doomed_keys, with_pending_cascades, write_marked
+from sitebook.plans.changes.deletions import (
+    TOUCHED,
+    stored_doomed_keys,
+    with_pending_cascades,
+    write_marked,
+)
 from sitebook.plans.changes.timeline import Timeline
 from sitebook.schema import Table
 from sitebook.sources.feeds import pending_edits
@@ -60,15 +67,28 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
     hired = accepted[EMPLOYEE].where(IS_INSERT)
 
     def write(table: Table) -> None:
-        rows = run.db[table.name]
-        if table in accepted:
-            edits = accepted[table]
-            edits = edits.where(f"NOT {IS_DELETE}") if table.issues_key else edits
-            rows = apply_edits(rows, edits, table)
-        if table is CONTRACTOR:
-            rows = rows.unionByName(_new_contractors(run, hired))
-        rows = rows.selectExpr("*", *table.computed_columns)
-        write_marked(run, table, deletes.mark_deletes(rows, table, doomed))
+        edits = accepted.get(table)
+        if edits and table.issues_key:
+            edits = edits.where(f"NOT {IS_DELETE}")
+
+        def affected(rows: DataFrame) -> DataFrame:
+            near, edited = deletes.within_reach(table, doomed), "false"
+            if edits:
+                keys = KeySet.of(edits.selectExpr(*table.key, "true AS _edited").distinct())
+                near, edited = any_of([near, keys.spans(table.key[0])]), "_edited"
+                rows = lookup(rows, keys.rows, table.key)
+            marked = deletes.mark_deletes(rows.where(near), table, doomed)
+            return marked.where(f"{TOUCHED} OR {edited}")
+
+        def change(rows: DataFrame) -> DataFrame:
+            if edits:
+                rows = apply_edits(rows, edits, table)
+            if table is CONTRACTOR:
+                rows = rows.unionByName(_new_contractors(run, hired))
+            rows = rows.selectExpr("*", *table.computed_columns)
+            return deletes.mark_deletes(rows, table, doomed)
+
+        write_marked(run, table, affected, change)
 
     map_concurrently(run.spark, write, TABLES)
     reached = (f"{value} AS {column}" for column, value in counters.measures(EMPLOYEE).items())

@@ -10,6 +10,7 @@ from sitebook.operators.joins import lookup
 from sitebook.operators.similarity import near_pairs
 from sitebook.plans.changes.deletions import write_marked
 from sitebook.sources.database import Database
+from sitebook.sources.rewrites import matching, rewrite
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
 
@@ -65,14 +66,17 @@ def consolidate_clients(
     with Run(spark, data_dir, output_dir, "consolidate_clients", [FIRM_CLIENT, JOB_ORDER]) as run:
         clients, orders = run.db["firm_client"], run.db["job_order"]
         survivors = run.write("survivors", lambda: connected_components(_matches(clients))).read()
-        labelled = clients.selectExpr("*", "client_id AS survivor_id")
-        labelled = relabel(labelled, "survivor_id", survivors)
-        spare = "client_id != survivor_id AS removed"
-        marked = write_marked(run, FIRM_CLIENT, labelled.selectExpr("*", spare))
-        moved = run.write("job_order", relabel(orders, "client_id", survivors))
-        run.replace(JOB_ORDER, moved.data.path)
-    result = marked.select("client_id", "survivor_id")
-    for name, rows in (("orders_before", orders), ("orders_after", moved.read())):
+        spare = matching(survivors, {"client_id": "node"})
+
+        def mark(rows: DataFrame) -> DataFrame:
+            own = rows.selectExpr("*", "client_id AS survivor_id")
+            labelled = relabel(own, "survivor_id", survivors)
+            return labelled.selectExpr("*", "client_id != survivor_id AS removed")
+
+        marked = write_marked(run, FIRM_CLIENT, spare, mark)
+        moved = rewrite(run, JOB_ORDER, spare, lambda rows: relabel(rows, "client_id", survivors))
+    result = marked.rows("client_id AS survivor_id").select("client_id", "survivor_id")
+    for name, rows in (("orders_before", orders), ("orders_after", moved.rows())):
         counted = result.join(rows.groupBy("client_id").count(), "client_id", "left")
         result = counted.selectExpr(*result.columns, f"coalesce(count, 0) AS {name}")
     return result

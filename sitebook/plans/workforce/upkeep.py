@@ -15,9 +15,25 @@ from sitebook.plans.workforce.assignments import POSTING, hours_without_assignme
 from sitebook.plans.workforce.organisation import reassign_supervisors
 from sitebook.schema import Table
 from sitebook.sources.database import Database
+from sitebook.sources.rewrites import matching, rewrite, with_keys
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
 
+# For each table: how its rows meet their handovers, the column that changes, and its new value.
+_HANDED_OVER = {
+    STAFF: (
+        {"employee_id": "row_id"},
+        "supervisor_id",
+        "IF(leaver_id IS NULL, supervisor_id, successor_id)",
+    ),
+    EQUIPMENT: ({"equipment_id": "row_id"}, "employee_id", "coalesce(successor_id, employee_id)"),
+    WORK_ASSIGNMENT: (
+        {"order_id": "row_id", "employee_id": "leaver_id"},
+        "date_to",
+        "IF(date_to IS NULL AND date_from <= ended_on, ended_on, date_to)",
+    ),
+}
+
 
 def backfill_assignments(
     spark: SparkSession,
@@ -37,16 +53,17 @@ def backfill_assignments(
         widened = plan.where("outcome = 'widened'").selectExpr(
             *POSTING, "old", "struct(date_from, date_to, work_kind) AS new"
         )
-        stored = run.db["work_assignment"].selectExpr(
-            *POSTING, "struct(date_from, date_to, work_kind) AS row"
-        )
-        state = (
-            lookup(stored, widened, POSTING)
-            .selectExpr(*POSTING, "IF(row = old, new, row) AS row")
-            .select(*POSTING, "row.*")
-            .union(plan.where("outcome = 'added'").select(*WORK_ASSIGNMENT.columns))
-        )
-        run.replace(WORK_ASSIGNMENT, run.write("work_assignment", state).data.path)
+
+        def change(rows: DataFrame) -> DataFrame:
+            stored = rows.selectExpr(*POSTING, "struct(date_from, date_to, work_kind) AS row")
+            return (
+                lookup(stored, widened, POSTING)
+                .selectExpr(*POSTING, "IF(row = old, new, row) AS row")
+                .select(*POSTING, "row.*")
+                .union(plan.where("outcome = 'added'").select(*WORK_ASSIGNMENT.columns))
+            )
+
+        rewrite(run, WORK_ASSIGNMENT, with_keys(WORK_ASSIGNMENT, widened), change)
     return plan.select(*WORK_ASSIGNMENT.columns, "entry_count", "outcome")
 
 
@@ -96,10 +113,14 @@ def offboard_leavers(
 
         def write(table: Table) -> None:
             own = handovers.where(f"table_name = '{table.name}'")
-            state = _handed_over(run.db[table.name], table, own).select(*table.columns)
-            run.replace(table, run.write(table.name, state).data.path)
+            on, column, value = _HANDED_OVER[table]
+
+            def change(rows: DataFrame) -> DataFrame:
+                return lookup(rows, own, on).withColumn(column, F.expr(value)).select(table.columns)
 
-        map_concurrently(spark, write, [STAFF, EQUIPMENT, WORK_ASSIGNMENT])
+            rewrite(run, table, matching(own, on), change)
+
+        map_concurrently(spark, write, _HANDED_OVER)
         unclaimed = handovers.where("table_name = 'equipment' AND successor_id IS NULL")
         run.write("unclaimed_equipment", unclaimed.selectExpr("row_id equipment_id", "leaver_id"))
     return handovers
@@ -133,24 +154,3 @@ def _handovers(db: Database, as_of: date) -> DataFrame:
     return union_all(
         rows.selectExpr(f"'{table.name}'", "*").toDF(*columns) for table, rows in parts.items()
     )
-
-
-def _handed_over(rows: DataFrame, table: Table, handovers: DataFrame) -> DataFrame:
-    on, column, value = {
-        STAFF: (
-            {"employee_id": "row_id"},
-            "supervisor_id",
-            "IF(leaver_id IS NULL, supervisor_id, successor_id)",
-        ),
-        EQUIPMENT: (
-            {"equipment_id": "row_id"},
-            "employee_id",
-            "coalesce(successor_id, employee_id)",
-        ),
-        WORK_ASSIGNMENT: (
-            {"order_id": "row_id", "employee_id": "leaver_id"},
-            "date_to",
-            "IF(date_to IS NULL AND date_from <= ended_on, ended_on, date_to)",
-        ),
-    }[table]
-    return lookup(rows, handovers, on).withColumn(column, F.expr(value))
