@@ -1,18 +1,21 @@
 """The monthly cycle: open the slips, add the hours, work out the wages, pay."""
 
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import day, exprs, month_of, months, total
 from sitebook.model import AMOUNT, EMPLOYEE, HOUR_ENTRY, PAYSLIP, RECORD_CHANGE, STAFF
-from sitebook.operators.joins import lookup, no_rows, union_all
+from sitebook.operators.joins import lookup
 from sitebook.operators.rules import oversized, refuse_if, with_violations
 from sitebook.plans.changes.merges import merge_payslips
+from sitebook.plans.payroll import ledger
+from sitebook.plans.payroll.slips import rewrite_slips
 from sitebook.schema import Rule
-from sitebook.sources.database import Database
+from sitebook.sources.database import Database, output_of
 from sitebook.sources.feeds import HOURS_POSITION, pending_hours
+from sitebook.sources.rewrites import rewrite, with_keys
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
 from sitebook.sources.steps import Step
@@ -25,9 +28,6 @@ HOUR_RULES = (
     Rule("supervisor", "entered_by", "(entered_by = supervisor_id) IS NOT TRUE"),
 )
 
-# The ledger of issued transfers is one dataset of this family for each run of `payment_orders`.
-ISSUED = "issued_transfers/"
-
 
 def run_payroll(
     spark: SparkSession,
@@ -35,12 +35,14 @@ def run_payroll(
     output_dir: str | None = None,
     first_month: date = date(2022, 1, 1),
     last_month: date = date(2024, 12, 1),
+    earlier_run: str | None = None,
 ) -> DataFrame:
     """Open the slips of some months, add hours, apply edits, work out wages and issue transfers.
 
     Returns every slip with its final measures, and the `amount` and `outcome` of its transfer;
     without one, the outcome is 'no_employee' or 'open'. Each stage is a job with a subfolder of its
-    own, so a restart goes on where it stopped, and a later run adds only what is new.
+    own, so a restart goes on where it stopped, and a later run adds only what is new. For a new
+    extract, name the `earlier_run` as for `payment_orders`.
     """
     period = {"first_month": first_month, "last_month": last_month}
     stages = {
@@ -48,7 +50,7 @@ def run_payroll(
         "with_hours": record_hours,
         "corrected": merge_payslips,
         "closed": close_payslips,
-        "paid": payment_orders,
+        "paid": partial(payment_orders, earlier_run=earlier_run),
     }
     reads = [PAYSLIP, STAFF, EMPLOYEE, HOUR_ENTRY, RECORD_CHANGE]
     with Run(spark, data_dir, output_dir, "run_payroll", reads, **period) as run:
@@ -83,14 +85,16 @@ def open_payslips(
     reads = [STAFF, EMPLOYEE, PAYSLIP]
     period = {"first_month": first_month, "last_month": last_month}
     with Run(spark, data_dir, output_dir, "open_payslips", reads, **period) as run:
-        opened = run.write("payslip", _missing_slips(run.db, first_month, last_month))
+        missing = _missing_slips(run.db, first_month, last_month)
+        opened = run.write("payslip", missing, layout=run.layout(PAYSLIP))
         run.extend(PAYSLIP, opened.data.path)
     return opened.read().selectExpr(*PAYSLIP.key)
 
 
 def _missing_slips(db: Database, first_month: date, last_month: date) -> DataFrame:
     first, last = f"greatest(hired_on, {day(first_month)})", f"least(left_on, {day(last_month)})"
-    on_file = db["payslip"].selectExpr("employee_id", f"{month_of('pay_month')} AS pay_month")
+    period = f"month BETWEEN {month_of(day(first_month))} AND {day(last_month)}"
+    on_file = db.partitioned("payslip").where(period).selectExpr("employee_id", "month pay_month")
     measures = (field for field in PAYSLIP.fields if field.name not in PAYSLIP.key)
     return (
         db.records("staff", "hired_on", "left_on")
@@ -110,23 +114,20 @@ def record_hours(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     reads = [HOUR_ENTRY, STAFF, EMPLOYEE, PAYSLIP]
     with Run(spark, data_dir, output_dir, "record_hours", reads) as run:
-        entries = cache(lambda: materialize(_judged_hours(run.db)))
-        slips = run.write(
-            "payslip",
-            lambda: _add_hours(run.db, entries()),
-            partition_by=["on_file"],
-            measures={"last_entry": "max(last_entry)", "overflows": "count_if(overflows)"},
-        )
+        entries = materialize(_judged_hours(run.db))
+        sound = entries.where("violations = ''")
+        measures = {"last_entry": "max(last_entry)", "overflows": "count_if(overflows)"}
+        slips = rewrite_slips(run, sound, lambda stored: _add_hours(stored, sound), measures)
         quarantine = run.write(
             "quarantine/hour_entry",
-            lambda: _refused_hours(entries(), slips),
+            lambda: _refused_hours(entries, slips.step),
             measures={"last_entry": "max(entry_id)"},
         )
-        run.replace(PAYSLIP, slips.partition("on_file=true"))
-        seen = {step.measured["last_entry"] for step in (slips, quarantine)} - {None}
+        seen = {step.measured["last_entry"] for step in (slips.step, quarantine)} - {None}
         if seen:
             run.marks[HOURS_POSITION] = max(seen)
-    return slips.read().where("on_file").selectExpr(*PAYSLIP.key, "hours", "entries_added")
+    on_file = slips.rows("0L AS entries_added", "false AS removed").where("NOT removed")
+    return on_file.selectExpr(*PAYSLIP.key, "hours", "entries_added")
 
 
 def _judged_hours(db: Database) -> DataFrame:
@@ -144,19 +145,17 @@ def _judged_hours(db: Database) -> DataFrame:
     )
 
 
-def _add_hours(db: Database, entries: DataFrame) -> DataFrame:
-    """All slips with the new hours. A missing one that `overflows` is not put `on_file`."""
+def _add_hours(slips: DataFrame, entries: DataFrame) -> DataFrame:
+    """The slips with the new hours. A missing one that `overflows` is `removed` at once."""
     monthly = (
-        entries.where("violations = ''")
-        .selectExpr("entry_id", *PAYSLIP.key, "hours")
+        entries.selectExpr("entry_id", *PAYSLIP.key, "hours")
         .distinct()
         .groupBy(*PAYSLIP.key)
         .agg(*exprs("sum(hours) AS added", "count(*) AS entries", "max(entry_id) AS last_entry"))
     )
     new_total = "coalesce(hours, 0) + added"
     return (
-        db.records("payslip")
-        .selectExpr("*", "true AS stored")
+        slips.selectExpr("*", "true AS stored")
         .join(monthly, list(PAYSLIP.key), "full")
         .selectExpr("*", f"({oversized(PAYSLIP.field('hours'), new_total)}) IS TRUE AS overflows")
         .selectExpr(
@@ -165,7 +164,7 @@ def _add_hours(db: Database, entries: DataFrame) -> DataFrame:
             "IF(overflows, 0, coalesce(entries, 0)) AS entries_added",
             "last_entry",
             "overflows",
-            "stored IS TRUE OR NOT overflows AS on_file",
+            "stored IS NULL AND overflows AS removed",
         )
     )
 
@@ -200,28 +199,43 @@ def close_payslips(spark: SparkSession, data_dir: str, output_dir: str | None =
             f"CAST(hours * hourly_rate AS {AMOUNT}) AS earned",
         )
         closed = run.write("closed_payslips", wages).read()
-        filled = lookup(run.db["payslip"], closed, PAYSLIP.key)
         wage = f"IF({whole_row} = slip, earned, wage) AS wage"
-        state = filled.selectExpr(*(wage if c == "wage" else c for c in PAYSLIP.columns))
-        run.replace(PAYSLIP, run.write("payslip", state).data.path)
+
+        def fill_in(slips: DataFrame) -> DataFrame:
+            marked = lookup(slips, closed, PAYSLIP.key)
+            return marked.selectExpr(*(wage if c == "wage" else c for c in PAYSLIP.columns))
+
+        rewrite(run, PAYSLIP, with_keys(PAYSLIP, closed), fill_in)
     return closed.selectExpr(*PAYSLIP.key, "slip.hours", "hourly_rate", "earned AS wage")
 
 
-def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_orders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    earlier_run: str | None = None,
+) -> DataFrame:
     """Turn filled slips into bank transfers of wage plus bonus.
 
     A transfer is held back if the account fails its checksum or nothing is due. The dataset
     "transfers" has a folder per outcome. That for the bank, `outcome=pay`, has one per month. It
     also becomes part of a ledger: a slip that an earlier run has paid is still returned as 'pay',
     but is written to `outcome=paid_before` and never reaches the bank again.
+
+    The ledger passes from each output to the next, and through a load's `earlier_load`. For an
+    input that has none, such as a new raw extract, name the last output that paid as `earlier_run`.
     """
-    with Run(spark, data_dir, output_dir, "payment_orders", [PAYSLIP, EMPLOYEE]) as run:
+    reads = [PAYSLIP, EMPLOYEE]
+    with Run(spark, data_dir, output_dir, "payment_orders", reads, earlier_run=earlier_run) as run:
+        if earlier_run:
+            ledger.take_over(run, output_of(spark, earlier_run))
         payees = run.db.with_computed("employee").selectExpr(
             "employee_id", "bank_account", "payment_symbol", "account_valid"
         )
         filled = run.db.records("payslip", "wage", "bonus").where("wage IS NOT NULL")
         amount = total("wage + coalesce(bonus, 0)")
-        checked = filled.join(_issued(run.db), list(PAYSLIP.key), "left")
+        issued = ledger.paid_slips(run).selectExpr("*", "true AS issued")
+        checked = filled.join(issued, list(PAYSLIP.key), "left")
         transfers = lookup(checked, payees, "employee_id", "inner").selectExpr(
             *PAYSLIP.key,
             "bank_account",
@@ -237,18 +251,6 @@ def payment_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
         # Without the rebalance, every task would write a small file into every month's folder.
         folders = ["outcome", "month"]
         step = run.write("transfers", transfers.hint("rebalance", *folders), folders)
-        entry = f"{ISSUED}{len(_ledger(run.db)) + 1}"
-        run.list_dataset(entry, step.partition("outcome=pay"), step.schema[: -len(folders)])
+        ledger.enter(run, step.partition("outcome=pay"), step.schema[: -len(folders)])
     outcome = "IF(outcome = 'paid_before', 'pay', outcome) AS outcome"
     return step.read().selectExpr("* EXCEPT (outcome, month)", outcome)
-
-
-def _ledger(db: Database) -> list[str]:
-    return [name for name in db.datasets if name.startswith(ISSUED)]
-
-
-def _issued(db: Database) -> DataFrame:
-    """The slips that earlier runs have paid."""
-    none = no_rows(db.spark, "employee_id bigint, pay_month date")
-    runs = (db.dataset(name).select(*PAYSLIP.key) for name in _ledger(db))
-    return union_all([none, *runs]).selectExpr("*", "true AS issued")

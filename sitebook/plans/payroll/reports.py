@@ -1,18 +1,34 @@
 """What the payslips say about rates and leave."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.functions.sql import exprs, total
-from sitebook.model import AMOUNT
+from sitebook.functions.sql import day, exprs, month_of, total
+from sitebook.model import AMOUNT, PAYSLIP
 from sitebook.plans.reports.standard import people
-from sitebook.sources.database import Database
+from sitebook.sources.database import Database, in_months_of
+from sitebook.sources.feeds import pending_hours
+
 
+def payslip_report(
+    spark: SparkSession,
+    data_dir: str,
+    employee_id: int | None = None,
+    first_month: date | None = None,
+    last_month: date | None = None,
+) -> DataFrame:
+    """All payslips, or one worker's, with the hourly rate worked back from wage and hours.
 
-def payslip_report(spark: SparkSession, data_dir: str, employee_id: int | None = None) -> DataFrame:
-    """All payslips, or one worker's, with the hourly rate worked back from wage and hours."""
+    Given a first or a last month, by any of its days, the folders of other months are not read.
+    """
     db = Database(spark, data_dir)
-    slips, workers = db.records("payslip"), people(db)
+    stored = db.partitioned("payslip")
+    for comparison, limit in ((">=", first_month), ("<=", last_month)):
+        if limit:
+            stored = stored.where(f"month {comparison} {day(limit.replace(day=1))}")
+    slips, workers = db.records_among(stored, "payslip"), people(db)
     if employee_id is not None:
         slips, workers = (t.where(F.col("employee_id") == employee_id) for t in (slips, workers))
     # A worker has one slip per date, so no key is hot.
@@ -23,6 +39,25 @@ def payslip_report(spark: SparkSession, data_dir: str, employee_id: int | None =
     )
 
 
+def payslips_awaiting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slips that already have a wage, although hour entries for them have yet to be recorded.
+
+    Recording hours never alters a wage, so these need a correction. Each comes with the number and
+    the sum of its waiting entries, whoever made them. Only the months that have some are read.
+    """
+    db = Database(spark, data_dir)
+    entries = pending_hours(db).where("hours IS NOT NULL")
+    waiting = (
+        entries.selectExpr("entry_id", "employee_id", f"{month_of('work_date')} pay_month", "hours")
+        .distinct()
+        .groupBy(*PAYSLIP.key)
+        .agg(*exprs("count(*) AS waiting_entries", "sum(hours) AS waiting_hours"))
+    )
+    stored = in_months_of(db.partitioned("payslip"), entries, "work_date")
+    slips = db.records_among(stored, "payslip", "hours", "wage")
+    return slips.where("wage IS NOT NULL").join(waiting, list(PAYSLIP.key))
+
+
 def leave_balance(spark: SparkSession, data_dir: str, hours_per_day: int = 8) -> DataFrame:
     """The hours of paid and unpaid leave each in-house worker took per year, and has left.
 

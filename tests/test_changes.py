@@ -16,6 +16,7 @@ from sitebook.plans.changes.inserts import append_material, onboard_employees
 from sitebook.plans.changes.merges import merge_equipment, merge_orders, merge_payslips
 from sitebook.plans.changes.replay import replay_changes
 from sitebook.plans.changes.statements import delete_rows
+from sitebook.plans.loading.tables import load_payslips
 from sitebook.plans.payroll.cycle import (
     close_payslips,
     open_payslips,
@@ -260,6 +261,25 @@ def test_a_transfer_is_issued_once(spark, tmp_path, out):
     assert sent == [[(1, MARCH, 5)], [], [(1, april, 5)]]
 
 
+@pytest.mark.parametrize("pay", [payment_orders, run_payroll])
+def test_a_new_extract_takes_over_the_ledger(spark, tmp_path, out, pay):
+    months = [date(2024, month, 1) for month in (3, 4, 5)]
+    slips = [{"employee_id": 1, "pay_month": month, "wage": Decimal(5)} for month in months]
+    first, second, third = (
+        write_tables(tmp_path / str(n), employee=ids("employee_id", 1), payslip=slips[:n])
+        for n in (1, 2, 3)
+    )
+    payment_orders(spark, first, f"{out}/1")
+    load_payslips(spark, second, f"{out}/loaded", earlier_load=f"{out}/1")
+    pay(spark, f"{out}/loaded", f"{out}/2")
+    assert pay(spark, third, f"{out}/3", earlier_run=f"{out}/2").count() == 3
+    assert payment_orders(spark, f"{out}/3", f"{out}/4", earlier_run=f"{out}/2").count() == 3
+    sent = [sent_to_bank(spark, f"{out}/{n}") for n in (1, 2, 3, 4)]
+    assert sent == [*([(1, month, 5)] for month in months), []]
+    with pytest.raises(FileNotFoundError, match="not the output of a job"):
+        payment_orders(spark, third, earlier_run=f"{out}/mistyped")
+
+
 def test_the_whole_payroll_with_a_stop_and_a_second_run(spark, tmp_path, out):
     month = {"pay_month": "2024-03"}
     raw = write_tables(
