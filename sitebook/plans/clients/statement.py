@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import exprs, total_or_zero
 from sitebook.operators.ordering import rank_descending
+from sitebook.sources.buckets import by_key
 from sitebook.sources.database import Database
 
 
 def client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's orders, material cost and last purchase, ranked by that cost."""
     db = Database(spark, data_dir)
-    per_order = (
-        db.records("material", "order_id", "price", "ordered_on")
-        .groupBy("order_id")
-        .agg(*exprs("sum(price) AS cost", "max(ordered_on) AS last_purchase_on"))
-    )
     per_client = (
-        db.records("job_order", "client_id", "end_date")
-        .join(per_order, "order_id", "left")
+        by_key(db, "order_id", ["job_order", "material"], _orders_with_costs)
         .groupBy("client_id")
         .agg(
             *exprs(
@@ -40,3 +35,12 @@ def client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return rank_descending(statement, "material_cost", unique_by="client_id", name="cost_rank")
+
+
+def _orders_with_costs(db: Database) -> DataFrame:
+    per_order = (
+        db.records("material", "order_id", "price", "ordered_on")
+        .groupBy("order_id")
+        .agg(*exprs("sum(price) AS cost", "max(ordered_on) AS last_purchase_on"))
+    )
+    return db.records("job_order", "client_id", "end_date").join(per_order, "order_id", "left")

@@ -7,6 +7,7 @@ from sitebook.functions.text import tidy
 from sitebook.operators.cooccurrence import association_rules
 from sitebook.operators.joins import lookup
 from sitebook.operators.ordering import OrderedGroups
+from sitebook.sources.buckets import by_key
 from sitebook.sources.database import Database
 
 
@@ -97,11 +98,14 @@ def material_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     `detail` is the number of those columns that a row groups by, which tells a subtotal from a
     group whose value is null.
     """
-    db = Database(spark, data_dir)
-    purchases = db.records("material", "order_id", "kind", "price", "ordered_on")
+
+    def with_cities(db: Database) -> DataFrame:
+        bought = db.records("material", "order_id", "kind", "price", "ordered_on")
+        return lookup(bought, db.records("job_order", "city"), "order_id", "inner", db.co_located)
+
     # Rolling up the finest totals, not the purchases, avoids copying each purchase four times.
     finest = (
-        lookup(purchases, db.records("job_order", "city"), "order_id", "inner")
+        by_key(Database(spark, data_dir), "order_id", ["job_order", "material"], with_cities)
         .groupBy(*exprs("year(ordered_on) AS spend_year", "city", "kind"))
         .agg(*exprs("count(*) AS purchases", "sum(price) AS spent"))
     )

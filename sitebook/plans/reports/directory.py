@@ -6,9 +6,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.model import table_named, with_ancestors
+from sitebook.model import FAMILIES, TABLES, table_named, with_ancestors
 from sitebook.operators.joins import natural_join, union_all
 from sitebook.plans.reports.standard import people
+from sitebook.sources.buckets import by_key
 from sitebook.sources.database import Database
 
 SAVED_SEARCHES = {
@@ -23,7 +24,8 @@ SAVED_SEARCHES = {
 def search(db: Database, table_name: str, conditions: Mapping[str, Any]) -> DataFrame:
     """The stored rows whose columns equal all the given values. Null never matches.
 
-    The conditions reach the Parquet scan. An unknown table or column is a `ValueError`.
+    The conditions reach the Parquet scan, where a loaded table's order and Bloom filters rule out
+    most row groups. An unknown table or column is a `ValueError`.
     """
     table = table_named(table_name)
     rows = db[table.name]
@@ -47,6 +49,23 @@ def search_records(
     ).distinct()
 
 
+def search_everywhere(spark: SparkSession, data_dir: str, *, text: str) -> DataFrame:
+    """Whose is this? Every record that has an e-mail, phone, account, card or the like.
+
+    The text is compared exactly with all text columns that the tables declare as `searched`.
+    Returns the table, id and column of each match, once.
+    """
+    db = Database(spark, data_dir)
+    return union_all(
+        search(db, table.name, {column: text}).selectExpr(
+            f"'{table.name}' AS table_name", f"{table.key[0]} AS row_id", f"'{column}' column_name"
+        )
+        for table in TABLES
+        for column in table.searched
+        if table.field(column).is_text
+    ).distinct()
+
+
 def natural_join_home_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders built at their customer's own address.
 
@@ -81,12 +100,24 @@ def crew_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def joined_records(db: Database, *names: str, how: str = "inner") -> DataFrame:
+    """The natural join of some tables' records; bucket by bucket if they were bucketed together."""
+
+    def join(part: Database) -> DataFrame:
+        return natural_join(*map(part.records, names), how=how, co_located=part.co_located)
+
+    for column, family in FAMILIES.items():
+        if all(table_named(name) in family for name in names):
+            return by_key(db, column, names, join)
+    return join(db)
+
+
 def subtype_view(db: Database, name: str) -> DataFrame:
     """Contractors, staff or buyers with the columns of all their supertypes."""
     chain = with_ancestors(table_named(name))
     if any(table.key != chain[0].key for table in chain):
         raise ValueError(f"{name} is not a subtype: it does not share its parents' key")
-    return natural_join(*(db.records(table.name) for table in chain))
+    return joined_records(db, *(table.name for table in chain))
 
 
 def buyer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +132,11 @@ def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Someone may be contractor and staff at once, or neither. Only staff can be buyers.
     """
-    db = Database(spark, data_dir)
+    tables = ["employee", "contractor", "staff", "buyer"]
+    return by_key(Database(spark, data_dir), "employee_id", tables, _directory)
+
+
+def _directory(db: Database) -> DataFrame:
     company = ("company_id", "company_name")
     employment = ("city", "hourly_rate", "hired_on", "left_on", "supervisor_id")
     directory = db.records("employee", "first_name", "last_name", "specialty")

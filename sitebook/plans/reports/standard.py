@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.sql import total
 from sitebook.operators.joins import lookup
+from sitebook.sources.buckets import by_key
 from sitebook.sources.database import Database
 
 DEFAULT_ORDER = 1
@@ -28,15 +29,22 @@ def costly_equipment_buyers(
     spark: SparkSession, data_dir: str, price: Decimal = DEFAULT_PRICE
 ) -> DataFrame:
     """The people who bought a single piece of equipment for more than `price`."""
-    db = Database(spark, data_dir)
-    return _people_in(db, db["equipment"].where(F.col("price") > price))
+
+    def buyers(db: Database) -> DataFrame:
+        return _people_in(db, db["equipment"].where(F.col("price") > price))
+
+    return by_key(Database(spark, data_dir), "employee_id", ["employee", "equipment"], buyers)
 
 
 def workers_in_city(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """The people who are or were assigned to an order whose site is in `city`."""
+
+    def assignments(part: Database) -> DataFrame:
+        sites = part["job_order"].where(F.col("city") == city).selectExpr("order_id")
+        return lookup(part["work_assignment"], sites, "order_id", "left_semi", part.co_located)
+
     db = Database(spark, data_dir)
-    sites = db["job_order"].where(F.col("city") == city).selectExpr("order_id")
-    return _people_in(db, lookup(db["work_assignment"], sites, "order_id", "left_semi"))
+    return _people_in(db, by_key(db, "order_id", ["job_order", "work_assignment"], assignments))
 
 
 def material_cost_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +52,10 @@ def material_cost_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A purchase's price is already its total, so it is not multiplied by the quantity.
     """
-    db = Database(spark, data_dir)
+    return by_key(Database(spark, data_dir), "order_id", ["job_order", "material"], _order_costs)
+
+
+def _order_costs(db: Database) -> DataFrame:
     costs = (
         db.records("material", "order_id", "price")
         .groupBy("order_id")
