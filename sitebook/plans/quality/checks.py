@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebook.functions.sql import all_present, exprs, total
-from sitebook.model import TABLES, links_to, table_named
+from sitebook.functions.sql import exprs, total
+from sitebook.model import TABLES, links_to
 from sitebook.operators import constraints
 from sitebook.operators.joins import union_all
-from sitebook.operators.rules import DUPLICATE, measured_size, row_rules, rule_names, violations
+from sitebook.operators.rules import measured_size, row_rules
 from sitebook.parallel import map_concurrently
-from sitebook.schema import Field, ForeignKey, Table
+from sitebook.plans.quality import tallies
+from sitebook.schema import Field, Table
 from sitebook.sources.database import Database
 
 
@@ -73,72 +74,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one aggregate counts the verdicts, the holders of every key and the rows that refer to it.
     """
     db = Database(spark, data_dir)
-    roles = range(1 + max(len(links_to(table)) for table in TABLES))
-    tallies = (
-        union_all(_mentions(db[table.name], table) for table in TABLES)
-        .groupBy("subject", "first_id", "second_id", "violations")
-        .agg(*exprs(*(f"count_if(role = {role}) AS in_{role}" for role in roles)))
-    )
-    orphans = (f"{role}, NULL, IF(in_0 = 0, in_{role}, 0)" for role in roles[1:])
-    own = f"0, coalesce(violations, '{DUPLICATE}'), in_0 - int(violations IS NULL)"
-    findings = (
-        tallies.where("violations IS NOT NULL OR in_0 != 1")
-        .selectExpr("subject", f"stack({len(roles)}, {own}, {', '.join(orphans)})")
-        .toDF("subject", "role", "broken", "count")
-        .where("count > 0")
-        .groupBy("subject", "role", "broken")
-        .agg(*exprs("sum(count) AS count"))
-    )
-    # The findings are few: one for each link, and for each set of rules that rows break together.
-    breaks = "role > 0 OR array_contains(split(broken, ','), rule_name)"
-    counted = f"role = 0 AND broken != '{DUPLICATE}'"
-    return (
-        _declared_rules(spark)
-        .join(findings, ["subject", "role"], "left")
-        .groupBy("table_name", "rule_name")
-        .agg(*exprs(*(f"coalesce(sum(IF({test}, count, 0)), 0)" for test in (counted, breaks))))
-        .toDF("table_name", "rule_name", "size", "violation_count")
-        .selectExpr(
-            "table_name",
-            "rule_name",
-            "max(size) OVER (PARTITION BY table_name) AS rows_checked",
-            "violation_count",
-        )
-    )
-
-
-def _mentions(rows: DataFrame, table: Table) -> DataFrame:
-    """What each row says about a `subject` table: its own verdict, its key, and its parents' keys.
-
-    `role` is 0 for the subject's own rows, and otherwise numbers the link that leads to it.
-    """
-    ids = [f"unix_date({c})" if table.field(c).is_date else c for c in table.key]
-    own = TABLES.index(table)
-    mentions = [
-        f"{own}, 0, 0L, 0L, violations",
-        f"{own}, 0, {ids[0]}, bigint({ids[1] if len(ids) > 1 else 0}), NULL",
-        *("{}, {}, {}, 0L, NULL".format(*_role(table, k), k.column) for k in table.foreign_keys),
-    ]
-    return (
-        rows.selectExpr("*", f"{violations(row_rules(table))} AS violations")
-        .selectExpr(f"stack({len(mentions)}, {', '.join(mentions)})")
-        .toDF("subject", "role", "first_id", "second_id", "violations")
-        .where(all_present("first_id", "second_id"))
-    )
-
-
-def _role(child: Table, link: ForeignKey) -> tuple[int, int]:
-    parent = table_named(link.parent)
-    return TABLES.index(parent), 1 + list(links_to(parent)).index(child)
-
-
-def _declared_rules(spark: SparkSession) -> DataFrame:
-    """Every rule, with the subject and the role of the mentions that can break it."""
-    rows = []
-    for own, table in enumerate(TABLES):
-        roles = {f"parent:{link.column}": _role(table, link) for link in table.foreign_keys}
-        rows += [str((table.name, name, *roles.get(name, (own, 0)))) for name in rule_names(table)]
-    return spark.sql(f"VALUES {', '.join(rows)} AS rules (table_name, rule_name, subject, role)")
+    mentions = union_all(tallies.mentions(db[table.name], table) for table in TABLES)
+    counts = (f"count_if(role = {role}) AS {name}" for role, name in enumerate(tallies.COUNTS))
+    return tallies.report(tallies.findings(mentions.groupBy(*tallies.ABOUT).agg(*exprs(*counts))))
 
 
 def _failures(
