@@ -1,7 +1,5 @@
 """Worked hours as they are entered."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import all_present, month_of
@@ -37,10 +35,10 @@ def stream_monthly_hours(
         "hours bigint, accepted_entries bigint, refused_entries bigint",
         key=["employee_id", "pay_month"],
     )
-    supervisors = cache(lambda: materialize(db.records("staff", "supervisor_id")))
+    supervisors = materialize(db.records("staff", "supervisor_id"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        entries = lookup(log.unseen(batch, batch_id), supervisors(), "employee_id")
+        entries = lookup(log.unseen(batch, batch_id), supervisors, "employee_id")
         judged = log.append(with_violations(entries, HOUR_RULES, log.columns), batch_id)
         added = judged.where(all_present("employee_id", "work_date")).selectExpr(
             "employee_id",

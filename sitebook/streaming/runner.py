@@ -1,5 +1,6 @@
 """Reading a table as a stream, and running that stream until it has caught up."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from sitebook.operators.joins import union_all
 from sitebook.schema import Table
 from sitebook.session import temporary_settings
 from sitebook.sources.database import STREAM_MANIFESTS, Database
-from sitebook.sources.files import Folder
-from sitebook.sources.scratch import fresh_path
+from sitebook.sources.files import Folder, as_pattern
+from sitebook.sources.scratch import fresh_path, passing_scratch
 
 # State is kept off the executors' heaps, unless the session says otherwise.
 STATE_SETTINGS = {
@@ -43,7 +44,11 @@ def read_stream(db: Database, table: Table, files_per_batch: int | None) -> Data
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; as a pattern, the path may be a single file.
-    patterns = ("{}/{{{}}}".format(*path.rsplit("/", 1)) for path in db.paths(table.name))
+    entries = defaultdict(list)
+    for path in db.paths(table.name):
+        folder, name = as_pattern(path).rsplit("/", 1)
+        entries[folder].append(name)
+    patterns = (f"{folder}/{{{','.join(names)}}}" for folder, names in entries.items())
     return union_all(reader.parquet(pattern) for pattern in patterns)
 
 
@@ -53,11 +58,16 @@ def catch_up(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int]
     After a stop, the last batch may come again with the same id and rows.
     """
     spark = stream.sparkSession
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch(spark):
+            store(batch, batch_id)
+
     unset = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
     with temporary_settings(spark, unset):
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(store)
+            .foreachBatch(store_and_tidy)
             .option("checkpointLocation", folder.resolve("checkpoint"))
             .trigger(availableNow=True)
             .start()

@@ -5,6 +5,7 @@ and a batch that comes again after a stop finds its layer finished.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from sitebook.sources.files import Folder
 from sitebook.sources.scratch import materialize_measured
 from sitebook.sources.steps import ACCEPTED, REFUSED, Step, finished_step, with_verdict, write_step
 
-# Every so many layers, a live table is written whole, so that readers never merge more.
+# Every so many layers, a live table is written whole and a log's ids are gathered in one index,
+# so that no batch reads more layers than this.
 COMPACT_EVERY = 16
 
 
@@ -39,6 +41,11 @@ class Layers:
         """Those of the given layers that were written to the end."""
         return [step for number in numbers if (step := self._step(number))]
 
+    def latest(self, up_to: float = inf) -> int | None:
+        """The last finished layer, of all or of those up to a number."""
+        begun = (number for number in reversed(self.numbers()) if number <= up_to)
+        return next(filter(self._step, begun), None)
+
     def write(
         self,
         number: int,
@@ -78,6 +85,38 @@ class Layers:
         return self._known.get(number)
 
 
+class IdIndex:
+    """The ids of a log's batches, as a bitmap for each range of 64 ids, in files sorted by range.
+
+    Layer n covers all batches before n. Ids are issued in sequence, so it takes about a bit each.
+    """
+
+    def __init__(self, folder: Folder, column: str):
+        self._layers = Layers(folder, "id_range bigint, bits bigint")
+        self._range, self._bit = f"shiftright({column}, 6)", f"shiftleft(1L, int({column} & 63))"
+
+    def covered(self, batch_id: int) -> int:
+        """How many of the batches before this one are in the index."""
+        return self._layers.latest(batch_id) or 0
+
+    def extend(self, covered: int, rows: DataFrame, until: int) -> None:
+        """Write the index of the batches before `until`, given the rows of those not `covered`."""
+        added = rows.selectExpr(f"{self._range} AS id_range", f"{self._bit} AS bits")
+        ranges = added.union(self._layers.read(self._paths(covered))).groupBy("id_range")
+        merged = ranges.agg(*exprs("bit_or(bits) AS bits"))
+        self._layers.write(until, merged.orderBy("id_range"))
+
+    def among(self, covered: int, ids: DataFrame) -> DataFrame:
+        """Those of the ids that the `covered` batches had."""
+        ranges = ids.selectExpr(f"{self._range} AS id_range")
+        bitmaps = self._layers.matching(self._paths(covered), ranges)
+        found = lookup(ids.distinct(), bitmaps, {self._range: "id_range"}, "inner")
+        return found.where(f"bits & {self._bit} != 0").drop("bits")
+
+    def _paths(self, covered: int) -> list[str]:
+        return [step.data.path for step in self._layers.finished([covered])]
+
+
 class Log:
     """An append-only table in which each id occurs once, with a quarantine for refused rows.
 
@@ -89,24 +128,26 @@ class Log:
         typed = ", ".join(f"{name} {table.field(name).type}" for name in self.columns)
         self._layers = Layers(parent / table.name, f"{typed}, violations string")
         self._id = table.id_column
+        self._index = IdIndex(parent / f"{table.name}_ids", self._id)
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """A batch's rows without their copies, be those in the batch or in earlier ones.
 
-        Ids are issued on arrival, so only the late ones need looking up, and only in the layers
-        since ids got as high as theirs.
+        Ids are issued on arrival, so only the late ones need looking up: in the index, and in the
+        few layers since, as far as those had ids as high as theirs.
         """
         rows = batch.distinct()
         highest = self._highest_before(batch_id)
         lowest = None if highest is None else batch.selectExpr(f"min({self._id})").first()[0]
         if lowest is None or lowest > highest:
             return rows
-        first = batch_id - 1
-        while (earlier := self._highest_before(first)) is not None and earlier >= lowest:
-            first -= 1
-        reaching = self._layers.finished(range(first, batch_id))
+        covered = self._index.covered(batch_id)
+        recent = self._layers.finished(range(covered, batch_id))
+        reaching = (step for step in recent if _reaches(step.measured["highest"], lowest))
         late = batch.where(f"{self._id} <= {highest}").selectExpr(self._id)
         seen = self._layers.matching(_partitions(reaching, ACCEPTED, REFUSED), late)
+        if _reaches(self._highest_before(covered), lowest):
+            seen = seen.select(self._id).union(self._index.among(covered, late))
         return rows.join(seen, self._id, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -115,7 +156,13 @@ class Log:
         before = self._highest_before(batch_id)
         highest = f"max({self._id})" if before is None else f"greatest(max({self._id}), {before}L)"
         measures = {"highest": highest}
-        return self._layers.write(batch_id, with_verdict(judged), ["accepted"], measures).read()
+        step = self._layers.write(batch_id, with_verdict(judged), ["accepted"], measures)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            covered = self._index.covered(batch_id)
+            recent = self._layers.finished(range(covered, batch_id + 1))
+            logged = self._layers.read(_partitions(recent, ACCEPTED, REFUSED))
+            self._index.extend(covered, logged, batch_id + 1)
+        return step.read()
 
     def accepted(self) -> DataFrame:
         """The accepted rows of all finished batches."""
@@ -175,8 +222,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
-        begun = reversed(self._layers.numbers())
-        paths = self._paths(next((n for n in begun if self._layers.finished([n])), 0))
+        paths = self._paths(self._layers.latest() or 0)
         return self._current(self._layers.read(paths), len(paths))
 
     def _paths(self, last: int) -> list[str]:
@@ -193,6 +239,10 @@ class LiveTable:
         return newest.selectExpr("newest.*")
 
 
+def _reaches(highest: int | None, wanted: int) -> bool:
+    return highest is not None and highest >= wanted
+
+
 def _partitions(steps: Iterable[Step], *verdicts: str) -> list[str]:
     return [step.partition(verdict) for step in steps for verdict in verdicts]
 
