@@ -1,6 +1,6 @@
 """Walks along parent pointers, to any depth and in the presence of cycles.
 
-Both walks jump pointers: a pass joins every node's furthest known ancestor to what that ancestor
+All walks jump pointers: a pass joins every node's furthest known ancestor to what that ancestor
 knows, which multiplies the distance covered. A chain of a million takes ten passes, and no pass
 holds more than a few rows per node, so the set of all ancestors is never built.
 
@@ -101,6 +101,47 @@ def reaching_top(edges: DataFrame) -> DataFrame:
         )
 
 
+def with_all_above(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` that is among the `starts` or above one, where a node may have several parents.
+
+    Pointers jump along each node's lowest parent. Any other parent that this misses starts another
+    such climb, so only forks cost more climbs, and never depth.
+    """
+    edges = materialize(edges.where("node IS NOT NULL").distinct())
+    state = edges.groupBy("node").agg(*exprs("min(parent) AS next", "false AS reached"))
+    size = 0
+    while True:
+        climbed, grown = _reach(state, starts)
+        if grown == size:
+            return climbed.where("reached").select("node")
+        lowest = climbed.drop("reached")
+        while grown > size:
+            size = grown
+            climbed, grown = _reach(*_jump(climbed))
+        state = lowest.join(climbed.drop("next"), "node")
+        starts = lookup(edges, climbed.where("reached"), "node", "left_semi").select("parent")
+
+
+def _reach(state: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    """The state with some more nodes `reached`, and how many are reached in all."""
+    marks = nodes.toDF("node").distinct().selectExpr("*", "true AS named")
+    marked = state.join(marks, "node", "left")
+    stored, seen = materialize_measured(
+        marked.selectExpr("node", "next", "reached OR named IS TRUE AS reached"),
+        size="count_if(reached)",
+    )
+    return stored, seen["size"]
+
+
+def _jump(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state with longer pointers, and the nodes that those of reached nodes have passed."""
+    hops = state.selectExpr("*", "array() AS passed")
+    for _ in range(JUMPS):
+        hops = lookup(hops, state.selectExpr("node", "next AS onward"), {"next": "node"})
+        hops = hops.selectExpr("node", "reached", "onward next", "passed || array(next) passed")
+    return hops.drop("passed"), hops.where("reached").selectExpr("explode(passed)")
+
+
 def find_cycles(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestors: `node`, and `cycle`, the lowest node on its cycle."""
     climbed = _climb(links, weights=[])
