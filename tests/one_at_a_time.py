@@ -51,6 +51,19 @@ def insert_linked(tables: dict[str, list[dict]]) -> tuple[list[int], dict[str, l
     return sorted(accepted), state
 
 
+def update(state: dict[str, list[dict]], feed_rows: list[dict]) -> list[tuple[str, dict]]:
+    """Apply only the updates, in place and whatever the parents; give a table and row for each."""
+    updated = []
+    for _, change in sorted({(r["changed_at"], r["change_id"]): r for r in feed_rows}.items()):
+        table = table_named(change["target_table"])
+        if change["change_kind"] == "update" and table.name in state:
+            with suppress(Refused):
+                own = {"employee": [change], table.name: state[table.name]}
+                _update(own, table, change, {})
+                updated.append((table.name, _targets(own, table, change)[0]))
+    return updated
+
+
 def _insert(state, table: Table, change: dict, issued: dict) -> int:
     named = _named_values(change, table.value_fields)
     row = {column: change.get(column) for column in table.columns} | named
