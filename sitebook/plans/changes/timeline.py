@@ -1,6 +1,7 @@
 """What each edit would meet if the feed were applied one edit at a time, worked out with joins."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +60,7 @@ class Timeline:
         self._stored = map_concurrently(spark, lambda table: _stored(db, table, feed), issuing)
         self._lives: dict[Table, DataFrame] = {}
         map_concurrently(spark, self._settle_blocking, BLOCKED_BY)
-        self._admit(model.MATERIAL)
+        self._admit(model.MATERIAL, self._inserted(model.MATERIAL))
 
     def verdicts(self, table: Table) -> DataFrame:
         """A table's edits with their `violations`. Accepted inserts have their issued values."""
@@ -77,8 +78,8 @@ class Timeline:
 
         A parent's death turns later children away. That shifts the ids of the children after
         them, and so which children later deletes remove and which parents those set free. Every
-        effect follows its cause, so each pass gets a longer start of the feed right. Passes stop
-        when one would admit the same children as the last, usually after one or two.
+        effect follows its cause, so each pass gets a longer start of the feed right, and the next
+        admits children anew only from there. Usually one or two passes are enough.
         """
         child, deletes = BLOCKED_BY[parent], self._feeds[parent].deletes
         (link,) = child.parent_links
@@ -90,36 +91,40 @@ class Timeline:
             return holders.selectExpr("id", "born", f"{link.column} AS held")
 
         stored_holders = materialize(holding(_as_births(self._db[child.name], child)))
-        births = self._births(parent)
+        births = self._stored[parent].births.unionByName(self._inserted(parent))
         self._lives[parent] = births.selectExpr("*", "bigint(NULL) AS died")
+        inserted, since = self._inserted(child), 0
         while True:
-            inserted = self._admit(child).where("born > 0")
             holders = stored_holders.unionByName(holding(inserted))
             effective = unblocked(deletes, end_lives(holders, self._feeds[child].deletes))
             self._lives[parent] = materialize(end_lives(births, effective))
-            if _same_values(self._admissible(child).select("step"), inserted.select("born")):
-                return
-
-    def _admit(self, table: Table) -> DataFrame:
+            admitted = inserted.where(f"born >= {since}").select("born")
+            since = _first_difference(self._admissible(child, since).select("step"), admitted)
+            if since is None:
+                return self._admit(child, inserted)
+            settled = inserted.where(f"born < {since}")
+            inserted = settled.unionByName(self._inserted(child, since, settled.count()))
+
+    def _admit(self, table: Table, inserted: DataFrame) -> None:
         """Fix the lives of a table whose deletes are never blocked. Cascades end them too."""
-        births, deletes = self._births(table), self._feeds[table].deletes
+        births = self._stored[table].births.unionByName(inserted)
+        deletes = self._feeds[table].deletes
         for link in table.parent_links:
             if link.on_delete is OnDelete.CASCADE:
                 deaths = self._lives_of(table_named(link.parent)).selectExpr("id", "died AS step")
                 reached = lookup(births, deaths, {link.column: "id"}, "inner")
                 deletes = deletes.unionByName(reached.selectExpr("id", "step"))
         self._lives[table] = materialize(end_lives(births, deletes))
-        return self._lives[table]
 
-    def _births(self, table: Table) -> DataFrame:
-        """The births of the stored rows, and of the admissible inserts under their issued ids."""
-        stored, highest_id = self._stored[table]
-        issued = number_rows(self._admissible(table), ["step"], "id", highest_id + 1)
-        return stored.unionByName(issued.withColumnRenamed("step", "born"))
+    def _inserted(self, table: Table, since: int = 0, earlier: int = 0) -> DataFrame:
+        """The births of the admissible inserts from a step on, after that many `earlier` ones."""
+        first_id = self._stored[table].last_id + earlier + 1
+        issued = number_rows(self._admissible(table, since), ["step"], "id", first_id)
+        return issued.withColumnRenamed("step", "born")
 
-    def _admissible(self, table: Table) -> DataFrame:
-        """The sound inserts whose parents are alive, as far as their lives are known."""
-        inserts = self._feeds[table].sound_inserts
+    def _admissible(self, table: Table, since: int) -> DataFrame:
+        """The sound inserts from a step on whose parents are alive, as far as that is known."""
+        inserts = self._feeds[table].sound_inserts.where(f"step >= {since}")
         orphaned = any_of(map(not_found, _links(table)))
         return self._mark_parents(inserts, table).where(f"NOT ({orphaned})").select(inserts.columns)
 
@@ -173,13 +178,20 @@ def _as_births(stored: DataFrame, table: Table) -> DataFrame:
     return stored.selectExpr(f"{table.id_column} AS id", "0L AS born", *_links(table))
 
 
-def _stored(db: Database, table: Table, feed: DataFrame) -> tuple[DataFrame, int]:
-    """The births of the stored rows that the feed mentions, and the table's last id."""
+class _Stored(NamedTuple):
+    """The births of the stored rows that the feed mentions, and their table's last id."""
+
+    births: DataFrame
+    last_id: int
+
+
+def _stored(db: Database, table: Table, feed: DataFrame) -> _Stored:
     mentioned = feed.selectExpr(f"{table.id_column} AS id").distinct()
     births = lookup(_as_births(db[table.name], table), mentioned, "id", "left_semi")
-    return materialize(births.distinct()), last_id(db, table)
+    return _Stored(materialize(births.distinct()), last_id(db, table))
 
 
-def _same_values(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two columns of distinct values hold the same ones."""
-    return one.union(other).groupBy(one.columns).count().where("count = 1").isEmpty()
+def _first_difference(one: DataFrame, other: DataFrame) -> int | None:
+    """The least value that only one of two columns of distinct values holds."""
+    counted = one.union(other).toDF("value").groupBy("value").count()
+    return counted.where("count = 1").selectExpr("min(value)").first()[0]
