@@ -15,9 +15,9 @@ from sitebook.functions.sql import exprs
 from sitebook.llm.arrays import Ragged, offsets_of, ranges
 from sitebook.llm.edit_paths import DELETE, FAULTS, INSERT, Costs, Grammar, Planner
 from sitebook.llm.expressions import literal
-from sitebook.llm.tables import store
+from sitebook.llm.tables import store, store_measured
 from sitebook.llm.workers import Chunks, map_batches
-from sitebook.operators.joins import lookup
+from sitebook.operators.joins import lookup, of_size
 
 # Rows are outlined in stretches of at most this many. It must be a power of two.
 STRETCH = 1 << 12
@@ -54,7 +54,10 @@ class Repair:
             "audit string, roles binary"
         )
         plan = partial(_plan, Planner(grammar, costs))
-        self._plans = store(map_batches(self._outlines(), plan, schema))
+        self._plans, measured = store_measured(
+            map_batches(self._outlines(), plan, schema), steps="coalesce(sum(length(audit)), 0)"
+        )
+        self._n_steps = measured["steps"]
 
     def report(self) -> DataFrame:
         """One row per `conv_id`: what was wrong with it, and the `cost` and `audit` of its repair.
@@ -128,7 +131,7 @@ class Repair:
         schema = "place long, step long, new_turn long, letter int, new_role int"
         steps = map_batches(plans, _steps, schema).selectExpr("*", "chr(letter) AS edit")
         assigned = f"array({', '.join(map(literal, self._roles))})[new_role]"
-        return rows.join(steps, "place").selectExpr(
+        return rows.join(of_size(steps, self._n_steps), "place").selectExpr(
             "conv_id",
             "step",
             "edit",
