@@ -5,10 +5,12 @@ last return the columns of `documents` and drop any others. An empty table stays
 stage does with nulls, long texts, ties and repeated rows is what its operator states.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.llm import credentials, jaccard, packing, quality, queries, repeats
-from sitebook.llm.tables import read_table, store
+from sitebook.llm.tables import read_table, store_outcome
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

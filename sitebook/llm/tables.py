@@ -1,12 +1,13 @@
 """Reading the corpus, storing steps, and bringing results back to their documents."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebook.session import temporary_settings
-from sitebook.sources.scratch import materialize_measured
+from sitebook.sources.scratch import fresh_path, materialize_measured, passing_scratch
 
 _WHILE_STORING = {
     # A stored step is never computed again, so the shuffle files behind it can go at once.
@@ -36,6 +37,16 @@ def store_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]
     return stored, measured["counted"]
 
 
+def store_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `work` returns, and remove all that it has stored on its way."""
+    path = fresh_path(spark, "outcome")
+    with passing_scratch(spark):
+        rows = work()
+        with temporary_settings(spark, _WHILE_STORING):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def text_key(docs: DataFrame) -> Column:
     """A row's `doc_id` with a hash of its `text`, which tells rows of one id, or of none, apart."""
     return F.struct(
