@@ -153,7 +153,7 @@ class JaccardJoin:
     def _candidate_sets(self, texts: DataFrame) -> DataFrame:
         """The shingles and sketches of the documents that are in some bucket."""
         candidates = self._buckets.select("doc_id").distinct()
-        wanted = self._members.join(candidates, "doc_id").select("doc_id", "variant")
+        wanted = store(self._members.join(candidates, "doc_id").select("doc_id", "variant"))
         chosen = lookup(texts, wanted, wanted.columns, "left_semi")
         schema = (
             "doc_id long, size long, band long, "
