@@ -3,9 +3,14 @@
 Digests stand for texts, ids and spans, so that two runs can be compared without their bulk.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebook.functions.sql import exprs
 from sitebook.llm import bpe, credentials, maxscore, packing, warc
 from sitebook.llm.chat import format_log
 from sitebook.llm.jaccard import JaccardJoin
@@ -17,6 +22,7 @@ from sitebook.llm.repeats import remove_repeats
 from sitebook.llm.tables import read_table, store
 from sitebook.llm.templates import Template
 from sitebook.llm.urls import judge_urls
+from sitebook.llm.workers import Chunks, map_partitions
 from sitebook.sources.scratch import fresh_path
 
 SEQUENCE_TOKENS = 1024
@@ -183,18 +189,19 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
     """The faults and the repair of each conversation in `conv_ids`, even if it has no rows."""
     repair = Repair(turns)
-    lines = "sort_array(collect_list((turn, concat(role, ':', text) line))).line"
-    digests = (
-        store(repair.repaired())
-        .groupBy("conv_id")
-        .agg(*exprs(f"sha2(concat_ws('\\n', {lines}), 256) AS repaired_sha256"))
+    lines = store(repair.repaired()).selectExpr("conv_id", "turn", "concat(role, ':', text) line")
+    in_order = lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+    digests = map_partitions(
+        in_order.selectExpr("conv_id", "BINARY(line)"),
+        _hash_lines,
+        "conv_id long, repaired_sha256 string",
     )
     report = repair.report()
     return (
         conv_ids.select("conv_id")
         .distinct()
         .join(report, "conv_id", "left")
-        .join(digests, "conv_id", "left")
+        .join(digests.hint("merge"), "conv_id", "left")
         .selectExpr(
             "conv_id",
             *(f"IF(audit IS NULL, 0, {count}) AS {count}" for count in report.columns[1:-1]),
@@ -202,3 +209,18 @@ def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
             "coalesce(repaired_sha256, sha2('', 256)) AS repaired_sha256",
         )
     )
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Chunks:
+    """Hash the lines of each id as they stream past, so that no conversation is ever held whole."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    hashed = ((key, _hash_joined(own)) for key, own in groupby(rows, itemgetter(0)))
+    while chunk := list(islice(hashed, 10_000)):
+        yield list(zip(*chunk))
+
+
+def _hash_joined(rows: Iterator[tuple[int, bytes]]) -> str:
+    digest = sha256(next(rows)[1])
+    for _, line in rows:
+        digest.update(b"\n" + line)
+    return digest.hexdigest()
