@@ -87,6 +87,19 @@ def ids(column: str, *values: int | None) -> list[dict]:
     return [{column: value} for value in values]
 
 
+def rows(columns: str, *values: tuple) -> list[dict]:
+    """Rows with the values of some columns, or of the first few of them."""
+    return [dict(zip(columns.split(), row)) for row in values]
+
+
+def purchases(columns: str, *values: tuple) -> list[dict]:
+    """Purchases numbered from 1, with whole amounts. The first is delivered twice."""
+    numbered = [{"material_id": n + 1} | row for n, row in enumerate(rows(columns, *values))]
+    for row in numbered:
+        row |= {c: Decimal(row[c]) for c in ("price", "quantity") if row.get(c) is not None}
+    return numbered + numbered[:1]
+
+
 def edit(change_id: int, kind: str, table: str, values: dict | None = None, **id_columns) -> dict:
     """An edit made `change_id` minutes into the feed. Inserts get sound values."""
     supplied = (SOUND[table] if kind == "insert" else {}) | (values or {})

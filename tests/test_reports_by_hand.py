@@ -1,29 +1,16 @@
 """Reports on people and purchases, worked out by hand on made-up rows at their boundaries."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 from sitebook.plans.reports.directory import search_everywhere
 from tests.comparison import rows_of
-from tests.tables import DAY, edit, ids, write_tables
+from tests.tables import DAY, edit, ids, purchases, rows, write_tables
 
 
 def march(day: int) -> date:
     return date(2024, 3, day)
 
 
-def rows(columns: str, *values: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in values]
-
-
-def purchases(columns: str, *values: tuple) -> list[dict]:
-    """Purchases numbered from 1, with whole amounts. The first is delivered twice."""
-    numbered = [{"material_id": n + 1} | row for n, row in enumerate(rows(columns, *values))]
-    for row in numbered:
-        row |= {c: Decimal(row[c]) for c in ("price", "quantity") if row.get(c) is not None}
-    return numbered + numbered[:1]
-
-
 def test_direct_reports(result):
     employee = rows("employee_id last_name", (1, "Buk"), (2, "Habr"), (8, "Smrk"))
     links = [(1, 1), (2, 1), (2, 1), (3, 2), (3, 1), (4, 8), (5, 3), (6, None), (6, 9), (None, 1)]
@@ -214,6 +201,75 @@ def test_client_statement(result):
     ]
 
 
+def test_home_orders(result):
+    homes = rows("client_id street", (1, "Lipová 1"), (2, ""), (3, None))
+    sites = [(1, 1, "Lipová 1"), (2, 1, "lipová 1"), (3, 2, ""), (4, 3, None), (5, 2, "Lipová 1")]
+    orders = rows("order_id client_id street", *sites)
+    found = result("natural_join_home_orders", firm_client=homes, job_order=orders)
+    assert found == [(1, 1, "Lipová 1", "Brno", "00100", "Dub", "Ota", None, None)]
+
+
+def test_overpriced_purchases(result):
+    bought = [(DAY, price, 1) for price in (1, 2, 2, 4, 9)] + [(DAY, 19, 2)]
+    ignored = [(date(2023, 3, 4), 99, 1), (None, 99, 1), (DAY, 99, 0), (DAY, 0, 1)]
+    material = purchases("ordered_on price quantity", *bought, *ignored)
+    assert result("overpriced_purchases", material=material) == [(6, None, "rebar", 9.5, 3.0)]
+
+
+def test_order_running_cost(result):
+    bought = [(1, march(2), 5), (1, march(1), None), (1, march(2), -7)]
+    material = purchases("order_id ordered_on price", *bought, (1, None, 9), (None, DAY, 9))
+    assert result("order_running_cost", material=material) == [
+        (1, 1, march(2), 2, 5),
+        (2, 1, march(1), 1, 0),
+        (3, 1, march(2), 3, -2),
+    ]
+
+
+def test_regular_coworkers(result):
+    orders = {2: [1, 2, 3, 4, None], 1: [1, 2, 3, 3], 3: [1, 2, 2, None], None: [1, 2, 3]}
+    postings = rows("employee_id order_id", *((w, n) for w, own in orders.items() for n in own))
+    assert result("regular_coworkers", work_assignment=postings) == [(1, 2, 3, 0.75)]
+
+
+def test_chains_cycles_and_teams(result):
+    links = [(1, None), (2, 1), (2, None), (3, 2), (4, 99), (5, 6), (6, 5), (7, 6), (8, 8)]
+    staff = rows("employee_id supervisor_id", *links)
+    assert result("supervisor_chains", staff=staff) == [
+        *((worker, "top", 1, worker - 1) for worker in (1, 2, 3)),
+        (4, "broken", 4, 0),
+        *((worker, "cycle", None, None) for worker in (5, 6, 7, 8)),
+    ]
+    assert result("supervisor_cycles", staff=staff) == [(5, 5, 2), (6, 5, 2), (8, 8, 1)]
+    paid = [(3, DAY, 10), (3, DAY, 20), (3, date(2025, 1, 1), 9), (2, DAY, -1), (5, DAY, 4)]
+    slips = rows("employee_id pay_month wage", *paid)
+    assert result("team_totals", staff=staff, payslip=slips) == [
+        (1, 0, 2, 9),
+        (2, -1, 1, 10),
+        (3, 10, 0, 0),
+        (4, 0, 0, 0),
+        (5, 4, 2, 0),
+        (6, 0, 2, 4),
+        (7, 0, 0, 0),
+        (8, 0, 0, 0),
+    ]
+
+
+def test_similar_clients(result):
+    names = [(1, " DUB "), (2, "D😀b"), (3, "Dubec"), (4, "Dub", "Aš"), (5, "")]
+    clients = rows("client_id last_name city", *names)
+    assert result("similar_clients", firm_client=clients) == [(1, 2, 1), (1, 3, 2)]
+
+
+def test_client_clusters(result):
+    contacts = [(3, " A@b", "1"), (2, "a@B", "+420 000-111-222"), (1, "", "000111222")]
+    contacts += [(4, "", "1"), (5, "É@b", None), (6, "é@b", None)]
+    assert result("client_clusters", firm_client=rows("client_id email phone", *contacts)) == [
+        *((client, 1, 3) for client in (1, 2, 3)),
+        *((client, client, 1) for client in (4, 5, 6)),
+    ]
+
+
 def test_search_everywhere(spark, tmp_path):
     raw = write_tables(
         tmp_path,
