@@ -117,7 +117,7 @@ def _change(db: Database, counted: Listing, present: Listing) -> DataFrame:
 
 
 def _findings(db: Database, summary: list[DataFrame], layer: Step) -> DataFrame:
-    """The stored findings, less those of the touched tallies as they were, plus as they are."""
+    """The stored findings, less those of the touched keys as they were, plus as they are."""
     change = layer.read()
     if not summary:
         return tallies.findings(change)
@@ -139,7 +139,7 @@ def _ranges(change: DataFrame) -> str:
     keys = change.where("violations IS NULL").groupBy("subject")
     ranges = keys.agg(*exprs("min(first_id)", "max(first_id)")).collect()  # One row per table.
     tests = (f"subject = {n} AND first_id BETWEEN {low}L AND {high}L" for n, low, high in ranges)
-    return any_of([*tests, "violations IS NOT NULL"])
+    return f"violations IS NULL AND ({any_of(tests)})"
 
 
 def _summed(layers: DataFrame, *also_by: str) -> DataFrame:

@@ -44,13 +44,13 @@ def findings(tallies: DataFrame, sign: str = "1") -> DataFrame:
 
     These are few, whatever the size of the tables. Each tally adds to them with its `sign`.
     """
-    own = f"0, coalesce(violations, '{DUPLICATE}'), in_0 - int(violations IS NULL)"
+    own = f"0, nvl(violations, '{DUPLICATE}'), IF(violations IS NULL, greatest(in_0 - 1, 0), in_0)"
     orphans = (f"{role}, NULL, IF(in_0 = 0, in_{role}, 0)" for role in range(1, len(COUNTS)))
     return (
         tallies.where("violations IS NOT NULL OR in_0 != 1")
         .selectExpr("subject", sign, f"stack({len(COUNTS)}, {own}, {', '.join(orphans)})")
         .toDF("subject", "sign", "role", "broken", "count")
-        .where("count > 0")
+        .where("count != 0")
         .groupBy("subject", "role", "broken")
         .agg(*exprs("sum(sign * count) AS count"))
     )
