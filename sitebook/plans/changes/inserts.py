@@ -67,8 +67,8 @@ def _append(run: Run, table: Table) -> tuple[DataFrame, DataFrame]:
         completed = editing.fill_defaults(run.db, table, numbered)
         return completed.selectExpr("*", *table.computed_columns)
 
-    measures = counters.measures(table)
-    added = run.write(table.name, new_rows, measures=measures, layout=run.layout(table))
+    measures, layout = counters.measures(table), run.layout(table, appended=True)
+    added = run.write(table.name, new_rows, measures=measures, layout=layout)
     run.extend(table, added.data.path)
     counters.advance_counters(run.marks, table, added.measured)
     return added.read(), edits.where("NOT accepted")

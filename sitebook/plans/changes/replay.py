@@ -68,12 +68,12 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
 
     def write(table: Table) -> None:
         edits = accepted.get(table)
-        if edits and table.issues_key:
+        if edits is not None and table.issues_key:
             edits = edits.where(f"NOT {IS_DELETE}")
 
         def affected(rows: DataFrame) -> DataFrame:
             near, edited = deletes.within_reach(table, doomed), "false"
-            if edits:
+            if edits is not None:
                 keys = KeySet.of(edits.selectExpr(*table.key, "true AS _edited").distinct())
                 near, edited = any_of([near, keys.spans(table.key[0])]), "_edited"
                 rows = lookup(rows, keys.rows, table.key)
@@ -81,7 +81,7 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
             return marked.where(f"{TOUCHED} OR {edited}")
 
         def change(rows: DataFrame) -> DataFrame:
-            if edits:
+            if edits is not None:
                 rows = apply_edits(rows, edits, table)
             if table is CONTRACTOR:
                 rows = rows.unionByName(_new_contractors(run, hired))

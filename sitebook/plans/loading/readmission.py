@@ -37,7 +37,7 @@ def readmit_quarantine(
             run.adopt(Database(spark, run.folder.resolve("loaded")))
         if not run.datasets.keys() >= judged:
             raise ValueError(f"{data_dir} does not come from a load of all tables")
-        run.input_bytes += sum(Folder(spark, run.datasets[name]["path"]).size() for name in judged)
+        run.incoming_bytes += sum(Folder(spark, run.datasets[n]["path"]).size() for n in judged)
 
         def correct(table: Table) -> DataFrame:
             return run.write(f"corrected/{table.name}", lambda: _corrected(run.db, table)).read()

@@ -15,6 +15,7 @@ from sitebook.plans.payroll.slips import rewrite_slips
 from sitebook.schema import Rule
 from sitebook.sources.database import Database, output_of
 from sitebook.sources.feeds import HOURS_POSITION, pending_hours
+from sitebook.sources.layouts import Clustered
 from sitebook.sources.rewrites import rewrite, with_keys
 from sitebook.sources.run import Run
 from sitebook.sources.scratch import materialize
@@ -86,7 +87,7 @@ def open_payslips(
     period = {"first_month": first_month, "last_month": last_month}
     with Run(spark, data_dir, output_dir, "open_payslips", reads, **period) as run:
         missing = _missing_slips(run.db, first_month, last_month)
-        opened = run.write("payslip", missing, layout=run.layout(PAYSLIP))
+        opened = run.write("payslip", missing, layout=Clustered(PAYSLIP))
         run.extend(PAYSLIP, opened.data.path)
     return opened.read().selectExpr(*PAYSLIP.key)
 

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitebook.model import FEEDS
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
 from sitebook.sources.database import MANIFEST, RUN_RECORD, Database
@@ -25,8 +26,8 @@ from sitebook.sources.steps import (
     write_step,
 )
 
-# A job that reads no more than this writes each table as one sorted file.
-ONE_FILE_BYTES = 16 << 20
+# Up to this size, one task sorts and writes a table sooner than ranges could be sampled for it.
+ONE_FILE_BYTES = 3 << 20
 
 # Rows to write. Building some frames already runs Spark jobs; passing a function instead lets a
 # restart skip those too.
@@ -68,8 +69,8 @@ class Run:
             "inputs": {name: fingerprint(files) for name, files in self.files.items()},
         }
         self.folder.claim(RUN_RECORD, record)
-        # A job whose rows also come from elsewhere adds their size.
-        self.input_bytes = sum(map(self.size_of, names))
+        # The size of what new rows come from. A job adds to it if that is more than the feeds.
+        self.incoming_bytes = sum(self.size_of(feed.name) for feed in FEEDS if feed in reads)
         self._scratch = ExitStack()
 
     def size_of(self, name: str) -> int:
@@ -83,9 +84,10 @@ class Run:
         self._tables = state.tables
         self.datasets = state.datasets
 
-    def layout(self, table: Table, live: str = "true") -> Clustered:
-        """The layout for written rows of which those that meet `live` become part of the table."""
-        return Clustered(table, live, few=self.input_bytes <= ONE_FILE_BYTES)
+    def layout(self, table: Table, live: str = "true", appended: bool = False) -> Clustered:
+        """The layout for rows of a table that the job reads, or for new ones to be `appended`."""
+        stored = 0 if appended else self.size_of(table.name)
+        return Clustered(table, live, few=stored + self.incoming_bytes <= ONE_FILE_BYTES)
 
     def write(
         self,

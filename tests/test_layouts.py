@@ -158,13 +158,12 @@ def test_raw_files_keep_their_place_whatever_their_names(spark, tmp_path, out):
 
 
 def test_a_folder_that_is_partitioned_by_a_column_keeps_its_values(spark, tmp_path, out):
-    tools = spark.sql("SELECT id AS equipment_id, id % 2 AS employee_id FROM range(4)")
-    tools.write.parquet(str(tmp_path / "tools"), partitionBy="employee_id")
-    with Run(spark, write_tables(tmp_path / "raw"), f"{out}/1", "by_hand", reads=[]) as run:
-        run.keep(EQUIPMENT, [run.folder.resolve(str(tmp_path / "tools"))])
-    with Run(spark, f"{out}/1", f"{out}/2", "by_hand", reads=[]) as run:
+    tools = [{"equipment_id": n, "employee_id": n % 2} for n in range(4)]
+    flat = Database(spark, write_tables(tmp_path / "flat", equipment=tools))["equipment"]
+    flat.write.parquet(str(tmp_path / "equipment.parquet"), partitionBy="employee_id")
+    with Run(spark, str(tmp_path), out, "by_hand", reads=[EQUIPMENT]) as run:
         write_remaining(run, {"equipment": spark.sql("SELECT 2L AS equipment_id")})
-    left = Database(spark, f"{out}/2")["equipment"].select("equipment_id", "employee_id")
+    left = Database(spark, out)["equipment"].select("equipment_id", "employee_id")
     assert rows_of(left) == [(0, 0), (1, 1), (3, 1)]
 
 
