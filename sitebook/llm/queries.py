@@ -159,7 +159,7 @@ def ranked_round_trip(
     """Encode every document by a file of ranked tokens and decode it again."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     # Casting the array as a whole spares a long text one string object for each id.
-    in_decimal = "btrim(replace(STRING(ids), ','), '[]')"
+    in_decimal = "replace(replace(replace(STRING(ids), ','), '['), ']')"
     encoded = encode_ranked(docs, ranks_file).selectExpr(
         "*", "BIGINT(size(ids)) AS n_tokens", f"sha2({in_decimal}, 256) AS ids_sha256"
     )

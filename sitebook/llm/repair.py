@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sitebook.functions.sql import exprs
 from sitebook.llm.arrays import Ragged, offsets_of, ranges
 from sitebook.llm.edit_paths import DELETE, FAULTS, INSERT, Costs, Grammar, Planner
-from sitebook.llm.expressions import literal
+from sitebook.llm.expressions import WORD_BREAKS, literal
 from sitebook.llm.tables import store, store_measured
 from sitebook.llm.workers import Chunks, map_batches
 from sitebook.operators.joins import lookup, of_size
@@ -22,7 +22,8 @@ from sitebook.operators.joins import lookup, of_size
 # Rows are outlined in stretches of at most this many. It must be a power of two.
 STRETCH = 1 << 12
 
-_WHITE_SPACE = " \t\n\v\f\r"
+_ENDED = literal(rf"[.!?][{WORD_BREAKS}]*+\z")
+_WORDED = literal(f"[^{WORD_BREAKS}]")
 _COUNTS = ("gaps", *FAULTS[1:], "illegal", "cost")
 
 
@@ -151,7 +152,6 @@ def _in_order(turns: DataFrame) -> DataFrame:
     """
     # The last key lets the copies of one row spread over several ranges.
     order = ["conv_id", "turn", "role", "text", "sender"]
-    ending = f"substring(BINARY(trim(TRAILING {literal(_WHITE_SPACE)} FROM text)), -1)"
     return (
         turns.where("conv_id IS NOT NULL")
         .selectExpr(
@@ -163,11 +163,11 @@ def _in_order(turns: DataFrame) -> DataFrame:
         )
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "monotonically_increasing_id() AS place", f"STRING({ending}) AS ending")
         .selectExpr(
-            "* EXCEPT (sender, ending)",
+            "* EXCEPT (sender)",
+            "monotonically_increasing_id() AS place",
             "unhex(sha2(text, 256)) AS digest",
-            "IF(ending = '', 'blank', IF(ending IN ('.', '!', '?'), NULL, 'truncated')) AS flaw",
+            f"IF(text RLIKE {_ENDED}, NULL, IF(text RLIKE {_WORDED}, 'truncated', 'blank')) flaw",
         )
     )
 
