@@ -60,12 +60,13 @@ class Ragged(NamedTuple):
 
     def spelled(self, table: "Ragged") -> "Ragged":
         """The same rows with each value replaced by the values of that row of `table`."""
-        parts, offsets = [table.values[:0]], np.zeros_like(self.offsets)
+        # Unlike a list of parts that is joined at the end, this never holds the values twice.
+        values, offsets = bytearray(), np.zeros_like(self.offsets)
         for start in range(0, len(self.values), SPELLED_AT_ONCE):
             part = table.rows(self.values[start : start + SPELLED_AT_ONCE])
             offsets += part.offsets[np.clip(self.offsets - start, 0, len(part.starts))]
-            parts.append(part.values)
-        return Ragged(np.concatenate(parts), offsets)
+            values += part.values.data
+        return Ragged(np.frombuffer(values, table.values.dtype), offsets)
 
     def followed_by(self, other: "Ragged") -> "Ragged":
         offsets = np.concatenate([self.starts, other.offsets + len(self.values)])

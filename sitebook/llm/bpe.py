@@ -71,8 +71,9 @@ class Codec:
 
     def decode(self, column: pa.Array) -> pa.Array:
         (ids, offsets), spellings = Ragged.of_binary(column, ID_TYPE), self.merges.spellings
-        known = Ragged(np.minimum(ids, len(spellings.starts) - 1), offsets)
-        texts = known.spelled(spellings).to_binary()
+        if ids.max(initial=0) > (unknown := len(spellings.starts) - 1):
+            ids = np.minimum(ids, unknown)
+        texts = Ragged(ids, offsets).spelled(spellings).to_binary()
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:

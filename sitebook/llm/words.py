@@ -46,15 +46,15 @@ class WordEncoder:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The 32-bit tokens of each UTF-8 text."""
-        parts, offsets, start = [self._known.values[:0]], np.zeros_like(texts.offsets), 0
+        values, offsets, start = bytearray(), np.zeros_like(texts.offsets), 0
         for words in _windows(texts, self._special):
             coded = words.to_binary().dictionary_encode()
             tokens = self._look_up(coded.dictionary).rows(coded.indices.to_numpy())
             edges = np.clip(texts.offsets - start, 0, len(words.values))
             offsets += tokens.offsets[words.offsets.searchsorted(edges)]
-            parts.append(tokens.values)
+            values += tokens.values.data
             start += len(words.values)
-        return Ragged(np.concatenate(parts), offsets)
+        return Ragged(np.frombuffer(values, np.int32), offsets)
 
     def _look_up(self, words: pa.Array) -> Ragged:
         """The tokens of distinct words."""
