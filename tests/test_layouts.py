@@ -158,13 +158,13 @@ def test_raw_files_keep_their_place_whatever_their_names(spark, tmp_path, out):
 
 
 def test_a_folder_that_is_partitioned_by_a_column_keeps_its_values(spark, tmp_path, out):
-    tools = [{"equipment_id": n, "employee_id": n % 2} for n in range(4)]
+    tools = [{"equipment_id": n, "kind": "ab"[n % 2]} for n in range(4)]
     flat = Database(spark, write_tables(tmp_path / "flat", equipment=tools))["equipment"]
-    flat.write.parquet(str(tmp_path / "equipment.parquet"), partitionBy="employee_id")
+    flat.write.parquet(str(tmp_path / "equipment.parquet"), partitionBy="kind")
     with Run(spark, str(tmp_path), out, "by_hand", reads=[EQUIPMENT]) as run:
         write_remaining(run, {"equipment": spark.sql("SELECT 2L AS equipment_id")})
-    left = Database(spark, out)["equipment"].select("equipment_id", "employee_id")
-    assert rows_of(left) == [(0, 0), (1, 1), (3, 1)]
+    left = Database(spark, out)["equipment"].select("equipment_id", "kind")
+    assert rows_of(left) == [(0, "a"), (1, "b"), (3, "b")]
 
 
 def test_looking_for_a_few_keys_skips_row_groups(spark, loaded):
