@@ -9,6 +9,8 @@ import corpus_pipeline
 from sitebook.llm import bpe, credentials, packing, quality
 from sitebook.llm.tables import read_table, store
 from sitebook.session import temporary_settings
+from sitebook.sources.files import Folder
+from sitebook.sources.scratch import fresh_path
 from tests.comparison import rows_of
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.llm.test_packing import count_valid_sequences
@@ -106,3 +108,12 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, data_dir):
 
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_run_keeps_only_the_results_of_its_stages(spark, data_root):
+    shared = Folder(spark, fresh_path(spark, "any")) / ".."
+    before = set(shared.names())
+    placed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    left = [name.partition("-")[0] for name in set(shared.names()) - before]
+    assert [name for name in left if name != "library"] == ["outcome"] * 5
+    assert count_valid_sequences(placed, 1024) > 100
