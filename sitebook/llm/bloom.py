@@ -22,6 +22,7 @@ from sitebook.llm.workers import Chunks, map_batches
 
 # With h hashes, a level errs on about one key in 2^h.
 FEWEST_HASHES = 6
+SIEVE_HASHES = 10
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class _Shape:
     hashes: int
     words: int
 
+    @classmethod
+    def holding(cls, count: int, level: int, hashes: int) -> "_Shape":
+        """The shape in which that many keys set half of the bits."""
+        return cls(level, hashes, math.ceil(count * hashes / math.log(2) / 64))
+
     def places(self, keys: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each hash function, every key's word and its bit in that word."""
         spelled = Ragged.of_binary(keys)
@@ -76,8 +82,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
     outside, outside_count, levels = universe.select("key"), universe_size, []
     while count:
         hashes = max(FEWEST_HASHES, math.ceil(math.log2(outside_count / count + 1)))
-        shape = _Shape(len(levels), hashes, math.ceil(count * hashes / math.log(2) / 64))
-        levels.append(_fill(shape, inside))
+        levels.append(_fill(_Shape.holding(count, len(levels), hashes), inside))
         shared = listed.sparkSession.sparkContext.broadcast(levels[-1])
         mistaken = map_batches(outside, partial(_passing, shared), "key string")
         if len(levels) == 1:
@@ -88,6 +93,11 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
     return Cascade(tuple(levels))
 
 
+def build_sieve(listed: DataFrame, count: int) -> Cascade:
+    """A single level for `count` keys. It needs no universe, and holds one other key in 1,000."""
+    return Cascade((_fill(_Shape.holding(count, 0, SIEVE_HASHES), listed),))
+
+
 def _fill(shape: _Shape, keys: DataFrame) -> Filter:
     """Set the bits on the executors. Only the filter's own words come back."""
     places = map_batches(keys, lambda batch: shape.places(batch["key"]), "word long, bit long")

@@ -2,9 +2,14 @@
 
 Each URL is spelled out as the few rules that could fit it. Those keys, over all pages, are the
 universe of a Bloom filter cascade, which then tells exactly and in place which of them are listed.
+
+A real list has paths of every length. So that not every prefix of every URL becomes a key, URLs are
+first sifted by stems: a rule's stem is its host, and its path cut to a power of two. A stem that is
+wrongly let through only adds keys to the universe.
 """
 
 import string
+from collections.abc import Iterable
 from functools import partial
 
 import pyarrow as pa
@@ -12,14 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from sitebook.llm.arrays import Ragged, offsets_of
-from sitebook.llm.bloom import build_cascade
+from sitebook.llm.bloom import Cascade, build_cascade, build_sieve
 from sitebook.llm.tables import store, store_counted
 from sitebook.llm.workers import Chunks, map_batches
 
 VERDICTS = ("allow", "block")
-# Bounds a broadcast cascade to about 50 MB. A longer list is applied in several passes.
+# Bounds the broadcast filters to about 60 MB. A longer list is applied in several passes.
 RULES_PER_PASS = 4_000_000
 
+_STEM_LENGTH = "IF(path = '', 0, shiftleft(1, length(bin(length(path))) - 1))"
+
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """For each row's `url`: `page_id`, `host`, `path`, the deciding `rule` and the `verdict`.
@@ -41,7 +48,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .where(f"verdict IN {VERDICTS} AND host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
         .selectExpr(
             "concat(verdict, ' ', host, path) AS key",
-            "struct(verdict, size(split(host, '[.]')) AS labels, length(path) AS length) AS shape",
+            f"concat(host, left(path, {_STEM_LENGTH})) AS stem",
+            "size(split(host, '[.]')) AS labels",
+            "length(path) AS length",
         )
     )
     host, path = (f"coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {n}), '')" for n in (1, 2))
@@ -69,24 +78,51 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 def _add_fitting(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """Append the listed keys that fit each URL to its `fitting`."""
-    # One row per verdict, number of labels and path length, however many rules there are.
-    shapes = sorted(listed.select("shape.*").distinct().collect())
-    if not shapes:
+    # Either set is bounded by the characters of the longest rule, however many rules there are.
+    sizes = listed.selectExpr("collect_set(labels)", "collect_set(length)", "count(*)")
+    labels, lengths, count = sizes.first()
+    if count == 0:
         return urls
-    patterns = ", ".join(
-        f"struct('{verdict} ' AS verdict, {labels} AS labels, {length} AS length)"
-        for verdict, labels, length in shapes
-    )
-    possible = f"filter(array({patterns}), s -> s.length <= length(path))"
-    key = "concat(s.verdict, substring_index(host, '.', -s.labels), left(path, s.length))"
-    keyed = urls.selectExpr("*", f"array_distinct(transform({possible}, s -> {key})) AS keys")
-    universe = keyed.selectExpr("explode(keys) AS key")
-    cascade = build_cascade(listed, universe, urls.count() * len(shapes))
-    probe = partial(_keep_listed, urls.sparkSession.sparkContext.broadcast(cascade))
-    probed = map_batches(keyed, probe, keyed.schema)
+    sieve = build_sieve(listed.selectExpr("stem AS key"), count)
+    stemmed = _probe(urls.selectExpr("*", f"{_stems(labels, lengths)} AS keys"), sieve)
+    keyed = stemmed.selectExpr(*urls.columns, f"{_rules_of('keys', lengths)} AS keys")
+    most_keys = urls.count() * len(VERDICTS) * len(labels) * len(lengths)
+    cascade = build_cascade(listed, keyed.selectExpr("explode(keys) AS key"), most_keys)
+    probed = _probe(keyed, cascade)
     return probed.selectExpr("page_id", "host", "path", "concat(fitting, keys) AS fitting")
 
 
+def _stems(labels: Iterable[int], lengths: Iterable[int]) -> str:
+    """The stems that fit a URL, for rules with those numbers of labels and lengths of path."""
+    hosts = f"array_distinct(transform({_numbers(labels)}, n -> substring_index(host, '.', -n)))"
+    powers = _numbers({(1 << length.bit_length()) // 2 for length in lengths})
+    starts = f"transform(filter({powers}, n -> n <= length(path)), n -> left(path, n))"
+    return f"flatten(transform({hosts}, name -> transform({starts}, start -> name || start)))"
+
+
+def _rules_of(stems: str, lengths: Iterable[int]) -> str:
+    """The keys of all rules of those lengths that fit a URL and have one of its `stems`."""
+    name = "substring_index(stem, '/', 1)"
+    spans = f"""transform({stems}, stem -> struct(
+        {name} AS name, length(stem) - length({name}) AS cut, length(path) AS whole
+    ))"""
+    within = "n >= s.cut AND n < greatest(2L * s.cut, 1) AND n <= s.whole"
+    keys = ", ".join(f"concat('{verdict} ', s.name, left(path, n))" for verdict in VERDICTS)
+    of_stem = f"flatten(transform(filter({_numbers(lengths)}, n -> {within}), n -> array({keys})))"
+    return f"flatten(transform({spans}, s -> {of_stem}))"
+
+
+def _numbers(values: Iterable[int]) -> str:
+    """An array that is a single constant of the plan, whatever its size."""
+    return f"CAST(split('{' '.join(map(str, sorted(values)))}', ' ') AS ARRAY<INT>)"
+
+
+def _probe(keyed: DataFrame, cascade: Cascade) -> DataFrame:
+    """Keep those of each row's `keys`, its last column, that the cascade holds."""
+    shared = keyed.sparkSession.sparkContext.broadcast(cascade)
+    return map_batches(keyed, partial(_keep_listed, shared), keyed.schema)
+
+
 def _keep_listed(cascade: Broadcast, batch: pa.RecordBatch) -> Chunks:
     keys = batch["keys"].flatten()
     distinct = keys.dictionary_encode()

@@ -63,6 +63,28 @@ def test_a_long_list_in_several_passes(spark, monkeypatch):
     assert rows_of(verdicts) == judged(rows, [*rules, ("block", "e.f", "")], "block")
 
 
+def test_paths_of_every_length_leave_the_universe_small(spark, monkeypatch):
+    chance = random.Random(1)
+    path = "/" + "".join(chance.choices("abé/ ", k=299))
+    rules = [
+        (chance.choice(urls.VERDICTS), "a." * (length % 3) + f"site{length}.test", path[:length])
+        for length in range(301)
+    ]
+    near = [
+        f"http://b.{host}{start}"
+        for _, host, listed in rules
+        for start in (listed[:-1], listed, listed[:-1] + "/x", path[: len(listed) + 1])
+    ]
+    unlisted = [f"http://a.a.other{n}.test{path}" for n in range(1000)]
+    sizes, build = [], urls.build_cascade
+    monkeypatch.setattr(urls, "build_cascade", lambda *a: sizes.append(a[1].count()) or build(*a))
+    for addresses in (near, unlisted):
+        rows = list(enumerate(addresses))
+        verdicts = urls.judge_urls(frame(spark, rows, PAGES), frame(spark, rules, RULES))
+        assert rows_of(verdicts) == judged(rows, rules)
+    assert sizes[-1] < 10 * len(unlisted)
+
+
 def test_later_levels_correct_the_first(spark):
     keys = [f"key {n}" for n in range(60_000)]
     universe = spark.range(len(keys), numPartitions=2).selectExpr("concat('key ', id) AS key")
