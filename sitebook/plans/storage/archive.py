@@ -64,7 +64,10 @@ def archive_orders(
         tables = {table.name: [*held.get(table.name, []), path] for table, path in added.items()}
         run.marks[ARCHIVE] = run.publish_beside(ARCHIVE, tables)
     archive = Database(spark, run.marks[ARCHIVE])
-    return union_all(_contents(archive, table) for table in reads)
+    return union_all(
+        rows_per_key(archive[table.name], table, "moved" if table in MOVED else "copied")
+        for table in reads
+    )
 
 
 def _referred_to(db: Database, moved: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -81,11 +84,12 @@ def _referred_to(db: Database, moved: dict[Table, DataFrame]) -> dict[Table, Dat
     }
 
 
-def _contents(archive: Database, table: Table) -> DataFrame:
-    counted = archive[table.name].groupBy(*table.key).agg(*exprs("count(*) AS row_count"))
+def rows_per_key(rows: DataFrame, table: Table, action: str) -> DataFrame:
+    """Report each key of some rows of a table, with what was done to them and their number."""
+    counted = rows.groupBy(*table.key).agg(*exprs("count(*) AS row_count"))
     return counted.selectExpr(
         f"'{table.name}' AS table_name",
         f"{row_key(table)} AS row_key",
-        f"'{'moved' if table in MOVED else 'copied'}' AS action",
+        f"'{action}' AS action",
         "row_count",
     )

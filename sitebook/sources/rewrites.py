@@ -54,7 +54,7 @@ def rewrite(
     `removed=true` of the dataset with the table's name.
     """
     db = run.db
-    touched, kept = _split_files(db, table, affected) if affected else (db.paths(table.name), [])
+    touched, kept = split_files(db, table, affected) if affected else (db.paths(table.name), [])
     rows = change(db.read(table.name, touched))
     removing = "removed" in rows.columns
     live = "NOT removed" if removing else "true"
@@ -88,7 +88,7 @@ def _among(wanted: KeySet, rows: DataFrame) -> DataFrame:
     return lookup(rows.where(wanted.spans(columns[0])), wanted.rows, columns, "left_semi")
 
 
-def _split_files(db: Database, table: Table, affected: Transform) -> tuple[list[str], list[str]]:
+def split_files(db: Database, table: Table, affected: Transform) -> tuple[list[str], list[str]]:
     """The paths with an affected row, and those of all the rest.
 
     The driver gets one name per file, as it does when Spark lists the table.
