@@ -1,5 +1,6 @@
 """Storing the tables again in a better arrangement. No row is altered, checked or dropped."""
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from sitebook.model import FAMILIES, TABLES
 from sitebook.operators.joins import union_all
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
-from sitebook.sources.buckets import bucket_mark
+from sitebook.sources.buckets import Family, paths_within
 from sitebook.sources.database import Database
+from sitebook.sources.files import parent_of, root_of
 from sitebook.sources.layouts import Bucketed
 from sitebook.sources.rewrites import BYTES, rewrite
 from sitebook.sources.run import Run
@@ -21,6 +23,8 @@ BUCKET_BYTES = 256 << 20
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
 # A key is hot if its rows would fill half an average bucket, and are more than this many.
 FEW_ROWS = 1000
+# No bucket has more files than this. A table that would need another layer is written whole.
+MOST_LAYERS = 16
 
 
 def arrange_tables(
@@ -59,9 +63,14 @@ def bucket_tables(
     """Bucket the tables of orders by order and those of workers by worker, for joins that recur.
 
     On the output, the reports that join within one of these families shuffle nothing but the rows
-    of hot keys. That holds for a table until it is changed. By default there is a bucket for every
-    256 MB of a family. Returns how many rows of each table are in buckets, and how many are kept
-    apart because their key is hot or null.
+    of hot keys. By default there is a bucket for every 256 MB of a family.
+
+    A changed table is shuffled again until this job is repeated, which then writes only the files
+    that came since. A family is written whole if a new key has become hot, if it has grown to twice
+    what its buckets were meant for, or if another number of `buckets` is asked for.
+
+    Returns how many rows of each table are in buckets, and how many are kept apart because their
+    key is hot or null.
     """
     reads = [table for family in FAMILIES.values() for table in family]
     with Run(spark, data_dir, output_dir, "bucket_tables", reads, buckets=buckets) as run:
@@ -71,28 +80,73 @@ def bucket_tables(
 
 
 def _bucket(run: Run, column: str, buckets: int | None) -> list[str]:
-    """Write one family; give a row of the summary for each table."""
-    family = FAMILIES[column]
-    needed = ceil(sum(run.size_of(table.name) for table in family) / BUCKET_BYTES)
+    """Write what one family lacks; give a row of the summary for each table."""
+    tables, earlier = FAMILIES[column], Family.of(run.db, column)
+    needed = ceil(sum(run.size_of(table.name) for table in tables) / BUCKET_BYTES)
     count = buckets or min(max(needed, FEWEST_BUCKETS), MOST_BUCKETS)
-    hot = run.write(f"hot_keys/{column}", lambda: _hot_keys(run.db, column, count))
-    hot_keys = [f"{key}L" for (key,) in hot.read().collect()]
-    apart = f"({column} IS NULL OR {column} IN ({', '.join(hot_keys) or 'NULL'})) IS TRUE"
-
-    def write(table: Table) -> tuple[list[str], str]:
-        rows, size = run.db[table.name], {"size": "count(*)"}
-        layout = Bucketed(table, column, count)
-        inside = run.write(table.name, rows.where(f"NOT ({apart})"), (), size, layout)
-        beside = run.write(f"hot/{table.name}", rows.where(apart), (), size, run.layout(table))
-        paths = [inside.data.path, *([beside.data.path] if beside.measured["size"] else [])]
-        run.keep(table, paths)
-        sizes = f"{inside.measured['size']}L, {beside.measured['size']}L"
-        return paths, f"('{table.name}', '{column}', {count}, {sizes})"
-
-    written = map_concurrently(run.spark, write, family)
-    paths = {table.name: paths for table, (paths, _) in written.items()}
-    run.marks[bucket_mark(column)] = {"count": count, "paths": paths}
-    return [summary for _, summary in written.values()]
+    if earlier and not buckets and count < 2 * earlier.count:
+        count = earlier.count
+    hot_keys, as_before = _keys_apart(run, column, count, bool(earlier) and count == earlier.count)
+    listed = ", ".join(f"{key}L" for key in hot_keys) or "NULL"
+    apart = f"({column} IS NULL OR {column} IN ({listed})) IS TRUE"
+    family = Family(column, count, {}, {})
+    place = partial(_place, run, family, earlier if as_before else None, apart)
+    summary = map_concurrently(run.spark, place, tables)
+    family.note_in(run)
+    return list(summary.values())
+
+
+def _keys_apart(run: Run, column: str, count: int, may_keep: bool) -> tuple[list[int], bool]:
+    """The keys to keep out of the buckets, and whether they are those of the earlier buckets.
+
+    Keys that have cooled stay apart as long as no other has become hot, since moving them in would
+    mean writing the family whole.
+    """
+    name = f"hot_keys/{column}"
+    earlier = run.db.dataset(name) if may_keep else None
+
+    def choose() -> DataFrame:
+        hot = _hot_keys(run.db, column, count)
+        return earlier if may_keep and hot.subtract(earlier).isEmpty() else hot
+
+    chosen = sorted(run.write(name, choose).read().collect())
+    return [key for (key,) in chosen], may_keep and chosen == sorted(earlier.collect())
+
+
+def _place(run: Run, family: Family, earlier: Family | None, apart: str, table: Table) -> str:
+    """Bucket a table's loose files, or all of it, and enter its folders in the `family`."""
+    db, name = run.db, table.name
+    layers, beside, loose = [], [], db.paths(name)
+    if earlier and (not earlier.loose(db, name) or _has_room(earlier.layers[name], run)):
+        layers, beside = [*earlier.layers[name]], [*earlier.apart[name]]
+        loose = earlier.loose(db, name)
+    paths, sizes = [], []
+    for folders, dataset, condition, layout in (
+        (layers, name, f"NOT ({apart})", Bucketed(table, family.column, family.count)),
+        (beside, f"hot/{name}", apart, run.layout(table)),
+    ):
+        kept = paths_within(db, name, folders)
+        size = db.read(name, kept).count() if kept else 0
+        if loose:
+            rows = db.read(name, loose).where(condition)
+            step = run.write(dataset, rows, measures={"size": "count(*)"}, layout=layout)
+            size += step.measured["size"]
+            # Even an empty table has a layer, so that there is a folder to read.
+            if step.measured["size"] or (folders is layers and not kept):
+                folders.append(step.data.path)
+                kept.append(step.data.path)
+        paths += kept
+        sizes.append(f"{size}L")
+    run.keep(table, paths)
+    in_use = {*paths, *map(parent_of, paths)}
+    family.layers[name] = [layer for layer in layers if layer in in_use] or layers[-1:]
+    family.apart[name] = [folder for folder in beside if folder in in_use]
+    return f"('{name}', '{family.column}', {family.count}, {', '.join(sizes)})"
+
+
+def _has_room(layers: list[str], run: Run) -> bool:
+    """Whether the run can add a layer. All are read through one pattern, so share a file system."""
+    return len(layers) < MOST_LAYERS and root_of(layers[0]) == root_of(run.folder.path)
 
 
 def _hot_keys(db: Database, column: str, buckets: int) -> DataFrame:

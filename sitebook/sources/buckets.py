@@ -4,21 +4,52 @@
 key would overfill its bucket, so in every table of the family its rows lie beside the buckets. That
 parts the data by key into two smaller databases: one whose joins need no shuffle, and one of a few
 hot keys, which adaptive execution spreads as usual.
+
+A change leaves loose files, which belong to neither part. The next `bucket_tables` makes them one
+more layer: a folder with the same buckets. Spark joins a bucket's files of all layers in one task.
 """
 
 from collections.abc import Callable, Collection
-from typing import Any
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitebook.model import table_named
 from sitebook.sources.database import Database
+from sitebook.sources.files import parent_of, path_of_uri
 from sitebook.sources.layouts import Bucketed
+from sitebook.sources.run import Run
+
+
+@dataclass(frozen=True)
+class Family:
+    """For each table bucketed by a column, the folders of its `layers` and of its rows `apart`."""
+
+    column: str
+    count: int
+    layers: dict[str, list[str]]
+    apart: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, db: Database, column: str) -> "Family | None":
+        """The family as it was last bucketed, in this state or an earlier one."""
+        mark = db.marks.get(f"buckets:{column}")
+        return mark and cls(**mark)
+
+    def note_in(self, run: Run) -> None:
+        """Let the run's output, and the states after it, know of these buckets."""
+        run.marks[f"buckets:{self.column}"] = asdict(self)
 
+    def loose(self, db: Database, name: str) -> list[str]:
+        """The paths of a table that were written since it was bucketed."""
+        placed = set(paths_within(db, name, self.layers.get(name, []) + self.apart.get(name, [])))
+        return [path for path in db.paths(name) if path not in placed]
 
-def bucket_mark(column: str) -> str:
-    """The mark with a family's `count` of buckets, and the `paths` of each table: buckets first."""
-    return f"buckets:{column}"
+
+def paths_within(db: Database, name: str, folders: Collection[str]) -> list[str]:
+    """What a table still lists of some folders: each as a whole, or the files it has kept of it."""
+    return [path for path in db.paths(name) if _is_within(path, folders)]
 
 
 def by_key(
@@ -26,36 +57,43 @@ def by_key(
 ) -> DataFrame:
     """Run a query on the named tables that only combines rows with the same value of `column`.
 
-    It uses their buckets if they have some and none of the tables has changed since.
+    It uses their buckets if they have some and none of the tables has loose files.
     """
-    family = db.marks.get(bucket_mark(column))
-    if family is None or any(family["paths"].get(name) != db.paths(name) for name in names):
+    family = Family.of(db, column)
+    if family is None or any(family.loose(db, name) for name in names):
         return query(db)
-    result = query(_Buckets(db, column, family))
-    if any(len(family["paths"][name]) > 1 for name in names):
-        result = result.unionByName(query(_HotKeys(db, family)))
-    return result
+    result, hot = query(_Buckets(db, family)), _Part(db, family.apart)
+    return result.unionByName(query(hot)) if any(map(hot.paths, names)) else result
 
 
-class _Buckets(Database):
-    co_located = True
+class _Part(Database):
+    """Of each table, only what lies in its `folders`."""
 
-    def __init__(self, db: Database, column: str, family: dict[str, Any]):
-        super().__init__(db.spark, db.folder.path)
-        self._column, self._family = column, family
+    def __init__(self, whole: Database, folders: dict[str, list[str]]):
+        super().__init__(whole.spark, whole.folder.path)
+        self._whole, self._folders = whole, folders
 
     def paths(self, name: str) -> list[str]:
-        return self._family["paths"][name][:1]
+        return paths_within(self._whole, name, self._folders[name])
 
-    def __getitem__(self, name: str) -> DataFrame:
-        layout = Bucketed(table_named(name), self._column, self._family["count"])
-        return layout.read(self.spark, *self.paths(name))
 
+class _Buckets(_Part):
+    co_located = True
 
-class _HotKeys(Database):
-    def __init__(self, db: Database, family: dict[str, Any]):
-        super().__init__(db.spark, db.folder.path)
+    def __init__(self, whole: Database, family: Family):
+        super().__init__(whole, family.layers)
         self._family = family
 
-    def paths(self, name: str) -> list[str]:
-        return self._family["paths"][name][1:]
+    def __getitem__(self, name: str) -> DataFrame:
+        """Layers are read as folders, and the scan skips the files that changes have replaced."""
+        table, layers, listed = table_named(name), self._folders[name], set(self.paths(name))
+        rows = Bucketed(table, self._family.column, self._family.count).read(self.spark, layers)
+        if listed.issuperset(layers):
+            return rows
+        files = map(path_of_uri, rows.inputFiles())
+        replaced = [file.rpartition("/")[2] for file in files if not _is_within(file, listed)]
+        return rows.where(~F.col("_metadata.file_name").isin(replaced)).select(*table.columns)
+
+
+def _is_within(path: str, listed: Collection[str]) -> bool:
+    return path in listed or parent_of(path) in listed

@@ -24,6 +24,18 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def root_of(path: str) -> str:
+    """The top folder of the file system that a full path is on."""
+    return re.match("[^/]*(//[^/]*)?/", path)[0]
+
+
+def one_pattern(paths: Sequence[str]) -> str:
+    """A single pattern that matches just these paths, which are all on one file system."""
+    (root,) = set(map(root_of, paths))
+    choices = ",".join(as_pattern(path.removeprefix(root)) for path in paths)
+    return root + (f"{{{choices}}}" if len(paths) > 1 else choices)
+
+
 def parent_of(path: str) -> str:
     return path.rpartition("/")[0]
 

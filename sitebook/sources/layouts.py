@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.functions.sql import month_of
 from sitebook.schema import Table
+from sitebook.sources.files import one_pattern
 from sitebook.sources.steps import Layout
 
 # The unit that statistics, dictionaries and Bloom filters let a reader skip.
@@ -77,9 +78,9 @@ class Bucketed(Layout):
         with _catalog_name(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=path, **_file_options(self.table))
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows, in a frame that Spark knows to be bucketed."""
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+    def read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders in this layout, as one frame that Spark knows to be bucketed."""
+        location = one_pattern(folders).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({self.table.ddl}) USING parquet "

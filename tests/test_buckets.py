@@ -7,6 +7,7 @@ import pytest
 from sitebook import Database
 from sitebook.catalog import expected_sql
 from sitebook.model import TABLES
+from sitebook.plans.changes.inserts import append_material
 from sitebook.plans.changes.statements import delete_rows
 from sitebook.plans.clients.statement import client_statement
 from sitebook.plans.purchasing.spending import material_spend_rollup
@@ -16,13 +17,15 @@ from sitebook.plans.reports.standard import (
     material_cost_per_order,
     workers_in_city,
 )
+from sitebook.plans.storage import arranging
 from sitebook.plans.storage.arranging import bucket_tables
 from sitebook.session import temporary_settings
+from sitebook.sources.buckets import Family
 from tests.comparison import assert_matches_sql, connect, rows_of
 from tests.faults import stopped_at
 from tests.hostile import hostile_tables
 from tests.plans import AS_IF_LARGE, plan_of, shuffled_columns
-from tests.tables import write_tables
+from tests.tables import edit, ids, purchases, write_tables
 
 REPORTS = [material_cost_per_order, costly_equipment_buyers, buyer_contacts, employee_directory]
 
@@ -81,6 +84,64 @@ def test_a_changed_table_is_no_longer_taken_for_bucketed(spark, even, out):
     assert "Exchange" not in plan_of(employee_directory(spark, f"{out}/1"))
 
 
+@pytest.fixture(scope="module")
+def changed(spark, tmp_path_factory) -> str:
+    """Bucketed tables that have since lost order 3 and gained nine purchases for order 5."""
+    folder = tmp_path_factory.mktemp("changed")
+    raw = write_tables(
+        folder / "raw",
+        job_order=ids("order_id", *range(1, 13)),
+        buyer=ids("employee_id", 1),
+        material=purchases("order_id", *((order,) for order in [*range(1, 13), None])),
+        record_change=[edit(n, "insert", "material", order_id=5, employee_id=1) for n in range(9)],
+    )
+    bucket_tables(spark, raw, f"{folder}/in buckets, first", buckets=4)
+    bucketed = Database(spark, f"{folder}/in buckets, first")
+    delete_rows(bucketed, "job_order", "order_id = 3", f"{folder}/fewer")
+    append_material(spark, f"{folder}/fewer", f"{folder}/more")
+    return f"{folder}/more"
+
+
+def assert_costs_come_from_buckets(spark, folder: str) -> None:
+    costs = material_cost_per_order(spark, folder)
+    expected = [(order, 1000 if order == 5 else 100) for order in range(1, 13) if order != 3]
+    assert rows_of(costs.select("order_id", "material_cost")) == expected
+    # The union's second branch is that of the null key, which lies beside the buckets.
+    in_buckets, _ = plan_of(costs).split("\n   +- ")
+    assert in_buckets.count("Bucketed: true") == 2 and "Exchange" not in in_buckets
+
+
+def test_bucketing_again_writes_only_the_loose_files(spark, changed, out, generated_code):
+    with stopped_at("hot/material"):
+        bucket_tables(spark, changed, out, buckets=4)
+    summary = {row[0]: row[2:] for row in rows_of(bucket_tables(spark, changed, out, buckets=4))}
+    assert (summary["job_order"], summary["material"]) == ((4, 11, 0), (4, 21, 1))
+    before, after = Database(spark, changed), Database(spark, out)
+    for name in ("job_order", "material"):
+        untouched = {path for path in before.paths(name) if "/in buckets, first/" in path}
+        assert untouched and set(after.paths(name)) - untouched == {after.datasets[name]["path"]}
+        assert rows_of(after[name]) == rows_of(before[name])
+    assert after.paths("buyer") == before.paths("buyer")
+    assert_costs_come_from_buckets(spark, out)
+
+
+@pytest.mark.parametrize(
+    ("buckets", "limits"),
+    [(3, {}), (None, {}), (4, {"FEW_ROWS": 5}), (4, {"MOST_LAYERS": 1})],
+    ids=["another count", "outgrown", "a new hot key", "too many layers"],
+)
+def test_buckets_that_no_longer_fit_are_written_whole(
+    spark, changed, out, monkeypatch, buckets, limits
+):
+    for name, limit in limits.items():
+        monkeypatch.setattr(arranging, name, limit)
+    summary = {row.table_name: row for row in bucket_tables(spark, changed, out, buckets).collect()}
+    assert summary["material"].rows_apart == (11 if "FEW_ROWS" in limits else 1)
+    after = Database(spark, out)
+    assert Family.of(after, "order_id").layers["material"] == [after.datasets["material"]["path"]]
+    assert_costs_come_from_buckets(spark, out)
+
+
 def test_hot_and_null_keys_stay_out_of_the_buckets(spark, sample_dir, out):
     summary = {row.table_name: row for row in bucket_tables(spark, sample_dir, out, 16).collect()}
     apart = "count(*) FILTER (coalesce(order_id, 1) = 1)"
