@@ -7,12 +7,12 @@ from sitebook.functions.text import empty_to_null
 from sitebook.model import TABLES
 from sitebook.operators.constraints import row_key
 from sitebook.operators.dedupe import ranking
-from sitebook.operators.joins import lookup, union_all
+from sitebook.operators.joins import union_all
+from sitebook.operators.sieve import sift
 from sitebook.parallel import map_concurrently
 from sitebook.schema import Table
 from sitebook.sources.database import Database
 from sitebook.sources.run import Run
-from sitebook.sources.scratch import materialize
 
 
 def compare_extracts(
@@ -40,7 +40,8 @@ def compare_extracts(
 def differences(old: Database, new: Database, table: Table) -> DataFrame:
     """The key, `old` row, `new` row, `difference` and `changed_columns` of records that differ.
 
-    Whole rows are shuffled only for the keys whose rows do not all have one 64-bit hash.
+    A key is suspect if one of its rows has a 64-bit hash that the other side lacks. Whole rows are
+    shuffled only if they pass a sieve of those keys, and are then compared exactly.
     """
     values = [f"{empty_to_null(f.name)} AS {f.name}" if f.is_text else f.name for f in table.fields]
     rows = union_all(
@@ -48,13 +49,17 @@ def differences(old: Database, new: Database, table: Table) -> DataFrame:
         for db, is_new in ((old, False), (new, True))
     )
     ranked = ranking(table.columns)
-    alike = f"min(xxhash64({ranked})) = max(xxhash64({ranked})) AND min(is_new) < max(is_new)"
-    suspects = rows.groupBy(*table.key).agg(*exprs(f"{alike} AS alike")).where("NOT alike")
+    suspects = (
+        rows.groupBy(*exprs(f"xxhash64({ranked}) AS digest", *table.key))
+        .agg(*exprs("bit_or(IF(is_new, 2, 1)) AS sides"))
+        .where("sides != 3")
+        .select(*table.key)
+    )
+    candidates = sift(rows, suspects).candidates
     sides = {"old": "NOT is_new", "new": "is_new"}
     changed = (f"IF(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(table.columns))
     return (
-        lookup(rows, materialize(suspects), table.key, "left_semi")
-        .groupBy(*table.key)
+        candidates.groupBy(*table.key)
         .agg(*exprs(*(f"min(IF({own}, {ranked}, NULL)) AS {side}" for side, own in sides.items())))
         .where("NOT old <=> new")
         .selectExpr(

@@ -50,6 +50,21 @@ def shuffled_columns(frame: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
 
 
+def shuffled_rows(frame: DataFrame, *columns: str) -> int:
+    """Run a frame; give how many rows went through the shuffles that carry one of the columns."""
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+    nodes, count = [fresh._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += map(children.apply, range(children.size()))
+        if node.nodeName() == "Exchange" and set(columns) & set(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+    return count
+
+
 def assert_scales(frame: DataFrame) -> None:
     """The plan has no cross join, no Python, and no window over everything."""
     plan = plan_of(frame)

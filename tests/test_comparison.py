@@ -5,13 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitebook import Database
-from sitebook.model import TABLES
+from sitebook.model import FIRM_CLIENT, TABLES
+from sitebook.plans.changes import comparison
 from sitebook.plans.changes.comparison import compare_extracts
 from sitebook.schema import Table
 from sitebook.sources.database import SchemaMismatch
 from tests import one_at_a_time
 from tests.comparison import in_order, rows_of
 from tests.hostile import hostile_tables
+from tests.plans import shuffled_rows
 from tests.tables import ids, write_tables
 
 
@@ -65,3 +67,14 @@ def test_a_mistyped_column_in_the_later_extract_is_an_error(spark, tmp_path):
         pq.write_table(pa.table({"employee_id": ["1"]}), file)
     with pytest.raises(SchemaMismatch, match="employee_id is string"):
         compare_extracts(spark, old, later_dir=new)
+
+
+def test_equal_rows_are_not_shuffled_whole(spark, as_if_large, tmp_path):
+    before = ids("client_id", *range(500))
+    after = [{"client_id": 0, "title": "Bc."}, *before[2:]]
+    old = Database(spark, write_tables(tmp_path / "old", firm_client=before))
+    new = Database(spark, write_tables(tmp_path / "new", firm_client=after))
+    found = comparison.differences(old, new, FIRM_CLIENT)
+    assert rows_of(found.select("client_id", "difference")) == [(0, "changed"), (1, "removed")]
+    # A whole row travels either as its columns or as the running minimum of its key.
+    assert 0 < shuffled_rows(found, "email", "min") <= 10
