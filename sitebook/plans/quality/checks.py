@@ -76,7 +76,8 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Database(spark, data_dir)
     mentions = union_all(tallies.mentions(db[table.name], table) for table in TABLES)
     counts = (f"count_if(role = {role}) AS {name}" for role, name in enumerate(tallies.COUNTS))
-    return tallies.report(tallies.findings(mentions.groupBy(*tallies.ABOUT).agg(*exprs(*counts))))
+    found = tallies.findings(mentions.groupBy(*tallies.ABOUT).agg(*exprs(*counts)))
+    return tallies.report(spark, found)
 
 
 def _failures(

@@ -45,7 +45,8 @@ def refresh_validation(
     The summary that it stores passes on to all later states of the tables. Everything is read if
     there is none yet, if the rules have changed, or if a counted file was overwritten or removed.
     """
-    with Run(spark, data_dir, output_dir, "refresh_validation", TABLES) as run:
+    tallying = tallies.session_for(Database(spark, data_dir))
+    with Run(tallying, data_dir, output_dir, "refresh_validation", TABLES) as run:
         db, present = run.db, run.files
         counted = _counted_files(db, present)
         layers = [name for name in db.datasets if name.startswith(LAYER)]
@@ -62,7 +63,7 @@ def refresh_validation(
         if run.folder.read_json(_FILE_LIST) is None:
             run.folder.write_json(_FILE_LIST, {"rules": _rules(), "files": present})
         run.marks[_COVERED] = run.folder.path
-    return tallies.report(found)
+    return tallies.report(spark, found)
 
 
 def violations_by_file(

@@ -11,12 +11,35 @@ from sitebook.functions.sql import all_present, exprs
 from sitebook.model import TABLES, links_to, table_named
 from sitebook.operators.rules import DUPLICATE, row_rules, rule_names, violations
 from sitebook.schema import ForeignKey, Table
+from sitebook.session import session_beside
+from sitebook.sources.database import Database
 
 MENTION = "subject int, role int, first_id long, second_id long, violations string, file string"
 KEY = ("subject", "first_id", "second_id")
 ABOUT = (*KEY, "violations", "file")
 COUNTS = tuple(f"in_{role}" for role in range(1 + max(len(links_to(table)) for table in TABLES)))
 
+# The compressed bytes that one task gets to tally. A tally takes about ten of them in a shuffle,
+# and over twenty times as many while it is counted and sorted.
+TASK_BYTES = 8 << 20
+
+
+def session_for(db: Database) -> SparkSession:
+    """A session in which larger tables are tallied by more tasks, not by larger ones.
+
+    Only settings can size an aggregate's own shuffle. Repartitioning the mentions instead would
+    send those of a hot key to one task unmerged.
+    """
+    listed = db.files(*(table.name for table in TABLES))
+    stored = sum(size for files in listed.values() for size, _ in files.values())
+    partitions = max(int(db.spark.conf.get("spark.sql.shuffle.partitions")), stored // TASK_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return session_beside(db.spark, settings)
+
 
 def mentions(rows: DataFrame, table: Table, file: str = "''") -> DataFrame:
     """What each row says about some table, with the `role` that numbers its count.
@@ -56,12 +79,12 @@ def findings(tallies: DataFrame, sign: str = "1") -> DataFrame:
     )
 
 
-def report(found: DataFrame) -> DataFrame:
+def report(spark: SparkSession, found: DataFrame) -> DataFrame:
     """From `findings`, each declared rule with its table's `rows_checked` and its violations."""
     breaks = "role > 0 OR array_contains(split(broken, ','), rule_name)"
     counted = f"role = 0 AND broken != '{DUPLICATE}'"
     return (
-        _declared_rules(found.sparkSession)
+        _declared_rules(spark)
         .join(found, ["subject", "role"], "left")
         .groupBy("table_name", "rule_name")
         .agg(*exprs(*(f"coalesce(sum(IF({test}, count, 0)), 0)" for test in (counted, breaks))))

@@ -1,5 +1,6 @@
 """A refreshed validation report equals a recount, and reads only what came or went."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from sitebook.plans.changes.statements import delete_rows
 from sitebook.plans.quality import incremental, tallies
 from sitebook.plans.quality.checks import validation_report
 from sitebook.plans.quality.incremental import refresh_validation, violations_by_file
+from sitebook.session import temporary_settings
 from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import stopped_at
 from tests.hostile import hostile_tables
@@ -83,3 +85,33 @@ def test_faults_are_traced_to_their_files(spark, tmp_path, out):
         ("equipment", "part-2.parquet", 3, "required:employee_id", 2),
         ("equipment", "part-2.parquet", 3, "required:kind", 2),
     ]
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch) -> Iterator[None]:
+    """Tasks are sized by bytes alone, as for large tables, and a few kilobytes fill one."""
+    monkeypatch.setattr(tallies, "TASK_BYTES", 16 << 10)
+    by_size = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with temporary_settings(spark, by_size):
+        yield
+
+
+def most_in_a_task(db: Database, layer: int) -> int:
+    """Each task that counts and sorts tallies writes them to one file."""
+    files = db.dataset(f"{incremental.LAYER}{layer}").selectExpr("input_file_name() AS written")
+    return max(size for _, size in files.groupBy("written").count().collect())
+
+
+def test_larger_tables_do_not_make_larger_tasks(spark, small_tasks, tmp_path, out):
+    most, settings = [], spark.conf.getAll
+    for size in (10_000, 40_000):
+        raw = write_tables(tmp_path / str(size), buyer=ids("employee_id", *range(size)))
+        report = refresh_validation(spark, raw, f"{out}/{size}")
+        assert_matches_sql(report, RECOUNT, raw)
+        assert report.sparkSession is spark
+        most.append(most_in_a_task(Database(spark, f"{out}/{size}"), layer=1))
+    assert most[1] < 2 * most[0]
+    assert spark.conf.getAll == settings
