@@ -115,3 +115,11 @@ def test_larger_tables_do_not_make_larger_tasks(spark, small_tasks, tmp_path, ou
         most.append(most_in_a_task(Database(spark, f"{out}/{size}"), layer=1))
     assert most[1] < 2 * most[0]
     assert spark.conf.getAll == settings
+
+
+def test_a_file_is_traced_from_tallies_of_many_tasks(spark, small_tasks, tmp_path, out):
+    raw = write_tables(tmp_path / "raw", buyer=ids("employee_id", None, *range(19_999)))
+    ((table, file, *counts),) = rows_of(violations_by_file(spark, raw, out))
+    assert (table, Path(file).name) == ("buyer", "part-0.parquet")
+    assert counts == [10_000, "required:employee_id", 1]
+    assert most_in_a_task(Database(spark, out), layer=1) < 10_000
