@@ -17,6 +17,9 @@ from sitebook.sources.database import Database
 
 Keys = Mapping[str, DataFrame]
 
+# What `mark_deletes` adds to a row that no delete reaches.
+UNMARKED = ("false AS cleared", "false AS removed")
+
 _PARENTS = {link.parent for table in TABLES for link in table.foreign_keys}
 
 
@@ -53,6 +56,13 @@ def within_reach(table: Table, doomed: Mapping[str, KeySet]) -> str:
     return any_of([*own, *(doomed[link.parent].spans(link.column) for link in links)])
 
 
+def keys_in_reach(table: Table, doomed: Mapping[str, KeySet]) -> list[DataFrame]:
+    """The ids by which the spread deletes remove or alter rows, named as the table's columns."""
+    links = _links(table, OnDelete.CASCADE, doomed) + _links(table, OnDelete.SET_NULL, doomed)
+    own = [doomed[table.name].rows] if table.name in doomed else []
+    return [*own, *(doomed[link.parent].rows.toDF(link.column) for link in links)]
+
+
 def mark_deletes(
     rows: DataFrame, table: Table, doomed: Mapping[str, KeySet], also: str = "false"
 ) -> DataFrame:

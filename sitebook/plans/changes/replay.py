@@ -5,9 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sitebook.functions.sql import any_of
 from sitebook.model import CONTRACTOR, EDITABLE, EMPLOYEE, RECORD_CHANGE, TABLES
 from sitebook.operators import counters, deletes
-from sitebook.operators.edits import DELETE, INSERT, IS_DELETE, IS_INSERT, UPDATE, apply_edits
+from sitebook.operators.dedupe import without_copies
+from sitebook.operators.edits import (
+    DELETE,
+    INSERT,
+    IS_DELETE,
+    IS_INSERT,
+    UNEDITED,
+    UPDATE,
+    apply_edits,
+)
 from sitebook.operators.joins import lookup, union_all
 from sitebook.operators.keysets import KeySet
+from sitebook.operators.sieve import sift
 from sitebook.parallel import map_concurrently
 from sitebook.plans.changes import editing
 from sitebook.plans.changes.deletions import (
@@ -36,7 +46,8 @@ def replay_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
     `unknown:<column>` for a row that does not exist then, or `blocked` for a forbidden delete.
     """
     with Run(spark, data_dir, output_dir, "replay_changes", [RECORD_CHANGE, *TABLES]) as run:
-        timeline = Timeline(run.db, pending_edits(run.db, EDITABLE, KINDS).distinct())
+        pending = without_copies(pending_edits(run.db, EDITABLE, KINDS), RECORD_CHANGE.key)
+        timeline = Timeline(run.db, pending)
 
         def record(table: Table) -> DataFrame:
             return editing.record_edits(run, table, KINDS, lambda: timeline.verdicts(table))
@@ -57,7 +68,10 @@ def replay_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
-    """Apply inserts and updates, then all deletes: children were admitted before those."""
+    """Apply inserts and updates, then all deletes: children were admitted before those.
+
+    Only the rows that pass a sieve of the edited and deleted keys take part in the joins.
+    """
     deleted = {
         table.name: edits.where(IS_DELETE).select(table.id_column)
         for table, edits in accepted.items()
@@ -70,23 +84,30 @@ def _write_tables(run: Run, accepted: dict[Table, DataFrame]) -> None:
         edits = accepted.get(table)
         if edits is not None and table.issues_key:
             edits = edits.where(f"NOT {IS_DELETE}")
+        named = deletes.keys_in_reach(table, doomed)
+        if edits is not None:
+            keys = KeySet.of(edits.selectExpr(*table.key, "true AS _edited").distinct())
+            named.append(keys.rows.select(*table.key))
 
         def affected(rows: DataFrame) -> DataFrame:
+            rows = sift(rows, *named).candidates
             near, edited = deletes.within_reach(table, doomed), "false"
             if edits is not None:
-                keys = KeySet.of(edits.selectExpr(*table.key, "true AS _edited").distinct())
                 near, edited = any_of([near, keys.spans(table.key[0])]), "_edited"
                 rows = lookup(rows, keys.rows, table.key)
             marked = deletes.mark_deletes(rows.where(near), table, doomed)
             return marked.where(f"{TOUCHED} OR {edited}")
 
         def change(rows: DataFrame) -> DataFrame:
+            rows, others = sift(rows, *named)
             if edits is not None:
-                rows = apply_edits(rows, edits, table)
+                rows = apply_edits(rows, edits, table, sifted=True)
+                others = others.selectExpr("*", *UNEDITED)
             if table is CONTRACTOR:
                 rows = rows.unionByName(_new_contractors(run, hired))
             rows = rows.selectExpr("*", *table.computed_columns)
-            return deletes.mark_deletes(rows, table, doomed)
+            others = others.selectExpr("*", *table.computed_columns, *deletes.UNMARKED)
+            return deletes.mark_deletes(rows, table, doomed).unionByName(others)
 
         write_marked(run, table, affected, change)
 

@@ -1,15 +1,18 @@
 """The replay gives what applying one edit at a time would."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sitebook import Database
 from sitebook.model import TABLES
 from sitebook.plans.changes.deletions import settle_deletions
 from sitebook.plans.changes.replay import replay_changes
+from sitebook.session import temporary_settings
 from tests import one_at_a_time
 from tests.comparison import in_order, rows_of
 from tests.hostile import hostile_tables
-from tests.tables import edit, ids, write_tables
+from tests.plans import shuffled_rows
+from tests.tables import edit, ids, purchases, write_tables
 
 
 def assert_state(db: Database, expected: dict[str, list[dict]]) -> None:
@@ -67,3 +70,29 @@ def test_a_refusal_shifts_later_ids_and_what_they_block(spark, tmp_path, out):
     assert rows_of(db["payslip"].select("hours", "bonus")) == [(None, 2)]
     assert db.marks["issued:job_order.order_id"] == 2
     assert db.marks["issued:employee.payment_symbol"] == 10_000_000
+
+
+def test_joins_carry_neither_untouched_rows_nor_whole_edits(
+    spark, as_if_large, tmp_path, out, monkeypatch
+):
+    shuffled, write = {"edits": [], "purchases": []}, DataFrameWriter.parquet
+
+    def counting(writer, *arguments, **options):
+        if "supplied" in writer._df.columns:
+            shuffled["edits"].append(shuffled_rows(writer._df, "supplied"))
+        elif "vendor" in writer._df.columns:
+            shuffled["purchases"].append(shuffled_rows(writer._df, "vendor"))
+        write(writer, *arguments, **options)
+
+    feed = [edit(n, "update", "material", {"vendor": "new"}, material_id=n) for n in range(1, 21)]
+    feed += [feed[0], edit(21, "delete", "job_order", order_id=2)]
+    stored = purchases("order_id employee_id", *[(1, 1)] * 499, (2, 1))
+    orders = ids("order_id", 1, 2)
+    raw = write_tables(tmp_path / "raw", job_order=orders, material=stored, record_change=feed)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert replay_changes(spark, raw, out).where("accepted").count() == 21
+    left = Database(spark, out)["material"]
+    assert (left.count(), left.where("vendor = 'new'").count()) == (500, 21)
+    assert 0 < sum(shuffled["purchases"]) < len(stored) / 4
+    assert 0 < sum(shuffled["edits"]) < 3 * len(feed)
