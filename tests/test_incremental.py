@@ -123,3 +123,12 @@ def test_a_file_is_traced_from_tallies_of_many_tasks(spark, small_tasks, tmp_pat
     assert (table, Path(file).name) == ("buyer", "part-0.parquet")
     assert counts == [10_000, "required:employee_id", 1]
     assert most_in_a_task(Database(spark, out), layer=1) < 10_000
+
+
+def test_a_large_change_is_tallied_by_many_tasks(spark, small_tasks, tmp_path, out):
+    raw = write_tables(tmp_path / "raw", buyer=ids("employee_id", *range(30_000)))
+    refresh_validation(spark, raw, f"{out}/1")
+    delete_rows(Database(spark, f"{out}/1"), "buyer", "employee_id >= 10000", f"{out}/2")
+    refreshed = rows_of(refresh_validation(spark, f"{out}/2", f"{out}/3"))
+    assert refreshed == rows_of(validation_report(spark, f"{out}/2"))
+    assert most_in_a_task(Database(spark, f"{out}/3"), layer=2) < 10_000
