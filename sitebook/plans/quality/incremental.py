@@ -110,8 +110,10 @@ def _change(db: Database, counted: Listing, present: Listing) -> DataFrame:
     signed = {1: _without(present, counted), -1: _without(counted, present)}
     parts = [no_rows(db.spark, f"{tallies.MENTION}, sign int")]
     for (sign, files), table in product(signed.items(), TABLES):
-        if paths := list(files[table.name]):
-            said = tallies.mentions(db.read(table.name, paths), table, "_metadata.file_path")
+        if own := files[table.name]:
+            rows = db.read(table.name, list(own))
+            tasks = tallies.tasks_for_keys(rows, own)
+            said = tallies.mentions(rows, table, "_metadata.file_path", tasks)
             parts.append(said.selectExpr("*", f"{sign} AS sign"))
     counts = (f"sum(IF(role = {role}, sign, 0)) AS {name}" for role, name in enumerate(COUNTS))
     return _nonzero(union_all(parts).groupBy(*ABOUT).agg(*exprs(*counts)))

@@ -132,3 +132,36 @@ def test_a_large_change_is_tallied_by_many_tasks(spark, small_tasks, tmp_path, o
     refreshed = rows_of(refresh_validation(spark, f"{out}/2", f"{out}/3"))
     assert refreshed == rows_of(validation_report(spark, f"{out}/2"))
     assert most_in_a_task(Database(spark, f"{out}/3"), layer=2) < 10_000
+
+
+@pytest.fixture
+def keys_by_task(small_tasks, monkeypatch) -> list[int]:
+    """How many keys each task gets to merge before the shuffle, where 2,000 rows fill one."""
+    monkeypatch.setattr(tallies, "TASK_ROWS", 2_000)
+    sizes, mentions = [], tallies.mentions
+
+    def noting(*arguments):
+        said = mentions(*arguments)
+        keys = said.selectExpr("spark_partition_id() AS task", "int(violations IS NULL) AS is_key")
+        sizes.extend(size for _, size in keys.groupBy("task").sum("is_key").collect())
+        return said
+
+    monkeypatch.setattr(tallies, "mentions", noting)
+    return sizes
+
+
+def test_a_large_row_group_is_shared_by_many_tasks(spark, keys_by_task, tmp_path, out):
+    raw = write_tables(tmp_path / "raw")
+    deliver(raw, "buyer", ids("employee_id", None, *range(20_000), *[7] * 10_000))
+    ((table, file, *counts),) = rows_of(violations_by_file(spark, raw, out))
+    assert (table, Path(file).name) == ("buyer", "part-2.parquet")
+    assert counts == [30_001, "required:employee_id", 1]
+    # A buyer mentions two keys: its own, and its parent's.
+    assert sum(keys_by_task) == 60_000
+    assert max(keys_by_task) < 6_000
+
+
+def test_keys_that_are_dealt_out_give_the_same_report(spark, hostile_dir, out, monkeypatch):
+    monkeypatch.setattr(tallies, "tasks_for_keys", lambda rows, files: 3)
+    monkeypatch.setattr(tallies, "TASK_ROWS", 256)
+    assert_matches_sql(refresh_validation(spark, hostile_dir, out), RECOUNT, hostile_dir)
