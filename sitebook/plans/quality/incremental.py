@@ -45,12 +45,13 @@ def refresh_validation(
     The summary that it stores passes on to all later states of the tables. Everything is read if
     there is none yet, if the rules have changed, or if a counted file was overwritten or removed.
     """
-    tallying = tallies.session_for(Database(spark, data_dir))
+    source = Database(spark, data_dir)
+    counted = _counted_files(source)
+    tallying = tallies.session_for(source, counted)
     with Run(tallying, data_dir, output_dir, "refresh_validation", TABLES) as run:
         db, present = run.db, run.files
-        counted = _counted_files(db, present)
         layers = [name for name in db.datasets if name.startswith(LAYER)]
-        if counted is None:
+        if not counted or not _are_intact(db, _without(counted, present)):
             run.unlist_datasets(*layers)
             counted, layers = dict.fromkeys(present, {}), []
         name = f"{LAYER}{len(layers) + 1}"
@@ -88,21 +89,24 @@ def violations_by_file(
     )
 
 
-def _counted_files(db: Database, present: Listing) -> Listing | None:
-    """The files in the stored summary, if that can be brought up to date."""
+def _counted_files(db: Database) -> Listing:
+    """The files in the stored summary, if there is one under the present rules."""
     if _COVERED not in db.marks:
-        return None
+        return {}
     covered = Folder(db.spark, db.marks[_COVERED]).read_json(_FILE_LIST)
     if covered is None or covered["rules"] != _rules():
-        return None
-    gone = _without(covered["files"], present)
+        return {}
+    return covered["files"]
+
+
+def _are_intact(db: Database, gone: Listing) -> bool:
+    """Whether files that have left the tables can still be read as they were counted."""
     try:
-        intact = list_files(db.spark, {name: list(files) for name, files in gone.items()}) == gone
+        return list_files(db.spark, {name: list(files) for name, files in gone.items()}) == gone
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        intact = False
-    return covered["files"] if intact else None
+        return False
 
 
 def _change(db: Database, counted: Listing, present: Listing) -> DataFrame:

@@ -5,6 +5,7 @@ It is about a `subject` table, and has either the ids of a key or the `violation
 `file`. `in_0` counts the subject's own rows, and the other counts are for each link to it.
 """
 
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,16 @@ TASK_ROWS = 1 << 20
 _TASK_BLOCKS = 256
 
 
-def session_for(db: Database) -> SparkSession:
+def session_for(db: Database, counted: Mapping[str, Files]) -> SparkSession:
     """A session in which larger tables are tallied by more tasks, not by larger ones.
 
+    Files that were `counted` earlier and have left the tables are tallied too, to subtract them.
     Only settings can size an aggregate's own shuffle. Repartitioning the mentions instead would
     send those of a hot key to one task unmerged.
     """
     listed = db.files(*(table.name for table in TABLES))
-    stored = sum(size for files in listed.values() for size, _ in files.values())
+    tallied = (counted.get(name, {}) | files for name, files in listed.items())
+    stored = sum(size for files in tallied for size, _ in files.values())
     partitions = max(int(db.spark.conf.get("spark.sql.shuffle.partitions")), stored // TASK_BYTES)
     settings = {
         "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),

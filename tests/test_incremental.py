@@ -165,3 +165,18 @@ def test_keys_that_are_dealt_out_give_the_same_report(spark, hostile_dir, out, m
     monkeypatch.setattr(tallies, "tasks_for_keys", lambda rows, files: 3)
     monkeypatch.setattr(tallies, "TASK_ROWS", 256)
     assert_matches_sql(refresh_validation(spark, hostile_dir, out), RECOUNT, hostile_dir)
+
+
+def test_larger_deletes_do_not_make_larger_tasks(spark, keys_by_task, tmp_path, out):
+    most = []
+    for size in (10_000, 40_000):
+        raw = write_tables(tmp_path / str(size), buyer=ids("employee_id", *range(size)))
+        counted, emptied, refreshed = (f"{out}/{size}-{step}" for step in range(3))
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            refresh_validation(spark, raw, counted)
+            delete_rows(Database(spark, counted), "buyer", "employee_id >= 10", emptied)
+            report = rows_of(refresh_validation(spark, emptied, refreshed))
+        assert report == rows_of(validation_report(spark, emptied))
+        most.append(most_in_a_task(Database(spark, refreshed), layer=2))
+    assert most[1] < 2 * most[0]
+    assert max(keys_by_task) < 6_000
