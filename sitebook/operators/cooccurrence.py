@@ -6,14 +6,17 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.sql import exprs
+from sitebook.functions.sql import all_present, exprs
 from sitebook.operators.joins import lookup, sharded_join
+from sitebook.operators.sieve import sift
 from sitebook.sources.scratch import materialize, materialize_measured
 
 # Groups up to this size are cheap to pair: a member meets a bounded number of others.
 SMALL_GROUP = 32
 # A member of more large groups than this is busy: they have too many pairs of groups to list.
 FEW_GROUPS = 16
+# A task pairs about this many rows. Adaptive execution would size it by its input, not its pairs.
+ROWS_PER_TASK = 200_000
 
 
 def frequent_companions(memberships: DataFrame, at_least: int) -> DataFrame:
@@ -22,40 +25,96 @@ def frequent_companions(memberships: DataFrame, at_least: int) -> DataFrame:
     Gives `member_a` < `member_b`, each one's number of groups, `groups_a` and `groups_b`, and
     `shared`. Small groups pair all their members. Large ones only propose the pairs that
     `large_group_candidates` cannot rule out, and are then looked up for every proposed pair.
+    Repeated rows count once, and rows with a null not at all.
     """
     if at_least < 1:
         raise ValueError("at_least must be positive")
-    memberships = memberships.distinct()
-    sized = materialize(lookup(memberships, memberships.groupBy("group").count(), "group", "inner"))
-    profiles = sized.groupBy("member").agg(
-        *exprs(f"struct(member, count(*) AS groups, count_if(count > {SMALL_GROUP}) AS large) who")
-    )
-    rows, seen = materialize_measured(
-        lookup(sized, profiles.where(f"who.groups >= {at_least}"), "member", "inner"),
+    small, large = _split_by_size(memberships.where(all_present("member", "group")))
+    regulars, seen = materialize_measured(
+        _regulars(small, large, at_least),
+        small_rows="coalesce(sum(rows - who.large), 0)",
         most_large="coalesce(max(who.large), 0)",
     )
-    small, large = rows.where(f"count <= {SMALL_GROUP}"), rows.where(f"count > {SMALL_GROUP}")
-    met = _side(small, "a").join(_side(small, "b"), "group").where("a.member < b.member")
+    met = _small_group_meetings(lookup(small, regulars, "member", "inner"), seen["small_rows"])
     met = met.selectExpr("a", "b", "1 AS in_small")
     if seen["most_large"] >= at_least:
-        met = met.union(large_group_candidates(large, at_least).selectExpr("a", "b", "0"))
-    pairs = (
-        met.groupBy("a", "b")
-        .agg(*exprs("sum(in_small) AS in_small"))
-        .where(f"in_small + least(a.large, b.large) >= {at_least}")
+        eligible = regulars.where(f"who.large >= {at_least}")
+        # With the id taken from `who`, the large side's shuffle holds it only as the join key.
+        own = lookup(large, eligible, "member", "inner").withColumn("member", F.col("who.member"))
+        proposed, selves = large_group_candidates(own, at_least), eligible.select("who", "who")
+        met = met.union(proposed.union(selves).selectExpr("a", "b", "0"))
+    pairs = materialize(
+        met.groupBy(*exprs("a.member AS fewer", "a.large AS large", "b.member AS more"))
+        .agg(*exprs("sum(in_small) AS shared"))
+        .where(f"shared + large >= {at_least}")
+    )
+    found = (
+        _with_large_groups(pairs.where("fewer != more"), large.select("member", "group"))
+        .where(f"shared >= {at_least}")
+        .selectExpr("least(fewer, more) AS member_a", "greatest(fewer, more) AS member_b", "shared")
     )
-    fewer, more = (f"IF(a.large {sign} b.large, a.member, b.member)" for sign in ("<=", ">"))
-    large = large.selectExpr("member", "group")
+    # Members have also met themselves, which counts their groups. Those totals are joined last,
+    # as meetings far outnumber the pairs that are left.
+    totals = pairs.where("fewer = more").selectExpr("fewer", "shared + large")
+    for member, groups in (("member_a", "groups_a"), ("member_b", "groups_b")):
+        found = lookup(found, totals.toDF(member, groups), member, "inner")
+    return found.select("member_a", "member_b", "groups_a", "groups_b", "shared")
+
+
+def _split_by_size(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of small groups, which may repeat, and the distinct ones of large groups.
+
+    The latter have their group's `count` of members. Only a group of many rows can be large, so
+    only the rows that pass a sieve of those groups are shuffled to tell members from repeats.
+    """
+    many = f"count > {SMALL_GROUP}"
+    crowded = materialize(memberships.groupBy("group").count().where(many).select("group"))
+    candidates, others = sift(memberships, crowded)
+    candidates = candidates.distinct()
+    sized = materialize(lookup(candidates, candidates.groupBy("group").count(), "group", "inner"))
+    return others.unionByName(sized.where(f"NOT {many}").drop("count")), sized.where(many)
+
+
+def _regulars(small: DataFrame, large: DataFrame, at_least: int) -> DataFrame:
+    """Each `member` with `at_least` `rows`, and `who`: their number of `large` groups and their id.
+
+    Sorted by `who`, a pair begins with the member of fewer large groups. Repeats count among the
+    `rows`, which only lets in members whose pairs fall short later.
+    """
+    return (
+        small.selectExpr("member", "false AS is_large")
+        .union(large.selectExpr("member", "true"))
+        .groupBy("member")
+        .agg(*exprs("count(*) AS rows", "count_if(is_large) AS large"))
+        .where(f"rows >= {at_least}")
+        .selectExpr("member", "rows", "struct(large, member) AS who")
+    )
+
+
+def _small_group_meetings(small: DataFrame, rows: int) -> DataFrame:
+    """Each pair `a` <= `b` once per group, from about this many `rows` of `group` and `who`."""
+    tasks = max(small.sparkSession.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_TASK))
+    return (
+        small.select("group", "who.*")
+        .repartition(tasks, "group")
+        .groupBy("group")
+        .agg(F.expr("sort_array(collect_set(struct(large, member))) AS members"))
+        .selectExpr("members", "posexplode(members) AS (place, b)")
+        .selectExpr("explode(slice(members, 1, place + 1)) AS a", "b")
+    )
+
+
+def _with_large_groups(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to `shared` those of the `large` groups of member `fewer` that `more` is in as well."""
     checked = lookup(
-        lookup(pairs, large, {fewer: "member"}),
+        lookup(pairs.where("large > 0"), large, {"fewer": "member"}),
         large.selectExpr("*", "true AS found"),
-        {more: "member", "group": "group"},
+        {"more": "member", "group": "group"},
     )
-    ends = ("a.member AS member_a", "b.member AS member_b")
     return (
-        checked.groupBy(*exprs(*ends, "a.groups AS groups_a", "b.groups AS groups_b"))
-        .agg(*exprs("max(in_small) + count(found) AS shared"))
-        .where(f"shared >= {at_least}")
+        checked.groupBy("fewer", "more")
+        .agg(*exprs("max(shared) + count(found) AS shared"))
+        .unionByName(pairs.where("large = 0").drop("large"))
     )
 
 

@@ -20,8 +20,9 @@ from sitebook.operators.ordering import OrderedGroups, number_rows, rank_descend
 from sitebook.operators.periods import overlapping_pairs
 from sitebook.operators.similarity import near_pairs
 from sitebook.session import temporary_settings
+from sitebook.sources import scratch
 from tests.comparison import in_order, rows_of
-from tests.plans import plan_of
+from tests.plans import plan_of, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -184,6 +185,56 @@ def test_companions_with_huge_groups(frame, monkeypatch, at_least, few_groups):
     assert rows_of(frequent_companions(memberships, at_least)) == expected
 
 
+@pytest.mark.parametrize("at_least", [1, 3])
+def test_companions_among_nulls_and_repeats(frame, monkeypatch, at_least):
+    monkeypatch.setattr(cooccurrence, "SMALL_GROUP", 4)
+    # Groups 1 to 3 are large. Members 1 and 2 are in no other, and 7 has many rows but one group.
+    groups_of = {1: {1, 2, 3}, 2: {1, 2, 3}, 3: {1, 2, 3, 4}, 4: {1, 2, 4, 5, 6}, 7: {6}}
+    groups_of |= {5: {1, 2, 3}, 6: {3, 5, 6}, -8: {4, 5, 6}}
+    rows = [(member, group) for member, groups in groups_of.items() for group in groups]
+    rows += [(7, 6), (4, 5), (1, 1), (None, None)] * 9
+    rows += [(None, group) for group in range(1, 7)] + [(member, None) for member in groups_of]
+    assert rows_of(frequent_companions(frame("member group", rows), at_least)) == [
+        (a, b, len(groups_of[a]), len(groups_of[b]), shared)
+        for a, b in combinations(sorted(groups_of), 2)
+        if (shared := len(groups_of[a] & groups_of[b])) >= at_least
+    ]
+
+
+def test_no_memberships_give_no_companions(frame):
+    assert rows_of(frequent_companions(frame("member group", [(1, 1)]).limit(0), 1)) == []
+
+
+def test_rows_of_small_groups_are_shuffled_only_by_member_and_by_group(spark, monkeypatch):
+    stored, write = [], scratch.write_parquet
+
+    def noting(rows, *arguments, **options):
+        stored.append(rows)
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(scratch, "write_parquet", noting)
+    numbers = spark.range(0, 1000, numPartitions=2)
+    pairs = frequent_companions(numbers.selectExpr("id % 50 AS member", "id DIV 5 AS group"), 3)
+    assert [row[2:] for row in rows_of(pairs)] == [(20, 20, 20)] * 100
+    # Besides the rows, one count for each of the 200 groups is shuffled.
+    assert sum(shuffled_rows(step, "group") for step in [*stored, pairs]) <= 2 * 1000 + 200
+
+
+def test_more_rows_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_TASK", 10)
+    tasks, meet = [], cooccurrence._small_group_meetings
+
+    def counting(*arguments):
+        met = meet(*arguments)
+        tasks.append(met.rdd.getNumPartitions())
+        return met
+
+    monkeypatch.setattr(cooccurrence, "_small_group_meetings", counting)
+    cores = spark.sparkContext.defaultParallelism
+    frequent_companions(spark.range(30 * cores).selectExpr("id % 5 member", "id DIV 5 group"), 3)
+    assert tasks == [3 * cores]
+
+
 def test_natural_join(frame):
     left = frame("ID city", [(1, "Brno"), (2, ""), (3, None)])
     right = frame("City id size", [("Brno", 1, 5), ("", 2, 6), (None, 3, 7)])
