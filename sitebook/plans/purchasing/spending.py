@@ -103,9 +103,12 @@ def material_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         bought = db.records("material", "order_id", "kind", "price", "ordered_on")
         return lookup(bought, db.records("job_order", "city"), "order_id", "inner", db.co_located)
 
+    # Copies of a purchase have the same order, so one shuffle can serve to drop them and to join.
+    db = Database(spark, data_dir)
+    has_copies = not db.is_unique("material")
     # Rolling up the finest totals, not the purchases, avoids copying each purchase four times.
     finest = (
-        by_key(Database(spark, data_dir), "order_id", ["job_order", "material"], with_cities)
+        by_key(db, "order_id", ["job_order", "material"], with_cities, deal_out=has_copies)
         .groupBy(*exprs("year(ordered_on) AS spend_year", "city", "kind"))
         .agg(*exprs("count(*) AS purchases", "sum(price) AS spent"))
     )

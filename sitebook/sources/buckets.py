@@ -11,16 +11,23 @@ more layer: a folder with the same buckets. Spark joins a bucket's files of all
 
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.model import table_named
+from sitebook.operators.joins import of_size, union_all
 from sitebook.sources.database import Database
 from sitebook.sources.files import parent_of, path_of_uri
 from sitebook.sources.layouts import Bucketed
 from sitebook.sources.run import Run
 
+# Tables without buckets can be dealt out instead, to tasks of about this many rows.
+ROWS_PER_TASK = 150_000
+# A key of more rows is not dealt out. So there are at most four hot keys for each task's worth.
+HOT_ROWS = ROWS_PER_TASK // 4
+
 
 @dataclass(frozen=True)
 class Family:
@@ -53,19 +60,81 @@ def paths_within(db: Database, name: str, folders: Collection[str]) -> list[str]
 
 
 def by_key(
-    db: Database, column: str, names: Collection[str], query: Callable[[Database], DataFrame]
+    db: Database,
+    column: str,
+    names: Collection[str],
+    query: Callable[[Database], DataFrame],
+    deal_out: bool = False,
 ) -> DataFrame:
     """Run a query on the named tables that only combines rows with the same value of `column`.
 
-    It uses their buckets if they have some and none of the tables has loose files.
+    It uses their buckets if they have some and none of the tables has loose files. Failing that,
+    `deal_out` has them shuffled by `column` first, so that the query needs no shuffle of its own.
+    That takes a scan of the column, and a second one of the tables if a key is hot. It pays for a
+    query that would otherwise shuffle the same rows twice.
     """
     family = Family.of(db, column)
     if family is None or any(family.loose(db, name) for name in names):
-        return query(db)
+        return _dealt_out(db, column, names, query) if deal_out else query(db)
     result, hot = query(_Buckets(db, family)), _Part(db, family.apart)
     return result.unionByName(query(hot)) if any(map(hot.paths, names)) else result
 
 
+def _dealt_out(
+    db: Database, column: str, names: Collection[str], query: Callable[[Database], DataFrame]
+) -> DataFrame:
+    """Run a query on tables that are shuffled by `column`, and as usual on the rows of hot keys."""
+    plain = query(db)
+    # A join that Spark broadcasts anyway has no shuffle to save.
+    if "BroadcastHashJoin" in plain._jdf.queryExecution().sparkPlan().toString():
+        return plain
+    counts = union_all(db[name].select(column) for name in names).groupBy(column).count()
+    size, hot_keys, hot_null = counts.selectExpr(
+        f"coalesce(sum(count) FILTER (WHERE count <= {HOT_ROWS}), 0)",
+        f"collect_list({column}) FILTER (WHERE count > {HOT_ROWS})",
+        f"any({column} IS NULL AND count > {HOT_ROWS})",
+    ).first()
+    listed = ", ".join(f"{key}L" for key in hot_keys) or "NULL"
+    is_hot = f"{column} IN ({listed})" + (f" OR {column} IS NULL" if hot_null else "")
+    tasks = max(db.spark.sparkContext.defaultParallelism, ceil(size / ROWS_PER_TASK))
+    result = query(_Dealt(db, column, f"({is_hot}) IS NOT TRUE", tasks))
+    if hot_keys or hot_null:
+        result = result.unionByName(query(_Hot(db, column, is_hot, len(hot_keys))))
+    return result
+
+
+class _Dealt(Database):
+    """The rows that meet a `condition`, dealt out to some `tasks` by their value of `column`."""
+
+    co_located = True
+
+    def __init__(self, whole: Database, column: str, condition: str, tasks: int):
+        super().__init__(whole.spark, whole.folder.path)
+        self._whole, self._column, self._condition, self._tasks = whole, column, condition, tasks
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A task's share of the parents is bounded, so joins hash it and sort neither side."""
+        rows = self._whole[name].where(self._condition).repartition(self._tasks, self._column)
+        return rows.hint("shuffle_hash") if _is_parent(self, name, self._column) else rows
+
+
+class _Hot(Database):
+    """The rows that meet a `condition`, which holds for a known number of `keys` in `column`."""
+
+    def __init__(self, whole: Database, column: str, condition: str, keys: int):
+        super().__init__(whole.spark, whole.folder.path)
+        self._whole, self._column, self._condition, self._keys = whole, column, condition, keys
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._whole[name].where(self._condition)
+        return of_size(rows, self._keys) if _is_parent(self, name, self._column) else rows
+
+
+def _is_parent(db: Database, name: str, column: str) -> bool:
+    """Whether a table has one row for each value of a column."""
+    return table_named(name).key == (column,) and db.is_unique(name)
+
+
 class _Part(Database):
     """Of each table, only what lies in its `folders`."""
 

@@ -1,6 +1,7 @@
 """Joins on bucketed tables give the same rows without a shuffle."""
 
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 
@@ -20,12 +21,12 @@ from sitebook.plans.reports.standard import (
 from sitebook.plans.storage import arranging
 from sitebook.plans.storage.arranging import bucket_tables
 from sitebook.session import temporary_settings
-from sitebook.sources.buckets import Family
+from sitebook.sources.buckets import Family, by_key
 from tests.comparison import assert_matches_sql, connect, rows_of
 from tests.faults import stopped_at
 from tests.hostile import hostile_tables
-from tests.plans import AS_IF_LARGE, plan_of, shuffled_columns
-from tests.tables import edit, ids, purchases, write_tables
+from tests.plans import AS_IF_LARGE, plan_of, shuffled_columns, shuffled_rows
+from tests.tables import edit, ids, purchases, rows, write_tables
 
 REPORTS = [material_cost_per_order, costly_equipment_buyers, buyer_contacts, employee_directory]
 
@@ -149,3 +150,62 @@ def test_hot_and_null_keys_stay_out_of_the_buckets(spark, sample_dir, out):
     assert summary["material"][1:] == ("order_id", 16, *expected.fetchall()[0])
     for report in [*REPORTS, workers_in_city, material_spend_rollup, client_statement]:
         assert_matches_sql(report(spark, out), expected_sql(report), sample_dir)
+
+
+@pytest.fixture
+def skewed(tmp_path, monkeypatch) -> str:
+    """400 orders of one purchase each. Order 0 has 200 more, and another 100 have no order."""
+    monkeypatch.setattr("sitebook.sources.buckets.ROWS_PER_TASK", 20)
+    monkeypatch.setattr("sitebook.sources.buckets.HOT_ROWS", 5)
+    bought = purchases("order_id", *((order,) for order in [*range(400), *[0, 0, None] * 100]))
+    return write_tables(tmp_path, job_order=ids("order_id", *range(400)), material=bought)
+
+
+def test_without_buckets_the_rollup_shuffles_each_purchase_once(spark, skewed):
+    result = material_spend_rollup(spark, skewed)
+    assert shuffled_rows(result, "price") <= 601
+    assert_matches_sql(result, expected_sql(material_spend_rollup), skewed)
+
+
+def test_dealing_out_keeps_all_rows_and_fills_no_task_with_a_hot_key(spark, skewed):
+    def placed(db: Database):
+        return db["material"].selectExpr(f"{db.co_located} dealt", "spark_partition_id() task")
+
+    found = by_key(Database(spark, skewed), "order_id", ["material"], placed, deal_out=True)
+    tasks = rows_of(found.groupBy("dealt", "task").count())
+    assert sum(size for _, _, size in tasks) == 701
+    assert max(size for dealt, _, size in tasks if dealt) <= 40
+
+
+def test_tables_are_not_dealt_out_for_a_join_that_is_broadcast(spark, skewed):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert plan_of(material_spend_rollup(spark, skewed)).count("FileScan") == 2
+
+
+@pytest.mark.parametrize("hot_rows", [0, 3, 100])
+def test_the_rollup_of_nulls_and_repeated_ids_is_the_same_whichever_keys_are_hot(
+    result, monkeypatch, hot_rows
+):
+    monkeypatch.setattr("sitebook.sources.buckets.HOT_ROWS", hot_rows)
+    # Rows of one id that differ in order or day are no copies, and a repeated order counts twice.
+    bought = [(1, 1), (1, 1), (1, 2), (1, 1, date(2024, 5, 6)), (None, 1), (2, 2, None), (3, 9)]
+    assert result(
+        "material_spend_rollup",
+        *("detail", "spend_year", "city", "purchase_count"),
+        job_order=rows("order_id city", (1, "Aš"), (1, "Aš"), (2, None), (None, "Brno")),
+        material=rows("material_id order_id ordered_on", *bought, *[(4, None)] * 4),
+    ) == [
+        (0, None, None, 6),
+        (1, 2024, None, 5),
+        (1, None, None, 1),
+        (2, 2024, "Aš", 4),
+        (2, 2024, None, 1),
+        (2, None, None, 1),
+        (3, 2024, "Aš", 4),
+        (3, 2024, None, 1),
+        (3, None, None, 1),
+    ]
+
+
+def test_empty_tables_can_be_dealt_out(result):
+    assert result("material_spend_rollup") == []
